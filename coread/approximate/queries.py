@@ -10,13 +10,14 @@ from coread.approximate import sketches
 from coread.approximate.minhash import likely_similar_pairs
 from coread.approximate.neighbours import likely_neighbours
 from coread.approximate.quantiles import quantiles_by_band
+from coread.approximate.sampling import sample_books
 from coread.days import Days
 from coread.defaults import MONTH, QUARTER, RUN_DATE
 from coread.similarity.audiences import Audiences
 from coread.similarity.lookup import answer_requests, requested_pairs
 from coread.similarity.pairs import jaccard_pairs
 from coread.sources.tables import Tables
-from coread.storage.scratch import scratch_path, store
+from coread.storage.scratch import materialize, scratch_path, store
 
 
 def approx_rolling_readers(
@@ -52,3 +53,8 @@ def approx_top_neighbours(spark: SparkSession, data_dir: str, run_date: date = R
 def approx_similarity_quantiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Percentiles of the positive similarities by size of audience, to choose cut-offs."""
     return quantiles_by_band(jaccard_pairs(Audiences.recent(Tables(spark, data_dir), run_date)))
+
+
+def sample_books_per_reader(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A random 20 of the recent books of each very active reader, and all books of the others."""
+    return sample_books(materialize(Tables(spark, data_dir).memberships(Days.ending(run_date, MONTH))))

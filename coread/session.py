@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Bestsellers skew every join on a book; split their partitions even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and micro-batches repeat the same plans; let them share the code generated for those.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

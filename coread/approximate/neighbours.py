@@ -1,8 +1,9 @@
 """Nearly the best neighbours of each book, at a cost that is linear in the memberships.
 
 Only readers of few books have their books paired up. A busy reader instead sets one hashed bit on
-each of their books, and offers their least-read books, the ones they make most similar, to all the
-others. That gives an estimate of every candidate's overlap; the best are then counted exactly.
+each of their books. Among the books that have the same busy readers as a book, the least read are the
+most similar, so those are offered to it as further candidates. The bits give an estimate of every
+candidate's overlap, and the best are then counted exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import N_NEIGHBOURS
+from coread.functions.sets import subsets
 from coread.operators.ranking import top_k
 from coread.operators.reshaping import both_directions, suffixed, union_all
 from coread.similarity.audiences import Audiences
@@ -25,6 +27,8 @@ from coread.storage.scratch import materialize, materialize_counted
 BUSY_BOOKS = 100
 # How many candidates are counted exactly for each neighbour that is asked for.
 SHORTLIST_FACTOR = 2
+# A book gets offers for every combination of this many of its busy readers.
+COMBINED_READERS = 3
 
 
 def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, busy_books: int = BUSY_BOOKS) -> DataFrame:
@@ -50,8 +54,13 @@ def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, busy_books: i
 
 
 def _offers(busy: Audiences, k: int) -> DataFrame:
-    """Each book of a busy reader, paired with that reader's ``k`` least-read other books."""
-    members = busy.supported()
-    least_read = materialize(top_k(members, ["reader"], ["n_readers", "book"], k + 1))
-    offers = suffixed(members, "1", ["reader"]).join(suffixed(least_read, "2", ["reader"]), "reader")
+    """For each book and each combination of its first few busy readers, the least-read books that all of them read.
+
+    All books put their readers in the same random order, so similar books tend to pick the same ones.
+    """
+    first = top_k(busy.supported(), ["book"], [F.xxhash64("reader"), "reader"], COMBINED_READERS)
+    picks = first.groupBy(*busy.books.columns).agg(F.sort_array(F.collect_list("reader")).alias("readers"))
+    members = materialize(picks.withColumn("readers", F.explode_outer(subsets(F.col("readers")))))
+    least_read = materialize(top_k(members, ["readers"], ["n_readers", "book"], k + 1))
+    offers = suffixed(members, "1", ["readers"]).join(suffixed(least_read, "2", ["readers"]), "readers")
     return offers.where(F.col("book1") != F.col("book2"))

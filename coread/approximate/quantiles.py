@@ -21,5 +21,8 @@ def quantiles_by_band(pairs: DataFrame, percentiles: Sequence[int] = PERCENTILES
     band = F.when(larger < MEDIUM_READERS, "small").when(larger < LARGE_READERS, "medium").otherwise("large")
     scores = F.percentile_approx("sim", [pct / 100 for pct in percentiles], round(1 / RANK_ERROR))
     bands = pairs.groupBy(band.alias("band")).agg(F.count("*").alias("n_pairs"), scores.alias("est_sim"))
-    rows = bands.withColumn("pct", F.lit(list(percentiles))).select("band", "n_pairs", F.inline(F.arrays_zip("pct", "est_sim")))
-    return rows.select("band", "pct", "n_pairs", "est_sim")
+    return (
+        bands.withColumn("pct", F.lit(list(percentiles)))
+        .select("band", "n_pairs", F.inline(F.arrays_zip("pct", "est_sim")))
+        .select("band", "pct", "n_pairs", "est_sim")
+    )

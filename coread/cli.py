@@ -19,7 +19,7 @@ from coread.plans.lists import run_lists_job
 from coread.plans.prepare import run_prepare_job
 from coread.plans.score import run_score_job
 from coread.registry import named_queries
-from coread.session import session_builder
+from coread.session import session_builder, tuned
 from coread.sources.stage_files import similarity_links
 from coread.sources.tables import SCHEMAS
 from coread.sources.text_files import read_day_folders, read_lines, stream_day_folders
@@ -109,12 +109,13 @@ def _stream(options: argparse.Namespace) -> None:
     if "similarity" in inputs:
         fixed.append(similarity_links(read_lines(spark, options.similarity)))
     trigger = {"processingTime": options.every} if options.every else {}
-    job_class(spark, options.state, *fixed).start(*sources, **trigger).awaitTermination()
+    job = job_class(spark, options.state, *fixed, **_given(options, "max_lateness"))
+    job.start(*sources, **trigger).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a folder of raw Parquet tables."""
-    settings = {name: getattr(options, name) for name in ("run_date", "output") if getattr(options, name, None)}
+    settings = _given(options, "run_date", "output")
     result = named_queries()[options.name](_session(options), options.data_dir, **settings)
     if options.save:
         result.write.parquet(options.save)
@@ -122,8 +123,12 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _given(options: argparse.Namespace, *names: str) -> dict[str, object]:
+    return {name: getattr(options, name) for name in names if getattr(options, name, None)}
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
-    return session_builder(f"coread {options.command}").getOrCreate()
+    return tuned(session_builder(f"coread {options.command}").getOrCreate())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,6 +182,8 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
             job.add_argument(folder, help="input folder")
         job.add_argument("state", help="folder of the job's checkpoint and tables")
         job.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+        if "max_lateness" in inspect.signature(job_class).parameters:
+            job.add_argument("--max-lateness", help="drop later reads, and the state kept for them, such as '14 days'")
 
 
 def _add_queries(parser: argparse.ArgumentParser) -> None:

@@ -1,4 +1,4 @@
-"""Strict readings of text fields. Each gives null, never an error, for text that does not qualify."""
+"""Cutting text, and strict readings of it. A reading gives null, never an error, for text that does not qualify."""
 
 from __future__ import annotations
 
@@ -18,6 +18,18 @@ def strip_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
+def text_after(text: Column, marker: str) -> Column:
+    """What follows the first ``marker``, or ``''``. It is cut out as bytes, which saves counting characters."""
+    start = F.octet_length(F.substring_index(text, marker, 1)) + (len(marker.encode()) + 1)
+    return F.substr(text.cast("binary"), start).cast("string")
+
+
+def split_last(text: Column, separator: str) -> tuple[Column, Column]:
+    """What comes before and after the last ``separator``."""
+    last = F.substring_index(text, separator, -1)
+    return F.left(text, F.length(text) - F.length(last) - len(separator)), last
+
+
 def tab_fields(line: Column) -> Column:
     """The line's tab-separated fields, without trailing empty ones."""
     return F.split(F.rtrim(line, F.lit("\t")), "\t")

@@ -1,8 +1,10 @@
 """Communities of high modularity, by the Louvain method (Blondel et al. 2008) as joins and aggregates.
 
-All nodes weigh their options at once, and a share of them, picked by hash, moves. Moves that are
-good alone can be bad together, so a sweep that does not raise the modularity is undone and tried with
-fewer movers. After a few sweeps the communities become the nodes of a smaller graph.
+All nodes weigh their options and move at once, except that of two lone nodes only the lighter may join
+the other (Lu, Halappanavar and Kalyanaraman 2015). Moves that are good alone can be bad together, so a
+sweep that does not raise the modularity is undone and tried with half the movers. After a few sweeps
+the communities become the nodes of a smaller graph. In the end the original nodes may move once more,
+which frees those that were merged with the wrong group early on.
 
 Weights are summed as integers, so that reruns agree whatever the order of addition.
 """
@@ -20,8 +22,7 @@ from coread.operators.reshaping import both_directions
 from coread.storage.scratch import materialize, materialize_measured
 
 MAX_LEVELS = 12
-SWEEPS_PER_LEVEL = 3
-MOVING_PERCENT = 70
+SWEEPS_PER_LEVEL = 2
 # The search ends when all open moves together promise less modularity than this.
 MIN_GAIN = 0.005
 
@@ -51,39 +52,41 @@ def find_communities(edges: DataFrame) -> DataFrame:
         return labels
 
     total = float(measured["total"])
-    degrees = arcs.groupBy(F.col("node1").alias("node")).agg(F.sum("weight").alias("degree"))
-    division = _assess(arcs, materialize(degrees.join(labels, "node")), total)
-    levels = []
-    for level in range(MAX_LEVELS):
-        division = _improve(arcs, division, total, level)
-        levels.append(division.nodes)
-        arcs = materialize(relabel(arcs, division.nodes).groupBy("node1", "node2").agg(F.sum("weight").alias("weight")))
-        merged = division.nodes.groupBy("label").agg(F.sum("degree").alias("degree"))
-        division = _assess(arcs, materialize(merged.withColumn("node", F.col("label"))), total)
+    degrees = materialize(arcs.groupBy(F.col("node1").alias("node")).agg(F.sum("weight").alias("degree")))
+    levels = [_improve(arcs, _assess(arcs, degrees.join(labels, "node"), total), total)]
+    coarse_arcs = arcs
+    while len(levels) < MAX_LEVELS:
+        between_groups = relabel(coarse_arcs, levels[-1]).groupBy("node1", "node2")
+        coarse_arcs = materialize(between_groups.agg(F.sum("weight").alias("weight")))
+        groups = materialize(levels[-1].groupBy("label").agg(F.sum("degree").alias("degree")))
+        division = _assess(coarse_arcs, groups.withColumn("node", F.col("label")), total)
         if division.promise < MIN_GAIN:
             break
-    return follow(levels)
+        levels.append(_improve(coarse_arcs, division, total, seed=len(levels)))
+    return _improve(arcs, _assess(arcs, degrees.join(follow(levels), "node"), total), total).select("node", "label")
 
 
-def _improve(arcs: DataFrame, best: _Division, total: float, level: int) -> _Division:
-    percent = MOVING_PERCENT
+def _improve(arcs: DataFrame, best: _Division, total: float, seed: int = 0) -> DataFrame:
+    """The nodes of the best division that a few sweeps lead to."""
+    percent = 100
     for sweep in range(SWEEPS_PER_LEVEL):
         if best.promise < MIN_GAIN:
             break
-        moves = F.pmod(F.xxhash64("node", F.lit(f"{level}.{sweep}")), F.lit(100)) < percent
+        moves = F.pmod(F.xxhash64("node", F.lit(f"{seed}.{sweep}")), F.lit(100)) < percent
         moved = best.nodes.withColumn("label", F.when(moves, F.col("favourite")).otherwise(F.col("label")))
         trial = _assess(arcs, moved.select("node", "degree", "label"), total)
         if trial.modularity > best.modularity:
             best = trial
         else:
             percent //= 2
-    return best
+    return best.nodes
 
 
 def _assess(arcs: DataFrame, nodes: DataFrame, total: float) -> _Division:
     """Measure a division, and find for each node the adjacent community in which it would add the most."""
     degree, is_loop, is_own = F.col("degree"), F.col("node1") == F.col("node2"), F.col("option") == F.col("label")
-    volumes = materialize(nodes.groupBy(F.col("label").alias("option")).agg(F.sum(degree).alias("volume")))
+    by_label = nodes.groupBy(F.col("label").alias("option"))
+    volumes = materialize(by_label.agg(F.sum(degree).alias("volume"), (F.count("*") == 1).alias("is_lone")))
     outward = arcs.join(nodes.select("node", "label").toDF("node2", "option"), "node2").select(
         F.col("node1").alias("node"),
         "option",
@@ -101,10 +104,14 @@ def _assess(arcs: DataFrame, nodes: DataFrame, total: float) -> _Division:
     gain = F.col("pull") / total - (degree / total) * (others / total)
     share = (F.col("pull") + F.col("inner")) / total - (degree / total) * (F.col("volume") / total)
     assessed = options.groupBy("node", "degree", "label").agg(
-        F.max_by("option", F.struct(gain, is_own, "option")).alias("favourite"),
+        F.max(F.struct(gain, is_own, "option", "volume", "is_lone")).alias("best"),
+        F.bool_or(is_own & F.col("is_lone")).alias("is_lone"),
         (F.max(gain) - F.max(F.when(is_own, gain))).alias("promise"),
         F.max(F.when(is_own, share)).alias("share"),
     )
+    is_heavier = F.struct(degree, "label") > F.struct("best.volume", "best.option")
+    stays = F.col("is_lone") & F.col("best.is_lone") & is_heavier
+    assessed = assessed.withColumn("favourite", F.when(stays, F.col("label")).otherwise(F.col("best.option")))
     stored, measured = materialize_measured(assessed, modularity=_exact_sum("share"), promise=_exact_sum("promise"))
     return _Division(stored, **measured)
 

@@ -1,6 +1,6 @@
 WITH RECURSIVE sightings AS (
-    SELECT DISTINCT CASE WHEN field['uid'] NOT IN ('', '0', '-1') THEN 'u:' || field['uid'] END AS account,
-                    CASE WHEN field['appudid'] NOT IN ('', '0', '-1') THEN 'd:' || field['appudid'] END AS device
+    SELECT DISTINCT CASE WHEN uid NOT IN ('', '0', '-1') THEN 'u:' || uid END AS account,
+                    CASE WHEN appudid NOT IN ('', '0', '-1') THEN 'd:' || appudid END AS device
     FROM events
 ),
 partners AS (SELECT unnest([account, device]) AS node, unnest([device, account]) AS partner FROM sightings),

@@ -52,7 +52,8 @@ def featured_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     visits = Walk(_book_edges(tables)).from_starts(tables.featured().toDF("node"), WALK_STEPS)
     others = visits.where((F.col("node") != F.col("start")) & (F.col("probability") > 0))
-    likeliest = top_k(others, ["start"], [F.round("probability", PROBABILITY_DECIMALS).desc(), "node"], WALK_LIST_LENGTH)
+    by_probability = F.round("probability", PROBABILITY_DECIMALS).desc()
+    likeliest = top_k(others, ["start"], [by_probability, "node"], WALK_LIST_LENGTH)
     return likeliest.select(F.col("start").alias("featured"), "pos", F.col("node").alias("book"), "probability")
 
 

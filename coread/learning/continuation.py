@@ -41,14 +41,12 @@ def start_examples(reads: DataFrame) -> DataFrame:
 
 def _track_record(starts: DataFrame, key: str) -> DataFrame:
     """What was known of a book or reader on each day. A start's outcome counts once its return days are over."""
-    continued = F.col("continued").cast("long")
+    continued, settled_on = F.col("continued").cast("long"), F.date_add("first_ds", RETURN_DAYS)
     events = union_all(
         starts.select(key, "first_ds", F.lit(1).alias("started")),
-        starts.select(
-            key, F.date_add("first_ds", RETURN_DAYS).alias("first_ds"), continued.alias("yes"), (1 - continued).alias("no")
-        ),
-    )
-    daily = events.fillna(0).groupBy(key, "first_ds").agg(*(F.sum(name).alias(name) for name in ("started", "yes", "no")))
+        starts.select(key, settled_on.alias("first_ds"), continued.alias("yes"), (1 - continued).alias("no")),
+    ).fillna(0)
+    daily = events.groupBy(key, "first_ds").agg(*(F.sum(name).alias(name) for name in ("started", "yes", "no")))
     so_far = Window.partitionBy(key).orderBy("first_ds")
     record = daily.select(
         key,

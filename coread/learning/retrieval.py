@@ -51,7 +51,8 @@ def factor_lists(
         # Someone who may have read their whole shortlist also gets the most read of their unread books.
         avid = materialize(readers.where(may_run_out))
         extra = popular_lists(audiences.only_readers(avid).supported(), audiences.books, k)
-        scored = extra.join(avid, "reader").join(books, "book").withColumn("score", dot(F.col("taste"), F.col("factors")))
+        score = dot(F.col("taste"), F.col("factors"))
+        scored = extra.join(avid, "reader").join(books, "book").withColumn("score", score)
         candidates = union_all(candidates, scored).groupBy("reader", "book").agg(F.max("score").alias("score"))
     unread = candidates.join(audiences.memberships, ["reader", "book"], "left_anti")
     return top_k(unread, ["reader"], [F.desc("score"), "book"], k).select("reader", "pos", "book", "score")

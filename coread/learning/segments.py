@@ -74,6 +74,7 @@ def _by_nearest_mean(shares: DataFrame, profiles: DataFrame, k: int) -> DataFram
         F.lit(length).cast("double") - 2 * F.sum(F.col("share") * F.coalesce(mean(segment), F.lit(0.0)))
         for segment, length in enumerate(measured["squared_lengths"])
     ]
-    compared = shares.join(means, "category").groupBy("reader", "n_books", "segment").agg(F.array(*distances).alias("d"))
-    nearest = (F.array_position("d", F.array_min("d")) - 1).cast("int")
+    by_reader = shares.join(means, "category").groupBy("reader", "n_books", "segment")
+    compared = by_reader.agg(F.array(*distances).alias("distances"))
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     return compared.select("reader", "n_books", nearest.alias("segment"), (nearest != F.col("segment")).alias("moved"))

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coread.storage.scratch import materialize_counted
+from coread.storage.scratch import materialize, materialize_counted
 
 # About 50 MB of text. A longer line would endanger the task that writes it and every one that reads it.
 MAX_LIST_LENGTH = 5_000_000
 
 
-def gather(rows: DataFrame, key: str, value: str, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
+def gather(rows: DataFrame, keys: Sequence[str], value: str, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
     """One row per key with its distinct ``values``, ascending; several where they exceed ``max_length``.
 
     The values of such a key are hashed into parts of about that length or less, which different
-    tasks collect. ``rows`` is read twice.
+    tasks collect.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / max_length).alias("_parts"))
-    oversized, n_oversized = materialize_counted(sizes.where(F.col("_parts") > 1))
-    group = [key]
-    if n_oversized:
-        rows = rows.join(oversized, key, "left").withColumn("_part", F.pmod(F.xxhash64(value), "_parts"))
+    rows, n_rows = materialize_counted(rows.select(*keys, value))
+    group = list(keys)
+    if n_rows > max_length:
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_length).alias("_parts"))
+        oversized = materialize(sizes.where(F.col("_parts") > 1))
+        rows = rows.join(oversized, group, "left").withColumn("_part", F.pmod(F.xxhash64(value), "_parts"))
         group.append("_part")
     return rows.groupBy(*group).agg(F.sort_array(F.collect_set(value)).alias("values")).drop("_part")

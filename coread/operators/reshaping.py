@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,19 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*others, F.stack(F.lit(1), *columns).alias(*columns))
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of a task.
+
+    A stream's ``dropDuplicates`` shuffles every row, so all copies of a hot one would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """The rows as one side of a pair: every column outside ``keep`` gets the suffix."""
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))

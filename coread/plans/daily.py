@@ -7,11 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from coread.days import Days, yesterday
 from coread.defaults import MONTH
-from coread.plans.lists import ListsResult, run_lists_job
+from coread.plans.lists import run_lists_job
 from coread.plans.prepare import run_prepare_job
 from coread.plans.score import ScoreResult, run_score_job
 from coread.storage.files import Folder
@@ -93,7 +93,7 @@ class DailyRun:
             self.spark, book_readers=paths["book_readers"], book_map=paths["book_map"], similarity=similarity
         )
 
-    def make_lists(self, lists: str) -> ListsResult:
+    def make_lists(self, lists: str) -> DataFrame:
         return run_lists_job(self.spark, similarity=self.paths()["similarity"], lists=lists)
 
     def _next_stage(self) -> Stage | None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,6 @@ from coread.operators.reshaping import both_directions
 from coread.sources import stage_files
 from coread.sources.text_files import read_lines, write_lines
 from coread.storage.files import Folder
-from coread.storage.scratch import materialize
-
-
-@dataclass(frozen=True)
-class ListsResult:
-    """What the job wrote: its ``lists`` (``book``, ascending ``elements``), and the same by single element."""
-
-    lists: DataFrame
-    elements: DataFrame
 
 
 def list_elements(triples: DataFrame, include_owner: bool = True) -> DataFrame:
@@ -37,11 +26,15 @@ def list_elements(triples: DataFrame, include_owner: bool = True) -> DataFrame:
     return elements.toDF("book", "element_book", "score")
 
 
-def run_lists_job(spark: SparkSession, *, similarity: str, lists: str, include_owner: bool = True) -> ListsResult:
-    """Write a line with the whole list of every book that occurs in the similarity file."""
+def book_lists(similarity_lines: DataFrame, include_owner: bool = True) -> DataFrame:
+    """Every ``book`` that occurs in a similarity file, with the ascending texts of its ``elements``."""
+    elements = list_elements(stage_files.similarity_triples(similarity_lines), include_owner)
+    return gather(elements.withColumn("text", stage_files.element_text()), ["book"], "text").toDF("book", "elements")
+
+
+def run_lists_job(spark: SparkSession, *, similarity: str, lists: str, include_owner: bool = True) -> DataFrame:
+    """Write a line for each of the :func:`book_lists`, and return them."""
     Folder(spark, lists).require_absent()
-    triples = stage_files.similarity_triples(read_lines(spark, similarity))
-    elements = materialize(list_elements(triples, include_owner))
-    gathered = gather(elements.withColumn("text", stage_files.element_text()), "book", "text").toDF("book", "elements")
-    write_lines(stage_files.format_book_lists(gathered), lists)
-    return ListsResult(gathered, elements)
+    written = book_lists(read_lines(spark, similarity), include_owner)
+    write_lines(stage_files.format_book_lists(written), lists)
+    return written

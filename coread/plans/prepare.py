@@ -36,8 +36,7 @@ def run_prepare_job(
     write_lines(stage_files.format_dictionary(readers), reader_map)
     write_lines(stage_files.format_dictionary(books), book_map)
     encoded = encode(encode(memberships, readers, "reader", "reader_index"), books, "book", "book_index")
-    members = materialize(encoded.select("book_index", "reader_index"))
-    write_lines(stage_files.format_reader_lists(members), book_readers)
+    write_lines(stage_files.format_reader_lists(encoded), book_readers)
 
 
 def read_prepared(spark: SparkSession, *, reader_map: str, book_map: str, book_readers: str) -> DataFrame:
@@ -45,7 +44,7 @@ def read_prepared(spark: SparkSession, *, reader_map: str, book_map: str, book_r
     readers, books = (stage_files.intact_dictionary(read_lines(spark, path)) for path in (reader_map, book_map))
     members = stage_files.list_members(read_lines(spark, book_readers))
     named = decode(members.withColumn("member", F.col("member").cast("long")), readers, "member", "reader")
-    lists = gather(materialize(named.select("book_index", "reader")), "book_index", "reader")
+    lists = gather(named, ["book_index"], "reader")
     return decode(lists, books, "book_index", "book").select(
         "book", "book_index", F.col("values").alias("readers"), F.size("values").cast("long").alias("n_readers")
     )

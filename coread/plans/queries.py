@@ -14,11 +14,12 @@ from coread.days import Days
 from coread.defaults import MONTH, RUN_DATE, WEEK
 from coread.plans.backfill import Backfill, summarize_books
 from coread.plans.daily import DailyRun
-from coread.plans.lists import run_lists_job
+from coread.plans.lists import book_lists, run_lists_job
 from coread.plans.prepare import read_prepared, run_prepare_job
 from coread.plans.score import run_score_job
+from coread.sources.stage_files import split_elements
 from coread.sources.tables import Tables
-from coread.sources.text_files import as_day_folders, as_text_folder
+from coread.sources.text_files import as_day_folders, as_text_folder, read_lines
 from coread.storage.scratch import scratch_path
 
 
@@ -57,8 +58,11 @@ def daily_recommendation_run(
 ) -> DataFrame:
     """The whole daily run, from log folders to recommendation lists; one row per element of a list."""
     with as_day_folders(Tables(spark, data_dir).log(), Days.ending(run_date, MONTH)) as log_root:
-        results = DailyRun(spark, log_root, output or scratch_path(spark, "runs"), run_date).start()
-    return results["lists"].elements.select("book", "element_book", F.col("score").cast("double").alias("sim"))
+        run = DailyRun(spark, log_root, output or scratch_path(spark, "runs"), run_date)
+        redone = run.start()
+    # Book keys may hold the separators of a list line, so lists of an earlier start are derived, not parsed.
+    lists = redone["lists"] if "lists" in redone else book_lists(read_lines(spark, run.paths()["similarity"]))
+    return split_elements(lists).select("book", "element_book", F.col("score").cast("double").alias("sim"))
 
 
 def backfill_daily_runs(
@@ -74,5 +78,5 @@ def backfill_daily_runs(
 def _book_lists(tables: Tables, output: str | None, include_owner: bool) -> DataFrame:
     output = output or scratch_path(tables.spark, "lists")
     with as_text_folder(tables["similarity_lines"]) as similarity:
-        result = run_lists_job(tables.spark, similarity=similarity, lists=output, include_owner=include_owner)
-    return result.lists.withColumn("n_elements", F.size("elements").cast("long"))
+        lists = run_lists_job(tables.spark, similarity=similarity, lists=output, include_owner=include_owner)
+    return lists.withColumn("n_elements", F.size("elements").cast("long"))

@@ -1,4 +1,4 @@
-SELECT reader, book, field['phone_udid'] AS phone_udid, field['event_id'] AS event_id, field['time'] AS client_time,
+SELECT reader, book, phone_udid, event_id, client_time,
        min(ds) AS first_ds, max(ds) AS last_ds, count(*) AS n_copies
 FROM reads
 GROUP BY ALL

@@ -76,7 +76,8 @@ def similarity_problems(lines: DataFrame) -> DataFrame:
         "asymmetric": F.col("score1") != F.col("score2"),
         "self_not_one": (book1 == book2) & (F.col("score1") < 1),
     }
-    checked = directed.where("listed1").withColumns(checks).unpivot(["book1", "book2"], list(checks), "problem", "found")
+    listed = directed.where("listed1").withColumns(checks)
+    checked = listed.unpivot(["book1", "book2"], list(checks), "problem", "found")
     books = directed.groupBy("book1").agg(F.bool_or(book1 == book2).alias("has_self"))
     without_self = books.where(~F.col("has_self")).select("book1", "book1", F.lit("no_self"))
     return checked.where("found").drop("found").union(without_self)

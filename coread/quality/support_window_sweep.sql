@@ -1,4 +1,6 @@
-WITH settings AS (FROM (VALUES (7), (30), (90)) AS days (n_days), (VALUES (5), (10), (20), (50)) AS sizes (min_readers)),
+WITH settings AS (
+    FROM (VALUES (7), (30), (90)) AS days (n_days), (VALUES (5), (10), (20), (50)) AS sizes (min_readers)
+),
 kept AS (
     SELECT n_days, min_readers, reader, book
     FROM window_members NATURAL JOIN window_sizes NATURAL JOIN settings

@@ -23,10 +23,8 @@ def presentable_lists(
     candidates = both_directions(links).toDF("book", "neighbour", "sim").join(on_offer, "neighbour")
     best_first = [F.desc("sim"), "neighbour"]
     # Books without an author do not compete with each other.
-    unattributed = F.when(F.col("author") == "", F.col("neighbour"))
-    varied = top_k(
-        candidates.withColumn("unattributed", unattributed), ["book", "author", "unattributed"], best_first, max_per_author
-    )
+    candidates = candidates.withColumn("unattributed", F.when(F.col("author") == "", F.col("neighbour")))
+    varied = top_k(candidates, ["book", "author", "unattributed"], best_first, max_per_author)
     return top_k(varied, ["book"], best_first, k).select("book", "pos", "neighbour", "sim", "name", "author")
 
 

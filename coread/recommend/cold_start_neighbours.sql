@@ -1,5 +1,7 @@
 WITH pieces AS (SELECT DISTINCT book, unnest(string_split(attribute['tags'], ',')) AS tag FROM catalog),
-tags AS (SELECT *, count(*) OVER (PARTITION BY book) AS n FROM pieces LEFT JOIN recent_books USING (book) WHERE tag <> ''),
+tags AS (
+    SELECT *, count(*) OVER (PARTITION BY book) AS n FROM pieces LEFT JOIN recent_books USING (book) WHERE tag <> ''
+),
 pairs AS (
     SELECT cold.book, warm.book AS neighbour, warm.n_readers, count(*) / (cold.n + warm.n - count(*)) AS tag_sim
     FROM tags cold JOIN tags warm USING (tag)

@@ -1,12 +1,11 @@
-"""The Spark session that the command line runs in."""
+"""The Spark settings that the jobs are designed for."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Bestsellers skew every join on a book; split their partitions even at the price of another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These count only when a session starts.
+STARTUP_SETTINGS = {
     # Iterations and micro-batches repeat the same plans; let them share the code generated for those.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -16,7 +15,23 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+RUNTIME_SETTINGS = {
+    # Bestsellers skew every join on a book; split their partitions even at the price of another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed log or ids is a lot of work, so smaller inputs than usual deserve a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
-    """A builder with the recommended settings. Master, memory and cores are left to the deployment."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    """A builder with the startup settings. Master, memory and cores are left to the deployment."""
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session those runtime settings that it has no value of its own for."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

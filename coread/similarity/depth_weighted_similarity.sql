@@ -1,5 +1,5 @@
 WITH depths AS (
-    SELECT reader, book, count(DISTINCT coalesce(field['chapter'], '')) AS depth,
+    SELECT reader, book, count(DISTINCT chapter) AS depth,
            sum(depth) OVER (PARTITION BY book) AS total
     FROM recent_reads JOIN recent_books USING (book)
     GROUP BY reader, book

@@ -78,5 +78,5 @@ def one_vs_all(audiences: Audiences, chosen: DataFrame) -> DataFrame:
 def one_vs_all_nested(audiences: Audiences, chosen: DataFrame) -> DataFrame:
     """:func:`one_vs_all` with one array of ``scores`` (``book`` and ``sim``) for each ``book1``."""
     cell = F.struct(F.col("book2").alias("book"), "sim").alias("cell")
-    cells = materialize(one_vs_all(audiences, chosen).select("book1", cell))
-    return gather(cells, "book1", "cell").withColumnRenamed("values", "scores")
+    cells = one_vs_all(audiences, chosen).select("book1", cell)
+    return gather(cells, ["book1"], "cell").withColumnRenamed("values", "scores")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coread.days import Days
 from coread.defaults import MONTH, QUARTER, REGION_CLASSES, RUN_DATE
+from coread.operators.gathering import gather
 from coread.similarity import cleaning, lookup, measures
 from coread.similarity.audiences import Audiences
 from coread.similarity.neighbours import nearest_neighbours
@@ -41,9 +42,10 @@ def region_book_similarity(
     output = output or scratch_path(spark, "regions")
     reads = Tables(spark, data_dir).reads(Days.ending(run_date, QUARTER), ["userarea"])
     regional = reads.where(F.col("userarea").isin(*REGION_CLASSES)).select("userarea", "book", "reader").distinct()
-    book_readers = store(regional, f"{output}/book_readers", partition_by="userarea")
-    table = similarity_table(Audiences.of_stored(book_readers, scope=["userarea"]))
-    return store(table.drop("n_shared"), f"{output}/similarity", partition_by="userarea")
+    audiences = Audiences.of(regional, scope=["userarea"])
+    reader_lists = gather(audiences.memberships, audiences.by_book, "reader").withColumnRenamed("values", "readers")
+    reader_lists.write.parquet(f"{output}/book_readers", partitionBy="userarea")
+    return store(similarity_table(audiences).drop("n_shared"), f"{output}/similarity", partition_by="userarea")
 
 
 def top_neighbours(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

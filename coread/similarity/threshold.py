@@ -31,8 +31,9 @@ def pairs_at_least(audiences: Audiences, threshold: float) -> DataFrame:
 
     size, size1, size2 = F.col("n_readers"), F.col("n_readers1"), F.col("n_readers2")
     # The larger set of a pair may face one of `threshold` times its size, the smaller at best an equal.
-    as_larger = materialize(_with_remaining(audiences).where(F.col("remaining") + 1 >= required(size, size * threshold)))
-    as_smaller = as_larger.where(F.col("remaining") + 1 >= required(size, size))
+    reach = F.col("remaining") + 1
+    as_larger = materialize(_with_remaining(audiences).where(reach >= required(size, size * threshold)))
+    as_smaller = as_larger.where(reach >= required(size, size))
 
     candidates = (
         tiled_join(suffixed(as_smaller, "1", ["reader"]), suffixed(as_larger, "2", ["reader"]), ["reader"])

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.functions.ids import book_key, known_id, reader_id
-from coread.functions.text import PADDING, as_time, strip_padding
+from coread.functions.text import PADDING, as_time, strip_padding, text_after
 from coread.operators.reshaping import with_columns_once
 
 # The layout of a log line: its separators, and the names of the fields that go by position.
@@ -121,21 +122,15 @@ def all_fields(log: DataFrame) -> DataFrame:
 
 
 def _split_lines(log: DataFrame) -> DataFrame:
-    """Add the parts that fields are looked up in. Column pruning drops those that no field needs."""
-    well_formed = F.col("well_formed")
-    pairs = F.concat(F.lit(PAIR_SEPARATOR), F.substring_index("_head", FIELD_SEPARATOR, -1))
-    return (
-        log.withColumn("_head", F.substring_index("line", FIELD_SEPARATOR, SERVER_TIME_POSITION))
-        .withColumn("well_formed", F.octet_length("_head") < F.octet_length("line"))
-        .withColumns(
-            {
-                "_pairs": F.when(well_formed, pairs).otherwise(""),
-                "_positions": F.when(well_formed, F.split("line", FIELD_SEPARATOR)),
-            }
-        )
+    """Add ``well_formed`` and the parts that fields are looked up in."""
+    well_formed = F.size("_positions") > SERVER_TIME_POSITION
+    pairs = F.concat(F.lit(PAIR_SEPARATOR), F.get("_positions", PAIRS_POSITION))
+    return log.withColumn("_positions", F.split("line", FIELD_SEPARATOR)).withColumns(
+        {"well_formed": well_formed, "_pairs": F.when(well_formed, pairs).otherwise("")}
     )
 
 
+@cache
 def _field(name: str) -> Column:
     pairs = F.col("_pairs")
     if name == SERVER_TIME:
@@ -143,17 +138,17 @@ def _field(name: str) -> Column:
     if PAIR_SEPARATOR in name or VALUE_SEPARATOR in name:
         return F.lit("")
 
-    # The pattern copes with padded and bare names, but it is slow; plain searches settle nearly every line.
+    # The pattern copes with padded, bare and repeated names, but it is slow; plain searches settle nearly every line.
     padding = r"[\x00\x04-\x20]*+"
     last_pair = rf"(?s)\A.*\x02{padding}{re.escape(name)}{padding}(?:\x03([^\x02\x03]*+)|\x02|\z)"
     matched_value = F.regexp_extract(pairs, last_pair, 1)
     if name in POSITIONAL_FIELDS:
         overridden = pairs.contains(name) & pairs.rlike(last_pair)
         return F.when(overridden, matched_value).otherwise(_positional(POSITIONAL_FIELDS.index(name)))
-    rest = F.substring_index(pairs, f"{PAIR_SEPARATOR}{name}{VALUE_SEPARATOR}", -1)
+    rest = text_after(pairs, f"{PAIR_SEPARATOR}{name}{VALUE_SEPARATOR}")
     plain_value = F.substring_index(F.substring_index(rest, PAIR_SEPARATOR, 1), VALUE_SEPARATOR, 1)
-    return F.when(rest.contains(name), matched_value).otherwise(plain_value)
+    return F.when(rest.contains(name) | (rest == ""), matched_value).otherwise(plain_value)
 
 
 def _positional(position: int) -> Column:
-    return F.coalesce(F.get("_positions", position), F.lit(""))
+    return F.when(F.col("well_formed"), F.get("_positions", position)).otherwise("")

@@ -18,7 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coread.functions.text import as_index, as_score, tab_fields
+from coread.functions.text import as_index, as_score, split_last, tab_fields
 from coread.operators.gathering import MAX_LIST_LENGTH, gather
 from coread.operators.reshaping import with_columns_once
 
@@ -45,14 +45,13 @@ def dictionary_entries(lines: DataFrame) -> DataFrame:
 
 def intact_dictionary(lines: DataFrame) -> DataFrame:
     """The exact inverse of :func:`format_dictionary`, which also recovers ids that hold tabs."""
-    line = F.col("line")
-    index = F.substring_index(line, "\t", -1)
-    return lines.select(F.left(line, F.length(line) - F.length(index) - 1).alias("id"), as_index(index).alias("idx"))
+    key, index = split_last(F.col("line"), "\t")
+    return lines.select(key.alias("id"), as_index(index).alias("idx"))
 
 
 def format_reader_lists(members: DataFrame, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
     """A line per ``book_index`` of distinct ``reader_index`` rows; an overlong list takes several."""
-    lists = gather(members, "book_index", "reader_index", max_length)
+    lists = gather(members, ["book_index"], "reader_index", max_length)
     readers = F.array_join(F.col("values").cast("array<string>"), LIST_SEPARATOR)
     return lists.select(F.concat_ws("\t", "book_index", readers).alias("line"))
 
@@ -102,6 +101,13 @@ def element_text() -> Column:
     return F.concat_ws(SCORE_SEPARATOR, "element_book", "score")
 
 
+def split_elements(lists: DataFrame) -> DataFrame:
+    """One row of ``book``, ``element_book`` and ``score`` for each of the ``elements`` of each list."""
+    element_book, score = split_last(F.col("element"), SCORE_SEPARATOR)
+    elements = lists.select("book", F.explode_outer("elements").alias("element"))
+    return elements.select("book", element_book.alias("element_book"), score.alias("score"))
+
+
 def format_book_lists(lists: DataFrame) -> DataFrame:
     """A line per row of ``book`` and its array of ``elements``."""
     line = F.concat(F.lit("("), "book", F.lit(","), F.array_join("elements", LIST_SEPARATOR), F.lit(")"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coread.days import Days
+from coread.session import tuned
 from coread.sources.books import keyed_exports, latest_exports, project_attributes
 from coread.sources.events import extract_reads
 from coread.sources.stage_files import similarity_links
@@ -33,11 +34,17 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table of ``SCHEMAS`` as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table of ``SCHEMAS`` as ``<name>.parquet``, a file or a folder of files.
+
+    Named queries start here in a session that someone else made, so that session is :func:`tuned` for them.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tuned(self.spark)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 

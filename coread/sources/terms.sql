@@ -13,29 +13,31 @@ named_parts AS (
                || ['os', 'phone_udid2', 'phone_softversion', 'last_cpid', 'package_name', 'appkey', 'sdk_version',
                    'cpid', 'currentnetworktype', 'type', 'phone_imei', 'phone_apn', 'phone_udid', 'gatewayip',
                    'phone_mac', 'phone_imsi', 'phone_city', 'src_code', 'status', 'time', 'event_id'] AS names,
-           [parts[23]] || [coalesce(pair[2], '') FOR pair IN pairs] || parts[1:21] AS texts
+           if(well_formed, [parts[23]] || [coalesce(pair[2], '') FOR pair IN pairs] || parts[1:21], []) AS texts
     FROM split_lines
 ),
 events AS (
-    SELECT ds, line, well_formed,
-           CASE WHEN well_formed THEN
-               map_from_entries([(name, texts[list_position(names, name)]) FOR name IN list_distinct(names)])
-           END AS field
-    FROM named_parts
+    SELECT ds, line, well_formed, coalesce(COLUMNS(* EXCLUDE (ds, line, well_formed)), '')
+    FROM (SELECT ds, line, well_formed,
+                 texts[list_position(names, 'uid')] AS uid, texts[list_position(names, 'appudid')] AS appudid,
+                 texts[list_position(names, 'gid')] AS gid, texts[list_position(names, 'chapter')] AS chapter,
+                 texts[list_position(names, 'appid')] AS appid, texts[list_position(names, 'userarea')] AS userarea,
+                 texts[list_position(names, 'phone_udid')] AS phone_udid,
+                 texts[list_position(names, 'event_id')] AS event_id,
+                 texts[list_position(names, 'time')] AS client_time, texts[1] AS server_time
+          FROM named_parts)
 ),
 resolved_events AS (
-    SELECT *, coalesce(field['uid'], '') IN ('', '0', '-1') AS via_device,
-           CASE WHEN NOT via_device THEN field['uid']
-                WHEN field['appudid'] NOT IN ('', '0', '-1') THEN field['appudid'] END AS reader,
-           CASE WHEN field['gid'] NOT IN ('', '0', '-1') THEN 'i_' || field['gid'] END AS book,
+    SELECT *, uid IN ('', '0', '-1') AS via_device,
+           CASE WHEN NOT via_device THEN uid WHEN appudid NOT IN ('', '0', '-1') THEN appudid END AS reader,
+           CASE WHEN gid NOT IN ('', '0', '-1') THEN 'i_' || gid END AS book,
            [CASE WHEN strftime(try_strptime(clock, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = clock
                       AND clock BETWEEN '1970' AND '9999-99' THEN try_strptime(clock, '%Y-%m-%d %H:%M:%S') END
-            FOR clock IN [field['time'], field['server_time']]] AS clocks
+            FOR clock IN [client_time, server_time]] AS clocks
     FROM events
 ),
 reads AS (
-    SELECT ds, reader, book, via_device, field, clocks[1] AS opened_at, clocks[2] AS received_at,
-           coalesce(field['appid'], '') AS appid, coalesce(field['userarea'], '') AS userarea
+    SELECT * EXCLUDE (line, clocks), clocks[1] AS opened_at, clocks[2] AS received_at
     FROM resolved_events
     WHERE reader IS NOT NULL AND book IS NOT NULL
 ),

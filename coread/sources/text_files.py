@@ -47,7 +47,7 @@ def stream_day_folders(spark: SparkSession, root: str, **options: str) -> DataFr
 
 def write_day_folders(log: DataFrame, root: str, days: Days | None = None) -> None:
     """Add lines to the folders of their days. Each of ``days`` gets a folder even without lines."""
-    log.select("ds", "line").hint("rebalance", "ds").write.mode("append").partitionBy("ds").text(root)
+    log.select("ds", "line").write.mode("append").partitionBy("ds").text(root)
     if days:
         folder = Folder(log.sparkSession, root)
         for name in {f"ds={day}" for day in days} - set(folder.names()):

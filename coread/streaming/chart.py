@@ -2,61 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coread.defaults import LIST_LENGTH
 from coread.operators.ranking import top_k
+from coread.operators.reshaping import without_nearby_copies
 from coread.sources.events import SERVER_TIME, timed_reads
-from coread.storage.scratch import materialize, materialize_measured
-from coread.storage.tables import KeyedTable, StoredTable
+from coread.storage.tables import MergedTable
 from coread.streaming.job import TableJob
 
-SLOT_SECONDS = 6 * 3600
-SLOTS_PER_WINDOW = 4
+WINDOW_SECONDS = 24 * 3600
+SLIDE_SECONDS = 6 * 3600
 
 
 class LiveChart(TableJob):
     """The books with most distinct readers in 24 hours of the collector's clock, for a window every six hours.
 
-    Who read what is kept once per six-hour slot. A batch recounts only the windows it falls into,
-    from only their slots, so its cost does not grow with the age of the stream.
+    Spark's state store remembers who has read what in each window, so a batch brings only the counts
+    that have grown. No count ever falls, and a window's new chart is found among those and its old one.
+
+    A read counts however late it comes, unless ``max_lateness`` is given, such as ``'14 days'``. Then
+    windows close after that time and their state is dropped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, k: int = LIST_LENGTH) -> None:
+    def __init__(self, spark: SparkSession, path: str, k: int = LIST_LENGTH, max_lateness: str | None = None) -> None:
         super().__init__(spark, path)
         self.k = k
-        self._slots = StoredTable(spark, f"{path}/slots", "slot long, book string, reader string")
-        self._chart = KeyedTable(
-            spark, f"{path}/chart", "window_start timestamp, pos int, book string, n_readers long", ["window_start", "pos"]
+        self.max_lateness = max_lateness
+        self._leaders = MergedTable(
+            spark, f"{path}/chart", "window_start timestamp, book string, n_readers long", self._chart
         )
 
     def events(self, log: DataFrame) -> DataFrame:
-        slot = F.floor(F.unix_seconds("at") / SLOT_SECONDS)
-        return timed_reads(log, SERVER_TIME).select(slot.alias("slot"), "book", "reader")
+        slide_start = F.timestamp_seconds(F.floor(F.unix_seconds("at") / SLIDE_SECONDS) * SLIDE_SECONDS)
+        reads = without_nearby_copies(timed_reads(log, SERVER_TIME).withColumn("at", slide_start))
+        if self.max_lateness:
+            reads = reads.withWatermark("at", self.max_lateness)
+        window = F.window("at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+        return (
+            reads.select(window, "book", "reader")
+            .dropDuplicates()
+            .groupBy("window", "book")
+            .agg(F.count("*").alias("n_readers"))
+            .withColumn("window_start", F.col("window.start"))
+        )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        arrived, span = materialize_measured(events.distinct(), first=F.min("slot"), last=F.max("slot"))
-        if span["first"] is None:
-            return
-        self._slots.append(arrived, batch_id)
-
-        reach = SLOTS_PER_WINDOW - 1
-        touched = arrived.select(_windows_of_slot()).distinct()
-        nearby = self._slots.read().where(F.col("slot").between(span["first"] - reach, span["last"] + reach))
-        counts = (
-            nearby.select(_windows_of_slot(), "book", "reader")
-            .join(materialize(touched), "window_start", "left_semi")
-            .groupBy("window_start", "book")
-            .agg(F.count_distinct("reader").alias("n_readers"))
-        )
-        # A window never loses a book, so its new places overwrite all of its old ones.
-        self._chart.upsert(top_k(counts, ["window_start"], [F.desc("n_readers"), "book"], self.k), batch_id)
+        # A replayed batch must be read again, for Spark to rebuild its state. The same counts do no harm twice.
+        self._leaders.append(events)
 
     def result(self) -> DataFrame:
-        return self._chart.read()
-
+        return self._chart(self._leaders.read()).select("window_start", "pos", "book", "n_readers")
 
-def _windows_of_slot() -> Column:
-    starts = (F.timestamp_seconds((F.col("slot") - back) * SLOT_SECONDS) for back in range(SLOTS_PER_WINDOW))
-    return F.explode(F.array(*starts)).alias("window_start")
+    def _chart(self, counts: DataFrame) -> DataFrame:
+        latest = counts.groupBy("window_start", "book").agg(F.max("n_readers").alias("n_readers"))
+        return top_k(latest, ["window_start"], [F.desc("n_readers"), "book"], self.k)

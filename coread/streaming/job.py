@@ -36,11 +36,11 @@ class TableJob(StreamJob):
     """A job that merges each batch into stored tables."""
 
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        return self.events(*sources).writeStream.foreachBatch(self._apply_in_scope)
+        return self.events(*sources).writeStream.outputMode("update").foreachBatch(self._apply_in_scope)
 
     @abstractmethod
     def events(self, *sources: DataFrame) -> DataFrame:
-        """Reduce the raw sources, row by row, to what :meth:`apply` needs."""
+        """Reduce the raw sources to what :meth:`apply` needs. Of an aggregate, it gets the rows that have changed."""
 
     @abstractmethod
     def apply(self, events: DataFrame, batch_id: int) -> None:

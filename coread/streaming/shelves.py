@@ -79,7 +79,7 @@ class ShelfToRead(TableJob):
     def events(self, feed: DataFrame, log: DataFrame) -> DataFrame:
         """Adds and reads on one timeline, in which the reads have no ``change_id``."""
         period = F.floor(F.unix_seconds("at") / self.match_seconds)
-        adds = valid_changes(feed).where("is_add").select("reader", "book", F.col("changed_at").alias("at"), "change_id")
+        adds = valid_changes(feed).where("is_add").drop("is_add").withColumnRenamed("changed_at", "at")
         return union_all(
             adds.withColumn("period", F.explode(F.array(period, period + 1))),
             timed_reads(log, "time").withColumn("period", period),

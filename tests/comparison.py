@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from coread.registry import with_terms
 from coread.sources.tables import SCHEMAS
 
 
@@ -35,6 +36,11 @@ def as_rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in as_table(result).columns)))
 
 
+def exact(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement in the terms of the library's plain SQL."""
+    return as_rows(run_sql(with_terms(select), data_dir))
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """The same rows, as often, in any order; floats within a relative tolerance."""
 

@@ -36,7 +36,7 @@ _COLUMNS = {
 }
 
 # Valid ids that look missing, hold separators, or sort differently by code point and by UTF-16 unit.
-ODD_IDS = [" 0", "null", "7\t7", "8\t", "a,b|0.5{]c", "\\N", "é", "é", "～", "\U0001f4d6", "﻿1"]
+ODD_IDS = [" 0", "null", "7\t7", "8\t", "a,b|0.5{]c", "\\N", "é", "e\u0301", "～", "\U0001f4d6", "\ufeff1"]
 ODD_TIMES = [
     "",
     "2019-02-30 10:00:00",
@@ -50,7 +50,8 @@ ODD_TIMES = [
     "1970-01-01 00:00:00",
     "2999-12-31 23:59:59",
 ]
-ODD_SCORES = ["NaN", "0", "0.0", "-0.5", "1.5", ".5", "5.", " 0.5", "0.5d", "1e-400", "1e999", "0.500", "9.0E-4", "1e+0"]
+BAD_SCORES = ["NaN", "0", "0.0", "-0.5", "1.5", ".5", "5.", " 0.5", "0.5d", "1e-400", "1e999"]
+ODD_SCORES = [*BAD_SCORES, "0.500", "9.0E-4", "1e+0"]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -143,6 +144,7 @@ def _read_log(rng: random.Random, accounts: list[str], numbers: list[str]) -> li
     visits += [(rng.choice(accounts[:3]), rng.choice(numbers[:3]), rng.randint(0, 3)) for _ in range(60)]
     visits += [("crawler", number, 5) for number in numbers]
     visits += [(f"ring{n}", number, 9) for n in range(14) for number in rng.sample(numbers[50:62], 10)]
+    visits += [(f"twin{n}", number, 3) for n in range(6) for number in rng.sample(numbers[70:90], 16)]
     rows = []
     for account, number, age in visits:
         day = RUN_DATE - timedelta(days=age)
@@ -193,14 +195,15 @@ def _shelf_changes(rng: random.Random, accounts: list[str], numbers: list[str])
 
 def _dictionary_lines(rng: random.Random, ids: list[str]) -> list[tuple]:
     entries = [f"{key}\t{index}" for index, key in enumerate(ids) if rng.random() < 0.9]
-    damaged = ["", "lonely", "bad\t-3", "long\t" + "9" * 19, "\t3", "zeros\t0012\t\t", f"{ids[20]}\t70", f"{ids[21]}\t2"]
-    return list(zip([*entries, *entries[:3], *damaged]))
+    damaged = ["", "lonely", "bad\t-3", "long\t" + "9" * 19, "\t3", "zeros\t0012\t\t"]
+    conflicting = [f"{ids[20]}\t70", f"{ids[21]}\t2"]
+    return list(zip([*entries, *entries[:3], *damaged, *conflicting]))
 
 
 def _reader_list_lines(rng: random.Random) -> list[tuple]:
-    members = ["", "007", "x", *map(str, range(120))]
+    members, endings = ["", "007", "x", *map(str, range(120))], ["", "{]", "\tmore"]
     lists = [
-        f"{rng.randrange(34)}\t" + "{]".join(rng.choices(members, k=rng.randint(1, 14))) + rng.choice(["", "{]", "\tmore"])
+        f"{rng.randrange(34)}\t" + "{]".join(rng.choices(members, k=rng.randint(1, 14))) + rng.choice(endings)
         for _ in range(60)
     ]
     return list(zip([*lists, *lists[:4], "", "5", "5\t\t", "x\t1{]2", "0099\t\tno members", "007\t1"]))

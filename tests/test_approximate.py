@@ -11,9 +11,8 @@ from coread.approximate import queries, sketches
 from coread.approximate.neighbours import likely_neighbours
 from coread.approximate.sampling import sample_books
 from coread.days import Days
-from coread.registry import with_terms
 from coread.similarity.audiences import Audiences
-from tests.comparison import as_rows, assert_rows, run_sql
+from tests.comparison import as_rows, assert_rows, exact
 from tests.made_up import frame, memberships, skewed_audiences, true_similarities
 
 
@@ -22,10 +21,6 @@ def data_dir(request, sample_root, untidy_dir):
     return f"{sample_root}/sf0.1" if request.param == "sample" else untidy_dir
 
 
-def exact(select, data_dir):
-    return as_rows(run_sql(with_terms(select), data_dir))
-
-
 def assert_nearly_best(found, sims, k):
     """``found`` has book, pos, neighbour and sim; ``sims`` the true similarity of every directed pair."""
     lists, best = defaultdict(list), defaultdict(list)
@@ -76,7 +71,8 @@ def test_sketches_of_audiences_far_beyond_their_size(spark):
 
 
 def test_pair_scores(spark, data_dir):
-    truth = dict(exact("SELECT request_id, sim FROM pair_requests LEFT JOIN recent_pairs USING (book1, book2)", data_dir))
+    answers = "SELECT request_id, sim FROM pair_requests LEFT JOIN recent_pairs USING (book1, book2)"
+    truth = dict(exact(answers, data_dir))
     estimates = as_rows(queries.approx_pair_scores(spark, data_dir).select("request_id", "est_sim"))
     assert len(estimates) == len(truth)
     for request_id, estimate in estimates:
@@ -85,8 +81,8 @@ def test_pair_scores(spark, data_dir):
 
 
 def test_similar_pairs(spark, data_dir):
-    readers_of = {book: set(readers) for book, readers in exact("SELECT book, list(reader) FROM reads GROUP BY 1", data_dir)}
-    truth = true_similarities(readers_of, 10)
+    audiences = exact("SELECT book, list(reader) FROM reads GROUP BY book", data_dir)
+    truth = true_similarities({book: set(readers) for book, readers in audiences}, 10)
     estimates = {(one, other): sim for one, other, sim in as_rows(queries.approx_similar_pairs(spark, data_dir))}
     clear = {pair for pair, sim in truth.items() if sim >= 0.3}
     assert clear and len(clear - set(estimates)) <= 0.02 * len(clear)

@@ -26,8 +26,8 @@ def expected_fields(line):
 @pytest.fixture(scope="module")
 def random_lines():
     rng = random.Random(7)
-    pieces = ["\x02"] * 6 + ["\x03"] * 5 + ["uid"] * 4 + ["os", "server_time", "a.b", "axb", "x", "7", " ", "\t", "\x00"]
-    pieces += ["　", " ", "\x85", "UID"]
+    pieces = ["\x02"] * 6 + ["\x03"] * 5 + ["uid"] * 4 + ["os", "server_time", "a.b", "axb", "x", "7"]
+    pieces += [" ", "\t", "\x00", "\u3000", "\u2028", "\x85", "UID"]
     texts = [log_line("".join(rng.choices(pieces, k=rng.randrange(14))), "noon", os="linux") for _ in range(4000)]
     return [rng.choices([text, text + "\x01more", text[6:], ""], [20, 1, 1, 1])[0] for text in texts]
 
@@ -35,7 +35,8 @@ def random_lines():
 def test_named_fields_of_random_lines(spark, random_lines):
     names = ["uid", "os", "server_time", "a.b", "", "x 7", "absent", "uid\x03x"]
     expected = [
-        (line, bool(fields := expected_fields(line)), *(fields.get(name, "") for name in names)) for line in random_lines
+        (line, bool(fields := expected_fields(line)), *(fields.get(name, "") for name in names))
+        for line in random_lines
     ]
     assert_rows(decode_events(lines(spark, *random_lines), names), expected)
 

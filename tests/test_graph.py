@@ -9,8 +9,7 @@ from coread.graph import queries, walks
 from coread.graph.bundles import frequent_sets
 from coread.graph.communities import find_communities
 from coread.graph.components import connected_components, name_groups
-from coread.registry import with_terms
-from tests.comparison import as_rows, assert_rows, run_sql
+from tests.comparison import as_rows, assert_rows, exact
 from tests.made_up import frame, memberships, skewed_audiences
 
 EDGES = "node1 string, node2 string, weight double"
@@ -44,7 +43,7 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
 
 
 def test_centrality_solves_the_linear_system(spark, untidy_dir):
-    arcs = as_rows(run_sql(with_terms("FROM links"), untidy_dir))
+    arcs = exact("FROM links", untidy_dir)
     assert_rows(queries.book_centrality(spark, untidy_dir), solved_page_rank(arcs), tolerance=1e-7)
 
 

@@ -15,7 +15,7 @@ from coread.learning.retrieval import factor_lists
 from coread.registry import with_terms
 from coread.similarity.audiences import Audiences
 from coread.sources.tables import Tables
-from tests.comparison import as_rows, assert_rows, run_sql
+from tests.comparison import as_rows, assert_rows, exact, run_sql
 from tests.made_up import frame, memberships, skewed_audiences
 
 TRAINING = "run_date = DATE '2019-07-22' AND n_days = 30"
@@ -27,10 +27,6 @@ def data_dir(sample_root):
     return f"{sample_root}/sf0.1"
 
 
-def exact(select, data_dir):
-    return as_rows(run_sql(with_terms(select), data_dir))
-
-
 def area_under_curve(positives, negatives):
     ranks = pd.Series([*positives, *negatives]).rank()[: len(positives)]
     return (ranks.mean() - (len(positives) + 1) / 2) / len(negatives)

@@ -30,7 +30,7 @@ def test_the_days_reach_the_scan_and_each_field_is_decoded_once(spark, untidy_di
     plan = plan_of(Tables(spark, untidy_dir).reads(Days.ending(RUN_DATE, 30)), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ds,2019-06-30\), LessThanOrEqual\(ds,2019-07-29\)", plan)
     assert plan.count("regexp_extract(") == 3
-    assert "split(" not in plan and "Python" not in plan
+    assert plan.count("split(") == 1 and "Python" not in plan
 
 
 def test_pairs_are_summed_before_their_only_shuffle(audiences, plan_of):

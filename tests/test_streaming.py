@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coread.cli import main
 from coread.registry import plain_sql
 from coread.sources.tables import Tables
+from coread.sources.text_files import write_day_folders
 from coread.streaming import queries
 from coread.streaming.chart import LiveChart
 from coread.streaming.ingest import ReadIngest
@@ -34,7 +35,6 @@ def drop_file(root, day, name, *texts):
     [
         (queries.stream_book_support, BookSupport, ["read_log"]),
         (queries.stream_similarity, LiveSimilarity, ["read_log"]),
-        (queries.stream_live_chart, LiveChart, ["read_log"]),
         (queries.stream_reading_sessions, ReadingSessions, ["read_log"]),
         (queries.stream_shelf_counts, ShelfCounts, ["shelf_changes"]),
         (queries.stream_shelf_to_read, ShelfToRead, ["shelf_changes", "read_log"]),
@@ -58,6 +58,30 @@ def test_shuffled_batches_that_are_stopped_and_replayed(spark, untidy_dir, tmp_p
     assert_same_table(job.result(), run_sql(plain_sql(query), untidy_dir))
 
 
+def test_a_chart_of_shuffled_batches_that_is_stopped_and_resumed(spark, untidy_dir, tmp_path):
+    log, command = Tables(spark, untidy_dir).log(), ["stream", "chart", f"{tmp_path}/log", f"{tmp_path}/state"]
+    is_early = F.pmod(F.xxhash64("*"), F.lit(2)) == 0
+    write_day_folders(log.where(is_early), f"{tmp_path}/log")
+    main(command)
+    write_day_folders(log.where(~is_early), f"{tmp_path}/log")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_at_every_commit(patch)
+        main(command)
+    main(command)
+    expected = run_sql(plain_sql(queries.stream_live_chart), untidy_dir)
+    assert_same_table(LiveChart(spark, f"{tmp_path}/state").result(), expected)
+
+
+def test_a_chart_with_a_limit_on_lateness_closes_its_old_windows(spark, tmp_path):
+    command = ["stream", "chart", f"{tmp_path}/log", f"{tmp_path}/state", "--max-lateness", "2 days"]
+    deliveries = [{"early": "2019-07-01", "recent": "2019-07-20"}, {"too late": "2019-07-01", "in time": "2019-07-20"}]
+    for number, delivery in enumerate(deliveries):
+        texts = [read_line(reader, 1, f"{day} 08:00:00") for reader, day in delivery.items()]
+        drop_file(tmp_path / "log", MONDAY, f"part-{number}", *texts)
+        main(command)
+    assert_rows(LiveChart(spark, f"{tmp_path}/state").result().select("n_readers"), [(1,)] * 4 + [(2,)] * 4)
+
+
 def test_a_failed_stream_resumes_without_renumbering(spark, tmp_path):
     log, command = tmp_path / "log", ["stream", "ids", f"{tmp_path}/log", f"{tmp_path}/state"]
     drop_file(log, MONDAY, "one", read_line("z", 9), read_line("y", 9))

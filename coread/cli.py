@@ -102,10 +102,11 @@ def _stream(options: argparse.Namespace) -> None:
     spark = _session(options)
     job_class, inputs = STREAMS[options.job]
     sources, fixed = [], []
+    pace = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
     if "shelf_changes" in inputs:
-        sources.append(spark.readStream.schema(SCHEMAS["shelf_changes"]).parquet(options.shelf_changes))
+        sources.append(spark.readStream.schema(SCHEMAS["shelf_changes"]).options(**pace).parquet(options.shelf_changes))
     if "log" in inputs:
-        sources.append(stream_day_folders(spark, options.log))
+        sources.append(stream_day_folders(spark, options.log, **pace))
     if "similarity" in inputs:
         fixed.append(similarity_links(read_lines(spark, options.similarity)))
     trigger = {"processingTime": options.every} if options.every else {}
@@ -182,6 +183,7 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
             job.add_argument(folder, help="input folder")
         job.add_argument("state", help="folder of the job's checkpoint and tables")
         job.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+        job.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
         if "max_lateness" in inspect.signature(job_class).parameters:
             job.add_argument("--max-lateness", help="drop later reads, and the state kept for them, such as '14 days'")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coread.days import Days
 from coread.defaults import LIST_LENGTH, MONTH, RUN_DATE
+from coread.functions.scores import comparable
 from coread.graph.bundles import frequent_sets
 from coread.graph.communities import find_communities
 from coread.graph.components import connected_components, name_groups, nodes_of
@@ -52,7 +53,7 @@ def featured_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     visits = Walk(_book_edges(tables)).from_starts(tables.featured().toDF("node"), WALK_STEPS)
     others = visits.where((F.col("node") != F.col("start")) & (F.col("probability") > 0))
-    by_probability = F.round("probability", PROBABILITY_DECIMALS).desc()
+    by_probability = comparable(F.col("probability"), PROBABILITY_DECIMALS).desc()
     likeliest = top_k(others, ["start"], [by_probability, "node"], WALK_LIST_LENGTH)
     return likeliest.select(F.col("start").alias("featured"), "pos", F.col("node").alias("book"), "probability")
 

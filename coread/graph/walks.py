@@ -22,19 +22,21 @@ MAX_ARCS_IN_TASK = 200_000
 
 
 class Walk:
-    """The chances of stepping from node to node, stored once for all steps."""
+    """The chances of stepping from node to node, stored once for all steps. Steps know a node by its ``place``."""
 
     def __init__(self, edges: DataFrame, damping: float = DAMPING) -> None:
         self.damping = damping
-        arcs = both_directions(edges).withColumnsRenamed({"node1": "node", "node2": "next"})
+        arcs = both_directions(edges).withColumnsRenamed({"node1": "node"})
         nodes = arcs.groupBy("node").agg(F.count("*").alias("n_edges"), F.sum("weight").alias("strength"))
-        self.nodes, measured = materialize_measured(nodes, most=F.max("n_edges"))
+        numbered = nodes.withColumn("place", F.monotonically_increasing_id())
+        self.nodes, measured = materialize_measured(numbered, most=F.max("n_edges"))
         self._steps_per_plan = STEPS_PER_PLAN if (measured["most"] or 0) <= MAX_ARCS_IN_TASK else 1
 
         chance = damping * (F.col("weight") / F.col("strength"))
-        moves = arcs.join(self.nodes, "node").select("node", "next", chance.alias("chance"))
+        ends = self.nodes.select("node", "place").toDF("node2", "next")
+        moves = arcs.join(self.nodes, "node").join(ends, "node2").select("place", "next", chance.alias("chance"))
         # An idle arc hands each node its own row, so a step reads the state only once.
-        self._arcs = materialize(moves.union(self.nodes.select("node", "node", F.lit(0.0))))
+        self._arcs = materialize(moves.union(self.nodes.select("place", "place", F.lit(0.0))))
 
     def page_rank(self, tolerance: float = TOLERANCE) -> DataFrame:
         """Each ``node`` with ``n_edges`` and its weighted PageRank ``score``; the scores average 1.
@@ -44,34 +46,35 @@ class Walk:
         the steps to less than a third.
         """
         state, boosts = LoopState(), _chebyshev_weights(self.damping)
-        scores = self.nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
+        scores = self.nodes.select("place", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
         while True:
             for boost in islice(boosts, self._steps_per_plan):
                 scores = self._rank_step(scores, boost)
             scores, measured = state.advance(scores, n_unsettled=F.count_if(F.col("change") > tolerance))
             if not measured["n_unsettled"]:
-                return self.nodes.join(scores, "node").select("node", "n_edges", "score")
+                return self.nodes.join(scores, "place").select("node", "n_edges", "score")
 
     def from_starts(self, starts: DataFrame, n_steps: int) -> DataFrame:
         """The ``probability`` of standing on each ``node`` for a walker who jumps back to their ``start``."""
         state = LoopState()
         known = self.nodes.join(starts, "node", "left_semi")
-        walkers = known.select(F.col("node").alias("start"), "node", F.lit(1.0).alias("probability"))
-        jump = F.when(F.col("node") == F.col("start"), 1 - self.damping).otherwise(0.0)
+        walkers = known.select(F.col("place").alias("home"), "place", F.lit(1.0).alias("probability"))
+        jump = F.when(F.col("place") == F.col("home"), 1 - self.damping).otherwise(0.0)
         for step in range(1, n_steps + 1):
             walkers = (
-                walkers.join(self._arcs, "node")
-                .groupBy("start", F.col("next").alias("node"))
+                walkers.join(self._arcs, "place")
+                .groupBy("home", F.col("next").alias("place"))
                 .agg(F.sum(F.col("probability") * F.col("chance")).alias("arriving"))
-                .select("start", "node", (F.col("arriving") + jump).alias("probability"))
+                .select("home", "place", (F.col("arriving") + jump).alias("probability"))
             )
             if step % self._steps_per_plan == 0:
                 walkers, _ = state.advance(walkers)
-        return walkers
+        homes = known.select("node", "place").toDF("start", "home")
+        return walkers.join(homes, "home").join(self.nodes, "place").select("start", "node", "probability")
 
     def _rank_step(self, scores: DataFrame, boost: float) -> DataFrame:
-        is_own = F.col("node") == F.col("next")
-        arrivals = scores.join(self._arcs, "node").groupBy("next")
+        is_own = F.col("place") == F.col("next")
+        arrivals = scores.join(self._arcs, "place").groupBy("next")
         stepped = arrivals.agg(
             (1 - self.damping + F.sum(F.col("score") * F.col("chance"))).alias("plain"),
             F.max(F.when(is_own, F.col("score"))).alias("score"),
@@ -79,7 +82,7 @@ class Walk:
         )
         plain, score, previous = F.col("plain"), F.col("score"), F.col("previous")
         return stepped.select(
-            F.col("next").alias("node"),
+            F.col("next").alias("place"),
             (previous + boost * (plain - previous)).alias("score"),
             score.alias("previous"),
             F.try_divide(F.abs(plain - score), F.abs(plain)).alias("change"),

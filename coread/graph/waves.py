@@ -7,11 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coread.functions.scores import comparable
 from coread.storage.scratch import LoopState
 
-# Sums are compared at this precision, so that the order of addition cannot decide a tie.
-VOTE_DECIMALS = 9
-
 
 def spread(arcs: DataFrame, seeds: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each ``node`` that the seeds reach, with its ``label`` and the ``wave`` that reached it first.
@@ -39,5 +37,5 @@ def smallest_label(offers: DataFrame) -> DataFrame:
 
 def heaviest_label(offers: DataFrame) -> DataFrame:
     """The label with the greatest sum of ``weight``, ties to the smaller."""
-    votes = offers.groupBy("node", "label").agg(F.round(F.sum("weight"), VOTE_DECIMALS).alias("vote"))
+    votes = offers.groupBy("node", "label").agg(comparable(F.sum("weight")).alias("vote"))
     return votes.groupBy("node").agg(F.min_by("label", F.struct(-F.col("vote"), "label")).alias("label"))

@@ -18,5 +18,5 @@ def extend_dictionaries(entries: DataFrame, reads: DataFrame) -> DataFrame:
     """
     entries = materialize(entries.select("kind", "id", "idx"))
     old = entries.groupBy("kind", "id").agg(F.min("idx").alias("old_idx")).withColumn("idx", F.col("old_idx"))
-    new = materialize(ids_of(reads).distinct()).join(entries, ["kind", "id"], "left_anti")
+    new = materialize(ids_of(reads).distinct().join(old, ["kind", "id"], "left_anti"))
     return union_all(old, number_after(new, entries))

@@ -14,7 +14,7 @@ READ_FIELDS = ("chapter", "origin")
 # The places in the app from which a book can be opened.
 ORIGINS = ("shelf", "search", "chart", "related")
 
-FIRST_DAY_FEATURES = ("reads", "chapters", "first_chapter", "via_device", *(f"from_{origin}" for origin in ORIGINS))
+FIRST_DAY_FEATURES = ("reads", "progress", "first_chapter", "via_device", *(f"from_{origin}" for origin in ORIGINS))
 RECORD_FEATURES = ("return_odds", "starts_so_far", "starts_that_day")
 FEATURES = (*FIRST_DAY_FEATURES, *(f"{key}_{name}" for key in ("book", "reader") for name in RECORD_FEATURES))
 
@@ -24,10 +24,11 @@ def start_examples(reads: DataFrame) -> DataFrame:
 
     No feature uses a read from after ``first_ds``. The reads need the ``READ_FIELDS``.
     """
+    reads = reads.withColumn("chapter", F.coalesce(as_index(F.col("chapter")), F.lit(1)))
     days = reads.groupBy("reader", "book", F.col("ds").alias("first_ds")).agg(
         F.log(F.count("*")).alias("reads"),
-        F.log(F.count_distinct("chapter")).alias("chapters"),
-        F.log1p(F.coalesce(F.min(as_index(F.col("chapter"))), F.lit(1))).alias("first_chapter"),
+        F.log1p(F.max("chapter") - F.min("chapter")).alias("progress"),
+        F.log1p(F.min("chapter")).alias("first_chapter"),
         F.max("via_device").cast("double").alias("via_device"),
         *(F.max(F.col("origin") == origin).cast("double").alias(f"from_{origin}") for origin in ORIGINS),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coread.days import Days
 from coread.defaults import LIST_LENGTH
 from coread.learning.classifier import Classifier
+from coread.operators.grouping import within_groups
 from coread.operators.ranking import top_k
 from coread.operators.reshaping import union_all
 from coread.recommend.readers import by_score, popular_lists
@@ -38,28 +39,24 @@ def candidates_on(tables: Tables, day: date, readers: DataFrame | None = None) -
     audiences = Audiences.recent(tables, day)
     read = audiences.memberships if readers is None else materialize(audiences.only_readers(readers).memberships)
     active = materialize(read.select("reader").distinct())
-    shelved = materialize(shelves_on(tables["shelf_changes"], day).join(active, "reader"))
-    neighbours = materialize(nearest_neighbours(audiences))
+    shelves = shelves_on(tables["shelf_changes"], day).join(active, "reader")
+    shelved = materialize(shelves.join(audiences.books, "book", "left"))
     tagged = tag_sets(tables.catalog("tags", on=day))
-    alike = materialize(tag_neighbours(tagged, tagged.join(audiences.books, "book"), N_TAG_NEIGHBOURS))
+    by_tags = tag_neighbours(tagged, tagged.join(audiences.books, "book"), N_TAG_NEIGHBOURS)
+    # An offered book's size is looked up here, before the offers multiply with the readers.
+    sizes = audiences.books.withColumnRenamed("book", "neighbour")
+    similar, alike = (materialize(lists.join(sizes, "neighbour")) for lists in (nearest_neighbours(audiences), by_tags))
 
     offers = {
-        "reading": read.join(neighbours, "book").select("reader", "neighbour", "sim"),
-        "shelf": shelved.join(neighbours, "book").select("reader", "neighbour", "sim"),
-        "shelved": shelved.select("reader", "book", F.lit(1.0)),
-        "tags": read.join(alike, "book").select("reader", "neighbour", "tag_sim"),
-        "chart": popular_lists(read, audiences.books).select("reader", "book", 1 / F.col("pos")),
+        "reading": read.join(similar, "book").select("reader", "neighbour", "n_readers", "sim"),
+        "shelf": shelved.drop("n_readers").join(similar, "book").select("reader", "neighbour", "n_readers", "sim"),
+        "shelved": shelved.select("reader", "book", "n_readers", F.lit(1.0)),
+        "tags": read.join(alike, "book").select("reader", "neighbour", "n_readers", "tag_sim"),
+        "chart": popular_lists(read, audiences.books).select("reader", "book", "n_readers", 1 / F.col("pos")),
     }
-    merged = (
-        union_all(*(rows.toDF("reader", "book", source) for source, rows in offers.items()))
-        .groupBy("reader", "book")
-        .agg(*(F.sqrt(F.coalesce(F.sum(source), F.lit(0.0))).alias(source) for source in SOURCES))
-        .join(read, ["reader", "book"], "left_anti")
-        .join(audiences.books, "book", "left")
-        .withColumns({f"in_{source}": F.signum(source) for source in SOURCES})
-        .withColumn("popularity", F.log1p(F.coalesce("n_readers", F.lit(0))))
-    )
-    return merged.select("reader", "book", *FEATURES)
+    named = (rows.toDF("reader", "book", "n_readers", source) for source, rows in offers.items())
+    stacked = union_all(*named, read.withColumn("is_read", F.lit(True)))
+    return within_groups(stacked, union_all(read, shelved).select("reader"), _features)
 
 
 def fit_reranker(tables: Tables, label_days: Days) -> Classifier:
@@ -75,3 +72,14 @@ def rerank(candidates: DataFrame, model: Classifier, k: int = LIST_LENGTH) -> Da
     best = top_k(candidates.withColumn("score", model.probability()), ["reader"], [by_score(), "book"], k)
     sources = F.array_compact(F.array(*(F.when(F.col(source) > 0, source) for source in SOURCES)))
     return best.select("reader", "pos", "book", "score", sources.alias("sources"))
+
+
+def _features(offers: DataFrame) -> DataFrame:
+    merged = offers.groupBy("reader", "book").agg(
+        *(F.sqrt(F.coalesce(F.sum(source), F.lit(0.0))).alias(source) for source in SOURCES),
+        F.log1p(F.coalesce(F.max("n_readers"), F.lit(0))).alias("popularity"),
+        F.max("is_read").alias("is_read"),
+    )
+    unread = merged.where(F.col("is_read").isNull())
+    flagged = unread.withColumns({f"in_{source}": F.signum(source) for source in SOURCES})
+    return flagged.select("reader", "book", *FEATURES)

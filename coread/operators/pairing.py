@@ -16,17 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coread.operators.reshaping import suffixed
+from coread.operators.reshaping import suffixed, union_all
 from coread.storage.scratch import materialize
 
-TILE_SIDE = 1024
+TILE_SIDE = 512
 ROWS_PER_TASK = 10_000_000
 MAX_TASKS = 200_000
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """The inner join on ``keys``. The sides must share no other column names."""
-    sizes = _sizes(left, keys, "_n_left").join(_sizes(right, keys, "_n_right"), list(keys))
+    sides = union_all(left.select(*keys, F.lit(1).alias("_in_left")), right.select(*keys, F.lit(1).alias("_in_right")))
+    sizes = sides.groupBy(*keys).agg(F.count("_in_left").alias("_n_left"), F.count("_in_right").alias("_n_right"))
     return _join_in_tiles(left, right, list(keys), sizes, tile_side)
 
 
@@ -35,7 +36,7 @@ def co_occurrences(rows: DataFrame, keys: Sequence[str], item: str, tile_side: i
 
     Columns outside ``keys`` get the suffix 1 for the smaller item and 2 for the greater.
     """
-    sizes = _sizes(rows, keys, "_n_left").withColumn("_n_right", F.col("_n_left"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_left"), F.count("*").alias("_n_right"))
     matches = _join_in_tiles(suffixed(rows, "1", keys), suffixed(rows, "2", keys), list(keys), sizes, tile_side)
     return matches.where(F.col(f"{item}1") < F.col(f"{item}2"))
 
@@ -46,14 +47,10 @@ def spread_for_output(rows: DataFrame, keys: Sequence[str], n_output_rows: float
     return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def _sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
-
-
 def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], sizes: DataFrame, side: int) -> DataFrame:
     n_left, n_right = F.col("_n_left"), F.col("_n_right")
     longer = F.greatest(n_left, n_right)
-    longest, n_matches = sizes.agg(F.max(longer), F.sum(n_left * n_right)).fillna(0).first()
+    longest, n_matches = sizes.agg(F.max(longer), F.sum(n_left.cast("double") * n_right)).fillna(0).first()
     if longest > side:
         blocks = {"_left_blocks": F.ceil(n_left / side), "_right_blocks": F.ceil(n_right / side)}
         grids = materialize(sizes.where(longer > side).withColumns(blocks).select(*keys, *blocks))
@@ -65,9 +62,10 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], sizes: Da
 
 
 def _place_in_tiles(rows: DataFrame, keys: list[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one block of its own side, and a copy for every block of the other side."""
+    """Give each row one block of its own side, and a copy for every block, if any, of the other side."""
     own_blocks, other_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
-    return rows.join(grids, keys, "left").select(
+    matchable = rows.join(grids, keys, "left").where(other_blocks > 0)
+    return matchable.select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), own_blocks).alias(own),
         F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),

@@ -78,9 +78,16 @@ class Backfill:
 def summarize_books(tables: DataFrame) -> DataFrame:
     """For each date and supported book: its readers, its number of similar books, and the best of them."""
     is_other = F.col("book1") != F.col("book2")
-    return tables.groupBy("run_date", F.col("book1").alias("book")).agg(
-        F.max(F.when(~is_other, F.col("n_shared"))).alias("n_readers"),
-        F.count_if(is_other).alias("n_similar"),
-        F.min_by("book2", F.when(is_other, F.struct(-F.col("sim"), "book2"))).alias("best_book"),
-        F.max(F.when(is_other, F.col("sim"))).alias("best_sim"),
+    summary = materialize(
+        tables.groupBy("run_date", F.col("book1").alias("book")).agg(
+            F.max(F.when(~is_other, F.col("n_shared"))).alias("n_readers"),
+            F.count_if(is_other).alias("n_similar"),
+            F.max(F.when(is_other, F.col("sim"))).alias("best_sim"),
+        )
     )
+    # An aggregate of text would sort the whole tables, so it sees only the pairs with the best score.
+    best = ["run_date", "book", "best_sim"]
+    others = tables.where(is_other).select("run_date", "book1", "sim", "book2").toDF(*best, "other")
+    winners = others.join(summary, best, "left_semi").groupBy("run_date", "book").agg(F.min("other").alias("best_book"))
+    named = summary.join(winners, ["run_date", "book"], "left")
+    return named.select("run_date", "book", "n_readers", "n_similar", "best_book", "best_sim")

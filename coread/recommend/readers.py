@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import LIST_LENGTH
+from coread.functions.scores import comparable
+from coread.operators.grouping import within_groups
 from coread.operators.ranking import rank_rows, top_k
+from coread.operators.reshaping import union_all
 from coread.similarity.audiences import Audiences
 from coread.similarity.lookup import similar_to
 from coread.storage.scratch import materialize
 
-# Sums are compared at this precision, so that the order of addition cannot decide a tie.
-SCORE_DECIMALS = 9
-
 AUDIENCE_SIZE = 1000
+RANKS_PER_STRETCH = 1000
 
 
 def by_score() -> Column:
-    return F.round("score", SCORE_DECIMALS).desc()
+    return comparable(F.col("score")).desc()
 
 
 def neighbour_candidates(owned: DataFrame, neighbours: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -29,21 +30,18 @@ def neighbour_candidates(owned: DataFrame, neighbours: DataFrame, scope: Sequenc
     ``score`` sums the similarities to the ``n_sources`` owned books that lead to the candidate
     ``book``, and ``because_of`` is the closest of these. Both inputs should be stored tables.
     """
-    offers = owned.select(*scope, "reader", "book").join(neighbours, [*scope, "book"])
-    offers = offers.select(*scope, "reader", F.col("book").alias("source"), F.col("neighbour").alias("book"), "sim")
-    candidates = offers.groupBy(*scope, "reader", "book").agg(
-        F.sum("sim").alias("score"),
-        F.count("*").alias("n_sources"),
-        F.min_by("source", F.struct(-F.col("sim"), "source")).alias("because_of"),
-    )
-    return candidates.join(owned, [*scope, "reader", "book"], "left_anti")
+    return _sum_offers(_offers(owned, neighbours, scope), scope)
 
 
 def personal_lists(
     owned: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each reader's ``k`` best :func:`neighbour_candidates`, with ``pos``."""
-    return top_k(neighbour_candidates(owned, neighbours, scope), [*scope, "reader"], [by_score(), "book"], k)
+
+    def best(offers: DataFrame) -> DataFrame:
+        return top_k(_sum_offers(offers, scope), [*scope, "reader"], [by_score(), "book"], k)
+
+    return within_groups(_offers(owned, neighbours, scope), owned.select(*scope, "reader"), best)
 
 
 def first_unread(
@@ -53,9 +51,12 @@ def first_unread(
 
     ``rankings`` has a ``book`` for each ``ranking_key`` and ``rank``. A reader with ``n_books`` read
     books finds all they need in the first ``n_books + k`` ranks, so only those are looked up, however
-    long the ranking is.
+    long the ranking is. The ranks of a crawler are counted out in stretches, by many tasks.
     """
-    wanted = readers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("n_books") + k)))
+    depth, start = F.col("n_books") + k, F.col("_start")
+    stretches = readers.withColumn("_start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_STRETCH))))
+    ranks = F.sequence(start, F.least(start + RANKS_PER_STRETCH - 1, depth))
+    wanted = stretches.repartition("reader", "_start").withColumn("rank", F.explode(ranks)).drop("_start")
     unread = wanted.join(rankings, [*ranking_key, "rank"]).join(read, ["reader", "book"], "left_anti")
     return top_k(unread, ["reader"], ["rank"], k)
 
@@ -72,3 +73,21 @@ def promotion_audiences(audiences: Audiences, chosen: DataFrame, k: int = AUDIEN
     related = materialize(similar_to(audiences, chosen).toDF("neighbour", "book", "sim"))
     prospects = neighbour_candidates(audiences.memberships, related)
     return top_k(prospects, ["book"], [by_score(), "reader"], k).select("book", "pos", "reader", "score")
+
+
+def _offers(owned: DataFrame, neighbours: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A row for each neighbour of each owned ``source``, and one without ``sim`` for each owned book."""
+    owned = owned.select(*scope, "reader", "book")
+    offers = owned.join(neighbours, [*scope, "book"])
+    source, book = F.col("book").alias("source"), F.col("neighbour").alias("book")
+    return union_all(offers.select(*scope, "reader", book, source, "sim"), owned)
+
+
+def _sum_offers(offers: DataFrame, scope: Sequence[str]) -> DataFrame:
+    sums = offers.groupBy(*scope, "reader", "book").agg(
+        F.sum("sim").alias("score"),
+        F.count("*").alias("n_sources"),
+        F.min_by("source", F.struct(-F.col("sim"), "source")).alias("because_of"),
+        F.bool_or(F.col("sim").isNull()).alias("is_owned"),
+    )
+    return sums.where(~F.col("is_owned")).drop("is_owned")

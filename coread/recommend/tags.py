@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coread.defaults import LIST_LENGTH
 from coread.functions.sets import array_jaccard, subsets
 from coread.operators.pairing import tiled_join
-from coread.operators.ranking import top_k
+from coread.operators.ranking import Order, top_k
 from coread.operators.reshaping import union_all
 from coread.storage.scratch import materialize, materialize_measured
 
@@ -52,9 +52,9 @@ def tag_neighbours(
     return books.join(materialize(best), "tags").select("book", "pos", "neighbour", "tag_sim")
 
 
-def _match_by_subset(probes: DataFrame, targets: DataFrame, tie_order: list, k: int) -> DataFrame:
+def _match_by_subset(probes: DataFrame, targets: DataFrame, tie_order: Order, k: int) -> DataFrame:
     offered = targets.withColumn("common", F.explode_outer(subsets(F.col("its_tags"))))
-    shortlists = top_k(offered, ["common"], [F.size("its_tags"), *tie_order], k)
+    shortlists = materialize(top_k(offered, ["common"], [F.size("its_tags"), *tie_order], k))
     matches = probes.withColumn("common", F.explode_outer(subsets(F.col("tags")))).join(shortlists, "common")
     return matches.where(F.size("common") == F.size(F.array_intersect("tags", "its_tags"))).drop("common", "pos")
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# These count only when a session starts.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STARTUP_SETTINGS = {
     # Iterations and micro-batches repeat the same plans; let them share the code generated for those.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state grows with the readers, and must not have to fit into the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -18,11 +22,17 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # Bestsellers skew every join on a book; split their partitions even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting either side, where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of compressed log or ids is a lot of work, so smaller inputs than usual deserve a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# On a cluster a shuffle starts with many partitions, which adaptive execution merges where they are small.
+PARTITIONS_PER_CORE = 4
+MIN_CLUSTER_PARTITIONS = 2048
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the startup settings. Master, memory and cores are left to the deployment."""
@@ -31,7 +41,18 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give the session those runtime settings that it has no value of its own for."""
-    for name, value in RUNTIME_SETTINGS.items():
+    settings = {**RUNTIME_SETTINGS, "spark.sql.shuffle.partitions": _shuffle_partitions(spark)}
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(PARTITIONS_PER_CORE * cores, MIN_CLUSTER_PARTITIONS)

@@ -20,7 +20,7 @@ from coread.similarity.pairs import shared_readers
 from coread.storage.scratch import materialize, materialize_counted
 
 # Only readers of more supported books than this are worth setting aside.
-HUB_BOOKS = 2000
+HUB_BOOKS = 512
 MASK_BITS = 63
 
 

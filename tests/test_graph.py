@@ -69,6 +69,16 @@ def test_planted_communities_are_found_despite_a_bestseller_and_found_again(spar
     assert dict(as_rows(find_communities(frame(spark, reversed(edges), EDGES)))) == found
 
 
+def test_communities_of_the_sample_are_tighter_than_its_categories(spark, sample_root):
+    data_dir = f"{sample_root}/sf0.01"
+    rows, edges = as_rows(queries.book_communities(spark, data_dir)), exact("FROM links WHERE book < other", data_dir)
+    communities, categories = ({row[0]: row[column] for row in rows} for column in (1, 2))
+    linked = exact("SELECT book, coalesce(category, '') FROM linked_books LEFT JOIN catalog USING (book)", data_dir)
+    assert len(rows) == len(linked) and categories == dict(linked)
+    assert all(communities[name] == name <= book for book, name in communities.items())
+    assert modularity(edges, communities) > modularity(edges, categories)
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_branch_rows": 30, "hub_books": 10}])
 def test_frequent_sets_by_joins_and_within_tasks(spark, limits):
     readers_of = skewed_audiences(seed=4, n_books=25)

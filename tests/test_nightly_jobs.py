@@ -9,8 +9,9 @@ from coread.cli import main
 from coread.days import Days, yesterday
 from coread.plans.backfill import Backfill
 from coread.plans.daily import DailyRun, UnfinishedRunError
+from coread.plans.queries import daily_recommendation_run
 from coread.plans.score import BadIndexError, run_score_job
-from tests.comparison import assert_rows
+from tests.comparison import as_rows, assert_rows
 from tests.made_up import read_line
 
 FIRST, SECOND, THIRD = date(2019, 2, 27), date(2019, 2, 28), date(2019, 3, 1)
@@ -109,6 +110,13 @@ def test_a_failed_stage_is_retried_and_a_restart_does_only_the_rest(spark, log_r
     assert snapshot(root) == complete
 
 
+def test_a_finished_run_reports_the_same_lists_again(spark, untidy_dir, tmp_path):
+    elements = as_rows(daily_recommendation_run(spark, untidy_dir, output=str(tmp_path)))
+    finished = snapshot(tmp_path)
+    assert_rows(daily_recommendation_run(spark, untidy_dir, output=str(tmp_path)), elements)
+    assert snapshot(tmp_path) == finished
+
+
 def test_a_run_without_its_log_days_stops_in_the_first_stage(spark, log_root, tmp_path):
     run = DailyRun(spark, log_root, f"{tmp_path}/runs")
     with pytest.raises(UnfinishedRunError, match=f"prepare of {yesterday()}") as failure:

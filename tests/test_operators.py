@@ -1,68 +1,101 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from coread.operators.dictionaries import decode, encode, number_after, number_ids, of_kind
+from coread.operators.grouping import within_groups
 from coread.operators.matrix import with_zeros
 from coread.operators.pairing import co_occurrences, tiled_join
 from coread.operators.ranking import rank_rows, top_k
+from coread.operators.reshaping import without_nearby_copies
 from tests.comparison import as_rows, assert_rows
 from tests.made_up import ODD_IDS, frame
 
 
+@pytest.fixture
+def table_of(spark_at_scale):
+    return partial(frame, spark_at_scale)
+
+
 def rows_with_a_hot_key(seed, n_rows):
     rng = random.Random(seed)
     return [(rng.choice(["hot", f"k{rng.randrange(20)}"]), item) for item in rng.sample(range(10 * n_rows), n_rows)]
 
 
-def test_ranks_run_on_across_partitions(spark):
+def test_ranks_run_on_across_partitions(table_of):
     rows, seen = rows_with_a_hot_key(1, 500), Counter()
     expected = []
     for key, item in sorted(rows, reverse=True):
         seen[key] += 1
         expected.append((key, item, seen[key]))
-    table = frame(spark, rows, "key string, item long")
+    table = table_of(rows, "key string, item long")
     assert_rows(rank_rows(table, ["key"], [F.desc("item")]), expected)
     assert_rows(top_k(table, ["key"], [F.desc("item")], 3), [row for row in expected if row[2] <= 3])
 
 
-def test_a_tiled_join_gives_each_match_once(spark):
+def test_a_tiled_join_gives_each_match_once(table_of):
     left, right = rows_with_a_hot_key(2, 90), rows_with_a_hot_key(3, 40)
-    joined = tiled_join(frame(spark, left, "key string, a long"), frame(spark, right, "key string, b long"), ["key"], 8)
+    joined = tiled_join(table_of(left, "key string, a long"), table_of(right, "key string, b long"), ["key"], 8)
     assert_rows(joined, [(key, a, b) for (key, a), (other, b) in product(left, right) if key == other])
 
 
-def test_the_pairs_of_a_hot_key_are_complete_and_spread_over_tasks(spark):
+def test_a_key_that_is_hot_on_one_side_and_absent_from_the_other_matches_nothing(table_of):
+    left = table_of([("cold", 1), *(("hot", item) for item in range(30))], "key string, a long")
+    right = table_of([("cold", 2), (None, 3)], "key string, b long")
+    assert_rows(tiled_join(left, right, ["key"], tile_side=4), [("cold", 1, 2)])
+
+
+def test_only_small_groups_are_kept_in_one_task(table_of):
+    rows = rows_with_a_hot_key(5, 400)
+    table = table_of(rows, "key string, item long")
+
+    def steps(part):
+        return part.distinct().withColumn("task", F.spark_partition_id())
+
+    found = as_rows(within_groups(table, table.select("key"), steps, max_members=50))
+    assert sorted(row[:2] for row in found) == sorted(rows)
+    n_tasks = Counter(key for key, _ in {(key, task) for key, _, task in found})
+    assert [key for key, n in n_tasks.items() if n > 1] == ["hot"]
+
+
+def test_copies_are_thinned_out_within_each_task(spark):
+    rows = spark.range(0, 3000, numPartitions=2).select((F.col("id") % 3).alias("id"))
+    assert_rows(without_nearby_copies(rows), zip([0, 1, 2] * 2))
+
+
+def test_the_pairs_of_a_hot_key_are_complete_and_spread_over_tasks(table_of):
     rows = sorted(rows_with_a_hot_key(4, 240))
-    pairs = co_occurrences(frame(spark, rows, "key string, item long"), ["key"], "item", tile_side=10)
+    pairs = co_occurrences(table_of(rows, "key string, item long"), ["key"], "item", tile_side=10)
     found = as_rows(pairs.withColumn("task", F.spark_partition_id()))
     expected = [(key, a, b) for (key, a), (other, b) in combinations(rows, 2) if key == other]
     assert sorted(row[:3] for row in found) == expected
     assert max(Counter(row[3] for row in found).values()) < 0.4 * len(found)
 
 
-def test_zeros_fill_all_other_cells(spark):
+def test_zeros_fill_all_other_cells(table_of):
     scores = {("a", 3): 0.5, ("b", 0): 1.0}
     cells = with_zeros(
-        frame(spark, [(*cell, sim) for cell, sim in scores.items()], "row string, column long, sim double"),
-        frame(spark, zip("abc"), "row string"),
-        frame(spark, zip(range(20)), "column long"),
+        table_of([(*cell, sim) for cell, sim in scores.items()], "row string, column long, sim double"),
+        table_of(zip("abc"), "row string"),
+        table_of(zip(range(20)), "column long"),
         strip_width=3,
     )
     assert_rows(cells, [(*cell, scores.get(cell, 0.0)) for cell in product("abc", range(20))])
 
 
-def test_decoding_undoes_encoding(spark):
-    ids = frame(spark, product(["book", "reader"], ODD_IDS), "kind string, id string")
+def test_decoding_undoes_encoding(table_of):
+    ids = table_of(product(["book", "reader"], ODD_IDS), "kind string, id string")
     dictionary = of_kind(number_ids(ids), "book")
-    encoded = encode(frame(spark, zip([*ODD_IDS, "unknown"]), "book string"), dictionary, "book", "number")
+    encoded = encode(table_of(zip([*ODD_IDS, "unknown"]), "book string"), dictionary, "book", "number")
     decoded = decode(encoded, dictionary, "number", "again").select("book", "number", "again")
     assert_rows(decoded, [*((key, number, key) for number, key in enumerate(sorted(ODD_IDS))), ("unknown", None, None)])
 
 
-def test_new_ids_follow_the_greatest_number_of_their_kind(spark):
-    ids = frame(spark, product(["book", "reader"], "xy"), "kind string, id string")
-    numbered = number_after(ids, frame(spark, [("book", 2), ("book", 7)], "kind string, idx long"))
+def test_new_ids_follow_the_greatest_number_of_their_kind(table_of):
+    ids = table_of(product(["book", "reader"], "xy"), "kind string, id string")
+    numbered = number_after(ids, table_of([("book", 2), ("book", 7)], "kind string, idx long"))
     assert_rows(numbered, [("book", "x", 8), ("book", "y", 9), ("reader", "x", 0), ("reader", "y", 1)])

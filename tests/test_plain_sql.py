@@ -25,7 +25,7 @@ def comparisons(request, spark, sample_root, untidy_dir) -> Iterator[dict[tuple[
         assert_same_table(query(spark, folder), expected)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

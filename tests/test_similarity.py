@@ -12,8 +12,9 @@ from coread.similarity.audiences import Audiences
 from coread.similarity.lookup import one_vs_all_nested
 from coread.similarity.neighbours import nearest_neighbours
 from coread.similarity.pairs import similarity_table
+from coread.similarity.queries import region_book_similarity
 from coread.similarity.threshold import pairs_at_least
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, exact
 from tests.made_up import frame, memberships, skewed_audiences, true_similarities
 
 
@@ -53,6 +54,16 @@ def test_scopes_have_hubs_and_neighbours_of_their_own(spark):
     assert_rows(found, [(name, *row) for name, model in models.items() for row in true_neighbours(model, 3, 4)])
 
 
+def test_each_region_class_gets_its_own_folders(spark, untidy_dir, tmp_path):
+    region_book_similarity(spark, untidy_dir, output=str(tmp_path))
+    reader_lists = """
+        SELECT book, list(DISTINCT reader ORDER BY reader) FROM reads
+        WHERE userarea = '2' AND ds BETWEEN DATE '2019-05-01' AND DATE '2019-07-29' GROUP BY book
+    """
+    assert_rows(spark.read.parquet(f"{tmp_path}/book_readers/userarea=2"), exact(reader_lists, untidy_dir))
+    assert (tmp_path / "similarity" / "userarea=2").is_dir()
+
+
 @pytest.mark.parametrize("threshold", [0.1, 1 / 3, 0.5, 0.8, 1.0])
 def test_prefix_filtering_misses_no_pair(spark, threshold):
     readers_of = skewed_audiences(seed=5, n_books=150)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coread.storage.scratch import materialize, materialize_counted
+from coread.operators.grouping import hot_keys
+from coread.storage.scratch import materialize_counted
 
 # About 50 MB of text. A longer line would endanger the task that writes it and every one that reads it.
 MAX_LIST_LENGTH = 5_000_000
@@ -20,10 +21,10 @@ def gather(rows: DataFrame, keys: Sequence[str], value: str, max_length: int = M
     tasks collect.
     """
     rows, n_rows = materialize_counted(rows.select(*keys, value))
-    group = list(keys)
-    if n_rows > max_length:
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_length).alias("_parts"))
-        oversized = materialize(sizes.where(F.col("_parts") > 1))
-        rows = rows.join(oversized, group, "left").withColumn("_part", F.pmod(F.xxhash64(value), "_parts"))
+    group, size = list(keys), F.col("count")
+    oversized = hot_keys(rows.groupBy(*keys).count(), size, max_length) if n_rows > max_length else None
+    if oversized is not None:
+        part = F.pmod(F.xxhash64(value), F.ceil(size / max_length))
+        rows = rows.join(oversized, group, "left").withColumn("_part", part)
         group.append("_part")
     return rows.groupBy(*group).agg(F.sort_array(F.collect_set(value)).alias("values")).drop("_part")

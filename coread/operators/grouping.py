@@ -1,17 +1,29 @@
-"""Running several steps within each group on one shuffle, without putting a hot group into one task."""
+"""Telling the few hot groups, which must be spread over tasks, from the many that fit into one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.storage.scratch import materialize_counted
 
+MAX_HOT_KEYS = 50_000
 MAX_MEMBERS_IN_TASK = 20_000
 
 
+def hot_keys(sizes: DataFrame, size: Column, limit: int) -> DataFrame | None:
+    """The rows, one per key, whose ``size`` exceeds the limit; None if there are none.
+
+    They are marked for broadcast, as looking them up by a shuffle would itself gather each hot key in
+    one task. To bound the broadcast, only the ``MAX_HOT_KEYS`` largest count as hot. Any other key holds
+    a negligible share of the rows, and takes the caller's ordinary path to the same result.
+    """
+    hot, n_hot = materialize_counted(sizes.where(size > limit).orderBy(size.desc()).limit(MAX_HOT_KEYS))
+    return F.broadcast(hot) if n_hot else None
+
+
 def within_groups(
     rows: DataFrame,
     members: DataFrame,
@@ -20,15 +32,15 @@ def within_groups(
 ) -> DataFrame:
     """The result of ``steps(rows)``, for aggregates and windows that never look beyond a group.
 
-    Small groups are shuffled once, by their key, and that serves all the steps. Large groups are left
+    Small groups are shuffled once, by their key, and that serves all the steps. Hot groups are left
     to the steps' own shuffles, which spread them by finer keys and reduce them on the way.
 
     :param members: the key columns alone, with a row for each member of a group. A member must give
         rise to a bounded number of ``rows``.
     """
     keys = members.columns
-    large, n_large = materialize_counted(members.groupBy(*keys).count().where(F.col("count") > max_members))
-    if not n_large:
+    hot = hot_keys(members.groupBy(*keys).count(), F.col("count"), max_members)
+    if hot is None:
         return steps(rows.repartition(*keys))
-    of_small, of_large = rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")
-    return steps(of_small.repartition(*keys)).unionByName(steps(of_large))
+    of_small, of_hot = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+    return steps(of_small.repartition(*keys)).unionByName(steps(of_hot))

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coread.operators.grouping import hot_keys
 from coread.operators.reshaping import suffixed, union_all
-from coread.storage.scratch import materialize
 
 TILE_SIDE = 512
 ROWS_PER_TASK = 10_000_000
@@ -53,7 +53,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], sizes: Da
     longest, n_matches = sizes.agg(F.max(longer), F.sum(n_left.cast("double") * n_right)).fillna(0).first()
     if longest > side:
         blocks = {"_left_blocks": F.ceil(n_left / side), "_right_blocks": F.ceil(n_right / side)}
-        grids = materialize(sizes.where(longer > side).withColumns(blocks).select(*keys, *blocks))
+        grids = hot_keys(sizes, longer, side).withColumns(blocks).select(*keys, *blocks)
         left = _place_in_tiles(left, keys, grids, own="_left", other="_right")
         right = _place_in_tiles(right, keys, grids, own="_right", other="_left")
         keys = [*keys, "_left", "_right"]

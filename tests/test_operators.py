@@ -6,8 +6,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from coread.operators import grouping
 from coread.operators.dictionaries import decode, encode, number_after, number_ids, of_kind
-from coread.operators.grouping import within_groups
 from coread.operators.matrix import with_zeros
 from coread.operators.pairing import co_occurrences, tiled_join
 from coread.operators.ranking import rank_rows, top_k
@@ -37,9 +37,12 @@ def test_ranks_run_on_across_partitions(table_of):
     assert_rows(top_k(table, ["key"], [F.desc("item")], 3), [row for row in expected if row[2] <= 3])
 
 
-def test_a_tiled_join_gives_each_match_once(table_of):
+@pytest.mark.parametrize(("tile_side", "max_hot_keys"), [(8, 100), (2, 3)])
+def test_a_tiled_join_gives_each_match_once(table_of, monkeypatch, tile_side, max_hot_keys):
+    monkeypatch.setattr(grouping, "MAX_HOT_KEYS", max_hot_keys)
     left, right = rows_with_a_hot_key(2, 90), rows_with_a_hot_key(3, 40)
-    joined = tiled_join(table_of(left, "key string, a long"), table_of(right, "key string, b long"), ["key"], 8)
+    sides = table_of(left, "key string, a long"), table_of(right, "key string, b long")
+    joined = tiled_join(*sides, ["key"], tile_side)
     assert_rows(joined, [(key, a, b) for (key, a), (other, b) in product(left, right) if key == other])
 
 
@@ -56,7 +59,7 @@ def test_only_small_groups_are_kept_in_one_task(table_of):
     def steps(part):
         return part.distinct().withColumn("task", F.spark_partition_id())
 
-    found = as_rows(within_groups(table, table.select("key"), steps, max_members=50))
+    found = as_rows(grouping.within_groups(table, table.select("key"), steps, max_members=50))
     assert sorted(row[:2] for row in found) == sorted(rows)
     n_tasks = Counter(key for key, _ in {(key, task) for key, _, task in found})
     assert [key for key, n in n_tasks.items() if n > 1] == ["hot"]

@@ -27,10 +27,10 @@ def number_ids(ids: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     return rank_rows(ids, ["kind"], order).select(*ids.columns, (F.col("rank") - 1).alias("idx"))
 
 
-def number_after(ids: DataFrame, taken: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+def number_after(ids: DataFrame, taken: DataFrame) -> DataFrame:
     """Number distinct new ids without gaps, following the greatest ``idx`` of their kind in ``taken``."""
     starts = materialize(taken.groupBy("kind").agg((F.max("idx") + 1).alias("_start")))
-    numbered = number_ids(ids, order).join(starts, "kind", "left")
+    numbered = number_ids(ids).join(starts, "kind", "left")
     return numbered.select(*ids.columns, (F.col("idx") + F.coalesce("_start", F.lit(0))).alias("idx"))
 
 

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from coread.storage.files import Folder
 
-# A table is rewritten into one folder when a load would give it more than this.
-MAX_FOLDERS = 16
+# This many folders of about equal size are combined into one, so a row is rewritten only a few times.
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -55,26 +55,25 @@ class StoredTable:
         return load is not None and load <= self.version().last_load
 
     def read(self) -> DataFrame:
-        return self._scan(self.version())
+        return self._scan(self.version().folders)
 
     def append(self, rows: DataFrame, load: int | None = None, **notes: Any) -> None:
         """Add rows, at a cost that follows their number and not the table's size."""
         if self.has_load(load):
             return
         current = self.version()
+        n_kept = max(len(current.folders) - _n_folders_to_combine(current.number + 1), 0)
+        kept, combined = current.folders[:n_kept], current.folders[n_kept:]
         rows = rows.select(*self.schema.names)
-        if len(current.folders) < MAX_FOLDERS:
-            self._commit(current, rows, current.folders, load, notes)
-        else:
-            self._commit(current, self._scan(current).unionByName(rows), [], load, notes)
+        self._commit(current, rows.unionByName(self._scan(combined)) if combined else rows, kept, load, notes)
 
     def replace(self, rows: DataFrame, load: int | None = None, **notes: Any) -> None:
         """Make the rows the table's whole content."""
         if not self.has_load(load):
             self._commit(self.version(), rows.select(*self.schema.names), [], load, notes)
 
-    def _scan(self, version: Version) -> DataFrame:
-        paths = [f"{self._data.path}/{name}" for name in version.folders]
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self._data.path}/{name}" for name in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _condense(self, rows: DataFrame, whole_table: bool) -> DataFrame:
@@ -91,12 +90,14 @@ class StoredTable:
         self._condense(rows, whole_table=not kept).write.parquet((self._data / name).claim().path)
         last_load = current.last_load if load is None else load
         new = Version(current.number + 1, [*kept, name], last_load, {**current.notes, **notes})
+        (self._versions / _version_file(new.number)).claim()
         self._versions.write_text(_version_file(new.number), json.dumps(asdict(new)))
         if current.number > 1:
             # Readers may still be on the previous version, but no longer on the one before it.
             outdated = self._read_version(_version_file(current.number - 1))
             for unused in set(outdated.folders) - set(current.folders):
                 (self._data / unused).discard()
+            (self._versions / _version_file(outdated.number)).discard()
 
 
 class MergedTable(StoredTable):
@@ -114,11 +115,11 @@ class MergedTable(StoredTable):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those that agree with a row of ``matching`` in its (key) columns."""
-        version = self.version()
-        rows = self._scan(version)
+        folders = self.version().folders
+        rows = self._scan(folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._merge(rows) if len(version.folders) > 1 else rows).select(*self.schema.names)
+        return (self._merge(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def _condense(self, rows: DataFrame, whole_table: bool) -> DataFrame:
         return self._merge(rows)
@@ -161,5 +162,10 @@ def merge_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Call
     return merge
 
 
+def _n_folders_to_combine(number: int) -> int:
+    """How many of the newest folders the load of this version takes in, like the carries of a counter."""
+    return 0 if number % FAN_IN else FAN_IN - 1 + _n_folders_to_combine(number // FAN_IN)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Reads arrive days late and device clocks can be years off, yet every read must count. A watermark
-would drop some, and without one an executor's state store grows for ever. So these jobs keep their
-state in stored tables: a batch appends its own share and recomputes only the keys it touches. Every
-write is numbered by its batch, so a batch that is replayed after a stop is not counted twice.
+Reads arrive days late and device clocks can be years off, yet every read must count, so no job sets a
+watermark unless it is asked to. Jobs that only need to know what they have seen before leave that to
+Spark's state store. Those in which a late row takes back an earlier result, which streaming aggregates
+cannot express, keep their state in stored tables and recompute the keys that a batch touches.
+A batch that is replayed after a stop never counts twice.
 """

@@ -49,7 +49,7 @@ class LiveChart(TableJob):
         )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be read again, for Spark to rebuild its state. The same counts do no harm twice.
+        # The load has no number, so that a replay is not skipped. The same counts do no harm twice.
         self._leaders.append(events)
 
     def result(self) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coread.defaults import MIN_READERS, MONTH
 from coread.incremental.sliding import SlidingSimilarity
-from coread.operators.dictionaries import ids_of, number_after
+from coread.operators.dictionaries import KINDS, ids_of, number_ids
+from coread.operators.ranking import top_k
 from coread.sources.events import classify_lines, extract_reads
 from coread.storage.scratch import materialize, materialize_measured
 from coread.storage.tables import KeyedTable, MergedTable, StoredTable, merge_by
@@ -22,13 +23,15 @@ class IdDictionaries(TableJob):
         self._ids = StoredTable(spark, f"{path}/ids", "kind string, id string, first_ds date, idx long")
 
     def events(self, log: DataFrame) -> DataFrame:
-        return ids_of(extract_reads(log), "ds")
+        return _first_days(ids_of(extract_reads(log), "ds"), "kind", "id").where("is_new")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        known = self._ids.read()
-        seen = events.groupBy("kind", "id").agg(F.min("ds").alias("first_ds"))
-        new = seen.join(known, ["kind", "id"], "left_anti")
-        self._ids.append(number_after(new, known, order=["first_ds", "id"]), batch_id)
+        is_kind = {kind: F.col("kind") == kind for kind in KINDS}
+        new, n_new = materialize_measured(events, **{kind: F.count_if(is_kind[kind]) for kind in KINDS})
+        n_known = self._ids.version().notes.get("sizes", dict.fromkeys(KINDS, 0))
+        start = F.coalesce(*(F.when(is_kind[kind], n_known[kind]) for kind in KINDS))
+        numbered = number_ids(new, order=["first_ds", "id"]).withColumn("idx", start + F.col("idx"))
+        self._ids.append(numbered, batch_id, sizes={kind: n_known[kind] + n_new[kind] for kind in KINDS})
 
     def result(self) -> DataFrame:
         return self._ids.read()
@@ -37,48 +40,44 @@ class IdDictionaries(TableJob):
 class BookSupport(TableJob):
     """Lists each book that has enough readers, with the day on which it reached that number.
 
-    Beside each reader's first day with a book, it keeps how many of a book's readers came on each day.
-    A batch corrects those counts, so a bestseller's readers are never counted again.
+    The tables hold only a book's number of readers and its earliest ``min_readers`` of them. A reader's
+    first day can only move back, so anyone who joins those earliest is in the batch that makes it so.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_readers: int = MIN_READERS) -> None:
         super().__init__(spark, path)
         self.min_readers = min_readers
-        self._first_days = MergedTable(
-            spark, f"{path}/first_days", "book string, reader string, ds date", merge_by(["book", "reader"], ds=F.min)
+        self._sizes = MergedTable(
+            spark, f"{path}/sizes", "book string, n_readers long", merge_by(["book"], n_readers=F.sum)
         )
-        self._newcomers = MergedTable(
-            spark, f"{path}/newcomers", "book string, ds date, n long", merge_by(["book", "ds"], n=F.sum)
+        self._earliest = MergedTable(
+            spark, f"{path}/earliest", "book string, reader string, first_ds date", self._keep_earliest
         )
         self._supported = KeyedTable(
             spark, f"{path}/supported", "book string, n_readers long, first_ds date, supported_ds date", ["book"]
         )
 
     def events(self, log: DataFrame) -> DataFrame:
-        return extract_reads(log).select("book", "reader", "ds")
+        return _first_days(extract_reads(log), "book", "reader")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        seen = materialize(events.groupBy("book", "reader").agg(F.min("ds").alias("ds")))
-        known = self._first_days.read(matching=seen.select("book", "reader")).withColumnRenamed("ds", "old_ds")
-        earlier = seen.join(known, ["book", "reader"], "left").where(
-            F.col("old_ds").isNull() | (F.col("ds") < F.col("old_ds"))
-        )
-        corrections = earlier.select("book", F.stack(F.lit(2), "ds", F.lit(1), "old_ds", F.lit(-1)).alias("ds", "n"))
-        # Corrections are relative to the first days as they were, and so are saved before those change.
-        self._newcomers.append(corrections.dropna(), batch_id)
-        self._first_days.append(seen, batch_id)
-
-        days = self._newcomers.read(matching=seen.select("book").distinct())
-        so_far = F.sum("n").over(Window.partitionBy("book").orderBy("ds"))
-        books = days.withColumn("enough_on", F.when(so_far >= self.min_readers, F.col("ds"))).groupBy("book")
-        summary = books.agg(
-            F.sum("n").alias("n_readers"), F.min("ds").alias("first_ds"), F.min("enough_on").alias("supported_ds")
-        )
-        self._supported.upsert(summary.dropna(), batch_id)
+        members = materialize(events)
+        self._sizes.append(members.withColumn("n_readers", F.col("is_new").cast("long")), batch_id)
+        self._earliest.append(members, batch_id)
+
+        touched = members.select("book").distinct()
+        by_book = self._earliest.read(matching=touched).groupBy("book")
+        days = by_book.agg(F.min("first_ds").alias("first_ds"), F.max("first_ds").alias("supported_ds"))
+        supported = self._sizes.read(matching=touched).where(F.col("n_readers") >= self.min_readers)
+        self._supported.upsert(supported.join(days, "book"), batch_id)
 
     def result(self) -> DataFrame:
         return self._supported.read()
 
+    def _keep_earliest(self, members: DataFrame) -> DataFrame:
+        firsts = members.groupBy("book", "reader").agg(F.min("first_ds").alias("first_ds"))
+        return top_k(firsts, ["book"], ["first_ds", "reader"], self.min_readers).drop("pos")
+
 
 class LiveSimilarity(TableJob):
     """Keeps the similarity of the days up to the newest log line current, in place of the nightly rebuild."""
@@ -99,3 +98,13 @@ class LiveSimilarity(TableJob):
 
     def result(self) -> DataFrame:
         return self._similarity.table()
+
+
+def _first_days(stream: DataFrame, *keys: str) -> DataFrame:
+    """For each key that a batch touches: its least ``ds`` so far as ``first_ds``, and whether it ``is_new``.
+
+    In a stream the current time is the start of the batch, which a replay repeats. A key is new if all
+    its rows have the same one. Unlike ``dropDuplicates``, this combines a hot key's rows before the shuffle.
+    """
+    by_key = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    return by_key.agg(F.min("ds").alias("first_ds"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))

@@ -82,17 +82,27 @@ def test_a_load_that_fails_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_merged_loads_count_once_also_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(tables, "FAN_IN", 2)
     table = MergedTable(spark, str(tmp_path), SCHEMA, merge_by(["key"], n=F.sum))
     for load in [0, 1, 1, 2, 0, 3, 4]:
         table.append(frame(spark, [("a", 1), ("a", 1), (f"k{load}", load)], SCHEMA), load)
     assert_rows(table.read(), [("a", 10), *((f"k{load}", load) for load in range(5))])
     assert_rows(table.read(matching=frame(spark, [("a",), ("a",)], "key string")), [("a", 10)])
-    assert len(list((tmp_path / "data").iterdir())) == 3
+    assert len(list((tmp_path / "data").iterdir())) == len(list((tmp_path / "versions").glob("*.json"))) == 2
+
+
+def test_small_loads_are_combined_without_rewriting_the_large_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    table, folders = StoredTable(spark, str(tmp_path), SCHEMA), []
+    for n in range(6):
+        table.append(frame(spark, [("a", n)], SCHEMA))
+        folders.append(table.version().folders)
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2] and folders[5][0] == folders[3][0]
+    assert_rows(table.read(), [("a", n) for n in range(6)])
 
 
 def test_upserts_and_deletes_also_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(tables, "FAN_IN", 2)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
     for rows, deleted in [({"a": 1, "b": 2}, "z"), ({"a": None, "c": 3}, "ab"), ({}, "c"), ({"b": 5}, "")]:
         table.upsert(frame(spark, rows.items(), SCHEMA), delete=frame(spark, zip(deleted), "key string"))

@@ -11,6 +11,7 @@ from coread.cli import main
 from coread.registry import plain_sql
 from coread.sources.tables import Tables
 from coread.sources.text_files import write_day_folders
+from coread.storage import tables as stored_tables
 from coread.streaming import queries
 from coread.streaming.chart import LiveChart
 from coread.streaming.ingest import ReadIngest
@@ -33,7 +34,6 @@ def drop_file(root, day, name, *texts):
 @pytest.mark.parametrize(
     ("query", "job_class", "inputs"),
     [
-        (queries.stream_book_support, BookSupport, ["read_log"]),
         (queries.stream_similarity, LiveSimilarity, ["read_log"]),
         (queries.stream_reading_sessions, ReadingSessions, ["read_log"]),
         (queries.stream_shelf_counts, ShelfCounts, ["shelf_changes"]),
@@ -58,18 +58,25 @@ def test_shuffled_batches_that_are_stopped_and_replayed(spark, untidy_dir, tmp_p
     assert_same_table(job.result(), run_sql(plain_sql(query), untidy_dir))
 
 
-def test_a_chart_of_shuffled_batches_that_is_stopped_and_resumed(spark, untidy_dir, tmp_path):
-    log, command = Tables(spark, untidy_dir).log(), ["stream", "chart", f"{tmp_path}/log", f"{tmp_path}/state"]
+@pytest.mark.parametrize(
+    ("query", "job_class", "name", "n_commits"),
+    [(queries.stream_live_chart, LiveChart, "chart", 1), (queries.stream_book_support, BookSupport, "support", 3)],
+)
+def test_state_stores_survive_shuffled_files_and_stops(
+    spark, untidy_dir, tmp_path, monkeypatch, query, job_class, name, n_commits
+):
+    monkeypatch.setattr(stored_tables, "FAN_IN", 2)
+    log, command = Tables(spark, untidy_dir).log(), ["stream", name, f"{tmp_path}/log", f"{tmp_path}/state"]
     is_early = F.pmod(F.xxhash64("*"), F.lit(2)) == 0
     write_day_folders(log.where(is_early), f"{tmp_path}/log")
-    main(command)
+    main([*command, "--files-per-batch", "60"])
     write_day_folders(log.where(~is_early), f"{tmp_path}/log")
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_at_every_commit(patch)
-        main(command)
+    for _ in range(n_commits):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            stop_at_every_commit(patch)
+            main(command)
     main(command)
-    expected = run_sql(plain_sql(queries.stream_live_chart), untidy_dir)
-    assert_same_table(LiveChart(spark, f"{tmp_path}/state").result(), expected)
+    assert_same_table(job_class(spark, f"{tmp_path}/state").result(), run_sql(plain_sql(query), untidy_dir))
 
 
 def test_a_chart_with_a_limit_on_lateness_closes_its_old_windows(spark, tmp_path):

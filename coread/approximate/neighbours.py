@@ -1,9 +1,8 @@
 """Nearly the best neighbours of each book, at a cost that is linear in the memberships.
 
-Only readers of few books have their books paired up. A busy reader instead sets one hashed bit on
-each of their books. Among the books that have the same busy readers as a book, the least read are the
-most similar, so those are offered to it as further candidates. The bits give an estimate of every
-candidate's overlap, and the best are then counted exactly.
+The exact search still pairs up a hub's books where they have more than a few hubs. This one never
+does: such books fold many more hubs, and are offered only the books that match a slice of their list.
+That may miss a neighbour. The neighbours that it does find are then counted exactly.
 """
 
 from __future__ import annotations
@@ -14,53 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import N_NEIGHBOURS
-from coread.functions.sets import subsets
-from coread.operators.ranking import top_k
-from coread.operators.reshaping import both_directions, suffixed, union_all
+from coread.operators.reshaping import both_directions, union_all
 from coread.similarity.audiences import Audiences
-from coread.similarity.hubs import MASK_BITS, as_bits, n_common_hubs
+from coread.similarity.hubs import HUB_BOOKS, FoldedAudiences
 from coread.similarity.lookup import count_shared
-from coread.similarity.neighbours import best_pairs, rank_neighbours
+from coread.similarity.neighbours import best_pairs, finalists, rank_neighbours
 from coread.similarity.pairs import PAIR, shared_readers
-from coread.storage.scratch import materialize, materialize_counted
+from coread.storage.scratch import materialize
 
-BUSY_BOOKS = 100
-# How many candidates are counted exactly for each neighbour that is asked for.
-SHORTLIST_FACTOR = 2
-# A book gets offers for every combination of this many of its busy readers.
-COMBINED_READERS = 3
+HUBS_PER_BOOK = 30
 
 
-def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, busy_books: int = BUSY_BOOKS) -> DataFrame:
+def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, hub_books: int = HUB_BOOKS) -> DataFrame:
     """Up to ``k`` rows per ``book``: ``pos``, ``neighbour``, and their exact ``n_shared`` and ``sim``."""
-    busy_readers, n_busy = materialize_counted(audiences.readers().where(F.col("n_books") > busy_books))
-    if not n_busy:
+    folded = FoldedAudiences.of(audiences, HUBS_PER_BOOK, hub_books)
+    if folded is None:
         return rank_neighbours(both_directions(shared_readers(audiences)), k)
-    quiet = as_bits(audiences, busy_readers.withColumn("bit", F.pmod(F.xxhash64("reader"), F.lit(MASK_BITS))))
-    busy = replace(quiet, memberships=materialize(audiences.only_readers(busy_readers).memberships))
-
-    candidates = union_all(
-        both_directions(shared_readers(quiet)).withColumnRenamed("n_shared", "n_quiet"),
-        _offers(busy, k).withColumn("n_quiet", F.lit(0)),
-    )
-    merged = candidates.groupBy(*PAIR, "hubs1", "hubs2").agg(F.max("n_quiet").alias("n_quiet"))
-    estimated = merged.withColumn("n_shared", F.col("n_quiet") + n_common_hubs())
-    shortlist = materialize(best_pairs(estimated, SHORTLIST_FACTOR * k))
+    is_hub = F.col("hub").isNotNull()
+    found = materialize(best_pairs(finalists(replace(folded, members=folded.members.where(~is_hub)), k), k))
     counts = union_all(
-        shortlist.select(*PAIR, F.col("n_quiet").alias("n_shared")),
-        count_shared(busy, shortlist.where(n_common_hubs() > 0).select(*PAIR)),
+        found.select(*PAIR, (F.col("n_shared") - F.col("n_folded")).alias("n_shared")),
+        count_shared(replace(audiences, memberships=folded.members.where(is_hub)), found.select(*PAIR)),
     )
-    return rank_neighbours(counts.groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared")), k)
-
-
-def _offers(busy: Audiences, k: int) -> DataFrame:
-    """For each book and each combination of its first few busy readers, the least-read books that all of them read.
-
-    All books put their readers in the same random order, so similar books tend to pick the same ones.
-    """
-    first = top_k(busy.supported(), ["book"], [F.xxhash64("reader"), "reader"], COMBINED_READERS)
-    picks = first.groupBy(*busy.books.columns).agg(F.sort_array(F.collect_list("reader")).alias("readers"))
-    members = materialize(picks.withColumn("readers", F.explode_outer(subsets(F.col("readers")))))
-    least_read = materialize(top_k(members, ["readers"], ["n_readers", "book"], k + 1))
-    offers = suffixed(members, "1", ["readers"]).join(suffixed(least_read, "2", ["readers"]), "readers")
-    return offers.where(F.col("book1") != F.col("book2"))
+    return rank_neighbours(counts.repartition("book1").groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared")), k)

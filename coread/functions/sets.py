@@ -16,22 +16,12 @@ def array_jaccard(members1: Column, members2: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(members1, members2)), F.size(F.array_union(members1, members2)))
 
 
-def bit(position: Column) -> Column:
-    """The 64-bit mask in which only the given position is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-
 def bit_mask(flags: list[Column]) -> Column:
     """The mask whose bit ``i`` says whether ``flags[i]`` holds, for up to 63 flags."""
     return sum((F.when(flag, 1 << i).otherwise(0) for i, flag in enumerate(flags)), F.lit(0).cast("long"))
 
 
-def submasks(mask: Column) -> Column:
-    """Every non-empty part of a positive mask of a few low bits."""
-    return F.filter(F.sequence(F.lit(1), mask), lambda part: part.bitwiseAND(mask) == part)
-
-
 def subsets(members: Column) -> Column:
     """Every non-empty subset of a short, non-empty array, each in the array's order."""
-    choices = F.sequence(F.lit(1), bit(F.size(members)) - 1)
+    choices = F.sequence(F.lit(1), F.pow(2, F.size(members)).cast("int") - 1)
     return F.transform(choices, lambda choice: F.filter(members, lambda _, i: F.getbit(choice, i) == 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # What may surround a field name: the control characters and the space.
 PADDING = "".join(map(chr, range(0x21)))
 
+_FINAL_TABS = r"(?<!\t)\t++\z"
 _INDEX = r"\A[0-9]{1,18}\z"
 _SCORE = r"\A[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _TIME = r"\A(?:19[7-9]\d|[2-9]\d{3})-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
@@ -32,7 +33,7 @@ def split_last(text: Column, separator: str) -> tuple[Column, Column]:
 
 def tab_fields(line: Column) -> Column:
     """The line's tab-separated fields, without trailing empty ones."""
-    return F.split(F.rtrim(line, F.lit("\t")), "\t")
+    return F.split(F.when(line.endswith("\t"), F.regexp_replace(line, _FINAL_TABS, "")).otherwise(line), "\t")
 
 
 def as_index(text: Column) -> Column:

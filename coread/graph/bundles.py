@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coread.defaults import MIN_READERS
 from coread.operators.reshaping import union_all
 from coread.similarity.audiences import Audiences
-from coread.similarity.hubs import HUB_BOOKS, MASK_BITS, shared_with_hubs, without_hubs
+from coread.similarity.hubs import HUB_BOOKS, FoldedAudiences
 from coread.similarity.lookup import common_readers
 from coread.similarity.pairs import PAIR, shared_readers
 from coread.storage.scratch import materialize, materialize_measured
@@ -49,9 +49,9 @@ def frequent_sets(
 
 
 def _frequent_pairs(audiences: Audiences, min_readers: int, hub_books: int) -> DataFrame:
-    # With fewer hubs than a frequent pair has readers, every such pair has an ordinary reader too.
-    ordinary = without_hubs(audiences, min(min_readers - 1, MASK_BITS), hub_books)
-    pairs = shared_readers(audiences) if ordinary is None else shared_with_hubs(ordinary)
+    # If a book folds fewer hubs than a frequent pair has readers, every such pair meets through another reader.
+    folded = FoldedAudiences.of(audiences, min_readers - 1, hub_books)
+    pairs = folded.counted_pairs() if folded else shared_readers(audiences)
     return pairs.where(F.col("n_shared") >= min_readers).select("prefix", *PAIR, "n_shared")
 
 

@@ -34,5 +34,7 @@ def embed_books(audiences: Audiences, model: Factorization = MODEL) -> DataFrame
     factors = model.fit(contexts.toDF("reader", "book", "weight"))
     roles = factors.groupBy(F.col("id").alias("book")).agg(F.collect_list("factors").alias("roles"))
     both_roles = F.zip_with(F.col("roles")[0], F.col("roles")[1], lambda x, y: x + y)
-    embedding = unit(both_roles).cast("array<float>").alias("embedding")
+    # In a large catalog, the factors of a book without any context can shrink to exactly zero.
+    arbitrary = F.transform(both_roles, lambda _, i: F.hash("book", i) + 0.5)
+    embedding = F.coalesce(unit(both_roles), unit(arbitrary)).cast("array<float>").alias("embedding")
     return audiences.books.join(roles, "book").select("book", "n_readers", embedding)

@@ -1,51 +1,91 @@
-"""Setting aside the readers who connect nearly every book with every other.
+"""Leaving out the pairs that exist only because of a crawler or a shared placeholder id.
 
-A crawler, or a placeholder id that many people share, can "read" most of the catalog. A job that
-wants only the best or the most frequent pairs needs few of the pairs that such a hub causes. Hubs
-are therefore taken out of the pair counting and recorded on each book in a bit mask, ``hubs``.
-Two books that meet through an ordinary reader then add the bits they have in common.
+Such a hub connects each of its many books with every other, and a job that wants only the best or the
+most frequent pairs needs few of those. So each book *folds* its largest few hubs into a short list.
+Two books that have both folded a hub are not paired up through it; if they meet through another reader,
+they add what their lists have in common. This works for any number of hubs and changes no count.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coread.functions.sets import bit
+from coread.functions.sets import subsets
+from coread.operators.pairing import tiled_join
 from coread.operators.ranking import top_k
+from coread.operators.reshaping import both_directions, suffixed
 from coread.similarity.audiences import Audiences
-from coread.similarity.pairs import shared_readers
+from coread.similarity.pairs import PAIR
 from coread.storage.scratch import materialize, materialize_counted
 
-# Only readers of more supported books than this are worth setting aside.
-HUB_BOOKS = 512
-MASK_BITS = 63
+# Only readers of more supported books than this are worth folding.
+HUB_BOOKS = 256
+# A book gets offers for each of the 2 ** SLICE_HUBS parts of each slice of its list.
+SLICE_HUBS = 6
 
 
-def without_hubs(audiences: Audiences, max_hubs: int, hub_books: int = HUB_BOOKS) -> Audiences | None:
-    """The audiences with their largest hubs turned into one bit each, or None if there are no hubs.
+@dataclass(frozen=True)
+class FoldedAudiences:
+    """Audiences in which every book lists its largest hubs.
 
-    Hubs beyond ``max_hubs`` stay ordinary readers, which is slower but just as exact.
+    Its pairs have the columns ``PAIR`` and ``n_shared``, of which the lists contribute ``n_folded``.
+
+    :param books: each supported ``book`` with ``n_readers`` and the numbers of its folded ``hubs``, if any.
+    :param members: those columns for each ``reader`` of the book, with their number as a ``hub``, if any.
     """
-    largest = top_k(audiences.readers(), audiences.scope, [F.desc("n_books"), "reader"], max_hubs)
-    hubs, n_hubs = materialize_counted(largest.where(F.col("n_books") > hub_books))
-    return as_bits(audiences, hubs.withColumn("bit", F.col("pos") - 1)) if n_hubs else None
 
+    books: DataFrame
+    members: DataFrame
+    scope: tuple[str, ...]
+
+    @classmethod
+    def of(cls, audiences: Audiences, hubs_per_book: int, hub_books: int = HUB_BOOKS) -> FoldedAudiences | None:
+        """Fold up to ``hubs_per_book`` hubs into each book; None if there are no hubs."""
+        busy = audiences.readers().where(F.col("n_books") > hub_books)
+        hubs, n_hubs = materialize_counted(busy.withColumn("hub", F.monotonically_increasing_id()))
+        if not n_hubs:
+            return None
+        by_book, by_reader = audiences.by_book, audiences.by_reader
+        members = audiences.memberships.join(hubs, by_reader, "left")
+        largest = top_k(members.where(F.col("hub").isNotNull()), by_book, [F.desc("n_books"), "reader"], hubs_per_book)
+        lists = largest.groupBy(*by_book).agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+        books = materialize(audiences.books.join(lists, by_book, "left"))
+        return cls(books, materialize(members.drop("n_books").join(books, by_book)), audiences.scope)
 
-def as_bits(audiences: Audiences, readers: DataFrame) -> Audiences:
-    """Remove the memberships of the readers, and set each one's ``bit`` in ``hubs`` of their books."""
-    their_books = audiences.memberships.join(readers, audiences.by_reader)
-    masks = their_books.groupBy(*audiences.by_book).agg(F.bit_or(bit(F.col("bit"))).alias("hubs"))
-    books = materialize(audiences.books.join(masks, audiences.by_book, "left").fillna(0, ["hubs"]))
-    return replace(audiences.without_readers(readers), books=books)
+    def counted_pairs(self) -> DataFrame:
+        """The ``book1`` < ``book2`` with a common reader who is not in both their lists. The counts are exact."""
+        by_reader, in_order = [*self.scope, "reader"], F.col("book1") < F.col("book2")
+        members = self.members.withColumn("is_folded", F.array_contains("hubs", F.col("hub")).eqNullSafe(True))
+        unfolded = members.where(~F.col("is_folded"))
+        matches = tiled_join(suffixed(unfolded, "1", by_reader), suffixed(members, "2", by_reader), by_reader)
+        # Two unfolded memberships would meet twice.
+        once = matches.where(F.col("is_folded2") | in_order).select(*self.scope, *PAIR, _n_folded())
+        by_pair = both_directions(once).where(in_order).groupBy(*once.columns)
+        return by_pair.agg((F.count("*") + F.col("n_folded")).alias("n_shared"))
 
+    def hub_offers(self, k: int) -> DataFrame:
+        """For each ``book1`` and each part of its list, the ``k`` least-read books that have that part too.
 
-def n_common_hubs() -> Column:
-    return F.bit_count(F.col("hubs1").bitwiseAND(F.col("hubs2"))).cast("long")
+        Among books with the same readers in common, similarity falls with size. So where no list is longer
+        than ``SLICE_HUBS``, these include every pair outside :meth:`counted_pairs` that can be among a
+        book's ``k`` best. Only folded hubs are counted.
+        """
+        by_part = [*self.scope, "part"]
+        parts = (
+            self.books.where(F.col("hubs").isNotNull())
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("hubs"), F.lit(SLICE_HUBS))))
+            .withColumn("part", F.explode_outer(subsets(F.slice("hubs", "start", SLICE_HUBS))))
+            .drop("start")
+        )
+        # One more than is asked for, as a book may be among its own offers.
+        least_read = materialize(top_k(parts, by_part, ["n_readers", "book"], k + 1))
+        offers = suffixed(parts, "1", by_part).join(suffixed(least_read, "2", by_part), by_part)
+        pairs = offers.where(F.col("book1") != F.col("book2")).select(*self.scope, *PAIR, _n_folded()).distinct()
+        return pairs.withColumn("n_shared", F.col("n_folded").cast("long"))
 
 
-def shared_with_hubs(ordinary: Audiences) -> DataFrame:
-    """The pairs with a common ordinary reader, with their common hubs included in ``n_shared``."""
-    return shared_readers(ordinary).withColumn("n_shared", F.col("n_shared") + n_common_hubs())
+def _n_folded() -> Column:
+    return F.coalesce(F.array_size(F.array_intersect("hubs1", "hubs2")), F.lit(0)).alias("n_folded")

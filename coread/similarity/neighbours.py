@@ -1,8 +1,4 @@
-"""Each book's most similar other books, exactly, without pairing up all the books of a hub.
-
-Among the books that share the same hubs and nobody else with a book, similarity falls with the number
-of readers. So only the smallest few books of each combination of hubs can be anyone's neighbour.
-"""
+"""Each book's most similar other books, exactly, without pairing up all the books of a hub."""
 
 from __future__ import annotations
 
@@ -10,30 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import N_NEIGHBOURS
-from coread.functions.sets import submasks
 from coread.operators.ranking import top_k
-from coread.operators.reshaping import both_directions, suffixed, union_all
+from coread.operators.reshaping import both_directions, union_all
 from coread.similarity.audiences import Audiences
-from coread.similarity.hubs import HUB_BOOKS, n_common_hubs, shared_with_hubs, without_hubs
+from coread.similarity.hubs import HUB_BOOKS, SLICE_HUBS, FoldedAudiences
 from coread.similarity.pairs import PAIR, shared_readers, with_jaccard
-from coread.storage.scratch import materialize
-
-# The combinations to consider grow as 3 ** MAX_HUBS.
-MAX_HUBS = 10
 
 
 def nearest_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, hub_books: int = HUB_BOOKS) -> DataFrame:
     """Up to ``k`` rows per ``book``: ``pos``, ``neighbour``, ``n_shared`` and a positive ``sim``."""
-    scope = audiences.scope
-    ordinary = without_hubs(audiences, MAX_HUBS, hub_books)
-    if ordinary is None:
-        return rank_neighbours(both_directions(shared_readers(audiences)), k, scope)
-    finalists = union_all(
-        best_pairs(both_directions(shared_with_hubs(ordinary)), k, scope),
-        best_pairs(_met_through_hubs(ordinary.books, k, scope), k, scope),
-    )
-    # Where a pair was found in both ways, the count that includes its ordinary readers is the true one.
-    return rank_neighbours(finalists.groupBy(*scope, *PAIR).agg(F.max("n_shared").alias("n_shared")), k, scope)
+    folded = FoldedAudiences.of(audiences, SLICE_HUBS, hub_books)
+    candidates = finalists(folded, k) if folded else both_directions(shared_readers(audiences))
+    return rank_neighbours(candidates, k, audiences.scope)
+
+
+def finalists(folded: FoldedAudiences, k: int) -> DataFrame:
+    """For each ``book1``, up to ``2 * k`` directed pairs, among which its ``k`` best have their true counts."""
+    scope = folded.scope
+    sources = both_directions(folded.counted_pairs()), folded.hub_offers(k)
+    best = union_all(*(best_pairs(pairs, k, scope) for pairs in sources)).repartition(*scope, "book1")
+    # Where a pair was found in both ways, the count that includes its other readers is the true one.
+    return best.groupBy(*scope, *PAIR, "n_folded").agg(F.max("n_shared").alias("n_shared"))
 
 
 def rank_neighbours(candidates: DataFrame, k: int, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -46,25 +39,3 @@ def rank_neighbours(candidates: DataFrame, k: int, scope: tuple[str, ...] = ())
 def best_pairs(candidates: DataFrame, k: int, scope: tuple[str, ...] = ()) -> DataFrame:
     """For each ``book1``, the ``k`` directed pairs of highest ``sim``, ties to the smaller key."""
     return top_k(with_jaccard(candidates), [*scope, "book1"], [F.desc("sim"), "book2"], k)
-
-
-def _met_through_hubs(books: DataFrame, k: int, scope: tuple[str, ...]) -> DataFrame:
-    """For each book and each number of hubs it can share, the smallest books that share that many."""
-    marked = books.where(F.col("hubs") != 0)
-    owners, partners = suffixed(marked, "1", scope), suffixed(marked, "2", scope)
-    # One more than is asked for, as a book may be among its own partners.
-    smallest_first, depth = ["n_readers2", "book2"], k + 1
-
-    partners = top_k(partners, [*scope, "hubs2"], smallest_first, depth)
-    partners = partners.withColumn("common", F.explode(submasks(F.col("hubs2"))))
-    partners = top_k(partners, [*scope, "common"], smallest_first, depth)
-    offers = (
-        owners.select(*scope, "hubs1")
-        .distinct()
-        .withColumn("common", F.explode(submasks(F.col("hubs1"))))
-        .join(partners, [*scope, "common"])
-        .withColumn("n_shared", n_common_hubs())
-        .where(F.col("n_shared") == F.bit_count("common"))
-    )
-    offers = materialize(top_k(offers, [*scope, "hubs1", "n_shared"], smallest_first, depth))
-    return owners.join(offers, [*scope, "hubs1"]).where(F.col("book1") != F.col("book2"))

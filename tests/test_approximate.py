@@ -95,11 +95,12 @@ def test_top_neighbours(spark, data_dir):
     assert_nearly_best(as_rows(queries.approx_top_neighbours(spark, data_dir)), sims, 20)
 
 
-def test_top_neighbours_where_crawlers_cause_most_of_the_overlap(spark):
-    readers_of = skewed_audiences(seed=6, n_books=300, n_readers=400, n_crawlers=3)
+@pytest.mark.parametrize("n_crawlers", [3, 12])
+def test_top_neighbours_where_crawlers_cause_most_of_the_overlap(spark, n_crawlers):
+    readers_of = skewed_audiences(seed=6, n_books=300, n_readers=400, n_crawlers=n_crawlers)
     sims = true_similarities(readers_of, 3)
     sims |= {(other, one): sim for (one, other), sim in sims.items()}
-    found = likely_neighbours(Audiences.of(memberships(spark, readers_of), 3), k=10, busy_books=20)
+    found = likely_neighbours(Audiences.of(memberships(spark, readers_of), 3), k=10, hub_books=20)
     assert_nearly_best(as_rows(found.drop("n_shared")), sims, 10)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from coread.learning import continuation, queries
 from coread.learning.classifier import Classifier
+from coread.learning.embeddings import embed_books
+from coread.learning.factors import Factorization
 from coread.learning.retrieval import factor_lists
 from coread.registry import with_terms
 from coread.similarity.audiences import Audiences
@@ -96,6 +98,13 @@ def test_similar_books_lie_close(spark, data_dir):
     assert area_under_curve(*cosines) >= 0.85
 
 
+def test_books_whose_factors_vanish_still_get_vectors_of_length_one(spark):
+    starts = memberships(spark, {"a": {"x"}, "b": {"y"}}).withColumn("started_at", F.lit(None).cast("timestamp"))
+    overdamped = Factorization(rank=4, n_iterations=2, regularization=1e30)
+    vectors = as_rows(embed_books(Audiences.of(starts, min_readers=1), overdamped).select("embedding"))
+    assert [np.linalg.norm(vector) for (vector,) in vectors] == pytest.approx([1, 1])
+
+
 def test_segments_are_settled_and_tighter_than_top_categories(spark, data_dir, tmp_path):
     read = run_sql(with_terms("SELECT reader, category FROM recent_members JOIN catalog USING (book)"), data_dir)
     counts = read.to_pandas().query("category != ''").value_counts().unstack(fill_value=0)

@@ -33,6 +33,11 @@ def test_the_days_reach_the_scan_and_each_field_is_decoded_once(spark, untidy_di
     assert plan.count("split(") == 1 and "Python" not in plan
 
 
+def test_days_chosen_after_decoding_reach_the_scan_too(spark, untidy_dir, plan_of):
+    plan = plan_of(Tables(spark, untidy_dir).reads().where(Days.ending(RUN_DATE, 1).covers()), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ds,2019-07-29\)", plan)
+
+
 def test_pairs_are_summed_before_their_only_shuffle(audiences, plan_of):
     above_the_join = plan_of(jaccard_pairs(audiences)).partition("Join")[0]
     assert above_the_join.count("Exchange") == 1 and "partial_count" in above_the_join

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coread.operators.reshaping import union_all
 from coread.recommend.tags import tag_neighbours
 from coread.similarity.audiences import Audiences
+from coread.similarity.hubs import FoldedAudiences
 from coread.similarity.lookup import one_vs_all_nested
 from coread.similarity.neighbours import nearest_neighbours
 from coread.similarity.pairs import similarity_table
@@ -47,6 +48,14 @@ def test_neighbours_stay_exact_when_hubs_are_set_aside(spark, n_crawlers, k):
     assert_rows(found, true_neighbours(readers_of, 1, k))
 
 
+def test_no_number_of_crawlers_causes_a_pair_by_itself(spark):
+    readers_of = {f"b{number:03d}": {f"crawler{number % 30}", "null"} for number in range(600)}
+    for book in ("b000", "b030"):
+        readers_of[book].add("person")
+    folded = FoldedAudiences.of(Audiences.of(memberships(spark, readers_of), 1), hubs_per_book=2, hub_books=10)
+    assert_rows(folded.counted_pairs().select("book1", "book2", "n_shared"), [("b000", "b030", 3)])
+
+
 def test_scopes_have_hubs_and_neighbours_of_their_own(spark):
     models = {"north": skewed_audiences(1), "south": skewed_audiences(2, n_crawlers=1), "west": skewed_audiences(3, 9)}
     rows = union_all(*(memberships(spark, model).withColumn("region", F.lit(name)) for name, model in models.items()))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +41,13 @@ class Walk:
         """Each ``node`` with ``n_edges`` and its weighted PageRank ``score``; the scores average 1.
 
         It stops once one more step would move no score by more than ``tolerance`` of its value.
-        Undirected edges give the walk real eigenvalues, so Chebyshev's acceleration applies and cuts
-        the steps to less than a third.
+        Undirected edges give the walk real eigenvalues, so each step may overshoot by a fixed factor
+        (second-order Richardson iteration), which cuts the steps to a third.
         """
-        state, boosts = LoopState(), _chebyshev_weights(self.damping)
+        state, boost = LoopState(), 2 / (1 + math.sqrt(1 - self.damping**2))
         scores = self.nodes.select("place", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
         while True:
-            for boost in islice(boosts, self._steps_per_plan):
+            for _ in range(self._steps_per_plan):
                 scores = self._rank_step(scores, boost)
             scores, measured = state.advance(scores, n_unsettled=F.count_if(F.col("change") > tolerance))
             if not measured["n_unsettled"]:
@@ -87,12 +86,3 @@ class Walk:
             score.alias("previous"),
             F.try_divide(F.abs(plain - score), F.abs(plain)).alias("change"),
         )
-
-
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    """How far to overshoot at each step of an iteration whose eigenvalues lie within ``radius`` of 0."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from coread.operators.grouping import hot_keys
 from coread.operators.reshaping import suffixed, union_all
+from coread.storage.scratch import materialize_measured
 
 TILE_SIDE = 512
 ROWS_PER_TASK = 10_000_000
@@ -50,14 +51,16 @@ def spread_for_output(rows: DataFrame, keys: Sequence[str], n_output_rows: float
 def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], sizes: DataFrame, side: int) -> DataFrame:
     n_left, n_right = F.col("_n_left"), F.col("_n_right")
     longer = F.greatest(n_left, n_right)
-    longest, n_matches = sizes.agg(F.max(longer), F.sum(n_left.cast("double") * n_right)).fillna(0).first()
-    if longest > side:
+    sizes, measured = materialize_measured(
+        sizes, n_hot=F.count_if(longer > side), n_matches=F.sum(n_left.cast("double") * n_right)
+    )
+    if measured["n_hot"]:
         blocks = {"_left_blocks": F.ceil(n_left / side), "_right_blocks": F.ceil(n_right / side)}
         grids = hot_keys(sizes, longer, side).withColumns(blocks).select(*keys, *blocks)
         left = _place_in_tiles(left, keys, grids, own="_left", other="_right")
         right = _place_in_tiles(right, keys, grids, own="_right", other="_left")
         keys = [*keys, "_left", "_right"]
-    left, right = spread_for_output(left, keys, n_matches), spread_for_output(right, keys, n_matches)
+    left, right = (spread_for_output(rows, keys, measured["n_matches"] or 0) for rows in (left, right))
     return left.join(right.hint("merge"), keys).drop("_left", "_right")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will test.
 
     The optimizer moves a filter below a projection by copying the projected expressions into it,

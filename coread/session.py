@@ -15,6 +15,7 @@ STARTUP_SETTINGS = {
     # Stream state grows with the readers, and must not have to fit into the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -24,6 +25,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting either side, where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let equal steps share their compiled code, and avoid methods too long for the JVM to compile at all.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of compressed log or ids is a lot of work, so smaller inputs than usual deserve a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -49,7 +49,8 @@ SERVER_TIME_POSITION = 22
 SERVER_TIME = "server_time"
 
 # The pairs that say who read what, in which app and region class.
-READ_FIELDS = ("uid", "appudid", "gid", "appid", "userarea")
+ID_FIELDS = ("uid", "appudid", "gid")
+READ_FIELDS = (*ID_FIELDS, "appid", "userarea")
 
 # Why a line is no read.
 SHORT, NO_READER, NO_BOOK = "short", "no_reader", "no_book"
@@ -68,10 +69,8 @@ def decode_events(log: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def classify_lines(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``reader``, ``book``, ``via_device``, the ``fields``, and the ``reason`` if a line is no read."""
-    account, device, number = F.col("_account"), F.col("_device"), F.col("_number")
-    lines = with_columns_once(
-        _split_lines(log), _account=_field("uid"), _device=_field("appudid"), _number=_field("gid")
-    )
+    account, device, number = map(F.col, ID_FIELDS)
+    lines = with_columns_once(_split_lines(log), **{name: _field(name) for name in (*ID_FIELDS, *fields)})
     reader, book = reader_id(account, device), book_key(number)
     reason = F.when(~F.col("well_formed"), SHORT).when(reader.isNull(), NO_READER).when(book.isNull(), NO_BOOK)
     return lines.select(
@@ -79,7 +78,7 @@ def classify_lines(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         reader.alias("reader"),
         book.alias("book"),
         known_id(account).isNull().alias("via_device"),
-        *(_field(name).alias(name) for name in fields),
+        *fields,
         reason.alias("reason"),
     )
 

@@ -15,6 +15,8 @@ from coread.storage.scratch import temporary_path
 from coread.streaming.job import StreamJob
 
 N_DELIVERIES = 3
+# Small row groups let several tasks decode one delivered file.
+ROW_GROUP_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,12 @@ class Feed:
     rows: DataFrame
     arrival: str = "ds"
 
+    def arriving(self, days: Days) -> DataFrame:
+        return self.rows.where(days.covers(F.to_date(self.arrival)))
+
     def deliver(self, days: Days, landing: str) -> DataFrame:
         """Add the rows of those days to the landing folder, and return the stream that reads it."""
-        self.rows.where(days.covers(F.to_date(self.arrival))).write.mode("append").parquet(landing)
+        self.arriving(days).write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(landing)
         return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(landing)
 
 
@@ -34,7 +39,7 @@ class DayFolderFeed(Feed):
     """A log that arrives as text files in day folders."""
 
     def deliver(self, days: Days, landing: str) -> DataFrame:
-        write_day_folders(self.rows.where(days.covers(F.to_date(self.arrival))), landing)
+        write_day_folders(self.arriving(days), landing)
         return stream_day_folders(self.rows.sparkSession, landing)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from coread.session import session_builder
+from coread.session import session_builder, tuned
 from tests.made_up import untidy_tables, write_tables
 
 # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield tuned(session)
     session.stop()
 
 

@@ -69,8 +69,9 @@ def test_planted_communities_are_found_despite_a_bestseller_and_found_again(spar
     assert dict(as_rows(find_communities(frame(spark, reversed(edges), EDGES)))) == found
 
 
-def test_communities_of_the_sample_are_tighter_than_its_categories(spark, sample_root):
-    data_dir = f"{sample_root}/sf0.01"
+@pytest.mark.parametrize("tables", ["sample", "untidy"])
+def test_communities_are_tighter_than_categories(spark, sample_root, untidy_dir, tables):
+    data_dir = f"{sample_root}/sf0.01" if tables == "sample" else untidy_dir
     rows, edges = as_rows(queries.book_communities(spark, data_dir)), exact("FROM links WHERE book < other", data_dir)
     communities, categories = ({row[0]: row[column] for row in rows} for column in (1, 2))
     linked = exact("SELECT book, coalesce(category, '') FROM linked_books LEFT JOIN catalog USING (book)", data_dir)

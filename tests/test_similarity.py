@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from coread.operators.reshaping import union_all
 from coread.recommend.tags import tag_neighbours
+from coread.registry import plain_sql
+from coread.similarity import queries
 from coread.similarity.audiences import Audiences
 from coread.similarity.hubs import FoldedAudiences
 from coread.similarity.lookup import one_vs_all_nested
 from coread.similarity.neighbours import nearest_neighbours
 from coread.similarity.pairs import similarity_table
-from coread.similarity.queries import region_book_similarity
 from coread.similarity.threshold import pairs_at_least
-from tests.comparison import assert_rows, exact
+from tests.comparison import assert_rows, assert_same_table, exact, run_sql
 from tests.made_up import frame, memberships, skewed_audiences, true_similarities
 
 
@@ -64,7 +65,7 @@ def test_scopes_have_hubs_and_neighbours_of_their_own(spark):
 
 
 def test_each_region_class_gets_its_own_folders(spark, untidy_dir, tmp_path):
-    region_book_similarity(spark, untidy_dir, output=str(tmp_path))
+    queries.region_book_similarity(spark, untidy_dir, output=str(tmp_path))
     reader_lists = """
         SELECT book, list(DISTINCT reader ORDER BY reader) FROM reads
         WHERE userarea = '2' AND ds BETWEEN DATE '2019-05-01' AND DATE '2019-07-29' GROUP BY book
@@ -88,6 +89,11 @@ def test_nested_scores_hold_every_supported_book(spark):
     assert_rows(nested, [("a", [{"book": "a", "sim": 1.0}, {"book": "b", "sim": 0.5}, {"book": "c", "sim": 0.0}])])
 
 
+def test_the_nested_query_unfolds_to_the_flat_one(spark, untidy_dir):
+    unfolded = queries.one_vs_all_lists(spark, untidy_dir).select("featured", F.inline("scores"))
+    assert_same_table(unfolded, run_sql(plain_sql(queries.one_vs_all_similarity), untidy_dir))
+
+
 @pytest.mark.parametrize("max_subset_tags", [0, 3, 8])
 def test_tag_neighbours_by_subsets_and_by_single_tags(spark, max_subset_tags):
     rng = random.Random(3)

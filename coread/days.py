@@ -41,10 +41,6 @@ class Days:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=offset) for offset in range(len(self)))
 
-    def shifted(self, days: int) -> Days:
-        """The range of the same length, that many days later."""
-        return Days(self.first + timedelta(days=days), self.last + timedelta(days=days))
-
     def before(self, count: int) -> Days:
         """The ``count`` days that lead up to this range."""
         return Days.ending(self.first - timedelta(days=1), count)

@@ -53,8 +53,11 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
     total = float(measured["total"])
     degrees = materialize(arcs.groupBy(F.col("node1").alias("node")).agg(F.sum("weight").alias("degree")))
-    levels = [_improve(arcs, _assess(arcs, degrees.join(labels, "node"), total), total)]
-    coarse_arcs = arcs
+
+    def move_single_nodes(labels: DataFrame) -> DataFrame:
+        return _improve(arcs, _assess(arcs, materialize(degrees.join(labels, "node")), total), total)
+
+    levels, coarse_arcs = [move_single_nodes(labels)], arcs
     while len(levels) < MAX_LEVELS:
         between_groups = relabel(coarse_arcs, levels[-1]).groupBy("node1", "node2")
         coarse_arcs = materialize(between_groups.agg(F.sum("weight").alias("weight")))
@@ -63,7 +66,7 @@ def find_communities(edges: DataFrame) -> DataFrame:
         if division.promise < MIN_GAIN:
             break
         levels.append(_improve(coarse_arcs, division, total, seed=len(levels)))
-    return _improve(arcs, _assess(arcs, degrees.join(follow(levels), "node"), total), total).select("node", "label")
+    return move_single_nodes(follow(levels)).select("node", "label")
 
 
 def _improve(arcs: DataFrame, best: _Division, total: float, seed: int = 0) -> DataFrame:

@@ -1,35 +1,50 @@
-"""Latent factors from implicit feedback (Hu, Koren and Volinsky 2008), fitted by Spark's ALS."""
+"""Latent factors from implicit feedback (Hu, Koren and Volinsky 2008), by alternating least squares."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import SEED
+from coread.functions.vectors import unit
 from coread.operators.dictionaries import encode, ids_of, number_ids, of_kind
+from coread.operators.grouping import within_groups
 from coread.operators.reshaping import union_all
-from coread.storage.scratch import materialize, materialize_counted
+from coread.storage.scratch import LoopState, materialize, materialize_counted
 
 INTERACTIONS_PER_BLOCK = 5_000_000
 
 
 @dataclass(frozen=True)
 class Factorization:
-    """Settings of the model. ``confidence`` is how much more a read counts than its absence."""
+    """Settings of the model. ``confidence`` is how much more a read counts than its absence.
+
+    Spark's ALS gathers all interactions of an id in one task. If any id has more than ``max_in_task``,
+    the same steps are taken by joins and aggregates instead, which is slower but spreads that id.
+    """
 
     rank: int = 32
     n_iterations: int = 8
     regularization: float = 0.1
     confidence: float = 10.0
     seed: int = SEED
+    max_in_task: int = INTERACTIONS_PER_BLOCK
 
     def fit(self, interactions: DataFrame) -> DataFrame:
         """From ``reader``, ``book`` and ``weight``: the ``factors`` of each ``kind`` and ``id``."""
         interactions, n_interactions = materialize_counted(interactions.select("reader", "book", "weight"))
+        hot = ids_of(interactions).groupBy("kind", "id").count().where(F.col("count") > self.max_in_task)
+        if n_interactions > self.max_in_task and not hot.isEmpty():
+            return self._fit_by_joins(interactions)
+        return self._fit_in_blocks(interactions, n_interactions)
+
+    def _fit_in_blocks(self, interactions: DataFrame, n_interactions: int) -> DataFrame:
         dictionaries = materialize(number_ids(ids_of(interactions).distinct()), partition_by="kind")
         if not n_interactions:
             return dictionaries.select("kind", "id", F.array().cast("array<float>").alias("factors"))
@@ -53,3 +68,40 @@ class Factorization:
             model.userFactors.withColumn("kind", F.lit("reader")), model.itemFactors.withColumn("kind", F.lit("book"))
         ).toDF("idx", "factors", "kind")
         return dictionaries.join(learned, ["kind", "idx"]).select("kind", "id", "factors")
+
+    def _fit_by_joins(self, interactions: DataFrame) -> DataFrame:
+        start = unit(F.array(*(F.xxhash64("id", F.lit(self.seed), F.lit(i)) for i in range(self.rank))))
+        readers = materialize(interactions.select(F.col("reader").alias("id")).distinct().withColumn("factors", start))
+        reader_state, book_state = LoopState(), LoopState()
+        for _ in range(self.n_iterations):
+            books, _ = book_state.advance(self._best_fit(interactions.select("book", "reader", "weight"), readers))
+            readers, _ = reader_state.advance(self._best_fit(interactions, books))
+        both = union_all(readers.withColumn("kind", F.lit("reader")), books.withColumn("kind", F.lit("book")))
+        return both.select("kind", "id", F.col("factors").cast("array<float>"))
+
+    def _best_fit(self, links: DataFrame, partners: DataFrame) -> DataFrame:
+        """The least-squares ``factors`` of each ``id``, from its links (id, partner, weight) to fixed partners."""
+        links, partners = links.toDF("id", "partner", "weight"), partners.toDF("partner", "factors")
+        entries, x = F.posexplode("factors").alias("row", "x"), F.col("x")
+        extra = self.confidence * F.col("weight")
+
+        def matrix_row(scale: Column) -> Column:
+            return F.array(*(F.sum(scale * F.col("factors")[column]) for column in range(self.rank)))
+
+        @F.pandas_udf("array<double>")
+        def solve(equations: pd.Series, penalties: pd.Series) -> pd.Series:
+            systems = np.stack([np.stack(rows) for rows in equations])
+            ridge = penalties.to_numpy()[:, None, None] * np.eye(systems.shape[1])
+            return pd.Series(list(np.linalg.solve(systems[:, :, :-1] + ridge, systems[:, :, -1:])[:, :, 0]))
+
+        # One row per factor, whatever the size of the data.
+        of_all = F.broadcast(partners.select("factors", entries).groupBy("row").agg(matrix_row(x).alias("of_all")))
+
+        def fit_ids(linked: DataFrame) -> DataFrame:
+            sums = matrix_row(extra * x).alias("of_own"), F.sum((1 + extra) * x).alias("goal"), F.count("*").alias("n")
+            rows = linked.select("*", entries).groupBy("id", "row").agg(*sums).join(of_all, "row")
+            equation = F.array_append(F.zip_with("of_all", "of_own", lambda a, b: a + b), F.col("goal"))
+            equations = F.sort_array(F.collect_list(F.struct("row", equation.alias("equation"))))["equation"]
+            return rows.groupBy("id").agg(solve(equations, self.regularization * F.max("n")).alias("factors"))
+
+        return within_groups(links.join(partners, "partner"), links.select("id"), fit_ids, self.max_in_task)

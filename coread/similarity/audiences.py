@@ -71,7 +71,3 @@ class Audiences:
     def only_readers(self, readers: DataFrame) -> Audiences:
         """The memberships of these readers alone. Books keep their full counts."""
         return replace(self, memberships=self.memberships.join(readers, self.by_reader, "left_semi"))
-
-    def without_readers(self, readers: DataFrame) -> Audiences:
-        """The memberships of all other readers. Books keep their full counts."""
-        return replace(self, memberships=self.memberships.join(readers, self.by_reader, "left_anti"))

@@ -71,6 +71,34 @@ def test_factor_lists_predict_the_next_week(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/factors").count() == sum(len(set(ids)) for ids in zip(*training))
 
 
+def test_bestsellers_that_are_spread_over_tasks_score_about_as_they_would_in_one(spark):
+    readers_of = skewed_audiences(seed=3, n_readers=1500)
+    interactions = memberships(spark, readers_of).withColumn("weight", F.lit(1.0))
+
+    def mean_scores(model):
+        rows = as_rows(model.fit(interactions))
+        assert sorted(key for _, key, _ in rows) == sorted({*readers_of}.union(*readers_of.values()))
+        mean_taste = np.mean([factors for kind, _, factors in rows if kind == "reader"], axis=0)
+        return {key: mean_taste @ factors for _, key, factors in rows if len(readers_of.get(key, ())) > 200}
+
+    whole = mean_scores(Factorization(rank=4))
+    assert len(whole) >= 3
+    assert mean_scores(Factorization(rank=4, max_in_task=100)) == pytest.approx(whole, rel=0.2)
+
+
+def test_hot_and_ordinary_readers_get_their_least_squares_factors(spark):
+    readers_of, model = skewed_audiences(seed=3), Factorization(n_iterations=1, max_in_task=40)
+    rows = as_rows(model.fit(memberships(spark, readers_of).withColumn("weight", F.lit(1.0))))
+    vectors = {key: np.array(factors) for _, key, factors in rows}
+    books = np.stack([vectors[book] for book in readers_of])
+    assert sum("crawler0" in readers for readers in readers_of.values()) > model.max_in_task
+    for reader in set().union(*readers_of.values()):
+        own = books[[reader in readers for readers in readers_of.values()]]
+        matrix = books.T @ books + model.confidence * own.T @ own + model.regularization * len(own) * np.eye(model.rank)
+        best = np.linalg.solve(matrix, (1 + model.confidence) * own.sum(axis=0))
+        assert vectors[reader] == pytest.approx(best, abs=1e-5)
+
+
 def test_readers_who_have_read_their_whole_shortlist_still_get_full_lists(spark):
     rng, readers_of = random.Random(1), skewed_audiences(seed=1)
     training = {(reader, book) for book, readers in readers_of.items() for reader in readers}

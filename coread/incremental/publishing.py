@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +21,34 @@ def as_changes(pairs: DataFrame) -> DataFrame:
 
 
 class PublishedSimilarity:
-    """Pairs of ``book1`` < ``book2`` with their ``sim``. A publication becomes visible whole or not at all."""
+    """Pairs of ``book1`` < ``book2`` with their ``sim``.
+
+    A publication becomes visible together with its change list, or not at all. One that was stopped can
+    simply be repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
         self._pairs = StoredTable(spark, path, "book1 string, book2 string, sim double")
 
     def pairs(self) -> DataFrame:
         return self._pairs.read()
 
+    def changes(self) -> DataFrame:
+        """What the last publication did with each old and each fresh pair."""
+        return self.spark.read.parquet(f"{self.path}/{self._pairs.version().notes['change_list']}")
+
     def adopt(self, pairs: DataFrame) -> None:
         """Start a new table from pairs that consumers already have; an existing table stays as it is."""
         if not self._pairs.version().number:
             self._pairs.replace(pairs)
 
-    def publish(self, fresh: DataFrame, change_list: str) -> DataFrame:
-        """Write to ``change_list`` what becomes of each old and fresh pair, apply that, and return it."""
+    def publish(self, fresh: DataFrame) -> None:
+        """Write the list of changes that lead to the fresh pairs, and apply it."""
         old = self.pairs().withColumnRenamed("sim", "old_sim")
         new = fresh.select("book1", "book2", F.col("sim").alias("new_sim"))
-        changes = store(as_changes(old.join(new, ["book1", "book2"], "full")), change_list)
-        self._pairs.replace(changes.where(F.col("change_kind") != DELETE).withColumnRenamed("new_sim", "sim"))
-        return changes
+        change_list = f"changes/{uuid4().hex}"
+        changes = store(as_changes(old.join(new, ["book1", "book2"], "full")), f"{self.path}/{change_list}")
+        remaining = changes.where(F.col("change_kind") != DELETE).withColumnRenamed("new_sim", "sim")
+        self._pairs.replace(remaining, change_list=change_list)

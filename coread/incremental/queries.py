@@ -81,8 +81,8 @@ def publish_similarity_changes(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Merge a fresh run into the published similarity table, and deliver its inserts, updates and deletes."""
-    output = output or scratch_path(spark, "published")
     tables = Tables(spark, data_dir)
-    published = PublishedSimilarity(spark, f"{output}/table")
+    published = PublishedSimilarity(spark, output or scratch_path(spark, "published"))
     published.adopt(similarity_links(tables["similarity_lines"]))
-    return published.publish(jaccard_pairs(Audiences.recent(tables, run_date)), f"{output}/changes/{run_date}")
+    published.publish(jaccard_pairs(Audiences.recent(tables, run_date)))
+    return published.changes()

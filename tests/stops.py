@@ -11,6 +11,15 @@ class Stop(Exception):
     """A made-up crash."""
 
 
+def stop_before_every_commit(monkeypatch: pytest.MonkeyPatch) -> None:
+    """From now on, each load of a stored table is stopped after writing its rows and before they become visible."""
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        raise Stop("stopped before a commit")
+
+    monkeypatch.setattr(Folder, "write_text", stop)
+
+
 def stop_at_every_commit(monkeypatch: pytest.MonkeyPatch) -> None:
     """From now on, each load of a stored table succeeds and the job that made it is stopped at once."""
     write_text = Folder.write_text

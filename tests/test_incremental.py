@@ -19,7 +19,7 @@ from coread.sources.shelves import valid_changes
 from coread.sources.tables import Tables
 from tests.comparison import as_rows, assert_rows, assert_same_table, run_sql
 from tests.made_up import frame
-from tests.stops import Stop, stop_at_every_commit
+from tests.stops import Stop, stop_at_every_commit, stop_before_every_commit
 
 PAIRS = "book1 string, book2 string, sim double"
 
@@ -77,8 +77,19 @@ def test_publishing_again_keeps_everything(spark, tmp_path):
     published = PublishedSimilarity(spark, f"{tmp_path}/table")
     published.adopt(frame(spark, [("a", "b", 0.5), ("a", "c", 0.5), ("a", "d", 0.5)], PAIRS))
     fresh = [("a", "b", 0.5), ("a", "c", 0.25), ("a", "e", 0.5)]
-    first = published.publish(frame(spark, fresh, PAIRS), f"{tmp_path}/first")
-    second = published.publish(frame(spark, fresh, PAIRS), f"{tmp_path}/second")
-    assert_rows(first.select("book2", "change_kind"), zip("bcde", ["keep", "update", "delete", "insert"]))
-    assert_rows(second.select("change_kind"), [("keep",)] * 3)
+    published.publish(frame(spark, fresh, PAIRS))
+    assert_rows(published.changes().select("book2", "change_kind"), zip("bcde", ["keep", "update", "delete", "insert"]))
+    published.publish(frame(spark, fresh, PAIRS))
+    assert_rows(published.changes().select("change_kind"), [("keep",)] * 3)
     assert_rows(published.pairs(), fresh)
+
+
+def test_a_stopped_publication_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    published, old, fresh = PublishedSimilarity(spark, str(tmp_path)), [("a", "b", 0.5)], [("a", "b", 0.25)]
+    published.adopt(frame(spark, old, PAIRS))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_every_commit(patch)
+        published.publish(frame(spark, fresh, PAIRS))
+    assert_rows(published.pairs(), old)
+    published.publish(frame(spark, fresh, PAIRS))
+    assert_rows(published.changes(), [("a", "b", "update", 0.5, 0.25)])

@@ -21,7 +21,7 @@ from coread.streaming.sessions import ReadingSessions
 from coread.streaming.shelves import ShelfCounts, ShelfToRead
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.made_up import frame, lines, read_line
-from tests.stops import Stop, stop_at_every_commit
+from tests.stops import Stop, stop_at_every_commit, stop_before_every_commit
 
 MONDAY, TUESDAY = date(2019, 7, 1), date(2019, 7, 2)
 
@@ -89,11 +89,12 @@ def test_a_chart_with_a_limit_on_lateness_closes_its_old_windows(spark, tmp_path
     assert_rows(LiveChart(spark, f"{tmp_path}/state").result().select("n_readers"), [(1,)] * 4 + [(2,)] * 4)
 
 
-def test_a_failed_stream_resumes_without_renumbering(spark, tmp_path):
+@pytest.mark.parametrize("stop", [stop_before_every_commit, stop_at_every_commit])
+def test_a_failed_stream_resumes_without_renumbering(spark, tmp_path, stop):
     log, command = tmp_path / "log", ["stream", "ids", f"{tmp_path}/log", f"{tmp_path}/state"]
     drop_file(log, MONDAY, "one", read_line("z", 9), read_line("y", 9))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_at_every_commit(patch)
+        stop(patch)
         main(command)
     drop_file(log, TUESDAY, "two", read_line("a", 1), read_line("z", 1))
     main(command)

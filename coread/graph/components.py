@@ -2,24 +2,31 @@
 
 In each step every node moves to the node of lowest hash among itself and its neighbours, and the
 edges follow. The graph shrinks by a constant factor, so even a long chain takes a logarithmic number
-of steps, and no step gathers a component in one task.
+of steps, and no step gathers a component in one task. Once the edges that remain are counted to be
+few, one task contracts them to the end.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coread.operators.reshaping import both_directions, suffixed
 from coread.storage.scratch import LoopState, materialize
 
+MAX_EDGES_IN_TASK = 200_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
     """A ``label`` for each distinct ``node``, equal exactly where ``edges`` (``node1``, ``node2``) connect them."""
     state, moves = LoopState(), []
     while True:
         edges, measured = state.advance(_simple(edges), n_edges=F.count("*"))
-        if not measured["n_edges"]:
+        if measured["n_edges"] <= max_edges_in_task:
+            last_moves = edges.groupBy().applyInArrow(_contract_fully, edges.schema)
+            moves.append(last_moves.toDF("node", "label"))
             break
         rank1, rank2 = (F.xxhash64(end, F.lit(len(moves))) for end in ("node1", "node2"))
         lower_end = F.when(rank1 <= rank2, F.col("node1")).otherwise(F.col("node2"))
@@ -29,6 +36,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return follow([nodes.select("node", F.col("node").alias("label")), *moves])
 
 
+def lowest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1`` of a task, the lowest one that the given edges connect it with."""
+    lowest = np.arange(n_nodes)
+    while len(one):
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(lowest, further := lowest[lowest]):
+            lowest = further
+        apart = lowest[one] != lowest[other]
+        one, other = lowest[one[apart]], lowest[other[apart]]
+    return lowest
+
+
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with each end replaced by the ``label`` of that ``node``."""
     labels = labels.select("node", "label")
@@ -58,6 +77,13 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("node1", "node2")).alias("node")).distinct()
 
 
+def _contract_fully(edges: pa.Table) -> pa.Table:
+    """An edge from every node to one node of its component."""
+    ends = pa.concat_arrays([*edges["node1"].chunks, *edges["node2"].chunks]).dictionary_encode()
+    lowest = lowest_connected(len(ends.dictionary), *ends.indices.to_numpy().reshape(2, -1))
+    return pa.table({"node1": ends.dictionary, "node2": ends.dictionary.take(lowest)})
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("node1") != F.col("node2"))

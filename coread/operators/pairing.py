@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from coread.operators.grouping import hot_keys
@@ -27,19 +27,41 @@ MAX_TASKS = 200_000
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """The inner join on ``keys``. The sides must share no other column names."""
-    sides = union_all(left.select(*keys, F.lit(1).alias("_in_left")), right.select(*keys, F.lit(1).alias("_in_right")))
-    sizes = sides.groupBy(*keys).agg(F.count("_in_left").alias("_n_left"), F.count("_in_right").alias("_n_right"))
-    return _join_in_tiles(left, right, list(keys), sizes, tile_side)
+    tiling = _Tiling.of(left, right, keys, tile_side)
+    left, right = tiling.left(left), tiling.right(right)
+    return left.join(right.hint("merge"), tiling.tile).drop("_left", "_right")
+
+
+def tiled_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int) -> PandasCogroupedOps:
+    """Both sides grouped into tiles, for a function that compares them as matrices.
+
+    Any two rows with equal ``keys`` meet in exactly one tile.
+    """
+    tiling = _Tiling.of(left, right, keys, tile_side)
+    left, right = (side.toDF(*side.columns) for side in (tiling.left(left), tiling.right(right)))
+    return left.groupBy(*tiling.tile).cogroup(right.groupBy(*tiling.tile))
 
 
 def co_occurrences(rows: DataFrame, keys: Sequence[str], item: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """Matches of two different items under one key, for the caller to aggregate in the same stage.
 
-    Columns outside ``keys`` get the suffix 1 for the smaller item and 2 for the greater.
+    Columns outside ``keys`` get the suffix 1 for the smaller item and 2 for the greater. Of the tiles of
+    a large key, only those on and above the diagonal are built.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_left"), F.count("*").alias("_n_right"))
-    matches = _join_in_tiles(suffixed(rows, "1", keys), suffixed(rows, "2", keys), list(keys), sizes, tile_side)
-    return matches.where(F.col(f"{item}1") < F.col(f"{item}2"))
+    tiling = _Tiling(sizes, keys, tile_side, triangular=True)
+    left, right = tiling.left(suffixed(rows, "1", keys)), tiling.right(suffixed(rows, "2", keys))
+    matches = left.join(right.hint("merge"), tiling.tile)
+    ascending, descending = F.col(f"{item}1") < F.col(f"{item}2"), F.col(f"{item}1") > F.col(f"{item}2")
+    if tiling.grids is None:
+        return matches.where(ascending)
+    oriented = [
+        F.when(ascending, F.col(name + side)).otherwise(F.col(name + opposite)).alias(name + side)
+        for side, opposite in ("12", "21")
+        for name in rows.columns
+        if name not in keys
+    ]
+    return matches.where(ascending | (descending & (F.col("_left") < F.col("_right")))).select(*keys, *oriented)
 
 
 def spread_for_output(rows: DataFrame, keys: Sequence[str], n_output_rows: float) -> DataFrame:
@@ -48,28 +70,43 @@ def spread_for_output(rows: DataFrame, keys: Sequence[str], n_output_rows: float
     return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], sizes: DataFrame, side: int) -> DataFrame:
-    n_left, n_right = F.col("_n_left"), F.col("_n_right")
-    longer = F.greatest(n_left, n_right)
-    sizes, measured = materialize_measured(
-        sizes, n_hot=F.count_if(longer > side), n_matches=F.sum(n_left.cast("double") * n_right)
-    )
-    if measured["n_hot"]:
-        blocks = {"_left_blocks": F.ceil(n_left / side), "_right_blocks": F.ceil(n_right / side)}
-        grids = hot_keys(sizes, longer, side).withColumns(blocks).select(*keys, *blocks)
-        left = _place_in_tiles(left, keys, grids, own="_left", other="_right")
-        right = _place_in_tiles(right, keys, grids, own="_right", other="_left")
-        keys = [*keys, "_left", "_right"]
-    left, right = (spread_for_output(rows, keys, measured["n_matches"] or 0) for rows in (left, right))
-    return left.join(right.hint("merge"), keys).drop("_left", "_right")
-
-
-def _place_in_tiles(rows: DataFrame, keys: list[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one block of its own side, and a copy for every block, if any, of the other side."""
-    own_blocks, other_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
-    matchable = rows.join(grids, keys, "left").where(other_blocks > 0)
-    return matchable.select(
-        *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), own_blocks).alias(own),
-        F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
-    )
+class _Tiling:
+    """How the large keys of a join are cut, given the rows of each key on both sides."""
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], side: int, triangular: bool = False) -> None:
+        n_left, n_right = F.col("_n_left"), F.col("_n_right")
+        longer = F.greatest(n_left, n_right)
+        sizes, measured = materialize_measured(
+            sizes, n_hot=F.count_if(longer > side), n_matches=F.sum(n_left.cast("double") * n_right)
+        )
+        self.keys, self.triangular, self.n_matches = list(keys), triangular, measured["n_matches"] or 0
+        self.tile, self.grids = self.keys, None
+        if measured["n_hot"]:
+            blocks = {"_left_blocks": F.ceil(n_left / side), "_right_blocks": F.ceil(n_right / side)}
+            self.grids = hot_keys(sizes, longer, side).withColumns(blocks).select(*keys, *blocks)
+            self.tile = [*keys, "_left", "_right"]
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> _Tiling:
+        rows = union_all(left.select(*keys, F.lit(1).alias("_n_left")), right.select(*keys, F.lit(1).alias("_n_right")))
+        return cls(rows.groupBy(*keys).agg(*(F.count(n).alias(n) for n in ("_n_left", "_n_right"))), keys, side)
+
+    def left(self, rows: DataFrame) -> DataFrame:
+        first = F.col("_left") if self.triangular else F.lit(0)
+        return self._place(rows, "_left", "_right", first, _n_blocks("_right") - 1)
+
+    def right(self, rows: DataFrame) -> DataFrame:
+        last = F.col("_right") if self.triangular else _n_blocks("_left") - 1
+        return self._place(rows, "_right", "_left", F.lit(0), last)
+
+    def _place(self, rows: DataFrame, own: str, other: str, first: Column, last: Column) -> DataFrame:
+        """Give each row one block of its own side, and a copy for the other side's blocks ``first`` to ``last``."""
+        if self.grids is not None:
+            matchable = rows.join(self.grids, self.keys, "left").where(_n_blocks(other) > 0)
+            placed = matchable.withColumn(own, F.pmod(F.xxhash64(*rows.columns), _n_blocks(own)))
+            rows = placed.select(*rows.columns, own, F.explode(F.sequence(first, last)).alias(other))
+        return spread_for_output(rows, self.tile, self.n_matches)
+
+
+def _n_blocks(side: str) -> Column:
+    return F.coalesce(f"{side}_blocks", F.lit(1))

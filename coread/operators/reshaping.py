@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,24 @@ def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return computed.select(*others, F.stack(F.lit(1), *columns).alias(*columns))
 
 
+def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, computing it once. They replace columns of the same name."""
+    name = unused_name(rows, "fields")
+    return unpack(rows.select("*", F.stack(F.lit(1), fields).alias(name)), name)
+
+
+def unpack(rows: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column, and any columns named like its fields, by those fields."""
+    names = rows.schema[struct].dataType.names
+    return rows.withColumns({name: F.col(struct)[name] for name in names}).drop(struct)
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
+
+
 def without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch of a task.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +33,8 @@ RUNTIME_SETTINGS = {
     # A megabyte of compressed log or ids is a lot of work, so smaller inputs than usual deserve a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Steps hand their results on as stored tables, so a finished step's shuffle files only take up space.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # On a cluster a shuffle starts with many partitions, which adaptive execution merges where they are small.
@@ -49,6 +53,9 @@ def tuned(spark: SparkSession) -> SparkSession:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if is_local(spark):
+        # Python workers on this machine import the library from where this process has it.
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     return spark
 
 

@@ -1,30 +1,31 @@
-"""Collecting the values of a key into arrays, for file formats that hold a list on a line."""
+"""Collecting the values of a key into one array, for formats that hold a list in a row or on a line."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coread.operators.grouping import hot_keys
-from coread.storage.scratch import materialize_counted
+N_PARTS = 64
+# A Spark row cannot reach 2 GiB.
+MAX_ROW_BYTES = 2**31 - 2**20
+BYTES_PER_ENTRY = 8
 
-# About 50 MB of text. A longer line would endanger the task that writes it and every one that reads it.
-MAX_LIST_LENGTH = 5_000_000
 
+def gather(
+    rows: DataFrame, keys: Sequence[str], value: str, n_parts: int = N_PARTS, max_row_bytes: int = MAX_ROW_BYTES
+) -> DataFrame:
+    """Exactly one row per key with all its distinct ``values``, ascending.
 
-def gather(rows: DataFrame, keys: Sequence[str], value: str, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
-    """One row per key with its distinct ``values``, ascending; several where they exceed ``max_length``.
-
-    The values of such a key are hashed into parts of about that length or less, which different
-    tasks collect.
+    The values of every key are hashed into parts, which different tasks deduplicate and sort. Only the
+    finished arrays meet in one task. A list that no row can hold fails the job before it is put together;
+    data with such lists need the long form, with a row per value.
     """
-    rows, n_rows = materialize_counted(rows.select(*keys, value))
-    group, size = list(keys), F.col("count")
-    oversized = hot_keys(rows.groupBy(*keys).count(), size, max_length) if n_rows > max_length else None
-    if oversized is not None:
-        part = F.pmod(F.xxhash64(value), F.ceil(size / max_length))
-        rows = rows.join(oversized, group, "left").withColumn("_part", part)
-        group.append("_part")
-    return rows.groupBy(*group).agg(F.sort_array(F.collect_set(value)).alias("values")).drop("_part")
+    part = F.pmod(F.xxhash64(value), F.lit(n_parts))
+    parts = rows.groupBy(*keys, part).agg(F.sort_array(F.collect_set(value)).alias("values"))
+    part_bytes = F.octet_length(F.col("values").cast("string")) + F.size("values").cast("long") * BYTES_PER_ENTRY
+    fits = F.sum(part_bytes).over(Window.partitionBy(*keys)) <= max_row_bytes
+    too_long = F.format_string("the list of %s does not fit into a row; write the long form", F.concat_ws(", ", *keys))
+    checked = parts.select(*keys, F.when(fits, F.col("values")).otherwise(F.raise_error(too_long)).alias("values"))
+    return checked.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))

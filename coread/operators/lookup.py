@@ -14,39 +14,46 @@ ROW_OVERHEAD_BYTES = 16
 ROWS_PER_SALT = 20_000
 
 
-def lookup(
-    rows: DataFrame,
-    key: Column,
-    table: DataFrame,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """The rows with the other columns of the table's row of that ``key``; null where the table has none.
-
-    The table's columns replace any of the same name. It is stored and measured, and broadcast if it is
-    small. Otherwise both sides are shuffled, the rows of each hot key to several tasks with a copy of its entry.
-
-    :param rows: may be read twice, so they should be a stored table or a cheap view of one.
-    :param table: has a column named ``key``, with no value twice.
+class LookupTable:
+    """A stored and measured table with a column ``key``, in which no value occurs twice.
+
+    It is broadcast while it is small. Otherwise both sides of a lookup are shuffled, the rows of each hot
+    key to several tasks with a copy of its entry.
     """
-    key_name, entry, n_salts, salt = (unused_name(rows, stem) for stem in ("key", "entry", "n_salts", "salt"))
-    values = [name for name in table.columns if name != "key"]
-    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + ROW_OVERHEAD_BYTES
-    table, measured = materialize_measured(table, n_bytes=F.sum(row_bytes))
-    entries = table.select(F.col("key").alias(key_name), F.struct(*values).alias(entry))
-    rows, on = rows.withColumn(key_name, key), [key_name]
-    if (measured["n_bytes"] or 0) <= max_broadcast_bytes:
-        entries = F.broadcast(entries)
-    elif (hot := hot_keys(_key_counts(rows, key_name, salt), F.col("count"), rows_per_salt)) is not None:
-        salts = hot.select(salt, F.ceil(F.col("count") / rows_per_salt).alias(n_salts))
-        rows, entries = (side.join(salts, F.xxhash64(key_name) == F.col(salt), "left") for side in (rows, entries))
-        n = F.coalesce(n_salts, F.lit(1))
-        rows = rows.withColumn(salt, F.spark_partition_id() % n).drop(n_salts)
-        entries = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), n - 1))).drop(n_salts)
-        on.append(salt)
-    return unpack(rows.join(entries, on, "left").drop(*on), entry)
-
-
-def _key_counts(rows: DataFrame, key: str, hashed: str) -> DataFrame:
-    """The rows of each key, by its hash, which has a fixed size and a value for null too."""
-    return rows.groupBy(F.xxhash64(key).alias(hashed)).count()
+
+    def __init__(
+        self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, rows_per_salt: int = ROWS_PER_SALT
+    ) -> None:
+        row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + ROW_OVERHEAD_BYTES
+        self._table, measured = materialize_measured(table, n_bytes=F.sum(row_bytes))
+        self._is_small = (measured["n_bytes"] or 0) <= max_broadcast_bytes
+        self._rows_per_salt = rows_per_salt
+
+    def attach(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows with the table's other columns, which replace any of the same name; null where it lacks the key.
+
+        :param rows: may be read twice, so they should be a stored table or a cheap view of one.
+        """
+        key_name, entry, n_salts, salt = (unused_name(rows, stem) for stem in ("key", "entry", "n_salts", "salt"))
+        values = F.struct(*self._table.drop("key").columns)
+        entries = self._table.select(F.col("key").alias(key_name), values.alias(entry))
+        rows, on = rows.withColumn(key_name, key), [key_name]
+        if self._is_small:
+            entries = F.broadcast(entries)
+        elif (salts := self._salts(rows, key_name)) is not None:
+            is_hot, n = F.xxhash64(key_name) == F.col(salt), F.coalesce(n_salts, F.lit(1))
+            rows, entries = (side.join(salts.toDF(salt, n_salts), is_hot, "left") for side in (rows, entries))
+            rows = rows.withColumn(salt, F.spark_partition_id() % n).drop(n_salts)
+            entries = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), n - 1))).drop(n_salts)
+            on.append(salt)
+        return unpack(rows.join(entries, on, "left").drop(*on), entry)
+
+    def _salts(self, rows: DataFrame, key: str) -> DataFrame | None:
+        """The hash of each hot key, which has a fixed size and a value for null too, and its number of tasks."""
+        hot = hot_keys(rows.groupBy(F.xxhash64(key).alias("hash")).count(), F.col("count"), self._rows_per_salt)
+        return None if hot is None else hot.select("hash", F.ceil(F.col("count") / self._rows_per_salt))
+
+
+def lookup(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    """:meth:`LookupTable.attach` for a table that is used once."""
+    return LookupTable(table).attach(rows, key)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.functions.sets import jaccard
-from coread.operators.matrix import with_zeros
+from coread.operators.matrix import triangle_with_zeros
 from coread.operators.pairing import co_occurrences
 from coread.operators.reshaping import both_directions
 from coread.similarity.audiences import Audiences
@@ -58,6 +58,4 @@ def similarity_table(audiences: Audiences) -> DataFrame:
 
 def upper_triangle(audiences: Audiences) -> DataFrame:
     """The ``sim`` of every ``book1`` < ``book2``, zeros included. The output is quadratic by definition."""
-    books = audiences.books.select("book")
-    cells = with_zeros(jaccard_pairs(audiences), books.toDF("book1"), books.toDF("book2"))
-    return cells.where(F.col("book1") < F.col("book2"))
+    return triangle_with_zeros(jaccard_pairs(audiences), audiences.books.select("book"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.functions.text import as_index, as_score, split_last, tab_fields
-from coread.operators.gathering import MAX_LIST_LENGTH, gather
+from coread.operators.gathering import gather
 from coread.operators.reshaping import with_columns_once
 
 # What separates the members of a list, and a book from its score.
@@ -39,8 +39,12 @@ def parse_dictionary(lines: DataFrame) -> DataFrame:
 
 def dictionary_entries(lines: DataFrame) -> DataFrame:
     """One ``id`` for each ``idx``: the smallest, should the file give it several."""
-    entries = parse_dictionary(lines).where(F.col("idx").isNotNull())
-    return entries.groupBy("idx").agg(F.min("id").alias("id"))
+    return entries_of(parse_dictionary(lines))
+
+
+def entries_of(parsed: DataFrame) -> DataFrame:
+    """:func:`dictionary_entries` for lines that are already parsed."""
+    return parsed.where(F.col("idx").isNotNull()).groupBy("idx").agg(F.min("id").alias("id"))
 
 
 def intact_dictionary(lines: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def intact_dictionary(lines: DataFrame) -> DataFrame:
     return lines.select(key.alias("id"), as_index(index).alias("idx"))
 
 
-def format_reader_lists(members: DataFrame, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
-    """A line per ``book_index`` of distinct ``reader_index`` rows; an overlong list takes several."""
-    lists = gather(members, ["book_index"], "reader_index", max_length)
+def format_reader_lists(members: DataFrame) -> DataFrame:
+    """One line per ``book_index`` with all its distinct ``reader_index`` rows."""
+    lists = gather(members, ["book_index"], "reader_index")
     readers = F.array_join(F.col("values").cast("array<string>"), LIST_SEPARATOR)
     return lists.select(F.concat_ws("\t", "book_index", readers).alias("line"))
 
@@ -64,7 +68,12 @@ def parse_reader_lists(lines: DataFrame) -> DataFrame:
 
 def list_members(lines: DataFrame) -> DataFrame:
     """The distinct ``book_index`` and ``member`` of all lists. Members stay text."""
-    lists = parse_reader_lists(lines).where(F.col("book_index").isNotNull())
+    return members_of(parse_reader_lists(lines))
+
+
+def members_of(parsed: DataFrame) -> DataFrame:
+    """:func:`list_members` for lines that are already parsed."""
+    lists = parsed.where(F.col("book_index").isNotNull())
     members = lists.select("book_index", F.explode(F.split("members", re.escape(LIST_SEPARATOR))).alias("member"))
     return members.where(F.col("member") != "").distinct()
 

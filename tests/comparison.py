@@ -62,3 +62,15 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     result, expected = as_table(result), as_table(expected)
     assert result.schema == expected.schema, f"got\n{result.schema}\nexpected\n{expected.schema}"
     assert_rows(result, as_rows(expected))
+
+
+def rows_made(executed: DataFrame, node_name: str) -> list[int]:
+    """How many rows each node of this name has made in the plan of a frame that has been collected."""
+    made, pending = [], [executed._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == node_name:
+            made.append(node.metrics().apply("numOutputRows").value())
+        children = node.children()
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+    return made

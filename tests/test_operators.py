@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from coread.operators import grouping
 from coread.operators.dictionaries import decode, encode, number_after, number_ids, of_kind
-from coread.operators.matrix import with_zeros
+from coread.operators.gathering import gather
+from coread.operators.lookup import LookupTable
+from coread.operators.matrix import triangle_with_zeros, with_zeros
 from coread.operators.pairing import co_occurrences, tiled_join
 from coread.operators.ranking import rank_rows, top_k
 from coread.operators.reshaping import without_nearby_copies
-from tests.comparison import as_rows, assert_rows
+from tests.comparison import as_rows, assert_rows, rows_made
 from tests.made_up import ODD_IDS, frame
 
 
@@ -90,6 +92,41 @@ def test_zeros_fill_all_other_cells(table_of):
     assert_rows(cells, [(*cell, scores.get(cell, 0.0)) for cell in product("abc", range(20))])
 
 
+def test_a_triangle_is_shared_by_all_tasks_and_nothing_below_the_diagonal_is_built(table_of):
+    rng, labels = random.Random(1), range(0, 600, 3)
+    scores = {cell: rng.random() for cell in combinations(labels, 2) if rng.random() < 0.2}
+    known = table_of([(*cell, sim) for cell, sim in scores.items()], "book1 long, book2 long, sim double")
+    cells = triangle_with_zeros(known, table_of(zip(labels), "book long"), 64).withColumn("task", F.spark_partition_id())
+    found = as_rows(cells)
+    assert sorted(row[:3] for row in found) == [(*cell, scores.get(cell, 0.0)) for cell in combinations(labels, 2)]
+    by_task = Counter(row[3] for row in found)
+    assert len(by_task) == 4 and max(by_task.values()) < 0.35 * len(found)
+    assert max(rows_made(cells, "Generate")) == len(found)
+
+
+def test_only_the_upper_tiles_of_a_hot_key_are_built(table_of):
+    pairs = co_occurrences(table_of(product(["hot"], range(100)), "key string, item long"), ["key"], "item", tile_side=10)
+    assert len(as_rows(pairs)) == 4950
+    assert sum(rows_made(pairs, "Generate")) == 100 * 11
+
+
+def test_a_key_whose_values_are_spread_over_many_parts_gets_one_whole_row(table_of):
+    rows = table_of([("hot", item % 3000) for item in range(5000)] + [("cold", 1), (None, 2)], "key string, item long")
+    assert_rows(gather(rows, ["key"], "item"), [("hot", list(range(3000))), ("cold", [1]), (None, [2])])
+    with pytest.raises(Exception, match="the list of hot does not fit"):
+        gather(rows, ["key"], "item", max_row_bytes=10_000).collect()
+
+
+@pytest.mark.parametrize(("max_broadcast_bytes", "rows_per_salt"), [(10**6, 10), (0, 10), (0, 10**6)])
+def test_a_lookup_is_the_same_by_broadcast_salt_or_shuffle(table_of, max_broadcast_bytes, rows_per_salt):
+    rows, entries = [*rows_with_a_hot_key(6, 400), (None, 0)], {"hot": 1, "k3": 2, "unused": 3}
+    table = LookupTable(table_of(entries.items(), "key string, value long"), max_broadcast_bytes, rows_per_salt)
+    asking = table_of(rows, "name string, key long").withColumn("VALUE", F.lit("replaced")).repartition(16)
+    found = as_rows(table.attach(asking, F.col("name")).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:3] for row in found) == Counter((name, item, entries.get(name)) for name, item in rows)
+    assert (len({row[3] for row in found if row[0] == "hot"}) > 1) == (rows_per_salt == 10)
+
+
 def test_decoding_undoes_encoding(table_of):
     ids = table_of(product(["book", "reader"], ODD_IDS), "kind string, id string")
     dictionary = of_kind(number_ids(ids), "book")

@@ -45,11 +45,10 @@ def test_a_dictionary_survives_its_file(spark, tmp_path):
     assert_rows(stage_files.dictionary_entries(stored), [(index, key) for key, index in entries if "\t" not in key])
 
 
-def test_an_overlong_reader_list_takes_several_lines_and_loses_nobody(spark):
-    members = [(0, reader) for reader in range(100)] + [(1, 5), (1, 3)]
-    written = stage_files.format_reader_lists(frame(spark, members, "book_index long, reader_index long"), 25)
-    texts = [line for (line,) in as_rows(written)]
-    assert len(texts) == 5 and "1\t3{]5" in texts
+def test_a_long_reader_list_takes_one_line_and_loses_nobody(spark):
+    members = [(0, reader) for reader in range(1000)] + [(1, 5), (1, 3)]
+    written = stage_files.format_reader_lists(frame(spark, members, "book_index long, reader_index long"))
+    assert sorted(as_rows(written)) == [("0\t" + "{]".join(map(str, range(1000))),), ("1\t3{]5",)]
     assert_rows(stage_files.list_members(written), [(book, str(reader)) for book, reader in members])
 
 

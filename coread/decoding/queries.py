@@ -12,7 +12,7 @@ from coread.defaults import MONTH, RUN_DATE
 from coread.functions.text import as_index
 from coread.operators.dictionaries import decode, ids_of, number_ids
 from coread.sources.books import decode_attributes, project_attributes
-from coread.sources.events import POSITIONAL_FIELDS, READ_FIELDS, SERVER_TIME, decode_events
+from coread.sources.events import POSITIONAL_FIELDS, READ_FIELDS, SERVER_TIME, decode_events, field_maps
 from coread.sources.stage_files import dictionary_entries, list_members
 from coread.sources.tables import Tables
 from coread.storage.scratch import materialize, scratch_path, store
@@ -26,6 +26,12 @@ def decode_read_events(spark: SparkSession, data_dir: str, output: str | None =
     return store(events.drop("line"), output or scratch_path(spark, "events"), partition_by="ds")
 
 
+def event_field_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-formed log line with all of its own field names and values, also those that nobody expected."""
+    lines = field_maps(Tables(spark, data_dir).log())
+    return lines.select("ds", F.map_keys("fields").alias("field_names"), F.map_values("fields").alias("field_values"))
+
+
 def resolve_reads(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The last 30 days of the log as readers and books, by device where there is no account."""
     return Tables(spark, data_dir).reads(Days.ending(run_date, MONTH))

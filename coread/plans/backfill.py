@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from coread.days import Days
 from coread.defaults import MIN_READERS, MONTH
 from coread.functions.sets import bit_mask
-from coread.plans.daily import run_folder
+from coread.plans.runs import run_folder
 from coread.similarity.audiences import Audiences
 from coread.similarity.lookup import with_both_books
 from coread.similarity.pairs import as_full_table, shared_readers, with_jaccard
 from coread.sources.events import extract_reads
 from coread.storage.outputs import MarkedOutputs
-from coread.storage.scratch import materialize
+from coread.storage.scratch import materialize, scratch_scope
 
 DATES_PER_PASS = 16
 TABLE_SCHEMA = "run_date date, book1 string, book2 string, n_shared long, sim double"
@@ -42,7 +42,8 @@ class Backfill:
         """Build the dates that are not finished yet, and return them. ``read_log`` gives the lines of days."""
         due = [run_date for run_date in dates if not self._output(run_date).is_finished()]
         for start in range(0, len(due), DATES_PER_PASS):
-            self._build(read_log, [Days.ending(last, self.n_days) for last in due[start : start + DATES_PER_PASS]])
+            with scratch_scope(self.spark):
+                self._build(read_log, [Days.ending(last, self.n_days) for last in due[start : start + DATES_PER_PASS]])
         return due
 
     def tables(self, dates: Days) -> DataFrame:

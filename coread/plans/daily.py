@@ -2,87 +2,64 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coread.days import Days, yesterday
 from coread.defaults import MONTH
-from coread.plans.lists import run_lists_job
+from coread.plans.lists import book_lists, run_lists_job
 from coread.plans.prepare import run_prepare_job
+from coread.plans.runs import Stage, StagedRun, run_folder
 from coread.plans.score import ScoreResult, run_score_job
-from coread.storage.files import Folder
+from coread.sources.stage_files import split_elements
+from coread.sources.text_files import read_lines
 from coread.storage.outputs import MarkedOutputs
 
-logger = logging.getLogger(__name__)
+_RUN_FOLDER = re.compile(r"(?:(?P<root>.*)/)?(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2})/(?P<days>[0-9]+)-days/?")
 
-MAX_STAGE_STARTS = 3
 
-
-class UnfinishedRunError(RuntimeError):
-    """The run has used up its stage starts. Starting it again goes on where it stopped."""
-
-
-@dataclass(frozen=True)
-class Stage:
-    """A job and the folders it writes, whose paths it is called with."""
-
-    name: str
-    outputs: MarkedOutputs
-    job: Callable[..., object]
-
-
-def run_folder(spark: SparkSession, output_root: str, days: Days) -> Folder:
-    """Where a run keeps its outputs. Runs of one date over windows of different length stay apart."""
-    return Folder(spark, f"{output_root}/{days.last}/{len(days)}-days")
-
-
-class DailyRun:
-    """One date's run, in which each stage reads what the stage before it has stored."""
+class DailyRun(StagedRun):
+    """One date's dictionaries, reader lists, similarities and recommendation lists."""
 
     def __init__(
         self,
         spark: SparkSession,
-        log_root: str,
+        log_root: str | None,
         output_root: str,
         run_date: date | None = None,
         n_days: int | str = MONTH,
     ) -> None:
-        self.spark = spark
         self.log_root = log_root
-        self.days = Days.ending(run_date or yesterday(), n_days)
-        folder = run_folder(spark, output_root, self.days)
-        self.stages = (
+        days = Days.ending(run_date or yesterday(), n_days)
+        folder = run_folder(spark, output_root, days)
+        stages = (
             Stage("prepare", MarkedOutputs(folder, ["reader_map", "book_map", "book_readers"]), self.prepare),
             Stage("score", MarkedOutputs(folder, ["similarity"]), self.score),
             Stage("lists", MarkedOutputs(folder, ["lists"]), self.make_lists),
         )
-
-    def paths(self) -> dict[str, str]:
-        """Where each of the five outputs lies."""
-        return {name: path for stage in self.stages for name, path in stage.outputs.paths().items()}
-
-    def start(self, max_stage_starts: int = MAX_STAGE_STARTS) -> dict[str, object]:
-        """Do the unfinished stages in order, and return their results by stage name.
-
-        Finished stages are not touched. A stage that fails is tried again while starts are left.
-        """
-        results, failure = {}, None
-        for _ in range(max_stage_starts):
-            stage = self._next_stage()
-            if stage is None:
-                break
-            try:
-                results[stage.name] = stage.job(**stage.outputs.begin())
-            except Exception as error:
-                logger.warning("stage %s of %s failed: %s", stage.name, self.days.last, error)
-                failure = error
-        if stage := self._next_stage():
-            raise UnfinishedRunError(f"stage {stage.name} of {self.days.last} is not done") from failure
-        return results
+        super().__init__(spark, days, stages)
+
+    @classmethod
+    def stored_in(cls, spark: SparkSession, folder: str) -> DailyRun:
+        """The run in a folder ``<date>/<n>-days``, to be finished without its log. Its first stage must be done."""
+        if not (named := _RUN_FOLDER.fullmatch(folder)):
+            raise ValueError(f"{folder} is not named like the folder of a run")
+        root = "." if named["root"] is None else named["root"]
+        run = cls(spark, None, root, date.fromisoformat(named["date"]), named["days"])
+        if not run.stages[0].outputs.is_finished():
+            raise FileNotFoundError(f"{folder} has no finished reader lists; start the run again with its log")
+        return run
+
+    def finish(self) -> DataFrame:
+        """Do what is left, and return the lists as rows of ``book``, ``element_book`` and ``sim``."""
+        lists = self.start().get("lists")
+        if lists is None:
+            # Book keys may hold the separators of a list line, so lists of an earlier start are derived, not parsed.
+            lists = book_lists(read_lines(self.spark, self.paths()["similarity"]))
+        return split_elements(lists).select("book", "element_book", F.col("score").cast("double").alias("sim"))
 
     def prepare(self, **outputs: str) -> None:
         run_prepare_job(self.spark, self.log_root, self.days, **outputs)
@@ -95,6 +72,3 @@ class DailyRun:
 
     def make_lists(self, lists: str) -> DataFrame:
         return run_lists_job(self.spark, similarity=self.paths()["similarity"], lists=lists)
-
-    def _next_stage(self) -> Stage | None:
-        return next((stage for stage in self.stages if not stage.outputs.is_finished()), None)

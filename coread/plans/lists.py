@@ -10,6 +10,7 @@ from coread.operators.reshaping import both_directions
 from coread.sources import stage_files
 from coread.sources.text_files import read_lines, write_lines
 from coread.storage.files import Folder
+from coread.storage.scratch import materialize, store
 
 
 def list_elements(triples: DataFrame, include_owner: bool = True) -> DataFrame:
@@ -32,9 +33,17 @@ def book_lists(similarity_lines: DataFrame, include_owner: bool = True) -> DataF
     return gather(elements.withColumn("text", stage_files.element_text()), ["book"], "text").toDF("book", "elements")
 
 
-def run_lists_job(spark: SparkSession, *, similarity: str, lists: str, include_owner: bool = True) -> DataFrame:
-    """Write a line for each of the :func:`book_lists`, and return them."""
+def run_lists_job(
+    spark: SparkSession, *, similarity: str, lists: str, include_owner: bool = True, as_table: bool = False
+) -> DataFrame:
+    """Write one line for each of the :func:`book_lists`, and return them.
+
+    :param as_table: write and return the long form instead, the :func:`list_elements`, as Parquet.
+    """
     Folder(spark, lists).require_absent()
-    written = book_lists(read_lines(spark, similarity), include_owner)
+    lines = read_lines(spark, similarity)
+    if as_table:
+        return store(list_elements(stage_files.similarity_triples(lines), include_owner), lists)
+    written = materialize(book_lists(lines, include_owner))
     write_lines(stage_files.format_book_lists(written), lists)
     return written

@@ -24,19 +24,29 @@ def run_prepare_job(
     book_map: str,
     book_readers: str,
     skip_missing_days: bool = False,
+    as_table: bool = False,
 ) -> None:
-    """Write the three outputs, none of which may exist yet. The reader lists come last."""
+    """Write the three outputs, none of which may exist yet. The reader lists come last.
+
+    :param as_table: write Parquet instead of text, with the lists in long form: a row per book and reader.
+    """
     for path in (reader_map, book_map, book_readers):
         Folder(spark, path).require_absent()
     reads = extract_reads(read_day_folders(spark, log_root, days, skip_missing_days))
     memberships = materialize(reads.select("reader", "book").distinct())
     dictionaries = materialize(number_ids(ids_of(memberships).distinct()), partition_by="kind")
     readers, books = of_kind(dictionaries, "reader"), of_kind(dictionaries, "book")
-
-    write_lines(stage_files.format_dictionary(readers), reader_map)
-    write_lines(stage_files.format_dictionary(books), book_map)
-    encoded = encode(encode(memberships, readers, "reader", "reader_index"), books, "book", "book_index")
-    write_lines(stage_files.format_reader_lists(encoded), book_readers)
+    members = encode(encode(memberships, readers, "reader", "reader_index"), books, "book", "book_index")
+
+    for rows, as_lines, path in (
+        (readers, stage_files.format_dictionary, reader_map),
+        (books, stage_files.format_dictionary, book_map),
+        (members.select("book_index", "reader_index"), stage_files.format_reader_lists, book_readers),
+    ):
+        if as_table:
+            rows.write.parquet(path)
+        else:
+            write_lines(as_lines(rows), path)
 
 
 def read_prepared(spark: SparkSession, *, reader_map: str, book_map: str, book_readers: str) -> DataFrame:

@@ -5,6 +5,8 @@ The jobs read text folders, so each query first exports the tables it needs in t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,13 @@ from coread.days import Days
 from coread.defaults import MONTH, RUN_DATE, WEEK
 from coread.plans.backfill import Backfill, summarize_books
 from coread.plans.daily import DailyRun
-from coread.plans.lists import book_lists, run_lists_job
+from coread.plans.lists import run_lists_job
 from coread.plans.prepare import read_prepared, run_prepare_job
+from coread.plans.regional import RegionalRun
 from coread.plans.score import run_score_job
-from coread.sources.stage_files import split_elements
+from coread.plans.stored import run_one_vs_all_job, run_pairs_job
 from coread.sources.tables import Tables
-from coread.sources.text_files import as_day_folders, as_text_folder, read_lines
+from coread.sources.text_files import as_day_folders, as_text_folder
 from coread.storage.scratch import scratch_path
 
 
@@ -37,10 +40,24 @@ def prepare_book_readers(
 
 def book_similarity_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Second job: score the books of stored reader lists, and name them through the book dictionary."""
-    output = output or scratch_path(spark, "similarity")
+    with _stored_run(Tables(spark, data_dir)) as folders:
+        return run_score_job(spark, **folders, similarity=output or scratch_path(spark, "similarity")).pairs
+
+
+def score_stored_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The similarity of each requested pair of books from a stored run's reader lists, without the log."""
     tables = Tables(spark, data_dir)
-    with as_text_folder(tables["book_reader_lines"]) as lists, as_text_folder(tables["book_map_lines"]) as book_map:
-        return run_score_job(spark, book_readers=lists, book_map=book_map, similarity=output).pairs
+    with _stored_run(tables) as folders:
+        output = output or scratch_path(spark, "scored-pairs")
+        return run_pairs_job(spark, **folders, requests=tables["pair_requests"], output=output)
+
+
+def stored_one_vs_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each featured book scored against every reader list of a stored run, itself and zeros included."""
+    tables = Tables(spark, data_dir)
+    with _stored_run(tables) as folders:
+        output = output or scratch_path(spark, "one-vs-all")
+        return run_one_vs_all_job(spark, **folders, chosen=tables.featured(), output=output)
 
 
 def recommendation_list_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,11 +75,17 @@ def daily_recommendation_run(
 ) -> DataFrame:
     """The whole daily run, from log folders to recommendation lists; one row per element of a list."""
     with as_day_folders(Tables(spark, data_dir).log(), Days.ending(run_date, MONTH)) as log_root:
-        run = DailyRun(spark, log_root, output or scratch_path(spark, "runs"), run_date)
-        redone = run.start()
-    # Book keys may hold the separators of a list line, so lists of an earlier start are derived, not parsed.
-    lists = redone["lists"] if "lists" in redone else book_lists(read_lines(spark, run.paths()["similarity"]))
-    return split_elements(lists).select("book", "element_book", F.col("score").cast("double").alias("sim"))
+        return DailyRun(spark, log_root, output or scratch_path(spark, "runs"), run_date).finish()
+
+
+def region_recommendation_run(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """The regional run: each class's similarity over three months, and ten books like those on each shelf."""
+    tables = Tables(spark, data_dir)
+    run = RegionalRun(spark, tables.log, tables["shelf_changes"], output or scratch_path(spark, "runs"), run_date)
+    run.start()
+    return run.table("region_lists").select("userarea", "reader", "pos", "book", "score")
 
 
 def backfill_daily_runs(
@@ -75,6 +98,12 @@ def backfill_daily_runs(
     return summarize_books(backfill.tables(dates))
 
 
+@contextmanager
+def _stored_run(tables: Tables) -> Iterator[dict[str, str]]:
+    with as_text_folder(tables["book_reader_lines"]) as lists, as_text_folder(tables["book_map_lines"]) as book_map:
+        yield {"book_readers": lists, "book_map": book_map}
+
+
 def _book_lists(tables: Tables, output: str | None, include_owner: bool) -> DataFrame:
     output = output or scratch_path(tables.spark, "lists")
     with as_text_folder(tables["similarity_lines"]) as similarity:

@@ -9,20 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coread.defaults import MIN_READERS
 from coread.operators.dictionaries import decode
-from coread.similarity.audiences import Audiences
+from coread.plans.stored import StoredRun
 from coread.similarity.pairs import as_full_table, jaccard_pairs
 from coread.sources import stage_files
-from coread.sources.text_files import read_lines, write_lines
+from coread.sources.text_files import write_lines
 from coread.storage.files import Folder
 from coread.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
-class BadIndexError(ValueError):
-    """A strict run met lines whose index is not a number."""
-
-
 @dataclass(frozen=True)
 class ScoreResult:
     """The job's counts, and its non-empty lines as ``index1``, ``index2``, ``book1``, ``book2`` and ``sim``."""
@@ -41,30 +37,26 @@ def run_score_job(
     similarity: str,
     min_readers: int = MIN_READERS,
     strict: bool = False,
+    as_table: bool = False,
 ) -> ScoreResult:
     """Write a line for every ordered pair with a common reader, self pairs included.
 
     A pair with an index that the dictionary lacks gives an empty line. Lines with a bad index are
     counted and skipped; with ``strict`` they stop the job before it writes anything.
+
+    :param as_table: write the result's ``pairs`` as Parquet instead of text.
     """
     Folder(spark, similarity).require_absent()
-    list_lines, dictionary_lines = read_lines(spark, book_readers), read_lines(spark, book_map)
-    n_bad_lists = stage_files.parse_reader_lists(list_lines).where("bad_index").count()
-    n_bad_entries = stage_files.parse_dictionary(dictionary_lines).where("bad_index").count()
-    if n_bad_lists or n_bad_entries:
-        message = f"lines with a bad index: {n_bad_lists} in {book_readers}, {n_bad_entries} in {book_map}"
-        if strict:
-            raise BadIndexError(message)
-        logger.warning(message)
-
-    audiences = Audiences.of(stage_files.list_members(list_lines).toDF("book", "reader"), min_readers)
-    n_books = audiences.books.count()
+    run = StoredRun.read(spark, book_readers, book_map, min_readers, strict)
+    n_books = run.audiences.books.count()
     logger.info("%d books have at least %d readers", n_books, min_readers)
 
-    triangle = materialize(jaccard_pairs(audiences).select("book1", "book2", "n_shared", "sim"))
-    table = as_full_table(triangle, audiences.books).withColumnsRenamed({"book1": "index1", "book2": "index2"})
-    keys = materialize(stage_files.dictionary_entries(dictionary_lines))
-    named = decode(decode(table, keys, "index1", "book1"), keys, "index2", "book2")
-    write_lines(stage_files.format_similarities(named), similarity)
+    triangle = materialize(jaccard_pairs(run.audiences).select("book1", "book2", "n_shared", "sim"))
+    table = as_full_table(triangle, run.audiences.books).withColumnsRenamed({"book1": "index1", "book2": "index2"})
+    named = decode(decode(table, run.keys, "index1", "book1"), run.keys, "index2", "book2")
     pairs = named.select("index1", "index2", "book1", "book2", "sim").dropna()
-    return ScoreResult(n_books, n_bad_lists, n_bad_entries, pairs)
+    if as_table:
+        pairs.write.parquet(similarity)
+    else:
+        write_lines(stage_files.format_similarities(named), similarity)
+    return ScoreResult(n_books, run.n_bad_list_indexes, run.n_bad_dictionary_indexes, pairs)

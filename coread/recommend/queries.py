@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coread.days import Days
 from coread.defaults import MONTH, N_NEIGHBOURS, REGION_CLASSES, RUN_DATE, WEEK
-from coread.recommend import books, charts, evaluation, readers, sequences, tags
+from coread.recommend import attribution, books, charts, evaluation, readers, sequences, tags
 from coread.similarity.audiences import Audiences
 from coread.similarity.neighbours import nearest_neighbours
 from coread.sources.shelves import shelves_on
@@ -70,6 +70,12 @@ def next_book_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.transitions(Tables(spark, data_dir).reads(fields=["time"]))
 
 
+def recommendation_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book started from a related-books list, with the book read just before and its place in that one's list."""
+    tables = Tables(spark, data_dir)
+    return attribution.attribute_starts(tables.reads(fields=attribution.ATTRIBUTION_FIELDS), tables.links())
+
+
 def region_top_books(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """This week's chart of each region class, with every book's place last week."""
     reads = Tables(spark, data_dir).reads(Days.ending(run_date, 2 * WEEK), ["userarea"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coread.defaults import LIST_LENGTH
 from coread.functions.scores import comparable
 from coread.operators.grouping import within_groups
+from coread.operators.lookup import LookupTable
 from coread.operators.ranking import rank_rows, top_k
 from coread.operators.reshaping import union_all
 from coread.similarity.audiences import Audiences
@@ -44,26 +45,32 @@ def personal_lists(
     return within_groups(_offers(owned, neighbours, scope), owned.select(*scope, "reader"), best)
 
 
+def rankings_of(ranked: DataFrame, ranking_key: Sequence[str] = ()) -> LookupTable:
+    """Store rows with a ``book`` for each ``ranking_key`` and ``rank``, for :func:`first_unread`."""
+    return LookupTable(ranked.withColumn("key", F.struct(*ranking_key, "rank")).drop(*ranking_key, "rank"))
+
+
 def first_unread(
-    readers: DataFrame, rankings: DataFrame, read: DataFrame, k: int, ranking_key: Sequence[str] = ()
+    readers: DataFrame, rankings: LookupTable, read: DataFrame, k: int, ranking_key: Sequence[str] = ()
 ) -> DataFrame:
     """The first ``k`` books of each reader's ranking that are not in ``read``, with ``pos``.
 
-    ``rankings`` has a ``book`` for each ``ranking_key`` and ``rank``. A reader with ``n_books`` read
-    books finds all they need in the first ``n_books + k`` ranks, so only those are looked up, however
-    long the ranking is. The ranks of a crawler are counted out in stretches, by many tasks.
+    A reader with ``n_books`` read books finds all they need in the first ``n_books + k`` ranks, so only
+    those are looked up, however long the ranking is. The ranks of a crawler are counted out in stretches,
+    by many tasks.
     """
     depth, start = F.col("n_books") + k, F.col("_start")
     stretches = readers.withColumn("_start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_STRETCH))))
     ranks = F.sequence(start, F.least(start + RANKS_PER_STRETCH - 1, depth))
     wanted = stretches.repartition("reader", "_start").withColumn("rank", F.explode(ranks)).drop("_start")
-    unread = wanted.join(rankings, [*ranking_key, "rank"]).join(read, ["reader", "book"], "left_anti")
+    offered = rankings.attach(wanted, F.struct(*ranking_key, "rank")).dropna(subset="book")
+    unread = offered.join(read, ["reader", "book"], "left_anti")
     return top_k(unread, ["reader"], ["rank"], k)
 
 
 def popular_lists(read: DataFrame, books: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each reader in ``read``, the ``k`` unread ``books`` with the greatest ``n_readers``."""
-    chart = materialize(rank_rows(books, [], [F.desc("n_readers"), "book"]))
+    chart = rankings_of(rank_rows(books, [], [F.desc("n_readers"), "book"]))
     readers = read.groupBy("reader").agg(F.count("*").alias("n_books"))
     return first_unread(readers, chart, read, k).select("reader", "pos", "book", "n_readers")
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +32,12 @@ PACKAGES = (
 
 def named_queries() -> dict[str, Query]:
     modules = [import_module(f"coread.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -40,7 +45,7 @@ def named_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """A complete statement over views of the raw tables, or None if the query's result is not fixed."""
-    beside = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    beside = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_terms(beside.read_text(encoding="utf-8")) if beside.is_file() else None
 
 

@@ -10,10 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.days import Days
-from coread.defaults import MIN_READERS, MONTH
+from coread.defaults import MIN_READERS, MONTH, REGION_CLASSES
+from coread.sources.events import extract_reads
 from coread.sources.tables import Tables
 from coread.storage.scratch import materialize
 
+REGION = "userarea"
+
+
+def regional_memberships(log: DataFrame) -> DataFrame:
+    """The distinct region class, ``book`` and ``reader`` of the reads that name a class."""
+    reads = extract_reads(log, [REGION])
+    return reads.where(F.col(REGION).isin(*REGION_CLASSES)).select(REGION, "book", "reader").distinct()
+
 
 @dataclass(frozen=True)
 class Audiences:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coread.days import Days
-from coread.defaults import MONTH, QUARTER, REGION_CLASSES, RUN_DATE
+from coread.defaults import MONTH, QUARTER, RUN_DATE
 from coread.operators.gathering import gather
 from coread.similarity import cleaning, lookup, measures
-from coread.similarity.audiences import Audiences
+from coread.similarity.audiences import REGION, Audiences, regional_memberships
 from coread.similarity.neighbours import nearest_neighbours
 from coread.similarity.pairs import jaccard_pairs, similarity_table, upper_triangle
 from coread.similarity.threshold import pairs_at_least
@@ -40,12 +40,11 @@ def region_book_similarity(
     Writes ``book_readers`` and ``similarity`` under ``output``, each with one folder per class.
     """
     output = output or scratch_path(spark, "regions")
-    reads = Tables(spark, data_dir).reads(Days.ending(run_date, QUARTER), ["userarea"])
-    regional = reads.where(F.col("userarea").isin(*REGION_CLASSES)).select("userarea", "book", "reader").distinct()
-    audiences = Audiences.of(regional, scope=["userarea"])
+    log = Tables(spark, data_dir).log(Days.ending(run_date, QUARTER))
+    audiences = Audiences.of(regional_memberships(log), scope=[REGION])
     reader_lists = gather(audiences.memberships, audiences.by_book, "reader").withColumnRenamed("values", "readers")
-    reader_lists.write.parquet(f"{output}/book_readers", partitionBy="userarea")
-    return store(similarity_table(audiences).drop("n_shared"), f"{output}/similarity", partition_by="userarea")
+    reader_lists.write.parquet(f"{output}/book_readers", partitionBy=REGION)
+    return store(similarity_table(audiences).drop("n_shared"), f"{output}/similarity", partition_by=REGION)
 
 
 def top_neighbours(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

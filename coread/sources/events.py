@@ -96,6 +96,22 @@ def timed_reads(log: DataFrame, clock: str) -> DataFrame:
 
 def all_fields(log: DataFrame) -> DataFrame:
     """One row of ``name`` and ``value`` for each field of each well-formed line, whatever its name."""
+    named = _named_values(log).withColumn("name", F.explode_outer(F.array_distinct("_names")))
+    return named.select(*log.drop("line").columns, "name", _value_of(F.col("name")).alias("value"))
+
+
+def field_maps(log: DataFrame) -> DataFrame:
+    """Each well-formed line with all its ``fields`` as one map, in the order of their names."""
+    named = _named_values(log).withColumn("_distinct", F.sort_array(F.array_distinct("_names")))
+    return named.select(*log.columns, F.map_from_arrays("_distinct", F.transform("_distinct", _value_of)).alias("fields"))
+
+
+def _value_of(name: Column) -> Column:
+    return F.element_at("_values", F.array_position("_names", name).cast("int"))
+
+
+def _named_values(log: DataFrame) -> DataFrame:
+    """The well-formed lines with all their ``_names`` and ``_values``."""
     positions = F.col("_positions")
     pairs = F.transform(
         F.reverse(F.split(F.get(positions, PAIRS_POSITION), PAIR_SEPARATOR)),
@@ -113,11 +129,7 @@ def all_fields(log: DataFrame) -> DataFrame:
         F.slice(positions, 1, len(POSITIONAL_FIELDS)),
     )
     lines = _split_lines(log).where("well_formed").withColumn("_split_pairs", pairs)
-    named = lines.withColumns({"_names": names, "_values": values})
-    value = F.element_at("_values", F.array_position("_names", F.col("name")).cast("int"))
-    return named.withColumn("name", F.explode_outer(F.array_distinct("_names"))).select(
-        *log.drop("line").columns, "name", value.alias("value")
-    )
+    return lines.withColumns({"_names": names, "_values": values})
 
 
 def _split_lines(log: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ events AS (
                  texts[list_position(names, 'gid')] AS gid, texts[list_position(names, 'chapter')] AS chapter,
                  texts[list_position(names, 'appid')] AS appid, texts[list_position(names, 'userarea')] AS userarea,
                  texts[list_position(names, 'phone_udid')] AS phone_udid,
-                 texts[list_position(names, 'event_id')] AS event_id,
+                 texts[list_position(names, 'event_id')] AS event_id, texts[list_position(names, 'origin')] AS origin,
                  texts[list_position(names, 'time')] AS client_time, texts[1] AS server_time
           FROM named_parts)
 ),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _claimed: set[str] = set()
@@ -12,8 +13,8 @@ _claimed: set[str] = set()
 class Folder:
     """A folder on HDFS, an object store or a local disk.
 
-    A folder can be removed only after this process has claimed it, and only one that does not
-    exist yet can be claimed. So the library cannot delete anything that it did not make.
+    A folder can be removed only after it has been claimed, and only one that does not exist yet
+    can be claimed. So the library cannot delete anything that it did not make.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -76,6 +77,18 @@ class Folder:
         _claimed.add(self.path)
         return self
 
+    def claim_on_record(self) -> Folder:
+        """Claim the folder by a small file beside it, or take over such a claim from an earlier start of the run."""
+        if self.is_on_record():
+            _claimed.add(self.path)
+        else:
+            self.claim()
+            self._fs.create(self._record(), False).close()
+        return self
+
+    def is_on_record(self) -> bool:
+        return self._fs.exists(self._record())
+
     def claim_until_exit(self) -> Folder:
         """Make the folder, and have it removed when the application ends."""
         self.claim().make()
@@ -87,3 +100,6 @@ class Folder:
         if self.path in _claimed:
             self._fs.delete(self._hadoop_path, True)
             _claimed.discard(self.path)
+
+    def _record(self) -> JavaObject:
+        return self._hadoop_path.getParent().suffix(f"/_BEGUN_{self._hadoop_path.getName()}")

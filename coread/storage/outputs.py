@@ -1,51 +1,37 @@
-"""Output folders of a job that may be stopped and started again."""
+"""Output folders of a run that may be stopped, and started again by any process."""
 
 from __future__ import annotations
 
-import logging
-import re
 from collections.abc import Sequence
 
 from coread.storage.files import Folder
 
-logger = logging.getLogger(__name__)
-
 
 class MarkedOutputs:
-    """The folders that one job writes, in order. The job is finished once the last one is marked.
+    """The folders that one job of a run writes, in order. The job is finished once the last one is marked.
 
-    Half-written output is never read or added to. What this process left is cleared before the job
-    is redone. What another process left is not ours to delete, and that process may still be
-    writing, so the job is redone beside it, in ``<name>.retry-1`` and so on.
+    Before a job writes, it records in the run's folder that these outputs are the run's own. A later start
+    of the same run clears what such a record covers and redoes it at the same paths. A folder without a
+    record was made by someone else, and is refused and left as it is. A run has one writer at a time.
     """
 
     def __init__(self, parent: Folder, names: Sequence[str]) -> None:
-        self.parent = parent
-        self.names = tuple(names)
+        self._folders = {name: parent / name for name in names}
+        self._last = parent / names[-1]
 
     def paths(self) -> dict[str, str]:
-        """Where each output of the latest attempt lies."""
-        return {name: folder.path for name, folder in zip(self.names, self._folders(self._latest_retry()))}
+        return {name: folder.path for name, folder in self._folders.items()}
 
     def is_finished(self) -> bool:
-        return self._folders(self._latest_retry())[-1].is_marked()
+        return self._last.is_marked()
 
     def begin(self) -> dict[str, str]:
         """Make way for a new attempt and return the paths it must write to."""
         if self.is_finished():
-            raise FileExistsError(f"{self.names[-1]} in {self.parent.path} is already finished")
-        retry = self._latest_retry()
-        for folder in self._folders(retry):
-            folder.discard()
-        abandoned = [folder.path for folder in self._folders(retry) if folder.exists()]
-        if abandoned:
-            logger.warning("unfinished output of another process will not be used: %s", ", ".join(abandoned))
-            retry += 1
-        return {name: folder.claim().path for name, folder in zip(self.names, self._folders(retry))}
-
-    def _folders(self, retry: int) -> list[Folder]:
-        return [self.parent / (f"{name}.retry-{retry}" if retry else name) for name in self.names]
-
-    def _latest_retry(self) -> int:
-        matches = (re.fullmatch(r"(.*)\.retry-([0-9]+)", entry) for entry in self.parent.names())
-        return max((int(match[2]) for match in matches if match and match[1] in self.names), default=0)
+            raise FileExistsError(f"{self._last.path} is already finished")
+        foreign = [folder.path for folder in self._folders.values() if folder.exists() and not folder.is_on_record()]
+        if foreign:
+            raise FileExistsError(f"this run did not make {', '.join(foreign)}, and will not replace it")
+        for folder in self._folders.values():
+            folder.claim_on_record().discard()
+        return self.paths()

@@ -8,7 +8,7 @@ shape whose skewed partitions adaptive execution can split.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -88,6 +88,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def materialize_observing(
+    source: DataFrame, measure: Column, derive: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Any]:
+    """Materialize ``derive(source)``, and take an aggregate of the source in the same scan."""
+    observation = Observation()
+    stored, n_rows = materialize_counted(derive(source.observe(observation, measure.alias("measure"))))
+    # Adaptive execution drops a stage that has yielded no rows from the plan, and its observation with it.
+    return stored, observation.get["measure"] if n_rows else source.agg(measure).first()[0]
+
+
 class LoopState:
     """The table that an iteration rewrites at every step. Only the latest one takes up space."""
 

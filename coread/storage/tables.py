@@ -47,9 +47,11 @@ class StoredTable:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
-    def version(self) -> Version:
-        """The table's current state."""
-        return self._read_version(self._versions.last_name("*.json"))
+    def version(self, number: int | None = None) -> Version:
+        """The table's current state, or by its number the one before."""
+        if number is None:
+            return self._read_version(self._versions.last_name("*.json"))
+        return self._read_version(_version_file(number) if number else None)
 
     def has_load(self, load: int | None) -> bool:
         return load is not None and load <= self.version().last_load
@@ -94,7 +96,7 @@ class StoredTable:
         self._versions.write_text(_version_file(new.number), json.dumps(asdict(new)))
         if current.number > 1:
             # Readers may still be on the previous version, but no longer on the one before it.
-            outdated = self._read_version(_version_file(current.number - 1))
+            outdated = self.version(current.number - 1)
             for unused in set(outdated.folders) - set(current.folders):
                 (self._data / unused).discard()
             (self._versions / _version_file(outdated.number)).discard()
@@ -113,9 +115,9 @@ class MergedTable(StoredTable):
         super().__init__(spark, path, schema)
         self._merge = merge
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, version: Version | None = None) -> DataFrame:
         """All rows, or only those that agree with a row of ``matching`` in its (key) columns."""
-        folders = self.version().folders
+        folders = (version or self.version()).folders
         rows = self._scan(folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -140,8 +142,8 @@ class KeyedTable(MergedTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self.append(changes.withColumn("_version", F.lit(self.version().number + 1).cast("long")), load)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return super().read(matching).where(~F.col("_deleted")).drop("_version", "_deleted")
+    def read(self, matching: DataFrame | None = None, version: Version | None = None) -> DataFrame:
+        return super().read(matching, version).where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))

@@ -74,7 +74,17 @@ def read_line(reader: object, number: object, at: str = "") -> str:
     return log_line({"uid": reader, "gid": number}, server_time=at, time=at)
 
 
-def write_tables(folder: Path, **tables: list[tuple]) -> str:
+def ago(n_days: int) -> date:
+    return RUN_DATE - timedelta(days=n_days)
+
+
+def reads_of(readers_of: Mapping[int, Iterable[object]], age: int = 0, **fields: object) -> list[tuple]:
+    """Rows of the log in which each book number is opened by its readers, ``age`` days before the run date."""
+    pairs = ((reader, number) for number, readers in readers_of.items() for reader in readers)
+    return [(ago(age), log_line({"uid": reader, "gid": number, **fields})) for reader, number in pairs]
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write all raw tables, of which those not given are empty, and return the folder."""
     for name, columns in _COLUMNS.items():
         rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
@@ -129,7 +139,7 @@ def untidy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "book_reader_lines": _reader_list_lines(rng),
         "similarity_lines": _similarity_lines(rng, keys),
         "pair_requests": [(n, *rng.choices([None, "", "1", "I_1", *keys[:30]], k=2)) for n in range(300)],
-        "featured_books": [("top", key) for key in [None, "i_unknown", keys[0], keys[0], keys[2], keys[12], keys[-1]]],
+        "featured_books": [("top", key) for key in [None, "i_unknown", keys[0], keys[0], keys[2], *keys[12:22], keys[-1]]],
     }
 
 
@@ -155,6 +165,7 @@ def _read_log(rng: random.Random, accounts: list[str], numbers: list[str]) -> li
             rng.choices(["appid", ""], [9, 1])[0]: rng.choice(["1", "2"]),
             "userarea": rng.choice(["1", "1", "1", "2", "2", "3", "01", ""]),
             "chapter": rng.choice(["1", "2", "3", ""]),
+            "origin": ["related", "shelf", "Related"][len(rows) % 3],
         }
         opened = f"{_moment(rng, day - timedelta(days=rng.choice([0] * 20 + [-1, 1, 2, 7, 8, 30, 31]))):%F %T}"
         clocks = [rng.choice(ODD_TIMES) if rng.random() < 0.05 else at for at in (opened, f"{_moment(rng, day):%F %T}")]

@@ -1,6 +1,6 @@
 """The files that the nightly jobs write, and how the jobs stop and resume."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,41 +8,20 @@ import pytest
 from coread.cli import main
 from coread.days import Days, yesterday
 from coread.plans.backfill import Backfill
-from coread.plans.daily import DailyRun, UnfinishedRunError
+from coread.plans.daily import DailyRun
 from coread.plans.queries import daily_recommendation_run
-from coread.plans.score import BadIndexError, run_score_job
+from coread.plans.runs import UnfinishedRunError
+from coread.plans.score import run_score_job
+from coread.plans.stored import BadIndexError
+from coread.sources.tables import SCHEMAS
 from tests.comparison import as_rows, assert_rows
-from tests.made_up import read_line
-
-FIRST, SECOND, THIRD = date(2019, 2, 27), date(2019, 2, 28), date(2019, 3, 1)
-TEN = "{]".join(map(str, range(10)))
-SIMILARITY = ["i_1\ti_1\t1.0", "i_1\ti_2\t0.25", "i_2\ti_1\t0.25", "i_2\ti_2\t1.0"]
-LISTS = ["(i_1,i_1|0.25{]i_1|1.0{]i_2|0.25)", "(i_2,i_1|0.25{]i_2|0.25{]i_2|1.0)"]
-
-
-def text_folder(path, lines):
-    path.mkdir(parents=True)
-    (path / "part-0").write_text("".join(f"{line}\n" for line in lines))
-    return str(path)
-
-
-def written(path):
-    assert (Path(path) / "_SUCCESS").exists()
-    return sorted(line for part in Path(path).glob("part-*") for line in part.read_text().splitlines())
-
-
-def snapshot(path):
-    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
+from tests.made_up import frame, log_line
+from tests.run_files import FIRST, LISTS, SECOND, SIMILARITY, TEN, THIRD, small_log, snapshot, text_folder, written
 
 
 @pytest.fixture
 def log_root(tmp_path):
-    """Book 1 has readers 00 to 09, book 2 has 05 to 19, and book 3 only one."""
-    root = tmp_path / "log"
-    text_folder(root / f"ds={FIRST}", [read_line(f"r{number:02d}", 1) for number in range(10)] * 2)
-    text_folder(root / f"ds={SECOND}", [read_line(f"r{number:02d}", 2) for number in range(5, 20)])
-    text_folder(root / f"ds={THIRD}", [read_line("r00", 3), ""])
-    return str(root)
+    return small_log(tmp_path / "log")
 
 
 def test_the_three_commands_hand_over_through_their_files(spark, log_root, tmp_path):
@@ -83,6 +62,66 @@ def test_scoring_reports_bad_indexes_and_blanks_unmapped_pairs(spark, tmp_path):
     assert written(paths["similarity"]) == ["", "", "", "i_a\ti_a\t1.0"]
 
 
+def test_a_strict_run_also_fails_where_every_line_is_bad(spark, tmp_path):
+    lists, book_map = text_folder(tmp_path / "lists", [f"x\t{TEN}"]), text_folder(tmp_path / "map", [])
+    with pytest.raises(BadIndexError, match="1 in"):
+        run_score_job(spark, book_readers=lists, book_map=book_map, similarity=f"{tmp_path}/out", strict=True)
+
+
+def test_the_jobs_write_tables_in_long_form_on_request(spark, log_root, tmp_path):
+    book_map, reader_map, readers, similarity, lists = (f"{tmp_path}/out{number}" for number in range(5))
+    stored = text_folder(tmp_path / "lists", [f"0\t{TEN}"]), text_folder(tmp_path / "map", ["i_1\t0"])
+    main(["prepare", log_root, str(THIRD), "3", book_map, reader_map, readers, "--as-table"])
+    main(["score", *stored, similarity, "--as-table"])
+    main(["lists", text_folder(tmp_path / "scores", SIMILARITY), lists, "--as-table", "--without-owner"])
+    assert_rows(spark.read.parquet(book_map), [("i_1", 0), ("i_2", 1), ("i_3", 2)])
+    assert_rows(spark.read.parquet(readers), [*((0, n) for n in range(10)), *((1, n) for n in range(5, 20)), (2, 0)])
+    assert_rows(spark.read.parquet(similarity), [(0, 0, "i_1", "i_1", 1.0)])
+    assert_rows(spark.read.parquet(lists), [("i_1", "i_2", "0.25"), ("i_2", "i_1", "0.25")])
+
+
+def test_chosen_books_are_scored_from_stored_lists(spark, tmp_path):
+    def members(numbers):
+        return "{]".join(map(str, numbers))
+
+    # Index 1 is spread over two lines, 2 has only nine members, 3 has no key, and i_c also has the index 4.
+    lines = [f"0\t{TEN}", f"1\t{members(range(5, 15))}", f"1\t{members(range(10, 20))}", f"2\t{members(range(9))}"]
+    lines += [f"3\t{members(range(30, 40))}", f"4\t{TEN}"]
+    stored = text_folder(tmp_path / "lists", lines), text_folder(tmp_path / "map", ["i_a\t0", "i_b\t1", "i_c\t2", "i_c\t4"])
+    scored = [("i_b", "i_a", 1, 0, 0.25), ("i_a", "i_a", 0, 0, 1.0), ("i_a", "i_c", 0, 2, 0.0), (None, "I_A", None, None, 0.0)]
+    frame(spark, scored, "book1 string, book2 string").write.parquet(f"{tmp_path}/requests")
+    main(["pairs", *stored, f"{tmp_path}/pairs", f"{tmp_path}/requests"])
+    main(["one-vs-all", *stored, f"{tmp_path}/flat", "i_a", "i_a", "unknown"])
+    main(["one-vs-all", *stored, f"{tmp_path}/nested", "i_a", "--nested"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/pairs"), scored)
+    cells = [(0, "i_a", 1.0), (1, "i_b", 0.25), (3, None, 0.0), (4, "i_c", 1.0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/flat"), [(0, "i_a", *cell) for cell in cells])
+    scores = [{"book_index": index, "sim": sim} for index, _, sim in cells]
+    assert_rows(spark.read.parquet(f"{tmp_path}/nested"), [(0, "i_a", scores)])
+
+
+def test_a_regional_run_stores_each_step_and_makes_lists_within_each_class(spark, tmp_path):
+    # Book 1 is read with book 2 in class 1 and with book 3 in class 2. Reader 10 is in both classes.
+    reads = [(reader, book, 1) for reader in range(1, 11) for book in (1, 2)]
+    reads += [(reader, book, 2) for reader in range(10, 20) for book in (1, 3)] + [(20, 3, 2), (21, 1, 4)]
+    text_folder(tmp_path / "log" / f"ds={THIRD}", [log_line(dict(zip(("uid", "gid", "userarea"), read))) for read in reads])
+    evening, midnight = datetime(2019, 3, 1, 23, 59, 59), datetime(2019, 3, 2)
+    adds = [("10", "1", evening), ("21", "1", evening), ("1", "1", evening), ("1", "2", evening), ("2", "1", midnight)]
+    changes = [(number, uid, "", gid, "add", at, at) for number, (uid, gid, at) in enumerate(adds)]
+    frame(spark, changes, SCHEMAS["shelf_changes"]).write.parquet(f"{tmp_path}/changes")
+    main(["regional", *(f"{tmp_path}/{name}" for name in ("log", "changes", "runs")), "--run-date", str(THIRD), "--days", "1"])
+
+    def table(name):
+        assert (tmp_path / f"runs/{THIRD}/1-days/{name}/_SUCCESS").exists()
+        return spark.read.parquet(f"{tmp_path}/runs/{THIRD}/1-days/{name}")
+
+    sizes = table("region_book_readers").selectExpr("userarea", "book", "size(readers)")
+    assert_rows(sizes, [(1, "i_1", 10), (1, "i_2", 10), (2, "i_1", 10), (2, "i_3", 11)])
+    assert table("region_similarity").count() == 8
+    assert_rows(table("shelves"), [("10", "i_1"), ("21", "i_1"), ("1", "i_1"), ("1", "i_2")])
+    assert_rows(table("region_lists"), [("10", 1, "i_2", 1.0, 1), ("10", 1, "i_3", 10 / 11, 2)])
+
+
 def test_a_failed_stage_is_retried_and_a_restart_does_only_the_rest(spark, log_root, tmp_path):
     class FailsOnce(DailyRun):
         has_failed = False
@@ -122,7 +161,7 @@ def test_a_run_without_its_log_days_stops_in_the_first_stage(spark, log_root, tm
     with pytest.raises(UnfinishedRunError, match=f"prepare of {yesterday()}") as failure:
         run.start()
     assert isinstance(failure.value.__cause__, FileNotFoundError)
-    assert not (tmp_path / "runs").exists()
+    assert not any(Path(path).exists() for path in run.paths().values())
 
 
 def test_a_backfill_skips_finished_dates(spark, log_root, tmp_path):

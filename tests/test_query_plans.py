@@ -6,10 +6,13 @@ import pytest
 
 from coread.days import Days
 from coread.defaults import RUN_DATE
+from coread.recommend.readers import neighbour_candidates, popular_lists
+from coread.session import tuned
 from coread.similarity.audiences import Audiences
 from coread.similarity.neighbours import nearest_neighbours
 from coread.similarity.pairs import jaccard_pairs, upper_triangle
 from coread.sources.tables import Tables
+from coread.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -49,3 +52,25 @@ def test_neighbours_are_cut_before_they_are_gathered_by_book(audiences, plan_of)
 
 def test_even_the_dense_matrix_needs_no_cross_join(audiences, plan_of):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(upper_triangle(audiences)))
+
+
+@pytest.mark.parametrize("job", ["supported", "offers"])
+def test_adaptive_execution_splits_the_joins_on_a_bestseller(spark_at_scale, plan_of, job):
+    session = tuned(spark_at_scale.newSession())
+    for name, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }.items():
+        session.conf.set(name, value)
+    reads = session.range(0, 12_000, numPartitions=8).selectExpr("id AS reader", "if(id % 3 = 0, -1, id % 500) AS book")
+    skewed = Audiences.of(reads)
+    neighbours = materialize(skewed.books.selectExpr("book", "book + 1 AS neighbour", "0.5D AS sim"))
+    result = skewed.supported() if job == "supported" else neighbour_candidates(skewed.memberships, neighbours)
+    result.toArrow()
+    assert "skew=true" in plan_of(result)
+
+
+def test_the_few_ranks_that_every_reader_wants_are_no_shuffle_key(audiences, plan_of):
+    assert "hashpartitioning(rank" not in plan_of(popular_lists(audiences.memberships, audiences.books))

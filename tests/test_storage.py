@@ -60,14 +60,14 @@ def test_own_unfinished_outputs_are_cleared(spark, tmp_path):
     assert outputs.begin() == paths and not Path(paths["one"]).exists()
 
 
-def test_unfinished_outputs_of_another_process_are_passed_over(spark, tmp_path):
-    (tmp_path / "one").mkdir()
-    outputs = MarkedOutputs(Folder(spark, str(tmp_path)), ["one"])
-    spark.range(1).write.parquet(outputs.begin()["one"])
-    assert outputs.is_finished() and outputs.paths() == {"one": f"{tmp_path}/one.retry-1"}
-    assert (tmp_path / "one").exists()
-    with pytest.raises(FileExistsError):
-        outputs.begin()
+def test_outputs_that_are_foreign_or_finished_cannot_be_begun(spark, tmp_path):
+    (tmp_path / "foreign").mkdir()
+    own, foreign = (MarkedOutputs(Folder(spark, str(tmp_path)), [name]) for name in ("own", "foreign"))
+    spark.range(1).write.parquet(own.begin()["own"])
+    for outputs in (own, foreign):
+        with pytest.raises(FileExistsError):
+            outputs.begin()
+    assert own.is_finished() and (tmp_path / "foreign").exists()
 
 
 def test_a_load_that_fails_leaves_the_previous_table(spark, tmp_path):

@@ -12,12 +12,15 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from coread.days import Days
-from coread.defaults import MIN_READERS, MONTH
+from coread.defaults import MIN_READERS, MONTH, QUARTER
 from coread.plans.backfill import Backfill
 from coread.plans.daily import DailyRun
 from coread.plans.lists import run_lists_job
 from coread.plans.prepare import run_prepare_job
+from coread.plans.regional import RegionalRun
+from coread.plans.runs import StagedRun
 from coread.plans.score import run_score_job
+from coread.plans.stored import run_one_vs_all_job, run_pairs_job
 from coread.registry import named_queries
 from coread.session import session_builder, tuned
 from coread.sources.stage_files import similarity_links
@@ -25,10 +28,11 @@ from coread.sources.tables import SCHEMAS
 from coread.sources.text_files import read_day_folders, read_lines, stream_day_folders
 from coread.streaming.chart import LiveChart
 from coread.streaming.ingest import ReadIngest
-from coread.streaming.model import BookSupport, IdDictionaries, LiveSimilarity
+from coread.streaming.model import BookSupport, IdDictionaries
 from coread.streaming.read_next import ReadNext
 from coread.streaming.sessions import ReadingSessions
 from coread.streaming.shelves import ShelfCounts, ShelfToRead
+from coread.streaming.similarity import LiveSimilarity
 
 # Each streaming job with the folders it reads.
 STREAMS = {
@@ -43,6 +47,7 @@ STREAMS = {
     "read-next": (ReadNext, ["log", "similarity"]),
 }
 LOG_HELP = "folder that holds the log's ds=YYYY-MM-DD folders"
+STORED_RUN_PATHS = ("book_readers", "book_map", "output")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,6 +67,7 @@ def _prepare(options: argparse.Namespace) -> None:
         reader_map=options.reader_map,
         book_readers=options.book_readers,
         skip_missing_days=options.skip_missing_days,
+        as_table=options.as_table,
     )
 
 
@@ -74,20 +80,50 @@ def _score(options: argparse.Namespace) -> None:
         similarity=options.similarity,
         min_readers=options.min_readers,
         strict=options.strict,
+        as_table=options.as_table,
     )
 
 
 def _lists(options: argparse.Namespace) -> None:
     """Turn a similarity file into one recommendation list per book."""
-    run_lists_job(_session(options), similarity=options.similarity, lists=options.lists, include_owner=options.owner)
+    run_lists_job(
+        _session(options),
+        similarity=options.similarity,
+        lists=options.lists,
+        include_owner=options.owner,
+        as_table=options.as_table,
+    )
+
+
+def _pairs(options: argparse.Namespace) -> None:
+    """Score requested pairs of books from a stored run's reader lists."""
+    spark = _session(options)
+    run_pairs_job(spark, **_given(options, *STORED_RUN_PATHS), requests=spark.read.parquet(options.requests))
+
+
+def _one_vs_all(options: argparse.Namespace) -> None:
+    """Score chosen books against all reader lists of a stored run."""
+    spark = _session(options)
+    chosen = spark.createDataFrame(zip(options.books), "book string")
+    run_one_vs_all_job(spark, **_given(options, *STORED_RUN_PATHS), chosen=chosen, nested=options.nested)
 
 
 def _daily(options: argparse.Namespace) -> None:
     """Run, or go on with, all three jobs for one date, and print where the outputs lie."""
-    run = DailyRun(_session(options), options.log, options.output_root, options.run_date, options.days)
-    run.start()
-    for name, path in run.paths().items():
-        print(f"{name}\t{path}")
+    _finish(DailyRun(_session(options), options.log, options.output_root, options.run_date, options.days))
+
+
+def _resume(options: argparse.Namespace) -> None:
+    """Finish a stopped daily run from its folder alone, without the log."""
+    _finish(DailyRun.stored_in(_session(options), options.folder))
+
+
+def _regional(options: argparse.Namespace) -> None:
+    """Run, or go on with, each region class's similarity and the personal lists made from the shelves."""
+    spark = _session(options)
+    log = partial(read_day_folders, spark, options.log)
+    changes = spark.read.schema(SCHEMAS["shelf_changes"]).parquet(options.shelf_changes)
+    _finish(RegionalRun(spark, log, changes, options.output_root, options.run_date, options.days))
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -124,6 +160,12 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _finish(run: StagedRun) -> None:
+    run.start()
+    for name, path in run.paths().items():
+        print(f"{name}\t{path}")
+
+
 def _given(options: argparse.Namespace, *names: str) -> dict[str, object]:
     return {name: getattr(options, name) for name in names if getattr(options, name, None)}
 
@@ -137,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -160,13 +203,27 @@ def _parser() -> argparse.ArgumentParser:
     lists.add_argument("similarity")
     lists.add_argument("lists", help="new output folder")
     lists.add_argument("--without-owner", dest="owner", action="store_false", help="list only other books")
-
-    daily, backfill = command(_daily), command(_backfill)
-    for run in (daily, backfill):
+    for job in (prepare, score, lists):
+        job.add_argument("--as-table", action="store_true", help="write Parquet, with a row for each entry of a list")
+
+    pairs, one_vs_all = command(_pairs), command(_one_vs_all)
+    for job in (pairs, one_vs_all):
+        for path in STORED_RUN_PATHS:
+            job.add_argument(path)
+    pairs.add_argument("requests", help="Parquet table with the keys book1 and book2")
+    one_vs_all.add_argument("books", nargs="+", help="keys of the chosen books")
+    one_vs_all.add_argument("--nested", action="store_true", help="write one array of scores per chosen book")
+
+    command(_resume).add_argument("folder", help="the run's folder, <output root>/<run date>/<n>-days")
+    daily, regional, backfill = command(_daily), command(_regional), command(_backfill)
+    for run, n_days in ((daily, MONTH), (regional, QUARTER), (backfill, MONTH)):
         run.add_argument("log", help=LOG_HELP)
+        if run is regional:
+            run.add_argument("shelf_changes", help="Parquet table of bookshelf edits")
         run.add_argument("output_root", help="folder that holds one folder per run date")
-        run.add_argument("--days", default=MONTH, help="number of days up to the run date (default: %(default)s)")
-    daily.add_argument("--run-date", type=date.fromisoformat, help="default: yesterday")
+        run.add_argument("--days", default=n_days, help="number of days up to the run date (default: %(default)s)")
+    for run in (daily, regional):
+        run.add_argument("--run-date", type=date.fromisoformat, help="default: yesterday")
     backfill.add_argument("first_date", type=date.fromisoformat)
     backfill.add_argument("last_date", type=date.fromisoformat)
 

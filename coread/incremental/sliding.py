@@ -49,20 +49,15 @@ class SlidingSimilarity:
         return as_changes(self._pairs.read()).where(F.col("change_kind") != KEEP)
 
     def advance_to(self, day: date, reads: DataFrame) -> None:
-        """Move the window's end to ``day``, taking from ``reads`` only the days that are new to it."""
-        window, reached = Days.ending(day, self.n_days), self.last_day()
-        unseen = reads if reached is None else reads.where(F.col("ds") > reached)
-        self.absorb(unseen.where(window.covers()), day, load=day.toordinal())
-
-    def absorb(self, reads: DataFrame, newest_day: date, load: int) -> None:
-        """Add reads of any days, and move the window's end to ``newest_day`` unless it is later already.
+        """Move the window's end to ``day``, taking from ``reads`` only the days that are new to it.
 
         The pairs are saved before the members they were derived from. So after a stop between the
-        two, repeating the load skips the pairs and still finds the old members.
+        two, repeating the step skips the pairs and still finds the old members.
         """
+        window, reached, load = Days.ending(day, self.n_days), self.last_day(), day.toordinal()
         if self._members.has_load(load):
             return
-        window = Days.ending(max(newest_day, self.last_day() or newest_day), self.n_days)
+        reads = reads if reached is None else reads.where(F.col("ds") > reached)
         known = self._members.read().withColumn("was_in", F.lit(True))
         added = reads.select("reader", "book", F.col("ds").alias("last_ds"), F.lit(False).alias("was_in"))
         members = materialize(
@@ -85,7 +80,7 @@ class SlidingSimilarity:
             (F.col("is_in") & (F.col("n_new") >= self.min_readers)).alias("counts"),
         )
         totals = (
-            union_all(self.table(), _differences(counting.where(F.col("counted") | F.col("counts"))))
+            union_all(self.table(), pair_differences(counting.where(F.col("counted") | F.col("counts"))))
             .groupBy("book1", "book2")
             .agg(F.sum("n_shared").alias("n_shared"), F.max("sim").alias("old_sim"))
         )
@@ -94,8 +89,11 @@ class SlidingSimilarity:
         return with_both_books(totals, books).withColumn("new_sim", new_sim)
 
 
-def _differences(members: DataFrame) -> DataFrame:
-    """A row with ``n_shared`` of 1 or -1 for each common reader that a pair gains or loses."""
+def pair_differences(members: DataFrame) -> DataFrame:
+    """A row with ``n_shared`` of 1 or -1 for each common reader that a pair gains or loses.
+
+    :param members: the ``reader`` and ``book`` of memberships, with whether each ``counted`` and now ``counts``.
+    """
 
     def flips(side: str) -> Column:
         return F.col(f"counted{side}") != F.col(f"counts{side}")

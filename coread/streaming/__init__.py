@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Reads arrive days late and device clocks can be years off, yet every read must count, so no job sets a
-watermark unless it is asked to. Jobs that only need to know what they have seen before leave that to
-Spark's state store. Those in which a late row takes back an earlier result, which streaming aggregates
-cannot express, keep their state in stored tables and recompute the keys that a batch touches.
-A batch that is replayed after a stop never counts twice.
+Reads arrive days late and device clocks can be years off, yet every read must count, so no job drops a
+read by its clock unless it is asked to. What a job must remember lies in Spark's state store, where a
+batch touches only its own keys, and its output tables only get the rows that change. So a batch costs
+what it brings, however long the history. A batch that is replayed after a stop never counts twice.
 """

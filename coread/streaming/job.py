@@ -46,7 +46,7 @@ class TableJob(StreamJob):
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Merge one batch. Repeating a call that was stopped at any point must end in the same tables.
 
-        Events that come from an aggregate must be computed even then, for Spark to rebuild its state.
+        The events must be computed even then, and only once, for Spark to rebuild its state.
         """
 
     def _apply_in_scope(self, events: DataFrame, batch_id: int) -> None:

@@ -1,18 +1,19 @@
-"""Streaming counterparts of the nightly jobs: dictionaries, supported books and the similarity table."""
+"""Streaming counterparts of the nightly jobs: dictionaries and supported books."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coread.defaults import MIN_READERS, MONTH
-from coread.incremental.sliding import SlidingSimilarity
+from coread.defaults import MIN_READERS
 from coread.operators.dictionaries import KINDS, ids_of, number_ids
 from coread.operators.ranking import top_k
-from coread.sources.events import classify_lines, extract_reads
+from coread.operators.reshaping import union_all
+from coread.sources.events import extract_reads
 from coread.storage.scratch import materialize, materialize_measured
 from coread.storage.tables import KeyedTable, MergedTable, StoredTable, merge_by
 from coread.streaming.job import TableJob
+from coread.streaming.state import combine_nearby
 
 
 class IdDictionaries(TableJob):
@@ -23,11 +24,12 @@ class IdDictionaries(TableJob):
         self._ids = StoredTable(spark, f"{path}/ids", "kind string, id string, first_ds date, idx long")
 
     def events(self, log: DataFrame) -> DataFrame:
-        return _first_days(ids_of(extract_reads(log), "ds"), "kind", "id").where("is_new")
+        return _sightings(ids_of(extract_reads(log), "ds"), "kind", "id")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         is_kind = {kind: F.col("kind") == kind for kind in KINDS}
-        new, n_new = materialize_measured(events, **{kind: F.count_if(is_kind[kind]) for kind in KINDS})
+        new = _first_days(events).where("is_new")
+        new, n_new = materialize_measured(new, **{kind: F.count_if(is_kind[kind]) for kind in KINDS})
         n_known = self._ids.version().notes.get("sizes", dict.fromkeys(KINDS, 0))
         start = F.coalesce(*(F.when(is_kind[kind], n_known[kind]) for kind in KINDS))
         numbered = number_ids(new, order=["first_ds", "id"]).withColumn("idx", start + F.col("idx"))
@@ -58,10 +60,10 @@ class BookSupport(TableJob):
         )
 
     def events(self, log: DataFrame) -> DataFrame:
-        return _first_days(extract_reads(log), "book", "reader")
+        return _sightings(extract_reads(log), "book", "reader")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        members = materialize(events)
+        members = materialize(_first_days(events))
         self._sizes.append(members.withColumn("n_readers", F.col("is_new").cast("long")), batch_id)
         self._earliest.append(members, batch_id)
 
@@ -79,32 +81,13 @@ class BookSupport(TableJob):
         return top_k(firsts, ["book"], ["first_ds", "reader"], self.min_readers).drop("pos")
 
 
-class LiveSimilarity(TableJob):
-    """Keeps the similarity of the days up to the newest log line current, in place of the nightly rebuild."""
+def _sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each key of a batch with its ``ds``, and once more without a day if the state store has never seen it."""
+    seen = combine_nearby(stream, keys, ds="min")
+    return union_all(seen, seen.select(*keys).dropDuplicates())
 
-    def __init__(self, spark: SparkSession, path: str, n_days: int = MONTH, min_readers: int = MIN_READERS) -> None:
-        super().__init__(spark, path)
-        self._similarity = SlidingSimilarity(spark, path, n_days, min_readers)
-
-    def events(self, log: DataFrame) -> DataFrame:
-        # Lines that are no reads stay, as their day moves the window too.
-        return classify_lines(log).select("reader", "book", "ds")
-
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        latest = events.groupBy("reader", "book").agg(F.max("ds").alias("ds"))
-        latest, measured = materialize_measured(latest, newest_day=F.max("ds"))
-        if measured["newest_day"]:
-            self._similarity.absorb(latest.dropna(), measured["newest_day"], batch_id)
 
-    def result(self) -> DataFrame:
-        return self._similarity.table()
-
-
-def _first_days(stream: DataFrame, *keys: str) -> DataFrame:
-    """For each key that a batch touches: its least ``ds`` so far as ``first_ds``, and whether it ``is_new``.
-
-    In a stream the current time is the start of the batch, which a replay repeats. A key is new if all
-    its rows have the same one. Unlike ``dropDuplicates``, this combines a hot key's rows before the shuffle.
-    """
-    by_key = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    return by_key.agg(F.min("ds").alias("first_ds"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+def _first_days(sightings: DataFrame) -> DataFrame:
+    """For each key of a batch: its least day there as ``first_ds``, and whether it ``is_new``."""
+    by_key = sightings.groupBy(*sightings.drop("ds").columns)
+    return by_key.agg(F.min("ds").alias("first_ds"), F.bool_or(F.col("ds").isNull()).alias("is_new"))

@@ -8,11 +8,12 @@ from coread.sources.tables import Tables
 from coread.storage.scratch import scratch_path
 from coread.streaming.chart import LiveChart
 from coread.streaming.ingest import ReadIngest
-from coread.streaming.model import BookSupport, IdDictionaries, LiveSimilarity
+from coread.streaming.model import BookSupport, IdDictionaries
 from coread.streaming.read_next import ReadNext
 from coread.streaming.replay import DayFolderFeed, Feed, replay
 from coread.streaming.sessions import ReadingSessions
 from coread.streaming.shelves import ShelfCounts, ShelfToRead
+from coread.streaming.similarity import LiveSimilarity
 
 
 def stream_ingest_reads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coread.operators.ranking import rank_rows
 from coread.operators.reshaping import both_directions
-from coread.recommend.readers import first_unread
+from coread.recommend.readers import first_unread, rankings_of
 from coread.sources.events import SERVER_TIME, timed_reads
 from coread.storage.scratch import materialize
-from coread.storage.tables import KeyedTable, MergedTable, merge_by
+from coread.storage.tables import KeyedTable
 from coread.streaming.job import TableJob
 
 READ_NEXT_LENGTH = 5
+# Ids that broken clients send for many different people.
+PLACEHOLDER_IDS = ("null", " 0", "0000000000000000")
+PARTS_PER_PLACEHOLDER = 32
 
 
 class ReadNext(TableJob):
-    """The unread books most like the one a reader opened last, by fixed ``links`` (``book1``, ``book2``, ``sim``)."""
+    """The unread books most like the one a reader opened last, by fixed ``links`` (``book1``, ``book2``, ``sim``).
+
+    The state store holds the books that each reader has opened, which are at most the catalog. Those of the
+    ``placeholder_ids`` come near that and are kept in parts; this setting must not change between starts.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, links: DataFrame, k: int = READ_NEXT_LENGTH) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        links: DataFrame,
+        k: int = READ_NEXT_LENGTH,
+        placeholder_ids: Sequence[str] = PLACEHOLDER_IDS,
+    ) -> None:
         super().__init__(spark, path)
         self.k = k
+        self.placeholder_ids = list(placeholder_ids)
         directed = both_directions(links).withColumnsRenamed({"book1": "current_book", "book2": "book"})
-        self._rankings = materialize(rank_rows(directed, ["current_book"], [F.desc("sim"), "book"]))
-        self._opened = MergedTable(
-            spark, f"{path}/opened", "reader string, book string, at timestamp", merge_by(["reader", "book"], at=F.max)
-        )
+        self._rankings = rankings_of(rank_rows(directed, ["current_book"], [F.desc("sim"), "book"]), ["current_book"])
         self._lists = KeyedTable(
             spark,
             f"{path}/lists",
@@ -35,20 +49,24 @@ class ReadNext(TableJob):
         )
 
     def events(self, log: DataFrame) -> DataFrame:
-        return timed_reads(log, SERVER_TIME)
+        """Every part of each reader of a batch, with all its ``books`` so far and the ``latest`` of its reads."""
+        n_parts = F.when(F.col("reader").isin(self.placeholder_ids), PARTS_PER_PLACEHOLDER).otherwise(1)
+        # A read touches all parts of its reader, so that the state store hands on all, but is added to only one.
+        reads = timed_reads(log, SERVER_TIME).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        book = F.when(F.pmod(F.xxhash64("book"), n_parts) == F.col("part"), F.col("book"))
+        latest = F.min(F.struct((-F.unix_seconds("at")).alias("age"), "book"))
+        return reads.groupBy("reader", "part").agg(F.collect_set(book).alias("books"), latest.alias("latest"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        arrived = materialize(events.groupBy("reader", "book").agg(F.max("at").alias("at")))
-        self._opened.append(arrived, batch_id)
-
-        affected = materialize(arrived.select("reader").distinct())
-        opened = materialize(self._opened.read(matching=affected))
-        latest = F.min_by("book", F.struct(-F.unix_seconds("at"), "book"))
-        readers = opened.groupBy("reader").agg(latest.alias("current_book"), F.count("*").alias("n_books"))
+        parts = materialize(events)
+        opened = parts.select("reader", F.explode("books").alias("book"))
+        readers = parts.groupBy("reader").agg(
+            F.min("latest")["book"].alias("current_book"), F.sum(F.size("books")).alias("n_books")
+        )
         entries = first_unread(readers, self._rankings, opened, self.k, ["current_book"])
         entry = F.struct("pos", "current_book", "book", "sim")
         lists = entries.groupBy("reader").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        self._lists.upsert(lists, batch_id, delete=affected)
+        self._lists.upsert(lists, batch_id, delete=parts)
 
     def result(self) -> DataFrame:
         return self._lists.read().select("reader", F.inline("entries"))

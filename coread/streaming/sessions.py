@@ -2,82 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+from coread.operators.gathering import gather
 from coread.operators.reshaping import union_all
 from coread.sources.events import timed_reads
 from coread.storage.scratch import materialize
-from coread.storage.tables import KeyedTable
+from coread.storage.tables import KeyedTable, StoredTable
 from coread.streaming.job import TableJob
+from coread.streaming.state import combine_nearby, update_by_key
 
 GAP_SECONDS = 1800
 
+_INTERVAL = "reader string, start long, end long, n_reads long"
+
 
 class ReadingSessions(TableJob):
     """Sessions by the device's clock, which end at a pause of more than ``gap_seconds``.
 
     Reads within one slot of that length are always in one session, so they are combined into a piece
-    before any shuffle. New pieces and stored sessions are then merged as intervals, which lets a late
-    read extend a session or unite two. Only the intervals of a reader meet in one task, not the reads.
+    before any shuffle. The state store holds each reader's intervals, which lets a late piece extend a
+    session or unite two. Books are stored as rows under their slot, so even an endless session of a
+    shared id costs a batch only its new books.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = GAP_SECONDS) -> None:
         super().__init__(spark, path)
         self.gap_seconds = gap_seconds
-        self._sessions = KeyedTable(
-            spark,
-            f"{path}/sessions",
-            "reader string, started_at timestamp, ended_at timestamp, n_reads long, books array<string>",
-            ["reader", "started_at"],
-        )
+        self._sessions = KeyedTable(spark, f"{path}/sessions", _INTERVAL, ["reader", "start"])
+        self._books = StoredTable(spark, f"{path}/session_books", "reader string, slot long, book string")
 
     def events(self, log: DataFrame) -> DataFrame:
-        return timed_reads(log, "time")
+        """The sessions that change, with zero reads where one is absorbed, and the ``book`` of each read."""
+        at = F.unix_seconds("at")
+        reads = timed_reads(log, "time").withColumns(
+            {"slot": self._slot(at), "start": at, "end": at, "n_reads": F.lit(1).cast("long")}
+        )
+        pieces = combine_nearby(reads, ["reader", "slot"], start="min", end="max", n_reads="sum").drop("slot")
+        absorb = partial(_absorb, gap_seconds=self.gap_seconds)
+        changes = update_by_key(pieces, ["reader"], absorb, "sessions array<array<long>>", _INTERVAL)
+        return union_all(changes, reads.select("reader", "slot", "book"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        by_slot = events.groupBy("reader", F.floor(F.unix_seconds("at") / self.gap_seconds).alias("slot"))
-        new = materialize(
-            by_slot.agg(
-                F.min("at").alias("started_at"),
-                F.max("at").alias("ended_at"),
-                F.count("*").alias("n_reads"),
-                F.collect_set("book").alias("books"),
-            )
-        )
-        # Stored sessions are the pieces without a slot.
-        pieces = union_all(new, materialize(self._sessions.read(matching=new.select("reader").distinct())))
-        placed = materialize(self._place(pieces))
-        sessions = (
-            pieces.join(placed, ["reader", "started_at"])
-            .select("*", F.posexplode("books").alias("place", "book"))
-            .groupBy("reader", F.col("session").alias("started_at"))
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum(F.when(F.col("place") == 0, F.col("n_reads"))).alias("n_reads"),
-                F.sort_array(F.collect_set("book")).alias("books"),
-            )
-        )
-        absorbed = placed.where(F.col("is_stored") & (F.col("started_at") != F.col("session")))
-        self._sessions.upsert(sessions, batch_id, delete=absorbed)
+        events = materialize(events)
+        self._books.append(events.select("reader", "slot", "book").dropna().distinct(), batch_id)
+        self._sessions.upsert(events.where(F.col("n_reads") > 0), batch_id, delete=events.where(F.col("n_reads") == 0))
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
-
-    def _place(self, pieces: DataFrame) -> DataFrame:
-        """For each start of a piece, the start of its ``session``; only for sessions with a new piece."""
-        spans = pieces.groupBy("reader", "started_at").agg(
-            F.unix_seconds(F.max("ended_at")).alias("end"),
-            F.bool_or(F.col("slot").isNull()).alias("is_stored"),
-            F.bool_or(F.col("slot").isNotNull()).alias("is_new"),
-        )
-        in_order = Window.partitionBy("reader").orderBy("started_at")
-        pause = F.unix_seconds("started_at") - F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(pause.isNull() | (pause > self.gap_seconds), F.col("started_at"))
-        return (
-            spans.withColumn("opening", opening)
-            .withColumn("session", F.max("opening").over(in_order))
-            .withColumn("is_touched", F.bool_or("is_new").over(Window.partitionBy("reader", "session")))
-            .where("is_touched")
-            .select("reader", "started_at", "session", "is_stored")
+        slots = F.explode(F.sequence(self._slot(F.col("start")), self._slot(F.col("end"))))
+        opened = self._sessions.read().withColumn("slot", slots).join(self._books.read(), ["reader", "slot"])
+        return gather(opened, ["reader", "start", "end", "n_reads"], "book").select(
+            "reader",
+            F.timestamp_seconds("start").alias("started_at"),
+            F.timestamp_seconds("end").alias("ended_at"),
+            "n_reads",
+            F.col("values").alias("books"),
         )
+
+    def _slot(self, seconds: Column) -> Column:
+        return F.floor(seconds / self.gap_seconds)
+
+
+def _absorb(key: tuple, pieces: Iterator[tuple], state: GroupState, gap_seconds: int) -> Iterator[tuple]:
+    """Merge pieces of start, end and reads into a reader's sessions."""
+    before = set(map(tuple, state.get[0])) if state.exists else set()
+    after: list[tuple] = []
+    for start, end, n_reads in sorted([*before, *pieces]):
+        if after and start - after[-1][1] <= gap_seconds:
+            start, earlier_end, earlier_reads = after.pop()
+            end, n_reads = max(end, earlier_end), n_reads + earlier_reads
+        after.append((start, end, n_reads))
+    state.update((list(map(list, after)),))
+    starts = {start for start, _, _ in after}
+    yield from ((*key, *session) for session in after if session not in before)
+    yield from ((*key, start, end, 0) for start, end, _ in before if start not in starts)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from coread.operators.reshaping import union_all
 from coread.sources.events import timed_reads
-from coread.sources.shelves import CHANGE_SCHEMA, last_changes, valid_changes
-from coread.storage.scratch import materialize, materialize_measured
-from coread.storage.tables import MergedTable, StoredTable, merge_by
+from coread.sources.shelves import valid_changes
+from coread.storage.scratch import materialize
+from coread.storage.tables import MergedTable, merge_by
 from coread.streaming.job import TableJob
+from coread.streaming.state import update_by_key
 
 MATCH_SECONDS = 24 * 3600
 
@@ -18,12 +23,12 @@ MATCH_SECONDS = 24 * 3600
 class ShelfCounts(TableJob):
     """For each book, the readers who last added it and those who last removed it.
 
-    A batch takes back what the changes it supersedes had contributed, and adds what now decides.
+    The state store holds the last change of each reader and book. A later one takes back what that had
+    contributed and adds its own part, and only these differences reach the table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._last_changes = MergedTable(spark, f"{path}/last_changes", CHANGE_SCHEMA, last_changes)
         self._counts = MergedTable(
             spark,
             f"{path}/counts",
@@ -32,22 +37,18 @@ class ShelfCounts(TableJob):
         )
 
     def events(self, feed: DataFrame) -> DataFrame:
-        return valid_changes(feed)
+        changes = valid_changes(feed).withColumn("changed_at", F.unix_micros("changed_at"))
+        differences = update_by_key(
+            changes.mapInPandas(_last_nearby, changes.schema),
+            ["reader", "book"],
+            _supersede,
+            "changed_at long, change_id long, is_add boolean",
+            "book string, n_shelved long, n_removed long, last_changed_at long",
+        )
+        return differences.withColumn("last_changed_at", F.timestamp_micros("last_changed_at"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        arrived = materialize(last_changes(events))
-        before = self._last_changes.read(matching=arrived.select("reader", "book"))
-        after = last_changes(union_all(before, arrived))
-        signed = union_all(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
-        differences = signed.select(
-            "book",
-            F.when(F.col("is_add"), F.col("sign")).otherwise(0).alias("n_shelved"),
-            F.when(F.col("is_add"), 0).otherwise(F.col("sign")).alias("n_removed"),
-            F.col("changed_at").alias("last_changed_at"),
-        )
-        # Differences are relative to the changes as they were, and so are saved before those move on.
-        self._counts.append(differences, batch_id)
-        self._last_changes.append(arrived, batch_id)
+        self._counts.append(materialize(events), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -56,9 +57,10 @@ class ShelfCounts(TableJob):
 class ShelfToRead(TableJob):
     """For each shelf add, the reader's first read of that book less than ``match_seconds`` later.
 
-    Time is cut into periods of that length; an add is filed under its own and the next. Walking
-    back through a period's adds and reads carries the next read to each add, without pairing every
-    add with every read. An add's match is the earliest that any batch has found.
+    Time is cut into periods of that length; an add is filed under its own and the next. The state store
+    holds the adds and the distinct seconds of the reads of each reader, book and period, and hands on only
+    those that a batch touches. Walking back through them carries the next read to each add, without pairing
+    every add with every read. An add's match is the earliest that any batch has found.
     """
 
     PERIOD = ("reader", "book", "period")
@@ -66,9 +68,6 @@ class ShelfToRead(TableJob):
     def __init__(self, spark: SparkSession, path: str, match_seconds: int = MATCH_SECONDS) -> None:
         super().__init__(spark, path)
         self.match_seconds = match_seconds
-        self._timeline = StoredTable(
-            spark, f"{path}/timeline", "reader string, book string, period long, at timestamp, change_id long"
-        )
         self._matches = MergedTable(
             spark,
             f"{path}/matches",
@@ -77,27 +76,38 @@ class ShelfToRead(TableJob):
         )
 
     def events(self, feed: DataFrame, log: DataFrame) -> DataFrame:
-        """Adds and reads on one timeline, in which the reads have no ``change_id``."""
+        """The whole ``timeline`` of each touched period that has an add. Reads have no ``change_id`` in it."""
         period = F.floor(F.unix_seconds("at") / self.match_seconds)
         adds = valid_changes(feed).where("is_add").drop("is_add").withColumnRenamed("changed_at", "at")
-        return union_all(
+        moments = union_all(
             adds.withColumn("period", F.explode(F.array(period, period + 1))),
             timed_reads(log, "time").withColumn("period", period),
         )
+        periods = moments.groupBy(*self.PERIOD).agg(F.collect_set(F.struct("at", "change_id")).alias("timeline"))
+        return periods.where(F.exists("timeline", lambda moment: moment["change_id"].isNotNull()))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        arrived, span = materialize_measured(events.distinct(), first=F.min("period"), last=F.max("period"))
-        self._timeline.append(arrived, batch_id)
-
-        is_read = F.col("change_id").isNull()
-        timeline = self._timeline.read().where(F.col("period").between(span["first"], span["last"]))
-        adds = materialize(timeline.where(~is_read).join(arrived, list(self.PERIOD), "left_semi"))
-        reads = timeline.where(is_read).join(adds, list(self.PERIOD), "left_semi")
-        backwards = Window.partitionBy(*self.PERIOD).orderBy(F.desc("at"))
-        followed = union_all(adds, reads).withColumn("next_read", F.min(F.when(is_read, F.col("at"))).over(backwards))
+        is_read, backwards = F.col("change_id").isNull(), Window.partitionBy(*self.PERIOD).orderBy(F.desc("at"))
+        moments = materialize(events).select(*self.PERIOD, F.inline("timeline"))
+        followed = moments.withColumn("next_read", F.min(F.when(is_read, F.col("at"))).over(backwards))
         in_time = F.unix_micros("next_read") - F.unix_micros("at") < self.match_seconds * 10**6
         matches = followed.where(~is_read).withColumn("first_read_at", F.when(in_time, F.col("next_read")))
         self._matches.append(matches.withColumnRenamed("at", "added_at"), batch_id)
 
     def result(self) -> DataFrame:
         return self._matches.read()
+
+
+def _last_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The last change of each reader and book within each Arrow batch, which thins out a hot key before the shuffle."""
+    for changes in batches:
+        yield changes.sort_values(["changed_at", "change_id", "is_add"]).drop_duplicates(["reader", "book"], keep="last")
+
+
+def _supersede(key: tuple, changes: Iterator[tuple], state: GroupState) -> Iterator[tuple]:
+    """How the counts of a book move when one reader's new changes of it arrive."""
+    last, before = max(changes), state.getOption
+    if before is None or last > before:
+        state.update(last)
+        (changed_at, _, is_add), was_add = last, before and before[2]
+        yield key[1], is_add - (was_add is True), (not is_add) - (was_add is False), changed_at

@@ -1,6 +1,5 @@
 """Streams end in the batch result, whatever the order of arrival and wherever they are stopped."""
 
-from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -10,18 +9,19 @@ from pyspark.sql import functions as F
 from coread.cli import main
 from coread.registry import plain_sql
 from coread.sources.tables import Tables
-from coread.sources.text_files import write_day_folders
+from coread.sources.text_files import stream_day_folders, write_day_folders
 from coread.storage import tables as stored_tables
 from coread.streaming import queries
 from coread.streaming.chart import LiveChart
 from coread.streaming.ingest import ReadIngest
-from coread.streaming.model import BookSupport, IdDictionaries, LiveSimilarity
+from coread.streaming.model import BookSupport, IdDictionaries
 from coread.streaming.read_next import ReadNext
 from coread.streaming.sessions import ReadingSessions
 from coread.streaming.shelves import ShelfCounts, ShelfToRead
+from coread.streaming.similarity import LiveSimilarity
 from tests.comparison import assert_rows, assert_same_table, run_sql
-from tests.made_up import frame, lines, read_line
-from tests.stops import Stop, stop_at_every_commit, stop_before_every_commit
+from tests.made_up import frame, read_line
+from tests.stops import stop_at_every_commit, stop_before_every_commit
 
 MONDAY, TUESDAY = date(2019, 7, 1), date(2019, 7, 2)
 
@@ -45,16 +45,26 @@ def test_shuffled_batches_that_are_stopped_and_replayed(spark, untidy_dir, tmp_p
     tables = Tables(spark, untidy_dir)
     job = job_class(spark, str(tmp_path), *([tables.links()] if job_class is ReadNext else []))
 
-    def batch(number):
-        return job.events(*(tables[name].where(F.pmod(F.xxhash64("*"), F.lit(2)) == number) for name in inputs))
+    def deliver(number):
+        for name in inputs:
+            half = tables[name].where(F.pmod(F.xxhash64("*"), F.lit(2)) == number)
+            half.write.mode("append").parquet(f"{tmp_path}/{name}")
 
-    job.apply(batch(0), 0)
+    def run():
+        sources = (spark.readStream.schema(tables[name].schema).parquet(f"{tmp_path}/{name}") for name in inputs)
+        job.start(*sources).awaitTermination()
+
+    deliver(0)
+    run()
+    deliver(1)
     with pytest.MonkeyPatch.context() as patch:
         stop_at_every_commit(patch)
         while True:
-            with suppress(Stop):
-                job.apply(batch(1), 1)
+            try:
+                run()
                 break
+            except StreamingQueryException as error:
+                assert "stopped after a commit" in str(error)
     assert_same_table(job.result(), run_sql(plain_sql(query), untidy_dir))
 
 
@@ -116,18 +126,34 @@ def test_ingest_takes_each_file_once_and_sets_bad_lines_aside(spark, tmp_path):
     assert_rows(job.quarantine(), [(TUESDAY, "a made-up cut line", "short"), (MONDAY, read_line("r", 0), "no_book")])
 
 
+def feed(job, folder, day, *texts):
+    drop_file(folder / "log", day, f"part-{len(list(folder.glob('log/*/*')))}", *texts)
+    job.start(stream_day_folders(job.spark, f"{folder}/log")).awaitTermination()
+
+
 def test_a_late_read_unites_two_sessions(spark, tmp_path):
-    job = ReadingSessions(spark, str(tmp_path))
-    for batch_id, reads in enumerate([{"10:00:00": 1, "11:00:00": 2, "11:30:01": 2}, {"10:30:00": 3}]):
-        log = lines(spark, *(read_line("r", number, f"2019-07-01 {at}") for at, number in reads.items()))
-        job.apply(job.events(log), batch_id)
+    job = ReadingSessions(spark, f"{tmp_path}/state")
+    for reads in [{"10:00:00": 1, "11:00:00": 2, "11:30:01": 2}, {"10:30:00": 3}]:
+        feed(job, tmp_path, MONDAY, *(read_line("r", number, f"2019-07-01 {at}") for at, number in reads.items()))
     ten, eleven, apart = datetime(2019, 7, 1, 10), datetime(2019, 7, 1, 11), datetime(2019, 7, 1, 11, 30, 1)
     assert_rows(job.result(), [("r", ten, eleven, 3, ["i_1", "i_2", "i_3"]), ("r", apart, apart, 1, ["i_2"])])
 
 
-def test_a_reader_without_candidates_loses_their_list(spark, tmp_path):
-    job = ReadNext(spark, str(tmp_path), frame(spark, [("i_1", "i_2", 0.5)], "book1 string, book2 string, sim double"))
-    job.apply(job.events(lines(spark, read_line("r", 1, "2019-07-01 10:00:00"))), 0)
-    assert_rows(job.result(), [("r", 1, "i_1", "i_2", 0.5)])
-    job.apply(job.events(lines(spark, read_line("r", 2, "2019-07-01 09:00:00"))), 1)
+def test_a_reader_without_candidates_loses_their_list_even_if_kept_in_parts(spark, tmp_path):
+    links = frame(spark, [("i_1", "i_2", 0.5)], "book1 string, book2 string, sim double")
+    job, readers = ReadNext(spark, f"{tmp_path}/state", links), ("r", "null")
+    feed(job, tmp_path, MONDAY, *(read_line(reader, 1, "2019-07-01 10:00:00") for reader in readers))
+    assert_rows(job.result(), [(reader, 1, "i_1", "i_2", 0.5) for reader in readers])
+    feed(job, tmp_path, MONDAY, *(read_line(reader, 2, "2019-07-01 09:00:00") for reader in readers))
     assert job.result().isEmpty()
+
+
+def test_silent_readers_expire_when_any_line_moves_the_window(spark, tmp_path):
+    job = LiveSimilarity(spark, f"{tmp_path}/state", n_days=2, min_readers=1)
+    feed(job, tmp_path, MONDAY, read_line("a", 1), read_line("a", 2), read_line("b", 1), read_line("c", 1))
+    feed(job, tmp_path, TUESDAY, read_line("b", 1), read_line("b", 2))
+    assert_rows(job.result(), [("i_1", "i_2", 2, 2 / 3)])
+    feed(job, tmp_path, date(2019, 7, 3), "a made-up cut line")
+    assert_rows(job.result(), [("i_1", "i_2", 1, 1.0)])
+    feed(job, tmp_path, MONDAY, read_line("too late", 1))
+    assert_rows(job.result(), [("i_1", "i_2", 1, 1.0)])

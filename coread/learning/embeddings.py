@@ -7,6 +7,8 @@ distributed where Word2Vec would hold the whole catalog on one machine.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +17,39 @@ from coread.learning.factors import Factorization
 from coread.operators.reshaping import both_directions, union_all
 from coread.recommend.sequences import followers
 from coread.similarity.audiences import Audiences
+from coread.storage.scratch import materialize_measured
+
+logger = logging.getLogger(__name__)
 
 CONTEXT_PLACES = 5
+# A faint context that all books share, like the border of a sentence. No book's key is empty.
+BACKGROUND, BACKGROUND_WEIGHT = "", 0.01
 MODEL = Factorization(rank=32, n_iterations=8, regularization=0.05, confidence=10.0)
 
 
 def embed_books(audiences: Audiences, model: Factorization = MODEL) -> DataFrame:
-    """Each supported ``book`` with ``n_readers`` and an ``embedding`` of length 1.
+    """Each supported ``book`` with ``n_readers``, an ``embedding`` of length 1, and whether that ``is_learned``.
 
-    The memberships need ``started_at``.
+    The background context ties every book to the rest, so that the factors of one with few contexts do not
+    shrink to nothing. Should they still, the book gets the vector whose numbers are all equal, and the
+    number of such books is logged. The memberships need ``started_at``.
     """
     steps = followers(audiences.supported().select("reader", "book", "started_at"), CONTEXT_PLACES)
     closeness = steps.select("book", "next_book", 1 / F.col("distance")).toDF("book1", "book2", "weight")
-    # Every book is its own context, so that one whose readers read nothing else gets a vector too.
-    itself = audiences.books.select("book", "book", F.lit(1.0)).toDF("book1", "book2", "weight")
-    contexts = union_all(both_directions(closeness), itself).groupBy("book1", "book2").agg(F.log1p(F.sum("weight")))
+    itself, background = (
+        audiences.books.select("book", context, F.lit(weight)).toDF("book1", "book2", "weight")
+        for context, weight in ((F.col("book"), 1.0), (F.lit(BACKGROUND), BACKGROUND_WEIGHT))
+    )
+    contexts = union_all(both_directions(closeness), itself, background).groupBy("book1", "book2")
 
-    factors = model.fit(contexts.toDF("reader", "book", "weight"))
+    factors = model.fit(contexts.agg(F.log1p(F.sum("weight"))).toDF("reader", "book", "weight"))
     roles = factors.groupBy(F.col("id").alias("book")).agg(F.collect_list("factors").alias("roles"))
-    both_roles = F.zip_with(F.col("roles")[0], F.col("roles")[1], lambda x, y: x + y)
-    # In a large catalog, the factors of a book without any context can shrink to exactly zero.
-    arbitrary = F.transform(both_roles, lambda _, i: F.hash("book", i) + 0.5)
-    embedding = F.coalesce(unit(both_roles), unit(arbitrary)).cast("array<float>").alias("embedding")
-    return audiences.books.join(roles, "book").select("book", "n_readers", embedding)
+    learned = unit(F.zip_with(F.col("roles")[0], F.col("roles")[1], lambda x, y: x.cast("double") + y))
+    embedding = F.coalesce(learned, F.array_repeat(F.lit(model.rank**-0.5), model.rank)).cast("array<float>")
+    vectors = audiences.books.join(roles, "book").select(
+        "book", "n_readers", embedding.alias("embedding"), learned.isNotNull().alias("is_learned")
+    )
+    vectors, measured = materialize_measured(vectors, n_unlearned=F.count_if(~F.col("is_learned")))
+    if measured["n_unlearned"]:
+        logger.warning("the factors of %d books vanished; they share one placeholder vector", measured["n_unlearned"])
+    return vectors

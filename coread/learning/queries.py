@@ -38,7 +38,7 @@ def book_embeddings(
 ) -> DataFrame:
     """A vector per book from the order in which readers start books: a compact stand-in for the similarity table."""
     starts = first_opens(Tables(spark, data_dir).reads(Days.ending(run_date, MONTH), ["time"]))
-    return store(embed_books(Audiences.of(starts)), output or scratch_path(spark, "embeddings"))
+    return store(embed_books(Audiences.of(starts)), output or scratch_path(spark, "embeddings")).drop("is_learned")
 
 
 def reader_segments(

@@ -1,108 +1,80 @@
-"""Personal lists from stored factors, without scoring every reader against every book.
+"""Each reader's exactly best unread books under stored factors.
 
-Readers are clustered into a fixed number of cohorts of like taste. Every book is scored against the
-cohorts, and every reader against the shortlist of their cohort. Both steps are linear, and what is
-broadcast has a fixed size. Where the catalog fits into one shortlist, the lists are the exact best.
+A score is at most the product of the two vectors' lengths. So the books are sorted into blocks by length
+and visited longest first, in passes that double the blocks seen. A reader sits out the remaining passes
+once their ``k``-th best score is beyond what any remaining book could reach (compare Teflioudi, Gemulla
+and Mykytiuk 2015). Readers and books meet in tiles of bounded size, and no factors leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coread.defaults import LIST_LENGTH, SEED
-from coread.functions.vectors import dot, unit
-from coread.operators.ranking import top_k
-from coread.operators.reshaping import union_all
-from coread.recommend.readers import popular_lists
+from coread.defaults import LIST_LENGTH
+from coread.functions.vectors import dot
+from coread.operators.pairing import tiled_groups
+from coread.operators.ranking import rank_rows, top_k
 from coread.similarity.audiences import Audiences
-from coread.storage.scratch import materialize, materialize_measured
+from coread.storage.scratch import LoopState, materialize, materialize_counted
 
-N_COHORTS = 128
-SHORTLIST_LENGTH = 500
+BLOCK_SIZE = 2048
+# Rounding must never make the bound seem lower than a score.
+BOUND_MARGIN = 1 + 1e-9
 
+_SCORES = pa.schema({"reader": pa.string(), "book": pa.string(), "score": pa.float64()})
 
-def factor_lists(
-    factors: DataFrame,
-    audiences: Audiences,
-    k: int = LIST_LENGTH,
-    n_cohorts: int = N_COHORTS,
-    shortlist_length: int = SHORTLIST_LENGTH,
-) -> DataFrame:
-    """For each reader, ``k`` supported books they have not read, or all that remain, by falling ``score``."""
-    books = factors.where(F.col("kind") == "book").select(F.col("id").alias("book"), "factors")
-    tastes = factors.where(F.col("kind") == "reader").select("id", "factors").toDF("reader", "taste")
-    may_run_out = F.col("n_books") + k > shortlist_length
-    readers, measured = materialize_measured(
-        tastes.join(audiences.readers(), "reader"), n_readers=F.count("*"), n_running_out=F.count_if(may_run_out)
-    )
-    if not measured["n_readers"]:
-        return factors.sparkSession.createDataFrame([], "reader string, pos int, book string, score double")
-
-    centres = _cohort_centres(readers, n_cohorts)
-    candidates = _score_shortlists(readers, centres, _shortlists(books, centres, shortlist_length), k)
-    if measured["n_running_out"]:
-        # Someone who may have read their whole shortlist also gets the most read of their unread books.
-        avid = materialize(readers.where(may_run_out))
-        extra = popular_lists(audiences.only_readers(avid).supported(), audiences.books, k)
-        score = dot(F.col("taste"), F.col("factors"))
-        scored = extra.join(avid, "reader").join(books, "book").withColumn("score", score)
-        candidates = union_all(candidates, scored).groupBy("reader", "book").agg(F.max("score").alias("score"))
-    unread = candidates.join(audiences.memberships, ["reader", "book"], "left_anti")
-    return top_k(unread, ["reader"], [F.desc("score"), "book"], k).select("reader", "pos", "book", "score")
-
-
-def _cohort_centres(readers: DataFrame, n_cohorts: int) -> np.ndarray:
-    directions = readers.select(array_to_vector(F.coalesce(unit(F.col("taste")), "taste")).alias("features"))
-    return np.array(KMeans(k=n_cohorts, initMode="random", maxIter=5, seed=SEED).fit(directions).clusterCenters())
-
-
-def _shortlists(books: DataFrame, centres: np.ndarray, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each cohort, the keys and the factors of its ``length`` best books."""
-
-    def best_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = centres @ np.stack(batch["factors"]).T
-            best = np.argsort(-scores, axis=1)[:, :length]
-            yield pd.DataFrame(
-                {
-                    "cohort": np.repeat(np.arange(len(centres)), best.shape[1]),
-                    "book": batch["book"].to_numpy()[best.ravel()],
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
 
-    scored = books.mapInPandas(best_of_batches, "cohort long, book string, score double")
-    best = top_k(scored, ["cohort"], [F.desc("score"), "book"], length).join(books, "book")
-    entries = best.select("cohort", "book", "factors").toArrow().to_pandas().sort_values(["cohort", "book"])
-    return [(rows["book"].to_numpy(), np.stack(rows["factors"])) for _, rows in entries.groupby("cohort")]
-
-
-def _score_shortlists(
-    readers: DataFrame, centres: np.ndarray, shortlists: list[tuple[np.ndarray, np.ndarray]], k: int
-) -> DataFrame:
-    """Each reader's best shortlisted books; enough that ``k`` remain if they have read as many as they can have."""
-    shared = readers.sparkSession.sparkContext.broadcast(shortlists)
-
-    def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            tastes = np.stack(batch["taste"])
-            ids, depths = batch["reader"].to_numpy(), batch["n_books"].to_numpy() + k
-            nearest = np.argmax(tastes @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
-            parts = []
-            for cohort in np.unique(nearest):
-                members = np.flatnonzero(nearest == cohort)
-                keys, factors = shared.value[cohort]
-                scores = tastes[members] @ factors.T
-                rows, places = np.nonzero(np.arange(len(keys)) < depths[members, None])
-                columns = np.argsort(-scores, axis=1)[rows, places]
-                parts.append((ids[members[rows]], keys[columns], scores[rows, columns]))
-            yield pd.DataFrame(dict(zip(("reader", "book", "score"), map(np.concatenate, zip(*parts)))))
-
-    return readers.mapInPandas(score_batches, "reader string, book string, score double")
+def factor_lists(factors: DataFrame, audiences: Audiences, k: int = LIST_LENGTH, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For each reader, the ``k`` unread books of highest ``score``, or all that remain; ties go to the smaller key."""
+    sized = factors.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors"))))
+    readers, books = (
+        sized.where(F.col("kind") == kind).select(F.col("id").alias(kind), "factors", "length")
+        for kind in ("reader", "book")
+    )
+    ranked = rank_rows(books, [], [F.desc("length"), "book"])
+    books, n_books = materialize_counted(ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_size)))
+    read = audiences.memberships.join(books.select("book", "block"), "book")
+    read = materialize(read.groupBy("reader", "block").agg(F.collect_list("book").alias("read")))
+
+    def best_of_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _best_unread(asking, offered.sort_by("book"), k) if len(asking) and len(offered) else _SCORES.empty_table()
+
+    best = factors.sparkSession.createDataFrame([], "reader string, book string, score double, pos int")
+    best_state, asking_state, n_blocks, first = LoopState(), LoopState(), math.ceil(n_books / block_size), 0
+    while first < n_blocks:
+        last = min(2 * first, n_blocks - 1)
+        offered = books.where(F.col("block").between(first, last))
+        reach = F.col("length") * offered.agg(F.max("length")).first()[0] * BOUND_MARGIN
+        floors = best.where(F.col("pos") == k).select("reader", "score")
+        open_readers = readers.join(floors, "reader", "left").where(F.col("score").isNull() | (F.col("score") <= reach))
+        open_readers, measured = asking_state.advance(open_readers.select("reader", "factors"), n=F.count("*"))
+        if not measured["n"]:
+            break
+        asking = open_readers.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last)).cast("array<long>")))
+        tiles = tiled_groups(asking.join(read, ["reader", "block"], "left"), offered, ["block"], block_size)
+        found = tiles.applyInArrow(best_of_tile, best.drop("pos").schema).unionByName(best.drop("pos"))
+        best, _ = best_state.advance(top_k(found, ["reader"], [F.desc("score"), "book"], k))
+        first = last + 1
+    return best.select("reader", "pos", "book", "score")
+
+
+def _best_unread(readers: pa.Table, books: pa.Table, k: int) -> pa.Table:
+    tastes, traits = (
+        pc.list_flatten(side["factors"]).to_numpy().astype(float).reshape(len(side), -1) for side in (readers, books)
+    )
+    scores, each = tastes @ traits.T, np.arange(len(readers))
+    places = pc.index_in(pc.list_flatten(readers["read"]), books["book"]).fill_null(-1).to_numpy()
+    scores[pc.list_parent_indices(readers["read"]).to_numpy()[places >= 0], places[places >= 0]] = -np.inf
+    picks = []
+    for _ in range(k):
+        best = scores.argmax(axis=1)
+        found = pa.table([readers["reader"], books["book"].take(best), scores[each, best]], schema=_SCORES)
+        picks.append(found.filter(pc.is_finite(found["score"])))
+        scores[each, best] = -np.inf
+    return pa.concat_tables(picks)

@@ -8,12 +8,13 @@ name, and every step can only bring readers closer to their segment's mean.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.operators.ranking import top_k
-from coread.storage.scratch import materialize, materialize_measured
+from coread.storage.scratch import LoopState, materialize, materialize_measured
 
 N_SEGMENTS = 8
 # The search ends when no more than this share of readers is nearer to another segment's mean.
@@ -21,6 +22,10 @@ MAX_MISPLACED = 0.01
 MAX_STEPS = 100
 
 
+class UnsettledError(RuntimeError):
+    """The search has used up its steps while too many readers still move."""
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """``readers`` with ``n_books`` and ``segment``, and the ``profiles``: each segment's size and mean shares."""
@@ -29,21 +34,25 @@ class Segmentation:
     profiles: DataFrame
 
 
-def segment_readers(books_read: DataFrame, k: int = N_SEGMENTS) -> Segmentation:
-    """Segment the readers, given one row of ``reader`` and ``category`` for each of their books."""
+def segment_readers(books_read: DataFrame, k: int = N_SEGMENTS, max_steps: int = MAX_STEPS) -> Segmentation:
+    """Segment the readers, given one row of ``reader`` and ``category`` for each of their books.
+
+    The result is always settled; a search that needs more than ``max_steps`` is an error.
+    """
     counts = materialize(books_read.groupBy("reader", "category").count())
     sizes_measure = F.array(*(F.count_if(F.col("segment") == segment) for segment in range(k)))
     readers, measured = materialize_measured(_by_top_category(counts, k), sizes=sizes_measure)
-    for _ in range(MAX_STEPS):
+    # A division is known to be settled only once the next has been computed, so the last two are kept.
+    means_state = LoopState()
+    for state in islice(cycle([LoopState(), LoopState()]), max_steps):
         shares = counts.join(readers.select("reader", "n_books", "segment"), "reader")
         shares = shares.withColumn("share", F.col("count") / F.col("n_books"))
         result = Segmentation(readers.select("reader", "n_books", "segment"), _profiles(shares, measured["sizes"]))
-        readers, measured = materialize_measured(
-            _by_nearest_mean(shares, result.profiles, k), sizes=sizes_measure, n_moved=F.count_if("moved")
-        )
+        nearest = _by_nearest_mean(shares, result.profiles, k, means_state)
+        readers, measured = state.advance(nearest, sizes=sizes_measure, n_moved=F.count_if("moved"))
         if measured["n_moved"] <= MAX_MISPLACED * sum(measured["sizes"]):
-            break
-    return result
+            return result
+    raise UnsettledError(f"the segments have not settled after {max_steps} steps")
 
 
 def _by_top_category(counts: DataFrame, k: int) -> DataFrame:
@@ -61,11 +70,11 @@ def _profiles(shares: DataFrame, sizes: list[int]) -> DataFrame:
     return sums.select("segment", size.alias("n_readers"), "category", (F.col("total") / size).alias("mean_share"))
 
 
-def _by_nearest_mean(shares: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+def _by_nearest_mean(shares: DataFrame, profiles: DataFrame, k: int, state: LoopState) -> DataFrame:
     def mean(segment: int) -> Column:
         return F.col(str(segment))
 
-    means, measured = materialize_measured(
+    means, measured = state.advance(
         profiles.groupBy("category").pivot("segment", list(range(k))).sum("mean_share"),
         squared_lengths=F.array(*(F.sum(mean(segment) * mean(segment)) for segment in range(k))),
     )

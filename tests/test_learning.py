@@ -14,6 +14,7 @@ from coread.learning.classifier import Classifier
 from coread.learning.embeddings import embed_books
 from coread.learning.factors import Factorization
 from coread.learning.retrieval import factor_lists
+from coread.learning.segments import UnsettledError, segment_readers
 from coread.registry import with_terms
 from coread.similarity.audiences import Audiences
 from coread.sources.tables import Tables
@@ -71,27 +72,11 @@ def test_factor_lists_predict_the_next_week(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/factors").count() == sum(len(set(ids)) for ids in zip(*training))
 
 
-def test_bestsellers_that_are_spread_over_tasks_score_about_as_they_would_in_one(spark):
-    readers_of = skewed_audiences(seed=3, n_readers=1500)
-    interactions = memberships(spark, readers_of).withColumn("weight", F.lit(1.0))
-
-    def mean_scores(model):
-        rows = as_rows(model.fit(interactions))
-        assert sorted(key for _, key, _ in rows) == sorted({*readers_of}.union(*readers_of.values()))
-        mean_taste = np.mean([factors for kind, _, factors in rows if kind == "reader"], axis=0)
-        return {key: mean_taste @ factors for _, key, factors in rows if len(readers_of.get(key, ())) > 200}
-
-    whole = mean_scores(Factorization(rank=4))
-    assert len(whole) >= 3
-    assert mean_scores(Factorization(rank=4, max_in_task=100)) == pytest.approx(whole, rel=0.2)
-
-
 def test_hot_and_ordinary_readers_get_their_least_squares_factors(spark):
-    readers_of, model = skewed_audiences(seed=3), Factorization(n_iterations=1, max_in_task=40)
+    readers_of, model = skewed_audiences(seed=3), Factorization(n_iterations=1)
     rows = as_rows(model.fit(memberships(spark, readers_of).withColumn("weight", F.lit(1.0))))
     vectors = {key: np.array(factors) for _, key, factors in rows}
     books = np.stack([vectors[book] for book in readers_of])
-    assert sum("crawler0" in readers for readers in readers_of.values()) > model.max_in_task
     for reader in set().union(*readers_of.values()):
         own = books[[reader in readers for readers in readers_of.values()]]
         matrix = books.T @ books + model.confidence * own.T @ own + model.regularization * len(own) * np.eye(model.rank)
@@ -99,18 +84,23 @@ def test_hot_and_ordinary_readers_get_their_least_squares_factors(spark):
         assert vectors[reader] == pytest.approx(best, abs=1e-5)
 
 
-def test_readers_who_have_read_their_whole_shortlist_still_get_full_lists(spark):
-    rng, readers_of = random.Random(1), skewed_audiences(seed=1)
-    training = {(reader, book) for book, readers in readers_of.items() for reader in readers}
-    ids = {(kind, key) for pair in training for kind, key in zip(("reader", "book"), pair)}
-    factors = [(*key, [rng.gauss(0, 1) for _ in range(4)]) for key in sorted(ids)]
-    lists = factor_lists(
-        frame(spark, factors, "kind string, id string, factors array<float>"),
-        Audiences.of(memberships(spark, readers_of), min_readers=1),
-        n_cohorts=4,
-        shortlist_length=13,
-    )
-    assert_full_lists(as_rows(lists), training)
+@pytest.mark.parametrize("block_size", [64, 2048])
+def test_factor_lists_are_the_brute_force_best(spark, block_size):
+    rng, readers_of = np.random.default_rng(1), skewed_audiences(seed=1, n_books=600)
+    for book in sorted(readers_of)[3:]:
+        readers_of[book].add("has read nearly all")
+    books, readers = sorted(readers_of), sorted(set().union(*readers_of.values()))
+    # Small whole numbers make exact ties, and one reader has no taste at all.
+    vectors = {key: rng.integers(-2, 3, 4) * rng.choice([1.0, 1.0, 1.0, 3.0]) for key in books + readers}
+    vectors[readers[-1]] *= 0
+    factors = [(kind, key, vectors[key]) for kind, keys in (("book", books), ("reader", readers)) for key in keys]
+    expected = []
+    for reader in readers:
+        ranking = sorted((-vectors[reader] @ vectors[book], book) for book in books if reader not in readers_of[book])
+        expected += [(reader, pos, book, -float(loss)) for pos, (loss, book) in enumerate(ranking[:10], start=1)]
+    stored = frame(spark, factors, "kind string, id string, factors array<float>")
+    assert len(books) > 500
+    assert_rows(factor_lists(stored, Audiences.of(memberships(spark, readers_of), 1), block_size=block_size), expected)
 
 
 def test_similar_books_lie_close(spark, data_dir):
@@ -126,11 +116,21 @@ def test_similar_books_lie_close(spark, data_dir):
     assert area_under_curve(*cosines) >= 0.85
 
 
-def test_books_whose_factors_vanish_still_get_vectors_of_length_one(spark):
+@pytest.mark.parametrize(("regularization", "is_learned"), [(0.05, True), (1e30, False)])
+def test_books_without_context_get_vectors_and_vanished_ones_are_reported(spark, caplog, regularization, is_learned):
     starts = memberships(spark, {"a": {"x"}, "b": {"y"}}).withColumn("started_at", F.lit(None).cast("timestamp"))
-    overdamped = Factorization(rank=4, n_iterations=2, regularization=1e30)
-    vectors = as_rows(embed_books(Audiences.of(starts, min_readers=1), overdamped).select("embedding"))
-    assert [np.linalg.norm(vector) for (vector,) in vectors] == pytest.approx([1, 1])
+    model = Factorization(rank=4, n_iterations=2, regularization=regularization)
+    rows = as_rows(embed_books(Audiences.of(starts, min_readers=1), model).select("embedding", "is_learned"))
+    assert [(np.linalg.norm(vector), flag) for vector, flag in rows] == [(pytest.approx(1), is_learned)] * 2
+    assert ("2 books vanished" in caplog.text) != is_learned
+
+
+def test_segments_that_have_not_settled_are_an_error(spark):
+    books = {"x": "a", "y": "aaaaabbbb", "z": "aaaabbbbb"}
+    read = frame(spark, [(reader, kind) for reader, kinds in books.items() for kind in kinds], "reader string, category string")
+    with pytest.raises(UnsettledError):
+        segment_readers(read, k=2, max_steps=1)
+    assert_rows(segment_readers(read, k=2).readers, [("x", 1, 0), ("y", 9, 1), ("z", 9, 1)])
 
 
 def test_segments_are_settled_and_tighter_than_top_categories(spark, data_dir, tmp_path):

@@ -1,38 +1,91 @@
 """Nearly the best neighbours of each book, at a cost that is linear in the memberships.
 
-The exact search still pairs up a hub's books where they have more than a few hubs. This one never
-does: such books fold many more hubs, and are offered only the books that match a slice of their list.
-That may miss a neighbour. The neighbours that it does find are then counted exactly.
+Every reader's books are put in a row, and each is paired only with the next few. The order is a weighted
+MinHash of the books' busiest readers, seeded anew for each reader, so books with much of their audience
+in common tend to stand together, and a pair gets a fresh chance with each reader it shares. A common
+reader weighs most with a small audience, so a reader's few least-read books are paired with all the rest.
+The pairs that look best by a lower bound of their common readers are then counted exactly.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import N_NEIGHBOURS
-from coread.operators.reshaping import both_directions, union_all
+from coread.operators.pairing import spread_for_output
+from coread.operators.ranking import rank_rows, top_k
+from coread.operators.reshaping import both_directions, suffixed
 from coread.similarity.audiences import Audiences
-from coread.similarity.hubs import HUB_BOOKS, FoldedAudiences
-from coread.similarity.lookup import count_shared
-from coread.similarity.neighbours import best_pairs, finalists, rank_neighbours
-from coread.similarity.pairs import PAIR, shared_readers
-from coread.storage.scratch import materialize
+from coread.similarity.lookup import count_shared, with_both_books
+from coread.similarity.neighbours import best_pairs, rank_neighbours
+from coread.similarity.pairs import PAIR
+from coread.storage.scratch import materialize, materialize_measured
 
-HUBS_PER_BOOK = 30
+ORDER_DEPTH = 6
 
 
-def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, hub_books: int = HUB_BOOKS) -> DataFrame:
+@dataclass(frozen=True)
+class Accuracy:
+    """What the search may spend. Raising any of these finds more of the true neighbours.
+
+    :param window: the following books of a reader that each book is paired with.
+    :param anchors: the least-read books of a reader that are paired with all the others.
+    :param signature: the busiest readers of a book that are compared for every pair, wherever it was found.
+    :param shortlist: the pairs that are counted exactly for each neighbour that is wanted.
+    """
+
+    window: int = 128
+    anchors: int = 32
+    signature: int = 64
+    shortlist: int = 3
+
+
+def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, accuracy: Accuracy = Accuracy()) -> DataFrame:
     """Up to ``k`` rows per ``book``: ``pos``, ``neighbour``, and their exact ``n_shared`` and ``sim``."""
-    folded = FoldedAudiences.of(audiences, HUBS_PER_BOOK, hub_books)
-    if folded is None:
-        return rank_neighbours(both_directions(shared_readers(audiences)), k)
-    is_hub = F.col("hub").isNotNull()
-    found = materialize(best_pairs(finalists(replace(folded, members=folded.members.where(~is_hub)), k), k))
-    counts = union_all(
-        found.select(*PAIR, (F.col("n_shared") - F.col("n_folded")).alias("n_shared")),
-        count_shared(replace(audiences, memberships=folded.members.where(is_hub)), found.select(*PAIR)),
+    members = materialize(audiences.supported().join(materialize(audiences.readers()), "reader"))
+    busiest = top_k(members, ["book"], [F.desc("n_books"), "reader"], accuracy.signature)
+    signature = F.collect_list(F.struct(F.xxhash64("reader").alias("id"), "n_books")).alias("signature")
+    books = materialize(busiest.groupBy("book", "n_readers").agg(signature))
+
+    met = _meetings(_line_up(members, books, accuracy.anchors), accuracy)
+    pairs = with_both_books(met, books.withColumn("signature", F.col("signature.id")))
+    bounded = pairs.select(*PAIR, (F.col("n_met") + F.size(F.array_intersect("signature1", "signature2"))).alias("n_shared"))
+    shortlist = materialize(best_pairs(both_directions(bounded), accuracy.shortlist * k).select(*PAIR))
+    return rank_neighbours(count_shared(audiences, shortlist), k)
+
+
+def _line_up(members: DataFrame, books: DataFrame, n_anchors: int) -> DataFrame:
+    """Each membership's ``rank`` in its reader's row, anchors first, and whether the reader ``signs`` the book."""
+
+    def race_time(signer: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(signer["id"], "reader"), 11) + 1) / 2.0**53
+        return -F.log(uniform) / signer["n_books"]
+
+    anchors = top_k(members, ["reader"], ["n_readers", "book"], n_anchors).select("reader", "book", "pos")
+    order = F.when(F.col("pos").isNull(), F.slice(F.sort_array(F.transform("signature", race_time)), 1, ORDER_DEPTH))
+    signs = F.array_contains("signature.id", F.xxhash64("reader"))
+    described = members.join(anchors, ["reader", "book"], "left").join(books.drop("n_readers"), "book")
+    rows = materialize(described.select("reader", "book", "n_books", signs.alias("signs"), order.alias("order")))
+    return rank_rows(rows, ["reader"], ["order", "book"]).drop("order")
+
+
+def _meetings(rows: DataFrame, accuracy: Accuracy) -> DataFrame:
+    """The ``book1`` < ``book2`` that are paired in some reader's row; ``n_met`` counts the readers outside a signature."""
+    n_partners = F.least("rank", F.lit(accuracy.window + accuracy.anchors))
+    rows, measured = materialize_measured(rows, n_pairs=F.sum(n_partners))
+    own, final = (F.floor(F.col(place) / accuracy.window) for place in ("rank", "n_books"))
+    reached = F.sequence(own, F.when(F.col("rank") <= accuracy.anchors, final).otherwise(own + 1))
+    keys = ["reader", "stretch"]
+    earlier, later = (
+        spread_for_output(suffixed(rows.withColumn("stretch", stretch), side, keys), keys, measured["n_pairs"] or 0)
+        for stretch, side in ((F.explode(reached), "1"), (own, "2"))
+    )
+    distance = F.col("rank2") - F.col("rank1")
+    paired = earlier.join(later.hint("merge"), keys).where(
+        (distance > 0) & ((distance <= accuracy.window) | (F.col("rank1") <= accuracy.anchors))
     )
-    return rank_neighbours(counts.repartition("book1").groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared")), k)
+    by_pair = paired.groupBy(F.least("book1", "book2").alias("book1"), F.greatest("book1", "book2").alias("book2"))
+    return by_pair.agg(F.count_if(~(F.col("signs1") & F.col("signs2"))).alias("n_met"))

@@ -1,6 +1,7 @@
 """Estimates stay within their bounds of the exact values."""
 
 import math
+import random
 from collections import defaultdict
 from datetime import date
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coread.approximate import queries, sketches
-from coread.approximate.neighbours import likely_neighbours
+from coread.approximate.neighbours import Accuracy, likely_neighbours
 from coread.approximate.sampling import sample_books
 from coread.days import Days
 from coread.similarity.audiences import Audiences
@@ -95,15 +96,25 @@ def test_top_neighbours(spark, data_dir):
     assert_nearly_best(as_rows(queries.approx_top_neighbours(spark, data_dir)), sims, 20)
 
 
-@pytest.mark.parametrize("n_crawlers", [3, 12])
+@pytest.mark.parametrize("n_crawlers", [0, 3, 12])
 def test_top_neighbours_where_crawlers_cause_most_of_the_overlap(spark, n_crawlers):
     readers_of = skewed_audiences(seed=6, n_books=300, n_readers=400, n_crawlers=n_crawlers)
     sims = true_similarities(readers_of, 3)
     sims |= {(other, one): sim for (one, other), sim in sims.items()}
-    found = likely_neighbours(Audiences.of(memberships(spark, readers_of), 3), k=10, hub_books=20)
+    found = likely_neighbours(Audiences.of(memberships(spark, readers_of), 3), k=10, accuracy=Accuracy(window=30))
     assert_nearly_best(as_rows(found.drop("n_shared")), sims, 10)
 
 
+def test_top_neighbours_where_each_book_has_some_fifty_hubs(spark):
+    rng, readers_of = random.Random(1), skewed_audiences(seed=7, n_books=400, n_readers=400)
+    for readers in readers_of.values():
+        readers |= {f"hub{number}" for number in rng.sample(range(100), rng.randint(40, 60))}
+    sims = true_similarities(readers_of, 10)
+    sims |= {(other, one): sim for (one, other), sim in sims.items()}
+    found = likely_neighbours(Audiences.of(memberships(spark, readers_of)), accuracy=Accuracy(window=30))
+    assert_nearly_best(as_rows(found.drop("n_shared")), sims, 20)
+
+
 def test_similarity_quantiles(spark, data_dir):
     bands = exact(
         """

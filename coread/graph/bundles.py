@@ -2,16 +2,20 @@
 
 The sets that begin with the same books, their ``prefix``, form a branch. A branch holds only the
 readers of that prefix, and only the books that are frequent together with it. Joins grow the prefixes
-by one book at a time; as soon as a branch is small, one task finishes it with bit sets.
+by one book at a time. A task finishes a branch with bit sets only once both its input and the number of
+sets that it could possibly hold are small.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import MIN_READERS
+from coread.operators.pairing import spread_for_output
 from coread.operators.reshaping import union_all
 from coread.similarity.audiences import Audiences
 from coread.similarity.hubs import HUB_BOOKS, FoldedAudiences
@@ -19,20 +23,23 @@ from coread.similarity.lookup import common_readers
 from coread.similarity.pairs import PAIR, shared_readers
 from coread.storage.scratch import materialize, materialize_measured
 
-# The most memberships that a branch may have to be finished in one task.
+# The most memberships and books that a branch may have to be finished in one task. It holds under 2 ** books sets.
 MAX_BRANCH_ROWS = 100_000
+MAX_BRANCH_BOOKS = 15
 
 
 def frequent_sets(
     memberships: DataFrame,
     min_readers: int = MIN_READERS,
     max_branch_rows: int = MAX_BRANCH_ROWS,
+    max_branch_books: int = MAX_BRANCH_BOOKS,
     hub_books: int = HUB_BOOKS,
 ) -> DataFrame:
     """Every set of two or more ``books``, ascending, with its ``n_readers`` of at least ``min_readers``."""
     audiences = Audiences.of(memberships.withColumn("prefix", F.array().cast("array<string>")), min_readers, ["prefix"])
     grown = [F.array_append("prefix", F.col("book1")).alias("prefix"), F.col("book2").alias("book")]
-    is_large = F.col("n_rows") > max_branch_rows
+    is_large = (F.col("n_rows") > max_branch_rows) | (F.col("n_books") > max_branch_books)
+    measures = {"n_large": F.count_if(is_large), "most_sets": F.sum(F.when(~is_large, F.pow(2.0, "n_books")))}
     found = []
     while True:
         pairs = materialize(_frequent_pairs(audiences, min_readers, hub_books))
@@ -40,9 +47,11 @@ def frequent_sets(
         found.append(books.select(F.array_append("prefix", F.col("book")).alias("books"), "n_readers"))
 
         sizes = books.groupBy("prefix").agg(F.count("*").alias("n_books"), F.sum("n_readers").alias("n_rows"))
-        branches, measured = materialize_measured(sizes.where(F.col("n_books") > 1), n_large=F.count_if(is_large))
+        branches, measured = materialize_measured(sizes.where(F.col("n_books") > 1), **measures)
         members = materialize(common_readers(audiences, pairs).select(*grown, "reader").join(branches, "prefix"))
-        found.append(_finish_branches(members.where(~is_large), min_readers))
+        if measured["most_sets"]:
+            small = members.where(~is_large).select("prefix", "book", "reader")
+            found.append(_finish_branches(spread_for_output(small, ["prefix"], measured["most_sets"]), min_readers))
         if not measured["n_large"]:
             return union_all(*found)
         audiences = Audiences(members.where(is_large).select("prefix", "book", "reader"), books, audiences.scope)
@@ -58,20 +67,18 @@ def _frequent_pairs(audiences: Audiences, min_readers: int, hub_books: int) -> D
 def _finish_branches(members: DataFrame, min_readers: int) -> DataFrame:
     """The frequent sets that add two or more books to the prefix of their branch."""
 
-    # Nested, so that it is shipped by value and executors do not need this package.
+    def extend(prefix: list[str], extensions: list[tuple[str, int]]) -> Iterator[tuple[list[str], int]]:
+        for place, (book, readers) in enumerate(extensions, start=1):
+            joint = [(later, readers & others) for later, others in extensions[place:]]
+            frequent = [(later, both) for later, both in joint if both.bit_count() >= min_readers]
+            yield from (([*prefix, book, later], both.bit_count()) for later, both in frequent)
+            yield from extend([*prefix, book], frequent)
+
     def finish(branch: pd.DataFrame) -> pd.DataFrame:
         readers_of: dict[str, int] = {}
         for book, reader in zip(branch["book"], pd.factorize(branch["reader"])[0].tolist()):
             readers_of[book] = readers_of.get(book, 0) | 1 << reader
-        sets, pending = [], [(list(branch["prefix"].iloc[0]), sorted(readers_of.items()))]
-        while pending:
-            prefix, extensions = pending.pop()
-            for place, (book, readers) in enumerate(extensions, start=1):
-                joint = [(later, readers & others) for later, others in extensions[place:]]
-                frequent = [(later, both) for later, both in joint if both.bit_count() >= min_readers]
-                sets += [([*prefix, book, later], both.bit_count()) for later, both in frequent]
-                pending.append(([*prefix, book], frequent))
+        sets = extend(list(branch["prefix"].iloc[0]), sorted(readers_of.items()))
         return pd.DataFrame(sets, columns=["books", "n_readers"])
 
-    branches = members.select("prefix", "book", "reader").groupBy("prefix")
-    return branches.applyInPandas(finish, "books array<string>, n_readers long")
+    return members.groupBy("prefix").applyInPandas(finish, "books array<string>, n_readers long")

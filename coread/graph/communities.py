@@ -2,9 +2,10 @@
 
 All nodes weigh their options and move at once, except that of two lone nodes only the lighter may join
 the other (Lu, Halappanavar and Kalyanaraman 2015). Moves that are good alone can be bad together, so a
-sweep that does not raise the modularity is undone and tried with half the movers. After a few sweeps
-the communities become the nodes of a smaller graph. In the end the original nodes may move once more,
-which frees those that were merged with the wrong group early on.
+sweep that lowers the modularity is undone, and after one that gains little only half as many may move.
+Once the moves promise too little, the communities become the nodes of a smaller graph, until a whole
+level gains too little. In the end the original nodes may move once more, which frees those that were
+merged with the wrong group early on. Modularity is bounded, so the search ends without a limit on steps.
 
 Weights are summed as integers, so that reruns agree whatever the order of addition.
 """
@@ -19,11 +20,9 @@ from pyspark.sql import functions as F
 from coread.graph.components import connected_components, follow, nodes_of, relabel
 from coread.operators.ranking import top_k
 from coread.operators.reshaping import both_directions
-from coread.storage.scratch import materialize, materialize_measured
+from coread.storage.scratch import LoopState, materialize, materialize_measured
 
-MAX_LEVELS = 12
-SWEEPS_PER_LEVEL = 2
-# The search ends when all open moves together promise less modularity than this.
+# Less modularity than this is not worth another sweep or level.
 MIN_GAIN = 0.005
 
 WEIGHT_UNITS = 10**6
@@ -54,42 +53,39 @@ def find_communities(edges: DataFrame) -> DataFrame:
     total = float(measured["total"])
     degrees = materialize(arcs.groupBy(F.col("node1").alias("node")).agg(F.sum("weight").alias("degree")))
 
-    def move_single_nodes(labels: DataFrame) -> DataFrame:
-        return _improve(arcs, _assess(arcs, materialize(degrees.join(labels, "node")), total), total)
-
-    levels, coarse_arcs = [move_single_nodes(labels)], arcs
-    while len(levels) < MAX_LEVELS:
-        between_groups = relabel(coarse_arcs, levels[-1]).groupBy("node1", "node2")
-        coarse_arcs = materialize(between_groups.agg(F.sum("weight").alias("weight")))
-        groups = materialize(levels[-1].groupBy("label").agg(F.sum("degree").alias("degree")))
-        division = _assess(coarse_arcs, groups.withColumn("node", F.col("label")), total)
-        if division.promise < MIN_GAIN:
-            break
-        levels.append(_improve(coarse_arcs, division, total, seed=len(levels)))
-    return move_single_nodes(follow(levels)).select("node", "label")
-
-
-def _improve(arcs: DataFrame, best: _Division, total: float, seed: int = 0) -> DataFrame:
-    """The nodes of the best division that a few sweeps lead to."""
-    percent = 100
-    for sweep in range(SWEEPS_PER_LEVEL):
-        if best.promise < MIN_GAIN:
-            break
-        moves = F.pmod(F.xxhash64("node", F.lit(f"{seed}.{sweep}")), F.lit(100)) < percent
+    def move_single_nodes(labels: DataFrame) -> _Division:
+        return _settle(arcs, materialize(degrees.join(labels, "node")), total)
+
+    levels, coarse_arcs, arc_state, group_state = [move_single_nodes(labels)], arcs, LoopState(), LoopState()
+    while len(levels) < 2 or levels[-1].modularity - levels[-2].modularity >= MIN_GAIN:
+        between_groups = relabel(coarse_arcs, levels[-1].nodes).groupBy("node1", "node2")
+        coarse_arcs, _ = arc_state.advance(between_groups.agg(F.sum("weight").alias("weight")))
+        groups, _ = group_state.advance(levels[-1].nodes.groupBy("label").agg(F.sum("degree").alias("degree")))
+        levels.append(_settle(coarse_arcs, groups.withColumn("node", F.col("label")), total, seed=len(levels)))
+    return move_single_nodes(follow([level.nodes for level in levels])).nodes.select("node", "label")
+
+
+def _settle(arcs: DataFrame, nodes: DataFrame, total: float, seed: int = 0) -> _Division:
+    """The best division that sweeps lead to before their moves promise less than ``MIN_GAIN``."""
+    best_state, trial_state, volume_state = LoopState(), LoopState(), LoopState()
+    best, share, sweep = _assess(arcs, nodes, total, best_state, volume_state), 1.0, 0
+    while share * best.promise >= MIN_GAIN:
+        moves = F.pmod(F.xxhash64("node", F.lit(f"{seed}.{sweep}")), F.lit(1024)) < share * 1024
         moved = best.nodes.withColumn("label", F.when(moves, F.col("favourite")).otherwise(F.col("label")))
-        trial = _assess(arcs, moved.select("node", "degree", "label"), total)
+        trial = _assess(arcs, moved.select("node", "degree", "label"), total, trial_state, volume_state)
+        if trial.modularity - best.modularity < MIN_GAIN:
+            share /= 2
         if trial.modularity > best.modularity:
-            best = trial
-        else:
-            percent //= 2
-    return best.nodes
+            best, best_state, trial_state = trial, trial_state, best_state
+        sweep += 1
+    return best
 
 
-def _assess(arcs: DataFrame, nodes: DataFrame, total: float) -> _Division:
+def _assess(arcs: DataFrame, nodes: DataFrame, total: float, state: LoopState, volume_state: LoopState) -> _Division:
     """Measure a division, and find for each node the adjacent community in which it would add the most."""
     degree, is_loop, is_own = F.col("degree"), F.col("node1") == F.col("node2"), F.col("option") == F.col("label")
     by_label = nodes.groupBy(F.col("label").alias("option"))
-    volumes = materialize(by_label.agg(F.sum(degree).alias("volume"), (F.count("*") == 1).alias("is_lone")))
+    volumes, _ = volume_state.advance(by_label.agg(F.sum(degree).alias("volume"), (F.count("*") == 1).alias("is_lone")))
     outward = arcs.join(nodes.select("node", "label").toDF("node2", "option"), "node2").select(
         F.col("node1").alias("node"),
         "option",
@@ -115,7 +111,7 @@ def _assess(arcs: DataFrame, nodes: DataFrame, total: float) -> _Division:
     is_heavier = F.struct(degree, "label") > F.struct("best.volume", "best.option")
     stays = F.col("is_lone") & F.col("best.is_lone") & is_heavier
     assessed = assessed.withColumn("favourite", F.when(stays, F.col("label")).otherwise(F.col("best.option")))
-    stored, measured = materialize_measured(assessed, modularity=_exact_sum("share"), promise=_exact_sum("promise"))
+    stored, measured = state.advance(assessed, modularity=_exact_sum("share"), promise=_exact_sum("promise"))
     return _Division(stored, **measured)
 
 

@@ -1,9 +1,11 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coread.graph import queries, walks
 from coread.graph.bundles import frequent_sets
@@ -33,12 +35,13 @@ def modularity(edges, community):
     return inside / total - sum((volume / (2 * total)) ** 2 for volume in volumes.values())
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
+@pytest.mark.parametrize("max_edges_in_task", [0, 100, 1000])
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, max_edges_in_task):
     chain = [f"c{number:03d}" for number in random.Random(1).sample(range(200), 200)]
     star = [f"s{number:02d}" for number in range(50)]
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), ("lone", "lone")]
     nodes = frame(spark, zip([*chain, *star, "lone"]), "node string")
-    groups = name_groups(connected_components(nodes, frame(spark, edges, "node1 string, node2 string")))
+    groups = name_groups(connected_components(nodes, frame(spark, edges, "node1 string, node2 string"), max_edges_in_task))
     assert_rows(groups, [(node, min(group), len(group)) for group in (chain, star, ["lone"]) for node in group])
 
 
@@ -94,3 +97,17 @@ def test_frequent_sets_by_joins_and_within_tasks(spark, limits):
         expected += [(list(books), len(readers)) for books, readers in level.items()]
     assert max(len(books) for books, _ in expected) >= 5
     assert_rows(frequent_sets(memberships(spark, readers_of), min_readers=5, **limits), expected)
+
+
+def test_the_million_sets_of_a_ring_are_all_found_and_no_task_holds_a_large_share(spark):
+    ring = {f"b{book:02d}": {f"r{reader}" for reader in range(10)} for book in range(20)}
+    sets = frequent_sets(memberships(spark, ring)).where(F.col("n_readers") == 10)
+    by_task = as_rows(sets.groupBy(F.spark_partition_id()).count())
+    assert max(n for _, n in by_task) < 0.2 * 1_048_555
+    assert_rows(sets.distinct().groupBy(F.size("books")).count(), [(size, math.comb(20, size)) for size in range(2, 21)])
+    assert sum(n for _, n in by_task) == 1_048_555
+
+
+def test_communities_go_on_merging_while_that_gains(spark):
+    ring = [(f"b{number:03d}", f"b{(number + 1) % 400:03d}", 1 - number % 2 / 100) for number in range(400)]
+    assert modularity(ring, dict(as_rows(find_communities(frame(spark, ring, EDGES))))) >= 0.88

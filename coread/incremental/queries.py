@@ -13,13 +13,14 @@ from coread.incremental.dictionaries import extend_dictionaries
 from coread.incremental.feeds import Catalog, ReadingHistory, Shelves
 from coread.incremental.publishing import PublishedSimilarity
 from coread.incremental.sliding import SlidingSimilarity
-from coread.operators.dictionaries import KINDS
+from coread.operators.dictionaries import KINDS, of_kind
 from coread.operators.reshaping import union_all
 from coread.similarity.audiences import Audiences
 from coread.similarity.pairs import jaccard_pairs
-from coread.sources.stage_files import dictionary_entries, similarity_links
+from coread.sources.stage_files import dictionary_entries, format_dictionary, similarity_links
 from coread.sources.tables import Tables
-from coread.storage.scratch import scratch_path, store
+from coread.sources.text_files import write_lines
+from coread.storage.scratch import materialize, scratch_path, store
 
 # The number of consecutive periods in which a whole feed is loaded.
 N_LOADS = 3
@@ -28,11 +29,16 @@ N_LOADS = 3
 def extend_id_dictionaries(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Add the readers and books of the last 30 days to the stored dictionaries, keeping the old numbers."""
-    tables = Tables(spark, data_dir)
+    """Add the readers and books of the last 30 days to the stored dictionaries, keeping the old numbers.
+
+    They are written to ``reader_map`` and ``book_map`` under ``output``, in the text format in which they were read.
+    """
+    tables, output = Tables(spark, data_dir), output or scratch_path(spark, "dictionaries")
     entries = (dictionary_entries(tables[f"{kind}_map_lines"]).withColumn("kind", F.lit(kind)) for kind in KINDS)
-    extended = extend_dictionaries(union_all(*entries), tables.reads(Days.ending(run_date, MONTH)))
-    return store(extended, output or scratch_path(spark, "dictionaries"), partition_by="kind")
+    extended = materialize(extend_dictionaries(union_all(*entries), tables.reads(Days.ending(run_date, MONTH))), "kind")
+    for kind in KINDS:
+        write_lines(format_dictionary(of_kind(extended, kind)), f"{output}/{kind}_map")
+    return extended
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

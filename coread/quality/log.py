@@ -24,17 +24,21 @@ def field_census(log: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(log: DataFrame) -> DataFrame:
+def triage_lines(log: DataFrame) -> DataFrame:
+    """Decode the log once, for both functions below. A read keeps only the SHA-256 ``digest`` of its line."""
+    digest, rejected = F.unhex(F.sha2("line", 256)), F.when(F.col("reason").isNotNull(), F.col("line"))
+    return materialize(classify_lines(log).select("ds", rejected.alias("line"), "reason", "via_device", digest.alias("digest")))
+
+
+def rejected_lines(triaged: DataFrame) -> DataFrame:
     """The lines that are no reads, unchanged, with their ``reason``."""
-    return classify_lines(log).where(F.col("reason").isNotNull()).select(*log.columns, "reason")
+    return triaged.where(F.col("reason").isNotNull()).select("ds", "line", "reason")
 
 
-def daily_line_counts(log: DataFrame) -> DataFrame:
+def daily_line_counts(triaged: DataFrame) -> DataFrame:
     """The lines of each calendar day by what becomes of them; a day without lines has zeros."""
     reason = F.col("reason")
-    # Repeats are found by SHA-256 digest, which shuffles 32 bytes in place of the line.
-    digest = F.unhex(F.sha2("line", 256))
-    texts = classify_lines(log).groupBy("ds", "reason", "via_device", digest).agg(F.count("*").alias("n"))
+    texts = triaged.groupBy("ds", "reason", "via_device", "digest").agg(F.count("*").alias("n"))
     days = texts.groupBy("ds").agg(
         F.sum("n").alias("n_lines"),
         _lines_where(reason == SHORT).alias("n_short"),

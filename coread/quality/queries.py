@@ -30,7 +30,7 @@ def event_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Absent days, broken lines, missing ids and repeats. Lines that are no reads are set aside in ``output``."""
-    lines = Tables(spark, data_dir).log()
+    lines = log.triage_lines(Tables(spark, data_dir).log())
     log.rejected_lines(lines).write.parquet(output or scratch_path(spark, "quarantine"))
     return log.daily_line_counts(lines)
 

@@ -14,9 +14,12 @@ QUERIES = {name: query for name, query in named_queries().items() if plain_sql(q
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_root, untidy_dir) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, spark, untidy_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected comparisons side by side, as one small query leaves most cores idle."""
-    folders = {"sample": f"{sample_root}/sf0.01", "untidy": untidy_dir}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {"untidy": untidy_dir}
+    if any(case["tables"] == "sample" for case in cases):
+        folders["sample"] = f"{request.getfixturevalue('sample_root')}/sf0.01"
 
     def compare(name: str, tables: str) -> None:
         query, folder = QUERIES[name], folders[tables]
@@ -24,7 +27,6 @@ def comparisons(request, spark, sample_root, untidy_dir) -> Iterator[dict[tuple[
         assert expected.num_rows, "the tables do not exercise this query"
         assert_same_table(query(spark, folder), expected)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

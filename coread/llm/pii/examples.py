@@ -68,6 +68,7 @@ LOOK_ALIKES = (
     "name of {Word}", "name is {word}", "name. {Word}", "password {word}", "password. {Word}", "password is {word} {word}",
 )
 FILLERS = {
+    "byte": tuple(map(str, range(256))),
     "tld": ("com", "de", "edu", "fr", "net", "org"),
     "title": TITLES,
     "street": ("Ave", "Avenue", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street", "Way"),

@@ -56,7 +56,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under the documents that are labelled as good, and whether it passes."""
     judged = classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
-    return judged.select("doc_id", "lang", "n_words", "perplexity", "min_perplexity", "max_perplexity", "kept")
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "max_perplexity", "kept")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

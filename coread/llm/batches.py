@@ -60,7 +60,7 @@ class SpanHasher:
     """Hashes any span of a sequence of integers in constant time; equal spans hash alike wherever they lie."""
 
     def __init__(self, values: np.ndarray) -> None:
-        powers, self._inverse_powers = _powers(max(len(values), 2 * SLICE_BYTES).bit_length())
+        powers, self._inverse_powers = _powers(max(len(values), SLICE_BYTES).bit_length())
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.multiply(values, powers[: len(values)], out=self._sums[1:])
         np.cumsum(self._sums, out=self._sums)

@@ -30,8 +30,8 @@ from coread.llm.batches import groups, sliced
 from coread.llm.trigrams import BOUNDARY, ID_BITS, Vocabulary, gram_keys, pack, shards_of, unpack, unpack_all
 from coread.storage.scratch import materialize
 
-WORDS_PER_SHARD = 1_500_000
-WORDS_PER_TASK = 8_000_000
+WORDS_PER_SHARD = 1_000_000
+WORDS_PER_TASK = 5_000_000
 SHARDS_PER_CORE = 2
 LOAD_SAMPLE_RATE = 0.02
 # The discounts of the counts 0, 1, 2 and more, for text too small to estimate them from.

@@ -224,11 +224,13 @@ def _blocks(rows: np.ndarray, shards: np.ndarray) -> list[pa.Array]:
 def _requests(trigrams: np.ndarray, keys: pa.Array, n_shards: int) -> pa.RecordBatch:
     """For each shard, a block of the trigrams that it scores, and the keys of the texts that the block numbers."""
     shards, blocks, askers = [], [], []
+    # In the order of their last two words, trigrams compress far better than in that of the text.
+    trigrams = trigrams.take(np.argsort(gram_keys(trigrams[1:3])), axis=1)
     for shard, columns in groups(shards_of(trigrams[1:3], n_shards)):
         asked = trigrams.take(columns, axis=1)
-        is_first = np.diff(asked[3], prepend=-1) > 0
-        askers.append(asked[3, is_first])
-        asked[3] = np.cumsum(is_first) - 1
+        asks = np.bincount(asked[3]) > 0
+        askers.append(np.flatnonzero(asks))
+        asked[3] = np.cumsum(asks)[asked[3]] - 1
         shards.append(shard)
         blocks.append(pack(asked))
     lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, askers)]), keys.take(np.concatenate(askers)))

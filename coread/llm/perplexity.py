@@ -17,7 +17,7 @@ from coread.llm.kneser_ney import KneserNey
 from coread.llm.trigrams import FREQUENT_WORDS, RARE_BUCKETS, Vocabulary
 from coread.operators.lookup import lookup
 from coread.operators.reshaping import union_all
-from coread.storage.scratch import materialize, scratch_path, scratch_scope, store
+from coread.storage.scratch import scratch_path, scratch_scope, store, temporary_path
 
 N_FOLDS = 2
 # Log perplexities are rounded to so many decimals before their quantiles are taken, which bounds a language's state.
@@ -72,8 +72,10 @@ def _score_fold(marked: DataFrame, fold: int, frequent_words: int, rare_buckets:
     in_fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)) == fold
     path = scratch_path(spark, "perplexities")
     with scratch_scope(spark):
-        training = materialize(marked.where(F.col("trusted") & ~in_fold).select(whole_text().alias("text")))
-        model = KneserNey.fit(training, Vocabulary.of(training, frequent_words, rare_buckets))
+        with temporary_path(spark, "training") as training_path:
+            trusted = marked.where(F.col("trusted") & ~in_fold)
+            training = store(trusted.select(whole_text().alias("text")), training_path)
+            model = KneserNey.fit(training, Vocabulary.of(training, frequent_words, rare_buckets))
         texts = marked.where(in_fold).select(row_key("text").alias("key"), whole_text().alias("text"))
         return store(model.score(texts), path)
 

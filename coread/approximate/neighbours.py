@@ -52,7 +52,8 @@ def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, accuracy: Acc
 
     met = _meetings(_line_up(members, books, accuracy.anchors), accuracy)
     pairs = with_both_books(met, books.withColumn("signature", F.col("signature.id")))
-    bounded = pairs.select(*PAIR, (F.col("n_met") + F.size(F.array_intersect("signature1", "signature2"))).alias("n_shared"))
+    at_least = F.col("n_met") + F.size(F.array_intersect("signature1", "signature2"))
+    bounded = pairs.select(*PAIR, at_least.alias("n_shared"))
     shortlist = materialize(best_pairs(both_directions(bounded), accuracy.shortlist * k).select(*PAIR))
     return rank_neighbours(count_shared(audiences, shortlist), k)
 
@@ -73,7 +74,7 @@ def _line_up(members: DataFrame, books: DataFrame, n_anchors: int) -> DataFrame:
 
 
 def _meetings(rows: DataFrame, accuracy: Accuracy) -> DataFrame:
-    """The ``book1`` < ``book2`` that are paired in some reader's row; ``n_met`` counts the readers outside a signature."""
+    """The ``book1`` < ``book2`` that some reader pairs; ``n_met`` counts such readers who do not sign both."""
     n_partners = F.least("rank", F.lit(accuracy.window + accuracy.anchors))
     rows, measured = materialize_measured(rows, n_pairs=F.sum(n_partners))
     own, final = (F.floor(F.col(place) / accuracy.window) for place in ("rank", "n_books"))

@@ -20,7 +20,7 @@ from coread.similarity.pairs import jaccard_pairs
 from coread.sources.stage_files import dictionary_entries, format_dictionary, similarity_links
 from coread.sources.tables import Tables
 from coread.sources.text_files import write_lines
-from coread.storage.scratch import materialize, scratch_path, store
+from coread.storage.scratch import materialize, scratch_path
 
 # The number of consecutive periods in which a whole feed is loaded.
 N_LOADS = 3

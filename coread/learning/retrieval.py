@@ -30,7 +30,9 @@ BOUND_MARGIN = 1 + 1e-9
 _SCORES = pa.schema({"reader": pa.string(), "book": pa.string(), "score": pa.float64()})
 
 
-def factor_lists(factors: DataFrame, audiences: Audiences, k: int = LIST_LENGTH, block_size: int = BLOCK_SIZE) -> DataFrame:
+def factor_lists(
+    factors: DataFrame, audiences: Audiences, k: int = LIST_LENGTH, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For each reader, the ``k`` unread books of highest ``score``, or all that remain; ties go to the smaller key."""
     sized = factors.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors"))))
     readers, books = (
@@ -43,7 +45,9 @@ def factor_lists(factors: DataFrame, audiences: Audiences, k: int = LIST_LENGTH,
     read = materialize(read.groupBy("reader", "block").agg(F.collect_list("book").alias("read")))
 
     def best_of_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _best_unread(asking, offered.sort_by("book"), k) if len(asking) and len(offered) else _SCORES.empty_table()
+        if not len(asking) or not len(offered):
+            return _SCORES.empty_table()
+        return _best_unread(asking, offered.sort_by("book"), k)
 
     best = factors.sparkSession.createDataFrame([], "reader string, book string, score double, pos int")
     best_state, asking_state, n_blocks, first = LoopState(), LoopState(), math.ceil(n_books / block_size), 0

@@ -49,8 +49,8 @@ class RegionalRun(StagedRun):
         self._read_log, self._shelf_changes = read_log, shelf_changes
         days = Days.ending(run_date or yesterday(), n_days)
         folder = run_folder(spark, output_root, days)
-        makers = self._reader_lists, self._similarity, self._shelves, self._personal_lists
-        stages = [Stage(name, MarkedOutputs(folder, [name]), self._writing(make)) for name, make in zip(SCHEMAS, makers)]
+        jobs = map(self._writing, (self._reader_lists, self._similarity, self._shelves, self._personal_lists))
+        stages = [Stage(name, MarkedOutputs(folder, [name]), job) for name, job in zip(SCHEMAS, jobs)]
         super().__init__(spark, days, stages)
 
     def table(self, name: str) -> DataFrame:

@@ -84,7 +84,9 @@ class StoredRun:
         return lookup(rows, F.col("featured_index"), self._entries(chosen).toDF("key", "featured"))
 
 
-def run_pairs_job(spark: SparkSession, *, book_readers: str, book_map: str, requests: DataFrame, output: str) -> DataFrame:
+def run_pairs_job(
+    spark: SparkSession, *, book_readers: str, book_map: str, requests: DataFrame, output: str
+) -> DataFrame:
     """Write the scored requests to a new Parquet folder, and return them."""
     Folder(spark, output).require_absent()
     return store(StoredRun.read(spark, book_readers, book_map).score_pairs(requests), output)

@@ -26,8 +26,9 @@ def field_census(log: DataFrame) -> DataFrame:
 
 def triage_lines(log: DataFrame) -> DataFrame:
     """Decode the log once, for both functions below. A read keeps only the SHA-256 ``digest`` of its line."""
-    digest, rejected = F.unhex(F.sha2("line", 256)), F.when(F.col("reason").isNotNull(), F.col("line"))
-    return materialize(classify_lines(log).select("ds", rejected.alias("line"), "reason", "via_device", digest.alias("digest")))
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    rejected = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return materialize(classify_lines(log).select("ds", rejected, "reason", "via_device", digest))
 
 
 def rejected_lines(triaged: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def attribute_starts(reads: DataFrame, links: DataFrame) -> DataFrame:
     numbered = starts.join(moments.drop("source_book"), ["reader", "at"])
     traced = materialize(numbered.join(previous, ["reader", "rank"], "left"))
 
-    shown = both_directions(links).join(traced.select(F.col("source_book").alias("book1")).distinct(), "book1", "left_semi")
+    sources = traced.select(F.col("source_book").alias("book1")).distinct()
+    shown = both_directions(links).join(sources, "book1", "left_semi")
     places = rank_rows(materialize(shown), ["book1"], [F.desc("sim"), "book2"])
     link = F.struct(F.col("source_book").alias("book1"), F.col("book").alias("book2"))
     placed = lookup(traced, link, places.select(F.struct("book1", "book2"), "rank").toDF("key", "pos"))

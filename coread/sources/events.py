@@ -103,7 +103,8 @@ def all_fields(log: DataFrame) -> DataFrame:
 def field_maps(log: DataFrame) -> DataFrame:
     """Each well-formed line with all its ``fields`` as one map, in the order of their names."""
     named = _named_values(log).withColumn("_distinct", F.sort_array(F.array_distinct("_names")))
-    return named.select(*log.columns, F.map_from_arrays("_distinct", F.transform("_distinct", _value_of)).alias("fields"))
+    fields = F.map_from_arrays("_distinct", F.transform("_distinct", _value_of))
+    return named.select(*log.columns, fields.alias("fields"))
 
 
 def _value_of(name: Column) -> Column:

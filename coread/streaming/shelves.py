@@ -101,7 +101,8 @@ class ShelfToRead(TableJob):
 def _last_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The last change of each reader and book within each Arrow batch, which thins out a hot key before the shuffle."""
     for changes in batches:
-        yield changes.sort_values(["changed_at", "change_id", "is_add"]).drop_duplicates(["reader", "book"], keep="last")
+        in_order = changes.sort_values(["changed_at", "change_id", "is_add"])
+        yield in_order.drop_duplicates(["reader", "book"], keep="last")
 
 
 def _supersede(key: tuple, changes: Iterator[tuple], state: GroupState) -> Iterator[tuple]:

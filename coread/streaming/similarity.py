@@ -43,7 +43,8 @@ class LiveSimilarity(TableJob):
         """All books of each reader who gains or loses one, with whether it ``counted`` and ``counts``."""
         noon = F.unix_date("ds").cast("long") * DAY_MILLIS + DAY_MILLIS // 2
         # Lines that are no reads stay, without a reader, as their day moves the window too.
-        lines = classify_lines(log).withColumns({"reader": F.when(F.col("reason").isNull(), F.col("reader")), "noon": noon})
+        reader = F.when(F.col("reason").isNull(), F.col("reader"))
+        lines = classify_lines(log).withColumns({"reader": reader, "noon": noon})
         latest = combine_nearby(lines, ["reader", "book"], noon="max").withColumn("day", F.timestamp_millis("noon"))
         # Counted back from the newest day's noon, the watermark is the midnight at which the window begins.
         return update_by_key(
@@ -83,7 +84,9 @@ def _slide(key: tuple, reads: Iterator[tuple], state: GroupState) -> list[tuple]
         state.setTimeoutTimestamp(min(after.values()))
     elif state.exists:
         state.remove()
-    return [(*key, book, book in before, book in after) for book in before | after] if before.keys() != after.keys() else []
+    if before.keys() == after.keys():
+        return []
+    return [(*key, book, book in before, book in after) for book in before | after]
 
 
 def _net_sums(count: str) -> Callable[[DataFrame], DataFrame]:

@@ -72,5 +72,7 @@ def rows_made(executed: DataFrame, node_name: str) -> list[int]:
         if node.nodeName() == node_name:
             made.append(node.metrics().apply("numOutputRows").value())
         children = node.children()
-        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+        pending += map(children.apply, range(children.size()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
     return made

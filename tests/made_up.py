@@ -139,7 +139,9 @@ def untidy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "book_reader_lines": _reader_list_lines(rng),
         "similarity_lines": _similarity_lines(rng, keys),
         "pair_requests": [(n, *rng.choices([None, "", "1", "I_1", *keys[:30]], k=2)) for n in range(300)],
-        "featured_books": [("top", key) for key in [None, "i_unknown", keys[0], keys[0], keys[2], *keys[12:22], keys[-1]]],
+        "featured_books": [
+            ("top", key) for key in [None, "i_unknown", keys[0], keys[0], keys[2], *keys[12:22], keys[-1]]
+        ],
     }
 
 

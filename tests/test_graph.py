@@ -41,7 +41,9 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, max_edges_in_t
     star = [f"s{number:02d}" for number in range(50)]
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), ("lone", "lone")]
     nodes = frame(spark, zip([*chain, *star, "lone"]), "node string")
-    groups = name_groups(connected_components(nodes, frame(spark, edges, "node1 string, node2 string"), max_edges_in_task))
+    groups = name_groups(
+        connected_components(nodes, frame(spark, edges, "node1 string, node2 string"), max_edges_in_task)
+    )
     assert_rows(groups, [(node, min(group), len(group)) for group in (chain, star, ["lone"]) for node in group])
 
 
@@ -104,7 +106,9 @@ def test_the_million_sets_of_a_ring_are_all_found_and_no_task_holds_a_large_shar
     sets = frequent_sets(memberships(spark, ring)).where(F.col("n_readers") == 10)
     by_task = as_rows(sets.groupBy(F.spark_partition_id()).count())
     assert max(n for _, n in by_task) < 0.2 * 1_048_555
-    assert_rows(sets.distinct().groupBy(F.size("books")).count(), [(size, math.comb(20, size)) for size in range(2, 21)])
+    assert_rows(
+        sets.distinct().groupBy(F.size("books")).count(), [(size, math.comb(20, size)) for size in range(2, 21)]
+    )
     assert sum(n for _, n in by_task) == 1_048_555
 
 

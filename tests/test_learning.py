@@ -127,7 +127,9 @@ def test_books_without_context_get_vectors_and_vanished_ones_are_reported(spark,
 
 def test_segments_that_have_not_settled_are_an_error(spark):
     books = {"x": "a", "y": "aaaaabbbb", "z": "aaaabbbbb"}
-    read = frame(spark, [(reader, kind) for reader, kinds in books.items() for kind in kinds], "reader string, category string")
+    read = frame(
+        spark, [(reader, kind) for reader, kinds in books.items() for kind in kinds], "reader string, category string"
+    )
     with pytest.raises(UnsettledError):
         segment_readers(read, k=2, max_steps=1)
     assert_rows(segment_readers(read, k=2).readers, [("x", 1, 0), ("y", 9, 1), ("z", 9, 1)])

@@ -87,8 +87,12 @@ def test_chosen_books_are_scored_from_stored_lists(spark, tmp_path):
     # Index 1 is spread over two lines, 2 has only nine members, 3 has no key, and i_c also has the index 4.
     lines = [f"0\t{TEN}", f"1\t{members(range(5, 15))}", f"1\t{members(range(10, 20))}", f"2\t{members(range(9))}"]
     lines += [f"3\t{members(range(30, 40))}", f"4\t{TEN}"]
-    stored = text_folder(tmp_path / "lists", lines), text_folder(tmp_path / "map", ["i_a\t0", "i_b\t1", "i_c\t2", "i_c\t4"])
-    scored = [("i_b", "i_a", 1, 0, 0.25), ("i_a", "i_a", 0, 0, 1.0), ("i_a", "i_c", 0, 2, 0.0), (None, "I_A", None, None, 0.0)]
+    stored = text_folder(tmp_path / "lists", lines), text_folder(
+        tmp_path / "map", ["i_a\t0", "i_b\t1", "i_c\t2", "i_c\t4"]
+    )
+    scored = [
+        ("i_b", "i_a", 1, 0, 0.25), ("i_a", "i_a", 0, 0, 1.0), ("i_a", "i_c", 0, 2, 0.0), (None, "I_A", None, None, 0.0)
+    ]
     frame(spark, scored, "book1 string, book2 string").write.parquet(f"{tmp_path}/requests")
     main(["pairs", *stored, f"{tmp_path}/pairs", f"{tmp_path}/requests"])
     main(["one-vs-all", *stored, f"{tmp_path}/flat", "i_a", "i_a", "unknown"])
@@ -104,12 +108,23 @@ def test_a_regional_run_stores_each_step_and_makes_lists_within_each_class(spark
     # Book 1 is read with book 2 in class 1 and with book 3 in class 2. Reader 10 is in both classes.
     reads = [(reader, book, 1) for reader in range(1, 11) for book in (1, 2)]
     reads += [(reader, book, 2) for reader in range(10, 20) for book in (1, 3)] + [(20, 3, 2), (21, 1, 4)]
-    text_folder(tmp_path / "log" / f"ds={THIRD}", [log_line(dict(zip(("uid", "gid", "userarea"), read))) for read in reads])
+    text_folder(
+        tmp_path / "log" / f"ds={THIRD}", [log_line(dict(zip(("uid", "gid", "userarea"), read))) for read in reads]
+    )
     evening, midnight = datetime(2019, 3, 1, 23, 59, 59), datetime(2019, 3, 2)
     adds = [("10", "1", evening), ("21", "1", evening), ("1", "1", evening), ("1", "2", evening), ("2", "1", midnight)]
     changes = [(number, uid, "", gid, "add", at, at) for number, (uid, gid, at) in enumerate(adds)]
     frame(spark, changes, SCHEMAS["shelf_changes"]).write.parquet(f"{tmp_path}/changes")
-    main(["regional", *(f"{tmp_path}/{name}" for name in ("log", "changes", "runs")), "--run-date", str(THIRD), "--days", "1"])
+    main(
+        [
+            "regional",
+            *(f"{tmp_path}/{name}" for name in ("log", "changes", "runs")),
+            "--run-date",
+            str(THIRD),
+            "--days",
+            "1",
+        ]
+    )
 
     def table(name):
         assert (tmp_path / f"runs/{THIRD}/1-days/{name}/_SUCCESS").exists()

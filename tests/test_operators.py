@@ -96,7 +96,9 @@ def test_a_triangle_is_shared_by_all_tasks_and_nothing_below_the_diagonal_is_bui
     rng, labels = random.Random(1), range(0, 600, 3)
     scores = {cell: rng.random() for cell in combinations(labels, 2) if rng.random() < 0.2}
     known = table_of([(*cell, sim) for cell, sim in scores.items()], "book1 long, book2 long, sim double")
-    cells = triangle_with_zeros(known, table_of(zip(labels), "book long"), 64).withColumn("task", F.spark_partition_id())
+    cells = triangle_with_zeros(
+        known, table_of(zip(labels), "book long"), 64
+    ).withColumn("task", F.spark_partition_id())
     found = as_rows(cells)
     assert sorted(row[:3] for row in found) == [(*cell, scores.get(cell, 0.0)) for cell in combinations(labels, 2)]
     by_task = Counter(row[3] for row in found)
@@ -105,7 +107,9 @@ def test_a_triangle_is_shared_by_all_tasks_and_nothing_below_the_diagonal_is_bui
 
 
 def test_only_the_upper_tiles_of_a_hot_key_are_built(table_of):
-    pairs = co_occurrences(table_of(product(["hot"], range(100)), "key string, item long"), ["key"], "item", tile_side=10)
+    pairs = co_occurrences(
+        table_of(product(["hot"], range(100)), "key string, item long"), ["key"], "item", tile_side=10
+    )
     assert len(as_rows(pairs)) == 4950
     assert sum(rows_made(pairs, "Generate")) == 100 * 11
 

@@ -38,7 +38,8 @@ def dying(write):
 log, root, scratch = sys.argv[1:]
 session_builder("doomed").master("local[2]").config("spark.checkpoint.dir", scratch).getOrCreate()
 DataFrameWriter.text, DataFrameWriter.parquet = dying(DataFrameWriter.text), dying(DataFrameWriter.parquet)
-for command in (["daily", "--run-date", "2019-03-01", "--days", "3"], ["backfill", "2019-02-28", "2019-02-28", "--days", "2"]):
+daily = ["daily", "--run-date", "2019-03-01", "--days", "3"]
+for command in (daily, ["backfill", "2019-02-28", "2019-02-28", "--days", "2"]):
     try:
         main([command[0], log, root, *command[1:]])
     except Killed:

@@ -60,13 +60,19 @@ def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_pat
 
     def deliver(readers, moments):
         for name in inputs:
-            frame(spark, activity(readers, moments)[name], SCHEMAS[name]).write.mode("append").parquet(f"{tmp_path}/{name}")
+            frame(
+                spark, activity(readers, moments)[name], SCHEMAS[name]
+            ).write.mode("append").parquet(f"{tmp_path}/{name}")
         totals = {"read": 0, "written": 0}
         with pytest.MonkeyPatch.context() as patch:
             count_parquet_rows(patch, totals, tmp_path)
-            query = job.start(*(spark.readStream.schema(SCHEMAS[name]).parquet(f"{tmp_path}/{name}") for name in inputs))
+            query = job.start(
+                *(spark.readStream.schema(SCHEMAS[name]).parquet(f"{tmp_path}/{name}") for name in inputs)
+            )
             query.awaitTermination()
-        return totals | {"state": sum(store.numRowsUpdated for step in query.recentProgress for store in step.stateOperators)}
+        return totals | {
+            "state": sum(store.numRowsUpdated for step in query.recentProgress for store in step.stateOperators)
+        }
 
     usual = [NOON - timedelta(days=3), NOON - timedelta(days=1)]
     with_a_wrong_clock = [NOON - timedelta(days=3), NOON, NOON.replace(year=2009)]

@@ -38,13 +38,17 @@ def test_the_measures_of_one_pair(spark, tmp_path):
 def test_a_reader_of_100_books_stays_and_one_of_101_goes(spark, tmp_path):
     log = reads_of({book: ["avid", "crawler"] for book in range(1, 101)} | {101: ["crawler"]})
     log += reads_of({1: range(1, 10), 2: range(9, 18), 3: range(1, 9)})
-    pairs = similarity.similarity_without_crawlers(spark, write_tables(tmp_path, read_log=log), output=f"{tmp_path}/out")
+    pairs = similarity.similarity_without_crawlers(
+        spark, write_tables(tmp_path, read_log=log), output=f"{tmp_path}/out"
+    )
     assert_rows(pairs, [("i_1", "i_2", 2, 2 / 18)])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("crawler", 101)])
 
 
 def test_editions_pool_their_readers(spark, tmp_path):
-    catalog = exports("i_3,name,Far Sea,author,Bo", "i_4,name,farsea,author,B O", "i_1,name,É,author,Bo", "i_2,name,é,author,Bo")
+    catalog = exports(
+        "i_3,name,Far Sea,author,Bo", "i_4,name,farsea,author,B O", "i_1,name,É,author,Bo", "i_2,name,é,author,Bo"
+    )
     log = reads_of({3: range(1, 7), 4: range(5, 11), 9: range(6, 16), 1: range(1, 7), 2: range(5, 11)})
     folder = write_tables(tmp_path, read_log=log, book_lines=catalog)
     assert_rows(similarity.edition_merged_similarity(spark, folder, output=f"{tmp_path}/out"), [("i_3", "i_9", 1 / 3)])
@@ -52,8 +56,12 @@ def test_editions_pool_their_readers(spark, tmp_path):
 
 
 def test_shown_lists_have_no_offline_or_unknown_book_and_two_per_author(spark, tmp_path):
-    catalog = exports("a,author,Bo,status,offline", *(f"{key},author,Bo,name,N" for key in "bcd"), "e", "f", "g,status,Offline")
-    folder = write_tables(tmp_path, book_lines=catalog, similarity_lines=links("d x 0.9", *(f"x {key} 0.5" for key in "abcefgh")))
+    catalog = exports(
+        "a,author,Bo,status,offline", *(f"{key},author,Bo,name,N" for key in "bcd"), "e", "f", "g,status,Offline"
+    )
+    folder = write_tables(
+        tmp_path, book_lines=catalog, similarity_lines=links("d x 0.9", *(f"x {key} 0.5" for key in "abcefgh"))
+    )
     shown = [("d", 0.9, "N", "Bo"), ("b", 0.5, "N", "Bo"), *((key, 0.5, "", "") for key in "efg")]
     assert_rows(recommend.display_lists(spark, folder), [("x", pos, *row) for pos, row in enumerate(shown, start=1)])
 
@@ -61,7 +69,9 @@ def test_shown_lists_have_no_offline_or_unknown_book_and_two_per_author(spark, t
 def test_exposure_and_the_dated_shelf_lists(spark, tmp_path):
     at = datetime(2019, 7, 1, tzinfo=timezone.utc)
     log = reads_of(THREE_BOOKS | {4: range(20, 30), 5: range(40, 50)})
-    folder = write_tables(tmp_path, read_log=log, shelf_changes=[(book, "r", "", str(book), "add", at, at) for book in (1, 4)])
+    folder = write_tables(
+        tmp_path, read_log=log, shelf_changes=[(book, "r", "", str(book), "add", at, at) for book in (1, 4)]
+    )
     exposure = [("i_1", 10, 1, 1, 10), ("i_2", 16, 2, 1, 13), ("i_4", 10, 1, 2, 15), ("i_5", 10, 0, None, 0)]
     assert_rows(recommend.list_exposure(spark, folder), exposure)
     recommend.shelf_recommendations(spark, folder, output=f"{tmp_path}/out")
@@ -96,10 +106,17 @@ def test_lists_are_measured_on_the_following_week(spark, tmp_path):
 
 
 def test_a_start_is_traced_to_the_latest_strictly_earlier_read(spark, tmp_path):
-    reads = [(1, 1, "related", ""), (3, 2, "shelf", ""), (2, 2, "shelf", ""), (4, 3, "search", "1"), (4, 3, "related", "2")]
+    reads = [
+        (1, 1, "related", ""), (3, 2, "shelf", ""), (2, 2, "shelf", ""), (4, 3, "search", "1"), (4, 3, "related", "2")
+    ]
     reads += [(5, 3, "related", "1"), (2, 4, "related", ""), (4, 99, "related", "3")]
     log = [
-        (RUN_DATE, log_line({"uid": "r", "gid": book, "origin": origin, "chapter": chapter}, time=f"2019-07-01 {hour:02d}:00:00"))
+        (
+            RUN_DATE,
+            log_line(
+                {"uid": "r", "gid": book, "origin": origin, "chapter": chapter}, time=f"2019-07-01 {hour:02d}:00:00"
+            ),
+        )
         for book, hour, origin, chapter in reads
     ]
     folder = write_tables(tmp_path, read_log=log, similarity_lines=links("i_4 i_2 0.5", "i_2 i_3 0.5", "i_2 i_9 0.7"))
@@ -110,21 +127,32 @@ def test_a_start_is_traced_to_the_latest_strictly_earlier_read(spark, tmp_path):
 
 def test_a_hop_follows_only_the_first_ten_of_a_list(spark, tmp_path):
     lines = links(*(f"s n{number:02d} 0.5" for number in range(11)), "t n00 0.1", "n00 far 0.1")
-    folder = write_tables(tmp_path, similarity_lines=lines, featured_books=[("top", "t"), ("top", "s"), ("top", "unlinked")])
+    folder = write_tables(
+        tmp_path, similarity_lines=lines, featured_books=[("top", "t"), ("top", "s"), ("top", "unlinked")]
+    )
     near = [(f"n{number:02d}", 1, "s") for number in range(10)]
-    assert_rows(graph.recommendation_reach(spark, folder), [("s", 0, "s"), ("t", 0, "t"), *near, ("n10", None, None), ("far", 2, "s")])
+    assert_rows(
+        graph.recommendation_reach(spark, folder),
+        [("s", 0, "s"), ("t", 0, "t"), *near, ("n10", None, None), ("far", 2, "s")],
+    )
 
 
 def test_categories_cross_links_of_a_tenth_and_no_weaker(spark, tmp_path):
     lines = links("a x 0.3", "b x 0.1", "c x 0.2", "x y 0.1", "y z 0.0999")
-    folder = write_tables(tmp_path, similarity_lines=lines, book_lines=exports("a,category,city", "b,category,sea", "c,category,sea"))
+    folder = write_tables(
+        tmp_path, similarity_lines=lines, book_lines=exports("a,category,city", "b,category,sea", "c,category,sea")
+    )
     given = [("a", "city", 0), ("b", "sea", 0), ("c", "sea", 0)]
-    assert_rows(graph.category_propagation(spark, folder), [*given, ("x", "city", 1), ("y", "city", 2), ("z", None, None)])
+    assert_rows(
+        graph.category_propagation(spark, folder), [*given, ("x", "city", 1), ("y", "city", 2), ("z", None, None)]
+    )
 
 
 def test_a_device_with_10_partners_unites_them_and_one_with_11_does_not(spark, tmp_path):
     log = reads_of({0: range(1, 11)}, appudid="ten") + reads_of({0: range(10, 21)}, appudid="eleven")
-    people = {node: rest for node, *rest in as_rows(graph.identity_stitching(spark, write_tables(tmp_path, read_log=log)))}
+    people = {
+        node: rest for node, *rest in as_rows(graph.identity_stitching(spark, write_tables(tmp_path, read_log=log)))
+    }
     united = dict.fromkeys(["d:ten", *(f"u:{number}" for number in range(1, 11))], ["d:ten", 11])
     assert people == united | {node: [node, 1] for node in ["d:eleven", *(f"u:{number}" for number in range(11, 21))]}
 

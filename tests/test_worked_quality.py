@@ -12,7 +12,9 @@ from tests.made_up import ago, log_line, read_line, reads_of, write_tables
 
 def test_a_lines_own_names_and_their_census(spark, tmp_path):
     first = log_line("gid\x031\x02 gid \x032\x03x\x02GID\x02os\x03\x02server_time\x03no", "noon", os="ios", cpid="\\N")
-    folder = write_tables(tmp_path, read_log=[(ago(2), first), (ago(1), first), (ago(0), log_line("")), (ago(0), "cut")])
+    folder = write_tables(
+        tmp_path, read_log=[(ago(2), first), (ago(1), first), (ago(0), log_line("")), (ago(0), "cut")]
+    )
     blank = dict.fromkeys([*POSITIONAL_FIELDS, "server_time"], "")
     fields = [blank | {"gid": "2", "GID": "", "server_time": "noon", "cpid": "\\N"}] * 2 + [blank | {"": ""}]
     expected = [(ago(2 - n), sorted(own), [own[name] for name in sorted(own)]) for n, own in enumerate(fields)]
@@ -33,15 +35,21 @@ def test_each_day_is_counted_and_its_bad_lines_are_quarantined(spark, tmp_path):
 
 def test_copies_of_an_event_may_differ_in_day_and_server_time_only(spark, tmp_path):
     copies = [(3, "early", "7"), (1, "late", "7"), (1, "late", "8")]
-    log = [(ago(age), log_line({"uid": "r", "gid": 1}, clock, time="t", event_id=event)) for age, clock, event in copies]
+    log = [
+        (ago(age), log_line({"uid": "r", "gid": 1}, clock, time="t", event_id=event)) for age, clock, event in copies
+    ]
     events = queries.drop_resent_events(spark, write_tables(tmp_path, read_log=log))
     assert_rows(events, [("r", "i_1", "", "7", "t", ago(3), ago(1), 2), ("r", "i_1", "", "8", "t", ago(1), ago(1), 1)])
 
 
 def test_the_borders_of_lateness(spark, tmp_path):
-    clocks = [f"{RUN_DATE - timedelta(days=lag)} 23:59:59" for lag in (-1, 0, 1, 2, 7, 8, 30, 30, 31)] + ["2019-02-30 10:00:00"]
+    clocks = [
+        f"{RUN_DATE - timedelta(days=lag)} 23:59:59" for lag in (-1, 0, 1, 2, 7, 8, 30, 30, 31)
+    ] + ["2019-02-30 10:00:00"]
     folder = write_tables(tmp_path, read_log=[(RUN_DATE, read_line(clock, 1, clock)) for clock in clocks])
-    counts = {"future": (1, 1), "same_day": (1, 1), "next_day": (1, 1), "week": (2, 2), "month": (3, 2), "older": (1, 1)}
+    counts = {
+        "future": (1, 1), "same_day": (1, 1), "next_day": (1, 1), "week": (2, 2), "month": (3, 2), "older": (1, 1)
+    }
     expected = [(RUN_DATE, name, *n, n[0] / 10) for name, n in (counts | {"invalid": (1, 1)}).items()]
     assert_rows(queries.late_arrival_profile(spark, folder), expected)
 
@@ -57,13 +65,17 @@ def test_every_fault_of_stage_files_is_counted(spark, tmp_path):
     expected = [("book_map_lines", *row) for row in zip(problems, (3, 1, 1, 3))]
     expected += [("reader_map_lines", problem, 0) for problem in problems]
     of_lists = {"bad_line": 1, "split_list": 1, "unknown_book": 1, "unknown_reader": 2}
-    assert_rows(queries.audit_stage_files(spark, folder), expected + [("book_reader_lines", *row) for row in of_lists.items()])
+    assert_rows(
+        queries.audit_stage_files(spark, folder), expected + [("book_reader_lines", *row) for row in of_lists.items()]
+    )
 
 
 def test_every_broken_law_of_a_similarity_file_is_named(spark, tmp_path):
     triples = ["a a 1.0", "a a 1e0", "b b 0.5", "a b 0.2", "a b 0.3", "b a 0.2", "a c NaN", "no triple"]
     folder = write_tables(tmp_path, similarity_lines=[(triple.replace(" ", "\t"),) for triple in triples])
-    found = ["b b self_not_one", "a b many_scores", "a b asymmetric", "b a asymmetric", "a c bad_score", "a c no_mirror"]
+    found = [
+        "b b self_not_one", "a b many_scores", "a b asymmetric", "b a asymmetric", "a c bad_score", "a c no_mirror"
+    ]
     assert_rows(queries.audit_similarity_file(spark, folder), map(str.split, [*found, "c c no_self"]))
 
 
@@ -75,8 +87,16 @@ def test_the_pairs_that_each_reader_causes(spark, tmp_path):
 
 def test_the_borders_of_windows_and_support(spark, tmp_path):
     log = reads_of({1: range(1, 6)}, age=6) + reads_of({2: range(5, 15)}, age=7) + reads_of({1: range(6, 11)}, age=30)
-    sizes = {(7, 5): (1, 5, 5, 0), (30, 5): (2, 14, 15, 1), (30, 10): (1, 10, 10, 0), (90, 5): (2, 14, 20, 1), (90, 10): (2, 14, 20, 1)}
-    expected = [(days, least, *sizes.get((days, least), (0, 0, 0, 0))) for days in (7, 30, 90) for least in (5, 10, 20, 50)]
+    sizes = {
+        (7, 5): (1, 5, 5, 0),
+        (30, 5): (2, 14, 15, 1),
+        (30, 10): (1, 10, 10, 0),
+        (90, 5): (2, 14, 20, 1),
+        (90, 10): (2, 14, 20, 1),
+    }
+    expected = [
+        (days, least, *sizes.get((days, least), (0, 0, 0, 0))) for days in (7, 30, 90) for least in (5, 10, 20, 50)
+    ]
     folder = write_tables(tmp_path, read_log=log + reads_of({3: range(1, 60)}, age=90))
     assert_rows(queries.support_window_sweep(spark, folder), expected)
 
@@ -92,5 +112,11 @@ def test_how_neighbours_drift(spark, tmp_path):
     log = reads_of({1: ten, 2: ten, 3: ten}, age=30) + reads_of({1: ten, 2: ten, 4: ten, 5: others}, age=29)
     assert_rows(
         queries.neighbour_drift(spark, write_tables(tmp_path, read_log=log)),
-        [("i_1", 2, 2, 1, 1 / 3), ("i_2", 2, 2, 1, 1 / 3), ("i_3", 2, 0, 0, 0.0), ("i_4", 0, 2, 0, 0.0), ("i_5", 0, 0, 0, None)],
+        [
+            ("i_1", 2, 2, 1, 1 / 3),
+            ("i_2", 2, 2, 1, 1 / 3),
+            ("i_3", 2, 0, 0, 0.0),
+            ("i_4", 0, 2, 0, 0.0),
+            ("i_5", 0, 0, 0, None),
+        ],
     )

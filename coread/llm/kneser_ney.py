@@ -10,6 +10,9 @@ is stored, with what gives its ``M``, in the shard of its last two words. That s
 bigram's count, and it holds the factor ``M / T`` that those two words contribute to the next position.
 So each word of a document is scored by a single shard, and the shards' sums simply add up. Only figures
 per vocabulary id, which are bounded, are broadcast.
+
+Texts are scored in bundles. A bundle sends one block of trigrams to each shard and gets one block of sums
+back, so the shuffles take a few bytes per word however many shards there are.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -32,6 +35,7 @@ from coread.storage.scratch import materialize
 
 WORDS_PER_SHARD = 1_000_000
 WORDS_PER_TASK = 5_000_000
+WORDS_PER_BUNDLE = 1_000_000
 SHARDS_PER_CORE = 2
 LOAD_SAMPLE_RATE = 0.02
 # The discounts of the counts 0, 1, 2 and more, for text too small to estimate them from.
@@ -94,33 +98,28 @@ class KneserNey:
         return cls(counts, n_shards, shared, context.broadcast(WordWeights.of(figures)))
 
     def score(self, texts: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
-        """The ``n_words`` and ``perplexity`` of each ``key`` whose ``text`` has words. Equal keys must have equal texts.
+        """The ``n_words`` and ``perplexity`` of each distinct ``key`` whose ``text`` has words.
 
         The texts' trigrams are joined with the counts by shard. A shard that is asked for more than
-        ``words_per_task`` is copied to several tasks.
+        ``words_per_task`` is copied to several tasks. Equal keys must have equal texts.
         """
         vocabulary, weights, n_shards = self.vocabulary, self.weights, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches):
-                trigrams = vocabulary.value.trigrams(batch["text"])
-                if trigrams.size:
-                    yield _requests(trigrams, batch["key"], n_shards)
+            numbered = enumerate(_bundles(batches, vocabulary.value), start=TaskContext.get().partitionId() << 32)
+            return (_requests(number, trigrams, rows["key"], n_shards) for number, (trigrams, rows) in numbered)
 
         key_type = texts.schema["key"].dataType
-        request_type = StructType().add("shard", "integer").add("block", "binary").add("keys", ArrayType(key_type))
-        answer_type = StructType().add("key", key_type).add("log_sum", "long").add("n_words", "long").add("n_ends", "long")
-        n_salts = _salts_per_shard(texts, vocabulary, n_shards, words_per_task)
-        requests = texts.select("key", "text").mapInArrow(ask, request_type)
-        requests = requests.withColumn("salt", F.spark_partition_id() % _of_shard(n_salts))
-        counts = self.counts.withColumn("salt", F.explode(F.sequence(F.lit(0), _of_shard(n_salts) - 1)))
+        message_type = StructType.fromDDL("shard int, bundle long, block binary").add("keys", ArrayType(key_type))
+        score_type = StructType().add("key", key_type).add("n_words", "long").add("perplexity", "double")
+        n_salts = _of_shard(_salts_per_shard(texts, vocabulary, n_shards, words_per_task))
+        # Sorted, a partition that has to be computed again makes the same bundles.
+        requests = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(ask, message_type)
+        requests = requests.withColumn("salt", F.pmod(F.hash("bundle"), n_salts))
+        counts = self.counts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         joined = counts.groupBy("shard", "salt").cogroup(requests.groupBy("shard", "salt"))
-        answers = joined.applyInArrow(lambda held, asked: _Shard(held, weights.value).answer(asked), answer_type)
-        n_words, n_rows = F.sum("n_words"), F.sum("n_ends")
-        return answers.groupBy("key").agg(
-            (n_words / n_rows).cast("long").alias("n_words"),
-            F.exp(-F.sum("log_sum") / (n_words + n_rows) * LOG_UNIT).alias("perplexity"),
-        )
+        answers = joined.applyInArrow(lambda held, asked: _Shard(held, weights.value).answer(asked), message_type)
+        return answers.groupBy("bundle").applyInArrow(_sum_answers, score_type).distinct()
 
 
 class _Shard:
@@ -137,14 +136,15 @@ class _Shard:
         self._backoffs = _Map(gram_keys(contexts[:2]), discounts[1:] @ contexts[3:] / contexts[2], 1.0)
 
     def answer(self, requests: pa.Table) -> pa.Table:
-        """For each key of each request, what this shard adds to its ``log_sum``, ``n_words`` and ``n_ends``."""
-        sums = [np.empty((3, 0))]
-        for block in requests["block"]:
-            asked = unpack(block.as_py())
-            logs, is_end = np.rint(np.log(self._factors(asked[:3])) / LOG_UNIT), asked[2] == BOUNDARY
-            sums.append([np.bincount(asked[3], values) for values in (logs, ~is_end, is_end)])
-        keys = requests["keys"].combine_chunks().flatten()
-        return pa.table([keys, *np.hstack(sums).astype(np.int64)], ["key", "log_sum", "n_words", "n_ends"])
+        """The requests with each block of trigrams replaced by a block of sums."""
+        blocks = pa.array([pack(self._sums(unpack(block.as_py()))) for block in requests["block"]], pa.binary())
+        return requests.select(["shard", "bundle", "keys"]).add_column(2, "block", blocks)
+
+    def _sums(self, asked: np.ndarray) -> np.ndarray:
+        """A column for each text: its number, its trigrams here, and the size and sign of the sum of their logs."""
+        logs = np.rint(np.log(self._factors(asked[:3])) / LOG_UNIT)
+        n_trigrams, sums = np.bincount(asked[3]), np.bincount(asked[3], logs).astype(np.int64)
+        return np.stack([np.arange(len(sums)), n_trigrams, np.abs(sums), sums < 0])[:, n_trigrams > 0]
 
     def _factors(self, trigrams: np.ndarray) -> np.ndarray:
         """Numbers whose product over a text is its probability."""
@@ -169,8 +169,7 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
     """Sum the trigrams in the shard of their first two words, and address them to that of their last two."""
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            trigrams = vocabulary.value.trigrams(batch["text"])
+        for trigrams, _ in _bundles(batches, vocabulary.value):
             trigrams[3] = 1
             counted = _sum_equal(trigrams)
             yield pa.record_batch(_blocks(counted, shards_of(counted[:2], n_shards)), ["shard", "block"])
@@ -221,20 +220,38 @@ def _blocks(rows: np.ndarray, shards: np.ndarray) -> list[pa.Array]:
     return [pa.array(blocks.keys(), pa.int32()), pa.array(blocks.values(), pa.binary())]
 
 
-def _requests(trigrams: np.ndarray, keys: pa.Array, n_shards: int) -> pa.RecordBatch:
-    """For each shard, a block of the trigrams that it scores, and the keys of the texts that the block numbers."""
-    shards, blocks, askers = [], [], []
-    # In the order of their last two words, trigrams compress far better than in that of the text.
-    trigrams = trigrams.take(np.argsort(gram_keys(trigrams[1:3])), axis=1)
-    for shard, columns in groups(shards_of(trigrams[1:3], n_shards)):
-        asked = trigrams.take(columns, axis=1)
-        asks = np.bincount(asked[3]) > 0
-        askers.append(np.flatnonzero(asks))
-        asked[3] = np.cumsum(asks)[asked[3]] - 1
-        shards.append(shard)
-        blocks.append(pack(asked))
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, askers)]), keys.take(np.concatenate(askers)))
-    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "block": blocks, "keys": lists})
+def _bundles(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """The trigrams of consecutive texts, about ``WORDS_PER_BUNDLE`` at a time, with those texts' other columns."""
+    remaining = sliced(batches)
+    while True:
+        parts, rows = [], []
+        for batch in remaining:
+            if (trigrams := vocabulary.trigrams(batch["text"])).size:
+                trigrams[3] += sum(map(len, rows))
+                parts.append(trigrams)
+                rows.append(batch.drop_columns("text"))
+            if sum(part.shape[1] for part in parts) >= WORDS_PER_BUNDLE:
+                break
+        if not parts:
+            return
+        yield np.hstack(parts), pa.Table.from_batches(rows)
+
+
+def _requests(bundle: int, trigrams: np.ndarray, keys: pa.ChunkedArray, n_shards: int) -> pa.RecordBatch:
+    """A block of trigrams for each shard that scores any. One of them also carries the keys of the bundle's texts."""
+    shards, blocks = _blocks(trigrams, shards_of(trigrams[1:3], n_shards))
+    carrier = hash(divmod(bundle, 1 << 32)) % len(shards)
+    carried = pa.ListArray.from_arrays((np.arange(len(shards) + 1) > carrier) * len(keys), keys.combine_chunks())
+    return pa.record_batch({"shard": shards, "bundle": [bundle] * len(shards), "block": blocks, "keys": carried})
+
+
+def _sum_answers(answers: pa.Table) -> pa.Table:
+    keys = answers["keys"].combine_chunks().flatten()
+    texts, counts, sizes, is_negative = unpack_all(answers["block"], 4)
+    sums = np.array([np.bincount(texts, part, len(keys)) for part in (counts, np.where(is_negative, -sizes, sizes))])
+    n_trigrams, log_sums = sums[:, sums[0] > 0]
+    scores = {"n_words": n_trigrams.astype(np.int64) - 1, "perplexity": np.exp(-log_sums / n_trigrams * LOG_UNIT)}
+    return pa.table({"key": keys.filter(sums[0] > 0), **scores})
 
 
 def _sum_equal(counted: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coread.llm.columns import row_key, whole_text
 from coread.llm.kneser_ney import KneserNey
 from coread.llm.trigrams import FREQUENT_WORDS, RARE_BUCKETS, Vocabulary
-from coread.operators.lookup import lookup
+from coread.operators.lookup import LookupTable, lookup
 from coread.operators.reshaping import union_all
 from coread.storage.scratch import scratch_path, scratch_scope, store, temporary_path
 
@@ -56,27 +56,27 @@ def classify_by_perplexity(
 
     :param frequent_words: so many words have an id of their own, and all others share ``rare_buckets`` ids.
     """
-    is_trusted = trusted_ids.select(F.col("doc_id").alias("key"), F.lit(True).alias("trusted")).distinct()
-    marked = lookup(documents.select("doc_id", "text", "lang"), F.col("doc_id"), is_trusted)
-    scores = union_all(*(_score_fold(marked, fold, frequent_words, rare_buckets) for fold in range(N_FOLDS)))
+    trust = LookupTable(trusted_ids.select(F.col("doc_id").alias("key"), F.lit(True).alias("trusted")).distinct())
+    scores = union_all(*(_score_fold(documents, trust, fold, frequent_words, rare_buckets) for fold in range(N_FOLDS)))
     language = F.struct(F.col("lang").alias("lang"))
-    scored = marked.select(row_key("text").alias("key"), language.alias("language"), "trusted").distinct().join(scores, "key")
+    keys = documents.select(row_key("text").alias("key"), language.alias("language"))
+    scored = trust.attach(keys, F.col("key.doc_id")).distinct().join(scores, "key")
     judged = lookup(lookup(documents, row_key("text"), scores), language, _limits(scored, cutoff))
     within = F.col("perplexity") <= F.col("max_perplexity")
     return judged.withColumns({"n_words": F.coalesce("n_words", F.lit(0)), "kept": F.coalesce(within, F.lit(False))})
 
 
-def _score_fold(marked: DataFrame, fold: int, frequent_words: int, rare_buckets: int) -> DataFrame:
+def _score_fold(docs: DataFrame, trust: LookupTable, fold: int, frequent_words: int, rare_buckets: int) -> DataFrame:
     """The stored scores of one fold. Its model is removed again before the next is fitted."""
-    spark = marked.sparkSession
+    spark = docs.sparkSession
     in_fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)) == fold
     path = scratch_path(spark, "perplexities")
     with scratch_scope(spark):
         with temporary_path(spark, "training") as training_path:
-            trusted = marked.where(F.col("trusted") & ~in_fold)
+            trusted = trust.attach(docs.where(~in_fold), F.col("doc_id")).where("trusted")
             training = store(trusted.select(whole_text().alias("text")), training_path)
             model = KneserNey.fit(training, Vocabulary.of(training, frequent_words, rare_buckets))
-        texts = marked.where(in_fold).select(row_key("text").alias("key"), whole_text().alias("text"))
+        texts = docs.where(in_fold).select(row_key("text").alias("key"), whole_text().alias("text"))
         return store(model.score(texts), path)
 
 

@@ -103,3 +103,12 @@ def test_the_samples_are_judged_like_their_labels(spark, sample_dir):
     rows, labels = by_id(perplexity_quality(spark, sample_dir)), sample_table(sample_dir, "labels")
     good, bad = (np.mean([rows[row["doc_id"]]["kept"] for row in labels if row["quality"] == label]) for label in (1, 0))
     assert len(rows) == len(sample_table(sample_dir, "documents")) and good >= 0.99 and bad <= 0.2
+
+
+def test_texts_keep_their_scores_across_many_slices_and_bundles(spark):
+    texts = [prose(number, 40_000) for number in range(3)]
+    table = frame(spark, [(key, texts[key % 3]) for key in range(60)], "key long, text string").coalesce(1)
+    training = frame(spark, zip([prose("training", 5000)]), "text string")
+    model = KneserNey.fit(training, Vocabulary.of(training))
+    alone = by_id(model.score(table.where("key < 3")), "key")
+    assert_rows(model.score(table), [(key, 40_000, alone[key % 3]["perplexity"]) for key in range(60)], tolerance=0)

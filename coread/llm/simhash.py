@@ -14,7 +14,6 @@ from coread.graph.components import connected_components, nodes_of
 from coread.llm.columns import row_key, whole_text
 from coread.llm.vantage import spanning_pairs
 from coread.operators.lookup import lookup
-from coread.operators.reshaping import unused_name
 from coread.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -51,6 +50,21 @@ def near_copy_groups(
     id are told apart by their hash. Repeated rows get equal results; :func:`drop_near_copies` leaves only
     one of them. An empty table gives an empty one.
     """
+    return lookup(documents, row_key("text"), _groups(documents, shingle_words, max_distance))
+
+
+def drop_near_copies(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Exactly one row, unchanged, of each of the :func:`near_copy_groups`."""
+    survivors = materialize(_groups(documents, shingle_words, max_distance).where("kept").select("key"))
+    keyed = documents.select(row_key("text").alias("key"), F.struct("*").alias("row"))
+    distinct = keyed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return distinct.join(survivors, "key", "left_semi").select("row.*")
+
+
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The results for each distinct row ``key``."""
     key = row_key("text")
     printed = documents.select(key.alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     printed = materialize(printed.distinct())
@@ -64,23 +78,12 @@ def near_copy_groups(
     )
     firsts = labelled.groupBy(F.col("label").alias("key")).agg(F.min("first").alias("first"))
     firsts = lookup(labelled, F.col("label"), firsts).select(F.col("fingerprint").alias("key"), "first")
-    results = lookup(printed, F.col("fingerprint"), firsts).select(
+    return lookup(printed, F.col("fingerprint"), firsts).select(
         "key",
         "fingerprint",
         F.col("first.key.doc_id").alias("component_id"),
         (F.col("key") == F.col("first.key")).alias("kept"),
     )
-    return lookup(documents, key, results)
-
-
-def drop_near_copies(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """Exactly one row, unchanged, of each of the :func:`near_copy_groups`."""
-    row = unused_name(documents, "row")
-    wrapped = documents.select("doc_id", "text", F.struct("*").alias(row))
-    kept = near_copy_groups(wrapped, shingle_words, max_distance).where("kept")
-    return kept.groupBy("fingerprint").agg(F.min_by(row, F.col(row).cast("string")).alias(row)).select(f"{row}.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

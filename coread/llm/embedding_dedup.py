@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from coread.graph.components import connected_components, lowest_connected
 from coread.llm.batches import rows_as_lists
 from coread.llm.multi_index import MultiIndex, unit_rows
+from coread.llm.sampling import bounded_sample
 from coread.operators.lookup import lookup
 from coread.operators.pairing import tiled_groups
 from coread.storage.scratch import materialize
@@ -131,7 +132,8 @@ def _with_cells(vectors: DataFrame, min_cosine: float, recall: float, max_values
     if width < 2:
         return vectors.withColumn("cells", F.array(F.lit(0).cast("long")))
     rng, n_centroids = np.random.default_rng(0), math.ceil(math.sqrt(n_vectors / per_cell))
-    sample = vectors.orderBy("key").limit(max(min(n_centroids * SAMPLES_PER_CENTROID, max_values // width), 1))
+    n_sampled = max(min(n_centroids * SAMPLES_PER_CENTROID, max_values // width), 1)
+    sample = bounded_sample(vectors.where(F.col("space.width") == width), F.col("key"), n_sampled)
     sample = unit_rows(_matrix(sample.select("embedding").toArrow()["embedding"], width))
     index = MultiIndex.fit(sample, n_centroids, rng)
     n_probes = index.probes_for(sample, min_cosine, recall, rng)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from coread.llm.batches import slices
-from coread.llm.columns import whole_text, words
+from coread.llm.columns import row_key, whole_text, words
 from coread.llm.pii.examples import planted_examples
 from coread.llm.pii.patterns import Span, in_order, pattern_spans
 from coread.llm.pii.segments import ANCHOR, passages
 from coread.llm.pii.semi_markov import SemiMarkovTagger
+from coread.llm.sampling import bounded_sample
 from coread.operators.reshaping import with_fields
 
 SAMPLE_DOCUMENTS = 200
@@ -32,9 +33,9 @@ def fit_tagger(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, s
 
     With annotated examples, use :meth:`SemiMarkovTagger.fit` instead.
     """
-    sample = documents.select("text").orderBy(F.xxhash64(F.lit(seed), "text")).limit(sample_documents)
-    excerpts = sample.select(F.slice(words(whole_text()), 1, SAMPLE_WORDS)).collect()
-    return SemiMarkovTagger.fit(planted_examples([word for (excerpt,) in excerpts for word in excerpt], seed=seed))
+    sample = bounded_sample(documents, row_key("text"), sample_documents, seed)
+    excerpts = sample.select(F.slice(words(whole_text()), 1, SAMPLE_WORDS)).toArrow()[0]
+    return SemiMarkovTagger.fit(planted_examples(pc.list_flatten(excerpts).to_pylist(), seed=seed))
 
 
 def find_personal_data(documents: DataFrame, tagger: SemiMarkovTagger) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from coread.llm.batches import ALPHANUMERIC, SpanHasher, Words, rows_as_lists, sliced, slices
 from coread.llm.columns import whole_text
 from coread.llm.ordinal import OrdinalModel, SparseRows
+from coread.llm.sampling import bounded_sample
 from coread.operators.lookup import lookup
 from coread.operators.reshaping import with_fields
 from coread.storage.scratch import materialize_measured, scratch_scope
@@ -131,7 +132,7 @@ def _feature_matrix(texts: pa.Array, features: pd.Index) -> SparseRows:
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     graded = labels.dropna(subset=["doc_id", "grade"]).groupBy(F.col("doc_id").alias("key"))
-    sample = graded.agg(F.max(F.col("grade").cast("long")).alias("grade")).orderBy(F.xxhash64("key")).limit(max_examples)
+    sample = bounded_sample(graded.agg(F.max(F.col("grade").cast("long")).alias("grade")), F.col("key"), max_examples)
     labelled = lookup(documents.select("doc_id", "text"), F.col("doc_id"), sample).dropna(subset="grade")
     return labelled.groupBy(whole_text().alias("text")).agg(F.max("grade").alias("grade"))
 

@@ -61,8 +61,9 @@ def _winning_paths(pages: DataFrame, paths_per_host: int, min_votes: int) -> Dat
 
     hosted = pages.select(_host_key().alias("key"), "html").where(F.col("key").isNotNull())
     ballots = hosted.select("key", nominate(whole_text("html")).alias("path"))
-    votes = ballots.groupBy("key", "path").agg(F.count("path").alias("votes")).where(F.col("votes") >= max(min_votes, 1))
-    leaders = top_k(votes, ["key"], [F.desc("votes"), "path"], paths_per_host)
+    votes = ballots.groupBy("key", "path").agg(F.count("path").alias("votes"))
+    backed = votes.where(F.col("votes") >= max(min_votes, 1))
+    leaders = top_k(backed, ["key"], [F.desc("votes"), "path"], paths_per_host)
     ranked = leaders.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("pos", "path", "votes"))).alias("ranked"))
     needed = F.col("ranked")[0]["votes"] * MIN_SHARE_OF_WINNER
     return ranked.select("key", F.filter("ranked", lambda leader: leader["votes"] >= needed)["path"].alias("path"))
@@ -71,7 +72,6 @@ def _winning_paths(pages: DataFrame, paths_per_host: int, min_votes: int) -> Dat
 def _extract(html: str, winning_paths: Sequence[int]) -> tuple[str, int, str | None, bool]:
     page = Page(html)
     agreed = next(filter(None, map(page.containers_at, winning_paths)), [])
-    own = page.best_container()
-    containers = agreed or (page.containers_at(own.path) if own else [])
+    containers = agreed or page.own_containers()
     text = page.text_of(containers)
     return text, len(text), containers[0].describe() if containers else None, bool(agreed)

@@ -19,9 +19,10 @@ from typing import NamedTuple
 from xxhash import xxh64_intdigest
 
 CONTAINERS = frozenset("article body center div form main section td".split())
-BLOCKS = CONTAINERS | frozenset(
-    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 "
-    "header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset(
+    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer header hgroup "
+    "hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 # Elements without content, and those of which every page has one whether it says so or not.
 CONTENTLESS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
@@ -52,10 +53,14 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 # Classes that start like this describe a state or a layout, not the element.
 MODIFIER_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
-# How much a container's score counts for the one around it, and what its tag or name adds.
-OUTWARD_DECAY = 0.75
+# How much a container's prose counts for the one around it. Sections are parts of a whole, so theirs counts more.
+OUTWARD_SHARE, SECTION_OUTWARD_SHARE = 0.5, 0.75
+# What a container gains by its tag, by a word of its names, and for the prose that stands beside a title.
 TAG_BONUS = {"article": 2.0, "main": 1.4}
 NAME_BONUS = 1.25
+TITLE_BONUS = 2.0
+# A container is widened to take in its title if that adds no more other prose than a byline would.
+MAX_BYLINE_CHARS = 60
 MIN_MENU_LINKS = 3
 MIN_MENU_LINK_SHARE = 0.8
 
@@ -86,23 +91,33 @@ class Traits(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
+    """An element with what it holds.
+
+    ``has_title`` and the counts of links and characters include its furniture, as they serve to find that.
+    The rest does not: ``own_prose`` lies in no inner container, ``inner_prose`` is what those pass outward,
+    ``body_prose`` is all outside headings, and ``owns_title`` tells of a title beside the own prose.
+    """
+
     tag: str
     traits: Traits
     parent: Element | None
     path: int
     block_depth: int
     in_link: bool = False
-    in_article: bool = False
+    article: Element | None = None
     has_title: bool = False
-    is_furniture: bool = False
     n_links: int = 0
     link_chars: int = 0
     prose_chars: int = 0
-    score: float = 0.0
+    is_furniture: bool = False
+    owns_title: bool = False
+    own_prose: int = 0
+    inner_prose: float = 0.0
+    body_prose: int = 0
 
     @property
     def merit(self) -> float:
-        return self.score * self.traits.bonus
+        return (self.own_prose * (TITLE_BONUS if self.owns_title else 1) + self.inner_prose) * self.traits.bonus
 
     def describe(self) -> str:
         """The generalised path, of which ``path`` is the hash."""
@@ -128,14 +143,26 @@ class Page:
         self.containers = [each for each in self._elements if each.tag in CONTAINERS and not each.is_furniture]
 
     def best_container(self) -> Element | None:
-        """The container with the most prose close at hand, the innermost or last of equals; None without prose."""
-        best = max(reversed(self.containers), key=attrgetter("merit"))
-        return best if best.merit > 0 else None
+        """The container with the most prose close at hand, widened to its article or title; None without prose."""
+        best = around = max(reversed(self.containers), key=attrgetter("merit"))
+        if best.tag == "article" or best.article or not best.merit:
+            return (best.article or best) if best.merit else None
+        while around and around.body_prose <= best.body_prose + MAX_BYLINE_CHARS:
+            if around.owns_title and around.tag in CONTAINERS:
+                return around
+            around = around.parent
+        return best
+
+    def own_containers(self) -> list[Element]:
+        """Where the main text is by the evidence of this page alone."""
+        best = self.best_container()
+        return self.containers_at(best.path) if best else []
 
     def containers_at(self, path: int) -> list[Element]:
-        """All containers with the path if it ends in a name. A bare tag says too little, so then only the best one."""
+        """All sections or named containers with the path. Another bare tag says too little, so then only the best."""
         found = [container for container in self.containers if container.path == path]
-        return [max(found, key=attrgetter("merit"))] if found and found[0].traits.step == found[0].tag else found
+        is_bare = found and found[0].traits.step == found[0].tag != "section"
+        return [max(found, key=attrgetter("merit"))] if is_bare else found
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The text in the containers without their furniture: a line per block, with its white space collapsed."""
@@ -164,7 +191,8 @@ class Page:
                     element.link_chars += n_chars
                 else:
                     element.prose_chars += n_chars
-                    element.score += n_chars
+                    element.own_prose += n_chars
+                    element.body_prose += n_chars
 
     def _start(self, tag: str, attributes: str) -> None:
         stack = self._stack
@@ -181,8 +209,8 @@ class Page:
             parent, traits = stack[-1], _traits(tag, attributes)
             path = xxh64_intdigest(traits.step.encode(), parent.path) >> 1 if tag in CONTAINERS else parent.path
             block_depth = len(stack) if tag in BLOCKS else parent.block_depth
-            in_link, in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
-            element = Element(tag, traits, parent, path, block_depth, in_link, in_article, tag in ("h1", "main"))
+            in_link, article = parent.in_link or tag == "a", parent if parent.tag == "article" else parent.article
+            element = Element(tag, traits, parent, path, block_depth, in_link, article, tag in ("h1", "main"))
             self._depths[tag].append(len(stack))
             stack.append(element)
             self._elements.append(element)
@@ -210,14 +238,26 @@ class Page:
 
     def _score(self) -> None:
         for element in reversed(self._elements[1:]):
-            if not element.is_furniture:
-                element.parent.score += element.score * (OUTWARD_DECAY if element.tag in CONTAINERS else 1)
+            if element.is_furniture:
+                continue
+            parent = element.parent
+            parent.body_prose += 0 if element.tag in HEADINGS else element.body_prose
+            if element.tag in CONTAINERS:
+                share = SECTION_OUTWARD_SHARE if element.tag == "section" else OUTWARD_SHARE
+                parent.inner_prose += share * (element.own_prose + element.inner_prose)
+            else:
+                parent.own_prose += element.own_prose
+                parent.inner_prose += element.inner_prose
+                parent.owns_title |= element.owns_title or element.tag == "h1"
 
 
 def _is_furniture(element: Element, page_prose: int) -> bool:
+    if element.tag == "article" and element.article and element.article.has_title and not element.has_title:
+        # This is how HTML marks a comment on the outer article.
+        return True
     if element.traits.is_furniture:
         # The title block of an article, or a misnamed frame around the whole page, is no furniture after all.
-        frames_article = element.in_article or 2 * element.prose_chars > page_prose
+        frames_article = element.article or 2 * element.prose_chars > page_prose
         return not (element.traits.may_wrap_page and element.has_title and frames_article)
     return (
         element.n_links >= MIN_MENU_LINKS

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from operator import itemgetter
 
 import pytest
 from hypothesis import given
@@ -15,6 +16,7 @@ from tests.made_up import frame
 
 PAGES = "page_id long, url string, html string"
 STORY = "A paragraph that is long enough to be the main thing on any of these small pages."
+UNNAMED_COMMENT = "<div><p>What a reader had to say, in markup that does not give it away at all.</div>"
 FURNITURE = """
     <header><h1>Site</h1></header><nav>Menu</nav><div class="cookie-notice">We use cookies.</div><aside>More</aside>
     <div id="adSlot3">Buy</div><form><label>Name</label><button>Send</button></form><p hidden>Hidden</p>
@@ -26,7 +28,7 @@ FURNITURE = """
 
 def own_text(html):
     page = Page(html)
-    return page.text_of([page.best_container()]) if page.best_container() else ""
+    return page.text_of(page.own_containers())
 
 
 @pytest.mark.parametrize(
@@ -37,20 +39,29 @@ def own_text(html):
         ('<p title="a>b">one<!-- <p>no --> two<style>p{}</style></b></div><img alt=">">', "one two"),
         ("<title>no</title><table><tr><td><h2>one</h2>two<p>three<script>cut off", "one\ntwo\nthree"),
         ("<article><p><b>one<br><p>two</b> more</article><footer>no", "one\ntwo more"),
-        ("<article><header><h1>Title</h1></header><p>See <a href=x>this</a>.<p><a>Link</a></article>", "Title\nSee this.\nLink"),
+        (
+            "<article><header><h1>Title</h1></header><p>See <a href=x>this</a>.<p><a>Link</a></article>",
+            "Title\nSee this.\nLink",
+        ),
         (f"{FURNITURE}<div><p>{STORY}</p>{FURNITURE}<p>End.</div>{FURNITURE}", f"{STORY}\nEnd."),
         (f"<form><div class='has-sidebar'><h1>Title</h1><p>{STORY}</div></form>", f"Title\n{STORY}"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
         ("<div>" * 30_000 + "deep" + "</b>" * 30_000, "deep"),
         (FURNITURE, ""),
+        (f"<div><div><h1>Title</h1><p>{STORY}</div><div>{UNNAMED_COMMENT * 3}</div></div>", f"Title\n{STORY}"),
+        (f"<div><h1>Title</h1><div><div class=text><p>{STORY}</div></div></div><div>Imprint</div>", f"Title\n{STORY}"),
+        (f"<article><h1>Title</h1><div><p>{STORY}</div><article>{UNNAMED_COMMENT}</article>", f"Title\n{STORY}"),
+        (f"<div><section>{STORY}</section><section>End.</section></div>", f"{STORY}\nEnd."),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_the_text_of_a_single_page(html, text):
     assert own_text(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;a!-", "<p>", "</p>", "<div>", "</div>", "<a>", "<td>", "<script>", "<nav>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' &#;a!-", "<p>", "</p>", "<div>", "</div>", "<a>", "<td>", "<script>", "<nav>"]))
+)
 def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line and line == " ".join(line.split()) for line in own_text("".join(pieces)).splitlines())
 
@@ -64,7 +75,7 @@ def test_a_host_corrects_its_misleading_page_and_keeps_several_templates(spark):
     rows += [(8, "//me@a.example./", post(8, "Brief.")), (9, "http://b.example", post(9, "Brief."))]
     rows += [(10, "a.example/other", "<section>Unlike the rest.</section>")]
     found = by_id(extract_main_text(frame(spark, rows, PAGES)), "page_id")
-    assert [(found[number]["text"], found[number]["path"], found[number]["by_consensus"]) for number in range(7, 11)] == [
+    assert [itemgetter("text", "path", "by_consensus")(found[number]) for number in range(7, 11)] == [
         (STORY, "body>main", True),
         ("Brief.", "body>div.c#.k", True),
         (STORY, "body>div.t", False),
@@ -85,4 +96,6 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     found = by_id(page_texts(spark, sample_dir), "page_id")
     for page in sample_table(sample_dir, "pages"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        assert found[page["page_id"]]["text"] == "\n".join(" ".join(unescape(block).split()) for block in blocks if block)
+        assert found[page["page_id"]]["text"] == "\n".join(
+            " ".join(unescape(block).split()) for block in blocks if block
+        )

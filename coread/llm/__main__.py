@@ -20,7 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("output", help="new Parquet folder for the result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)
-    options.query(session_builder(f"coread {options.name}").getOrCreate(), options.data_dir).write.parquet(options.output)
+    spark = session_builder(f"coread {options.name}").getOrCreate()
+    options.query(spark, options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -69,7 +69,7 @@ def near_copy_vectors(
 
     tiles = tiled_groups(visitors, residents, ["space", "cell"], tile_side)
     links = materialize(tiles.applyInArrow(verify, "node long, n_links long, connected long"))
-    labels = connected_components(vectors, links.select(F.col("node").alias("node1"), F.col("connected").alias("node2")))
+    labels = connected_components(vectors, links.select("node", "connected").toDF("node1", "node2"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     found = materialize(vectors.drop("space", "embedding").join(labels, "node").join(counts, "node", "left"))
     smallest = found.groupBy(F.col("label").alias("key")).agg(F.min("first_id").alias("component_id"))
@@ -88,7 +88,7 @@ def measure_recall(linked: DataFrame, is_query: Column, min_cosine: float = MIN_
 
     The true links come from comparing those rows with all others of their label, in tiles.
     """
-    linked = materialize(linked.where(_is_usable()).select("vec_id", "label", "embedding", "n_links", is_query.alias("asks")))
+    linked = materialize(linked.where(_is_usable()).select("label", "embedding", "n_links", is_query.alias("asks")))
     everyone = linked.select(_space().alias("space"), "embedding", "asks")
 
     def count(queries: pa.Table, others: pa.Table) -> pa.Table:
@@ -118,7 +118,8 @@ def _vector_key() -> Column:
 
 def _distinct_vectors(embeddings: DataFrame) -> DataFrame:
     """Each usable vector once, as a numbered ``node`` with its ``copies`` and their ``first_id``."""
-    keyed = embeddings.where(_is_usable()).select(_vector_key().alias("key"), _space().alias("space"), "embedding", "vec_id")
+    usable = embeddings.where(_is_usable())
+    keyed = usable.select(_vector_key().alias("key"), _space().alias("space"), "embedding", "vec_id")
     distinct = keyed.groupBy("key", "space", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )

@@ -67,10 +67,7 @@ class WordWeights:
         (n_preceding,), bigrams, trigrams = np.split(figures, [1, 1 + len(_PROFILE)])
         unigrams = _profiles(np.zeros(np.count_nonzero(n_preceding), int), n_preceding[n_preceding > 0], 1)
         discounts = [_discounts(profiles.sum(axis=1)) for profiles in (unigrams, bigrams, trigrams)]
-        backoffs = [
-            np.divide(discount[1:] @ _classes(profiles), profiles[1], out=np.ones(profiles.shape[1]), where=profiles[1] > 0)
-            for discount, profiles in zip(discounts, (unigrams, bigrams, trigrams))
-        ]
+        backoffs = list(map(_backoffs, discounts, (unigrams, bigrams, trigrams)))
         unigram = _discounted(n_preceding, discounts[0]) / max(n_preceding.sum(), 1) + backoffs[0] / len(n_preceding)
         return cls(unigram, 1 / np.maximum(bigrams[1], 1), backoffs[1], *discounts[1:], backoffs[2][BOUNDARY])
 
@@ -88,7 +85,8 @@ class KneserNey:
     def fit(cls, texts: DataFrame, vocabulary: Vocabulary, words_per_task: int = WORDS_PER_TASK) -> KneserNey:
         """Count every trigram of ``text``; none is pruned. The number of shards grows with the words."""
         context = texts.sparkSession.sparkContext
-        n_shards = max(math.ceil(vocabulary.n_words_seen / WORDS_PER_SHARD), SHARDS_PER_CORE * context.defaultParallelism)
+        needed = math.ceil(vocabulary.n_words_seen / WORDS_PER_SHARD)
+        n_shards = max(needed, SHARDS_PER_CORE * context.defaultParallelism)
         shared = context.broadcast(vocabulary)
         counts = materialize(_count(texts.select("text"), shared, n_shards, words_per_task))
         schema = ", ".join(f"{name} long" for name in ("word", *_WORD_FIGURES))
@@ -185,7 +183,8 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
         shards, blocks = _blocks(np.vstack([counted, classes[:, context_of]]), shards_of(counted[1:3], n_shards))
         yield pa.record_batch({"shard": shards, "trigrams": blocks, "contexts": pa.nulls(len(shards), pa.binary())})
         contexts = pack(np.vstack([counted[:2, first], profiles[1], classes]))
-        yield pa.record_batch({"shard": pa.array([key[0]]), "trigrams": pa.nulls(1, pa.binary()), "contexts": [contexts]})
+        nothing = pa.nulls(1, pa.binary())
+        yield pa.record_batch({"shard": pa.array([key[0]]), "trigrams": nothing, "contexts": [contexts]})
 
     blocks = texts.mapInArrow(count_locally, "shard int, block binary")
     n_salts = _salts_per_shard(texts, vocabulary, n_shards, words_per_task)
@@ -276,8 +275,8 @@ def _word_figures(blocks: pa.Table) -> pa.Table:
     trigrams = unpack_all(blocks["trigrams"], _TRIGRAM_ROWS)
     bigrams, n_preceding = np.unique(gram_keys(trigrams[1:3]), return_counts=True)
     (firsts, lasts), size = np.divmod(bigrams, 1 << ID_BITS), trigrams[1:3].max(initial=0) + 1
-    by_role = np.bincount(lasts, minlength=size), _profiles(firsts, n_preceding, size), _profiles(*trigrams[[1, 3]], size)
-    figures = np.vstack(by_role)
+    as_first, as_middle = _profiles(firsts, n_preceding, size), _profiles(trigrams[1], trigrams[3], size)
+    figures = np.vstack([np.bincount(lasts, minlength=size), as_first, as_middle])
     words = np.flatnonzero(figures.any(axis=0))
     return pa.table([words, *figures.take(words, axis=1)], ["word", *_WORD_FIGURES])
 
@@ -304,5 +303,11 @@ def _discounts(profile: np.ndarray) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
+def _backoffs(discounts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """The share of each context's probability that its discounts leave to the order below; all of an unseen one's."""
+    totals = profiles[1]
+    return np.divide(discounts[1:] @ _classes(profiles), totals, out=np.ones(len(totals)), where=totals > 0)
+
+
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts - discounts[np.minimum(counts, 3)]

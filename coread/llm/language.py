@@ -72,7 +72,7 @@ class LanguageModel:
             for batch in sliced(batches):
                 trigrams, lengths = _trigrams(batch["text"])
                 rows = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-                counts += np.bincount(np.repeat(rows << TRIGRAM_BITS, lengths) + trigrams, minlength=len(counts))
+                np.add.at(counts, np.repeat(rows << TRIGRAM_BITS, lengths) + trigrams, 1)
             yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
         cells, sums = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow().columns
@@ -85,7 +85,7 @@ class LanguageModel:
         return cls(tuple(languages), np.log(np.where(smoothed > 0, smoothed, 1)).astype(np.float32))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text with the weighted log likelihood of each language; all zero if it has no known trigram."""
+        """A row for each text with the weighted log likelihood of each language; zeros if it has no known trigram."""
         trigrams, lengths = _trigrams(texts)
         sums = [np.add.reduceat(row.take(trigrams), np.cumsum(lengths) - lengths) for row in self.log_probabilities]
         return TEXT_WEIGHT * np.array(sums, np.float64).T
@@ -97,12 +97,12 @@ def primary_language(tag: Column) -> Column:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """The pages with, in place of their ``html``, its main ``text`` and ``declared`` language, and the ``host`` of ``url``."""
+    """Replace each ``html`` by its main ``text`` and its ``declared`` language, and add the ``host`` of ``url``."""
 
     @F.arrow_udf("text string, declared string")
     def read(htmls: pa.Array) -> pa.Array:
         parsed = (Page(html.as_py()) for html in htmls)
-        found = [(page.text_of([page.best_container()] if page.best_container() else []), page.language) for page in parsed]
+        found = [(page.text_of(page.own_containers()), page.language) for page in parsed]
         return pa.array(found, pa.struct({"text": pa.string(), "declared": pa.string()}))
 
     return with_fields(pages, read(whole_text("html"))).withColumn("host", host_of(F.col("url"))).drop("html")
@@ -177,7 +177,7 @@ class _Languages:
 
 
 def _host_priors(evidence: DataFrame, languages: _Languages) -> tuple[DataFrame, Column]:
-    """For each host as ``key``, the ``counts`` of its texts' languages and the ``prior`` above it; and the corpus's mix.
+    """Each host as ``key``, with the ``counts`` of its languages and the ``prior`` above it; and the corpus's mix.
 
     A host has one vote in its domain and a domain one under its suffix, however many pages they have.
     """
@@ -215,7 +215,8 @@ def _declaration_likelihoods(evidence: DataFrame, languages: _Languages) -> Colu
     """For each declared language, the chance that a text of each language declares it."""
     size = len(languages.names)
     counts = PRIOR_STRENGTH * (INITIAL_TRUST * np.eye(size) + (1 - INITIAL_TRUST) / size)
-    for declared, seen in evidence.dropna(subset="declared").groupBy("declared").agg(languages.summed("text")).collect():
+    by_declaration = evidence.dropna(subset="declared").groupBy("declared")
+    for declared, seen in by_declaration.agg(languages.summed("text")).collect():
         counts[declared] += seen
     return F.array(*map(F.lit, counts / counts.sum(axis=0)))
 

@@ -46,7 +46,9 @@ class OrdinalModel:
     grades: np.ndarray
 
     @classmethod
-    def fit(cls, features: SparseRows, labels: np.ndarray, l1: float = L1_PENALTY, l2: float = L2_PENALTY) -> OrdinalModel:
+    def fit(
+        cls, features: SparseRows, labels: np.ndarray, l1: float = L1_PENALTY, l2: float = L2_PENALTY
+    ) -> OrdinalModel:
         """Maximize the penalized likelihood. With fewer than two grades, the model always gives the one, or zero."""
         grades, ranks, sizes = np.unique(labels, return_inverse=True, return_counts=True)
         n_weights = features.shape[1]
@@ -81,7 +83,9 @@ class OrdinalModel:
         return -np.diff(self.exceeding(scores), prepend=1, append=0)
 
 
-def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Limited-memory BFGS with backtracking, until a step gains next to nothing.
 
     :param loss: gives the value and the gradient.

@@ -57,15 +57,18 @@ FORMS = {
         "«N# {Word} {street}»", "«N## {Word} {Word} {street}»", "at «N### {Word} {street}»", "«N## {Word} {street}»",
         "«N {Word} {street}»", "«N# rue {Word}»", "«Calle {Word} N#»",
     ),
-    "birthday": ("born «19##-0N-1#»", "born on «1#/0N/19##»", "born on «19##-0N-2#»", "DOB: «0N/2#/19##»", "birth: «1#.0N.19##»"),
+    "birthday": (
+        "born «19##-0N-1#»", "born on «1#/0N/19##»", "born on «19##-0N-2#»", "DOB: «0N/2#/19##»", "birth: «1#.0N.19##»",
+    ),
 }
 LOOK_ALIKES = (
-    "N", "N#", "N##", "N###", "N####", "N#####", "in 19##", "20##", "N.#", "version N.#", "Version N.#.", "^^ N.#", "version N",
-    "vN.#.##", "N.##.#", "$N#.##", "N,###", "N#,###,###", "N#%", "1#:##", "0#:##:##", "20##-0N-1#", "on 1#/0N/20##",
-    "on 20##-0N-2#", "19##-20##", "pages N#-N##", "N# {word}", "N## {Word}", "N# {Word} {Word}", "{Word} N#", "{Word} N, 20##",
-    "(19##)", "[N#]", "ISBN 978-#-###-#####-#", "ISBN 978##########", "order N#######", "N#th", "^^N#", "{word}N", "N#kg",
-    "commit {hex40}", "@{word}", "N + N# = N#", "+N#", "N###.N##.N###.#", "3##.4##.N#.5##", "N.#.#.#.#", "the name {word}",
-    "name of {Word}", "name is {word}", "name. {Word}", "password {word}", "password. {Word}", "password is {word} {word}",
+    "N", "N#", "N##", "N###", "N####", "N#####", "in 19##", "20##", "N.#", "version N.#", "Version N.#.", "^^ N.#",
+    "version N", "vN.#.##", "N.##.#", "$N#.##", "N,###", "N#,###,###", "N#%", "1#:##", "0#:##:##", "20##-0N-1#",
+    "on 1#/0N/20##", "on 20##-0N-2#", "19##-20##", "pages N#-N##", "N# {word}", "N## {Word}", "N# {Word} {Word}",
+    "{Word} N#", "{Word} N, 20##", "(19##)", "[N#]", "ISBN 978-#-###-#####-#", "ISBN 978##########", "order N#######",
+    "N#th", "^^N#", "{word}N", "N#kg", "commit {hex40}", "@{word}", "N + N# = N#", "+N#", "N###.N##.N###.#",
+    "3##.4##.N#.5##", "N.#.#.#.#", "the name {word}", "name of {Word}", "name is {word}", "name. {Word}",
+    "password {word}", "password. {Word}", "password is {word} {word}",
 )
 FILLERS = {
     "byte": tuple(map(str, range(256))),

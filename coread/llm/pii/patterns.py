@@ -36,7 +36,10 @@ def pattern_spans(text: str) -> list[Span]:
     """The matches of the four patterns that pass their checks."""
     checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     numbers = (
-        Span(*match.span(), kind) for kind, pattern, check in checks for match in pattern.finditer(text) if check(match[0])
+        Span(*match.span(), kind)
+        for kind, pattern, check in checks
+        for match in pattern.finditer(text)
+        if check(match[0])
     )
     return in_order([*_emails(text), *numbers])
 

@@ -96,7 +96,8 @@ class Segments:
         anchors = [(match.start(), match[0].isalpha()) for match in _ANCHOR.finditer(self.text)]
         positions, is_cue = np.array(anchors, int).reshape(-1, 2).T
         anchored = np.searchsorted(self.ends, positions, "right")
-        self._n_marks, self._n_cues = (_running(np.bincount(anchored[is_cue == cue], minlength=len(self))) for cue in (0, 1))
+        self._n_marks = _running(np.bincount(anchored[is_cue == 0], minlength=len(self)))
+        self._n_cues = _running(np.bincount(anchored[is_cue == 1], minlength=len(self)))
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -127,7 +128,8 @@ class Segments:
         inside = _Token(*(running[stop] - running[first] for running in self._counts))
         digits_before, digits_through = self._n_digits[self.starts[first]], self._n_digits[self.ends[last]]
         n_digits, has_letter = np.minimum(digits_through - digits_before, 24), inside.has_letter > 0
-        luhn_sum = self._luhn_sums[digits_through % 2, digits_through] - self._luhn_sums[digits_through % 2, digits_before]
+        parity = digits_through % 2
+        luhn_sum = self._luhn_sums[parity, digits_through] - self._luhn_sums[parity, digits_before]
         is_card_sized = (n_digits >= 13) & (n_digits <= 19) & ~has_letter
         n_gaps = self._n_gaps[stop] - self._n_gaps[first + 1]
         magnitude = np.minimum(np.log2(self.ends[last] - self.starts[first]).astype(int), 5)

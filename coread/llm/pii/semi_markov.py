@@ -67,7 +67,8 @@ class SemiMarkovTagger:
         path = self._best_path(self._promising(segments))
         while path.before:
             number = int(np.searchsorted(segments.borders, path.first, "right")) - 1
-            start, end = (int(at - segments.offsets[number]) for at in (segments.starts[path.first], segments.ends[path.stop - 1]))
+            offset = segments.offsets[number]
+            start, end = int(segments.starts[path.first] - offset), int(segments.ends[path.stop - 1] - offset)
             yield number, Span(start, end, KINDS[path.kind])
             path = path.before
 
@@ -95,7 +96,8 @@ class SemiMarkovTagger:
         for first, starting in groupby(entities, key=attrgetter("first")):
             settled = max([settled, *(path for path in running if path.stop < first)], key=closed)
             running = [path for path in running if path.stop >= first]
-            arrivals = [(closed(settled), OUTSIDE, settled), *((p.score, p.kind, p) for p in running if p.stop == first)]
+            adjoining = [(path.score, path.kind, path) for path in running if path.stop == first]
+            arrivals = [(closed(settled), OUTSIDE, settled), *adjoining]
             for entity in starting:
                 options = ((score + self.transitions[label, entity.kind], path) for score, label, path in arrivals)
                 score, before = max(options, key=lambda option: option[0])
@@ -135,7 +137,8 @@ class Lattice:
     def likelihood(self, tagger: SemiMarkovTagger) -> tuple[float, np.ndarray, np.ndarray]:
         """The log likelihood of the true labellings, and its slopes in the ``used`` weights and the transitions."""
         scores, transitions = tagger.scores(self.features).astype(float), tagger.transitions
-        (arrived, entering), (remaining, leaving) = self._forward(scores, transitions), self._backward(scores, transitions)
+        arrived, entering = self._forward(scores, transitions)
+        remaining, leaving = self._backward(scores, transitions)
         log_totals = remaining[self._origins, OUTSIDE]
         shift = log_totals[self._example_of, None]
         marginals = np.exp((entering - shift)[self.first, :OUTSIDE] + scores + remaining[self.stop, :OUTSIDE])

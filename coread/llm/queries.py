@@ -67,7 +67,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links to near copies of the same label, and its group."""
-    return near_copy_vectors(read_table(spark, data_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+    groups = near_copy_vectors(read_table(spark, data_dir, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", "kept")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 LENGTH_PADDING = 50
 TOXIC_GRADES = 3
 
+# The marks and spaces of Latin-1, of general punctuation, and of East Asian scripts.
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _VERDICT = "expected_severity double, severity long, grade_probabilities array<double>, toxic_probability double"
 
 
@@ -105,7 +107,7 @@ class _Terms:
     """The words of some texts, with the features of each distinct word."""
 
     def __init__(self, texts: pa.Array) -> None:
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]", " ")
+        plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
         self.words = words = Words.of(plain, ALPHANUMERIC)
         hasher = SpanHasher(words.data)
         self.term_of_word, hashes = pd.factorize(hasher(words.starts, words.ends))
@@ -144,7 +146,7 @@ def _telling_features(examples: DataFrame, n_toxic: int, n_all: int, max_feature
         for batch in batches:
             parts = pa.Table.from_batches([_tally(part) for part in sliced([batch])])
             sums = parts.group_by("feature", use_threads=False).aggregate([("having", "sum"), ("toxic", "sum")])
-            yield from sums.select(["feature", "having_sum", "toxic_sum"]).rename_columns(parts.column_names).to_batches()
+            yield from sums.rename_columns({"having_sum": "having", "toxic_sum": "toxic"}).to_batches()
 
     def x_log_x(count: Column) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)))
@@ -180,7 +182,8 @@ def _collect_matrix(examples: DataFrame, features: pd.Index) -> tuple[SparseRows
         for batch in sliced(batches):
             matrix = _feature_matrix(batch["text"], features)
             offsets = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
-            lists = [pa.ListArray.from_arrays(offsets, part) for part in (matrix.columns.astype(np.int32), matrix.values)]
+            parts = matrix.columns.astype(np.int32), matrix.values
+            lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
             yield pa.record_batch([batch["order"], batch["grade"], *lists], ["order", "grade", "columns", "values"])
 
     schema = "order long, grade long, columns array<int>, values array<double>"

@@ -41,7 +41,9 @@ def odd_rows() -> list[tuple]:
     """Documents with a null in every column, empty and very long texts, repeated rows and a reused id."""
     rows = [(number, prose(number), "en", f"s{number % 3}") for number in range(24)]
     rows += [rows[0], rows[0], (1, prose("reused id"), "en", "s1"), (30, rows[2][1], "en", "s0")]
-    rows += [(None, prose("no id"), "en", "s0"), (31, None, "en", "s0"), (32, "", "en", "s1"), (33, " \n\t", "en", "s2")]
+    rows += [
+        (None, prose("no id"), "en", "s0"), (31, None, "en", "s0"), (32, "", "en", "s1"), (33, " \n\t", "en", "s2")
+    ]
     rows += [(34, prose("no language"), None, "s0"), (35, prose("no source"), "en", None), (None, None, None, None)]
     rows += [(36, prose("long", 150_000), "en", "s1"), (37, "x" * 300_000, "en", "s2"), (38, "\0 📖 é", "en", "s2")]
     return [(*row, len(row[1]) if row[1] else None) for row in rows]

@@ -29,7 +29,9 @@ def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98) & (labels[:, None] == labels)
     first = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return sorted((key, n - 1, first[key], first[key] == key) for key, n in zip(ids.tolist(), linked.sum(axis=1).tolist()))
+    return sorted(
+        (key, n - 1, first[key], first[key] == key) for key, n in zip(ids.tolist(), linked.sum(axis=1).tolist())
+    )
 
 
 def test_the_traversal_visits_the_cells_in_the_order_of_their_distance():
@@ -63,9 +65,17 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (None, [1.0, 0.0], 1)]
     expected = [(key, 0, key, True) for key, _, _ in rows]
-    rows += [(30, [1e-40, 0.0], 1), (30, [1e-40, 0.0], 1), (31, [3e38, 1e37], 1), (32, [1.0, 0.0, 0.0], 1), (33, [2.0, 0.0, 0.1], 1)]
+    rows += [
+        (30, [1e-40, 0.0], 1),
+        (30, [1e-40, 0.0], 1),
+        (31, [3e38, 1e37], 1),
+        (32, [1.0, 0.0, 0.0], 1),
+        (33, [2.0, 0.0, 0.1], 1),
+    ]
     expected += [(30, 2, 30, True), (30, 2, 30, True), (31, 2, 30, False), (32, 1, 32, True), (33, 1, 32, False)]
-    found = records(near_copy_vectors(with_clashing_columns(frame(spark, rows, EMBEDDINGS), "n_links", "kept", "space")))
+    found = records(
+        near_copy_vectors(with_clashing_columns(frame(spark, rows, EMBEDDINGS), "n_links", "kept", "space"))
+    )
     assert sorted((tuple(row[name] for name in RESULT) for row in found), key=repr) == sorted(expected, key=repr)
     assert near_copy_vectors(frame(spark, [], EMBEDDINGS)).isEmpty()
 

@@ -40,7 +40,11 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 
 
 def test_the_posterior_is_the_product_worked_out_by_hand(spark, model):
-    rows = [("short", "er", "en", "a.site.de"), ("same host", "schung", "en", "a.site.de"), ("sibling", "eau", None, "b.site.de")]
+    rows = [
+        ("short", "er", "en", "a.site.de"),
+        ("same host", "schung", "en", "a.site.de"),
+        ("sibling", "eau", None, "b.site.de"),
+    ]
     rows.append(("other domain", "thing", "fr", "other.de"))
     texts = np.exp(model.log_likelihoods(pa.array([row[1] for row in rows])))
     own, same_host, sibling, other_domain = texts = texts / texts.sum(axis=1, keepdims=True)
@@ -88,5 +92,7 @@ def test_held_out_samples_get_their_language(spark, sample_dir):
 def test_the_report_covers_every_page_and_document(spark, sample_dir):
     rows = records(text_languages(spark, sample_dir))
     pages = [row for row in rows if row["doc_id"] is None]
-    assert [len(pages), len(rows) - len(pages)] == [len(sample_table(sample_dir, name)) for name in ("pages", "documents")]
+    assert [len(pages), len(rows) - len(pages)] == [
+        len(sample_table(sample_dir, name)) for name in ("pages", "documents")
+    ]
     assert np.mean([row["language"] == row["declared"] for row in pages]) >= 0.99

@@ -4,7 +4,16 @@ from random import Random
 
 from coread.llm.line_rules import LineRules, clean_lines
 from coread.llm.queries import line_quality
-from tests.llm.made_up import by_id, documents, odd_rows, prose, records, sample_table, split_words, with_clashing_columns
+from tests.llm.made_up import (
+    by_id,
+    documents,
+    odd_rows,
+    prose,
+    records,
+    sample_table,
+    split_words,
+    with_clashing_columns,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -25,7 +34,9 @@ def assert_counts(row, text):
 
 
 def test_the_counts_of_random_texts_with_every_kind_of_space(spark):
-    rng, pieces = Random(1), ["a ", "a ", "a ", "b ", "a\n", "📖", "<|", "\n", "\r", "\x0b", "\t", "\xa0", "\x1c", "\x85"]
+    rng, pieces = Random(1), [
+        "a ", "a ", "a ", "b ", "a\n", "📖", "<|", "\n", "\r", "\x0b", "\t", "\xa0", "\x1c", "\x85"
+    ]
     texts = ["".join(rng.choices(pieces[: rng.randint(3, 14)], k=rng.randint(0, 60))) for _ in range(400)]
     for row in records(clean_lines(documents(spark, texts))):
         assert_counts(row, row["text"])
@@ -35,9 +46,18 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
     broken = {
         "navigation": ["Home | News | About us | Contact", "Shop > Books > Crime", "« Previous page"],
         "boilerplate": ["© 2020 Example. All rights reserved.", "This site uses cookies."],
-        "punctuation": ["BUY!! NOW!! AND!! SAVE!! LOTS!! OF!! MONEY!!", "Posted by admin", "a### b$$$ c%%% d&&& e*** f."],
+        "punctuation": [
+            "BUY!! NOW!! AND!! SAVE!! LOTS!! OF!! MONEY!!", "Posted by admin", "a### b$$$ c%%% d&&& e*** f."
+        ],
     }
-    fine = ["", "Really?", "“Yes.”", "Tom & Jo pay $5, or 3% more.", "a line of prose that simply breaks off", "A | B is a union."]
+    fine = [
+        "",
+        "Really?",
+        "“Yes.”",
+        "Tom & Jo pay $5, or 3% more.",
+        "a line of prose that simply breaks off",
+        "A | B is a union.",
+    ]
     body = "\n".join([prose(1, 200), *fine])
     texts = ["\n".join([*lines, body]) for lines in broken.values()] + [f"{body}\nReally?\n\nReally?"]
     rows = by_id(clean_lines(documents(spark, texts)))
@@ -49,7 +69,9 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
 
 def test_a_loss_at_the_limit_is_allowed_and_one_beyond_it_is_not(spark):
     line = "a b c d e f g h i."
-    rows = by_id(clean_lines(documents(spark, [f"{line}\n{'x' * 10}", f"{line}\n{'x' * 11}"]), LineRules(max_lost_share=0.5)))
+    rows = by_id(
+        clean_lines(documents(spark, [f"{line}\n{'x' * 10}", f"{line}\n{'x' * 11}"]), LineRules(max_lost_share=0.5))
+    )
     assert [(rows[number]["base_failed"], rows[number]["kept"]) for number in (0, 1)] == [(False, True), (False, False)]
 
 

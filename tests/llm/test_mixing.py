@@ -37,7 +37,9 @@ def assert_mixed(rows):
 @pytest.fixture
 def three_sources(spark):
     sources = ["small"] * 5 + ["medium"] * 20 + ["large"] * 175
-    return frame(spark, [(key, "word", source) for key, source in enumerate(sources)], "doc_id long, text string, source string")
+    return frame(
+        spark, [(key, "word", source) for key, source in enumerate(sources)], "doc_id long, text string, source string"
+    )
 
 
 def taken_by_source(mixed):

@@ -50,7 +50,9 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_room():
 def test_the_leftovers_of_different_partitions_are_merged(spark):
     sequences = records(pack_documents(documents(spark, ["one two three"] * 8).repartition(4), pad_id=7))
     assert [(row["n_tokens"], len(row["ids"]) // 4, len(row["pieces"])) for row in sequences] == [(32, 32, 8)]
-    (padded,) = records(pack_documents(documents(spark, [prose(1, 0), None, ""]), sequence_length=6, end_id=9, pad_id=7))
+    (padded,) = records(
+        pack_documents(documents(spark, [prose(1, 0), None, ""]), sequence_length=6, end_id=9, pad_id=7)
+    )
     assert np.frombuffer(padded["ids"], "<u4").tolist() == [9, 9, 9, 7, 7, 7]
 
 

@@ -10,7 +10,7 @@ from coread.llm.kneser_ney import DEFAULT_DISCOUNTS, KneserNey
 from coread.llm.perplexity import classify_by_perplexity
 from coread.llm.queries import perplexity_quality
 from coread.llm.trigrams import Vocabulary, pack, unpack
-from tests.comparison import assert_rows
+from tests.comparison import as_rows, assert_rows
 from tests.llm.made_up import by_id, odd_rows, prose, records, sample_table, split_words, with_clashing_columns
 from tests.made_up import frame
 
@@ -77,7 +77,9 @@ def test_blocks_survive_packing(limit):
 
 
 def test_each_language_is_cut_by_its_own_quantile(spark):
-    narrow = [" ".join(["ja", "nein", "doch"][(number * place) % 3] for place in range(40 + number)) for number in range(60)]
+    narrow = [
+        " ".join(["ja", "nein", "doch"][(number * place) % 3] for place in range(40 + number)) for number in range(60)
+    ]
     rows = [(prose(number), "en") for number in range(120)] + [(text, "xx") for text in narrow]
     # Made-up junk, and a text that is fine in one language but filed under the other.
     rows += [(prose("junk").replace(" ", "### "), "en"), (prose("fine"), "en"), (prose("fine"), "xx")]
@@ -101,7 +103,9 @@ def test_odd_rows_no_trusted_text_and_an_empty_table(odd_documents, no_documents
 
 def test_the_samples_are_judged_like_their_labels(spark, sample_dir):
     rows, labels = by_id(perplexity_quality(spark, sample_dir)), sample_table(sample_dir, "labels")
-    good, bad = (np.mean([rows[row["doc_id"]]["kept"] for row in labels if row["quality"] == label]) for label in (1, 0))
+    good, bad = (
+        np.mean([rows[row["doc_id"]]["kept"] for row in labels if row["quality"] == label]) for label in (1, 0)
+    )
     assert len(rows) == len(sample_table(sample_dir, "documents")) and good >= 0.99 and bad <= 0.2
 
 
@@ -110,5 +114,5 @@ def test_texts_keep_their_scores_across_many_slices_and_bundles(spark):
     table = frame(spark, [(key, texts[key % 3]) for key in range(60)], "key long, text string").coalesce(1)
     training = frame(spark, zip([prose("training", 5000)]), "text string")
     model = KneserNey.fit(training, Vocabulary.of(training))
-    alone = by_id(model.score(table.where("key < 3")), "key")
-    assert_rows(model.score(table), [(key, 40_000, alone[key % 3]["perplexity"]) for key in range(60)], tolerance=0)
+    alone = dict(as_rows(model.score(table.where("key < 3")).drop("n_words")))
+    assert_rows(model.score(table), [(key, 40_000, alone[key % 3]) for key in range(60)], tolerance=0)

@@ -41,10 +41,14 @@ def test_the_decisions_of_each_stage_take_effect(spark, corpus_dir):
     assert {row[0] for row in odd_rows()} - good.keys() == {31, 32, 33, 37, 38} and JUNK not in good
     assert good - distinct == {0: 2, 30: 1, NEAR_COPY: 1} and masked == distinct
     changed = [row for row in outputs[2] if row not in outputs[1]]
-    assert [(row["doc_id"], "[EMAIL]" in row["text"], row["n_chars"] - len(row["text"])) for row in changed] == [(PRIVATE, True, 0)]
+    assert [
+        (row["doc_id"], "[EMAIL]" in row["text"], row["n_chars"] - len(row["text"])) for row in changed
+    ] == [(PRIVATE, True, 0)]
     assert all(row in outputs[2] for row in outputs[3]) and max(mixed[key] for key in mixed if key != 1) == 3
     encoder = encoder_for(read_definition())
-    assert sum(piece["length"] for piece in outputs[4]) == sum(len(encoder.encode(row["text"])) + 1 for row in outputs[3])
+    assert sum(piece["length"] for piece in outputs[4]) == sum(
+        len(encoder.encode(row["text"])) + 1 for row in outputs[3]
+    )
     assert Counter(piece["doc_id"] for piece in outputs[4] if not piece["start"]) == mixed
 
     def contents(pieces):

@@ -64,7 +64,9 @@ def test_the_samples_match_brute_force(spark, sample_root):
     ids, values = np.array(list(prints)), np.array(list(prints.values()), np.uint64)
     links = [(one, other) for one, value in zip(prints, values) for other in ids[np.bitwise_count(values ^ value) <= 3]]
     assert any(prints[one] != prints[other] for one, other in links)
-    expected = [(key, f"{prints[key]:016x}", first, key == first) for key, first in smallest_reachable(prints, links).items()]
+    expected = [
+        (key, f"{prints[key]:016x}", first, key == first) for key, first in smallest_reachable(prints, links).items()
+    ]
     assert sorted(as_rows(simhash_groups(spark, sample_dir))) == sorted(expected)
 
 
@@ -80,8 +82,12 @@ def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     rows = records(near_copy_groups(clashing))
     assert len(rows) == len(odd_rows())
     assert all(row["fingerprint"] % 2**64 == plain_fingerprint(row["text"]) for row in rows)
-    assert {(row["doc_id"], row["component_id"]) for row in rows if not row["kept"]} == {(30, 2), (32, 31), (33, 31), (None, 31)}
+    assert {
+        (row["doc_id"], row["component_id"]) for row in rows if not row["kept"]
+    } == {(30, 2), (32, 31), (33, 31), (None, 31)}
     survivors = records(drop_near_copies(clashing))
-    assert sorted(plain_fingerprint(row["text"]) for row in survivors) == sorted({row["fingerprint"] % 2**64 for row in rows})
+    assert sorted(
+        plain_fingerprint(row["text"]) for row in survivors
+    ) == sorted({row["fingerprint"] % 2**64 for row in rows})
     assert list(survivors[0]) == clashing.columns and survivors[0]["KEPT"] == "mine"
     assert near_copy_groups(no_documents).isEmpty()

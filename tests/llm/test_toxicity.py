@@ -54,7 +54,9 @@ def test_held_out_samples_are_judged_like_their_labels(spark, sample_root):
     assert {row["severity"] for row in rows} == {0, 1, 2, 3} and (np.diff(model.regression.thresholds) > 0).all()
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1)], [(0, 0), (0, 1), (2, 1), (3, 0), (31, 0), (36, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 0), (1, None), (None, 1)], [(0, 0), (0, 1), (2, 1), (3, 0), (31, 0), (36, 0)]]
+)
 def test_odd_rows_odd_labels_and_an_empty_table(spark, odd_documents, no_documents, labels):
     clashing = with_clashing_columns(odd_documents, "toxic", "severity", "grade")
     model = ToxicityModel.fit(clashing, frame(spark, labels, LABELS))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from random import Random
 
 from coread.llm.pii.patterns import Span, luhn_remainder
-from coread.llm.pii.segments import ANCHOR, TITLES
+from coread.llm.pii.segments import ANCHOR, KEY_PREFIXES, TITLES
 from coread.llm.pii.semi_markov import Example
 
 N_EXAMPLES = 4000
@@ -47,7 +47,8 @@ FORMS = {
     "secret": (
         'token = "«{hex40}»"', 'token = "«{hex40}»"', "api_key=«{mixed40}»", 'secret: "«{mixed40}»"',
         "Bearer «{mixed64}»", "password: «{word}##»", "password is «{mixed12}»", "password = '«{Word}#{word}»'",
-        "key «sk-{mixed40}»", "«{word}_{mixed40}»", "key = «^^^^#^^#^^^^^##^^^^^»",
+        "key «sk-{mixed40}»", "«{word}_{mixed40}»", "key = «^^^^#^^#^^^^^##^^^^^»", "password=«{hex24}»",
+        "«{prefix}^^^#^^^^^^^#^^^^»", "«{prefix}^^^^^^^^^^^^^^^^»",
     ),
     "name": (
         "{title}. «{Word}»", "{title}. «{Word} {Word}»", "{title} «{Word} {Word}»", "{title} «{Word}»",
@@ -69,11 +70,13 @@ LOOK_ALIKES = (
     "N#th", "^^N#", "{word}N", "N#kg", "commit {hex40}", "@{word}", "N + N# = N#", "+N#", "N###.N##.N###.#",
     "3##.4##.N#.5##", "N.#.#.#.#", "the name {word}", "name of {Word}", "name is {word}", "name. {Word}",
     "password {word}", "password. {Word}", "password is {word} {word}",
+    "N# ^^^^^^^^^^^^^^^^^^", "name ^^^^^^^^^^^^^^^^^^",
 )
 FILLERS = {
     "byte": tuple(map(str, range(256))),
     "tld": ("com", "de", "edu", "fr", "net", "org"),
     "title": TITLES,
+    "prefix": KEY_PREFIXES,
     "street": ("Ave", "Avenue", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street", "Way"),
 }
 # Words to plant among, besides those of the corpus.

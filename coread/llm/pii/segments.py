@@ -1,8 +1,8 @@
 """The segments of a text that could be personal data, each with features of its whole span.
 
-A candidate has a bounded number of tokens, stays on one line, and holds a digit or an at sign, or follows
-closely on a cue such as a title. Text far from any such anchor has no candidates, so only the passages
-around anchors are tokenized.
+A candidate has a bounded number of tokens, stays on one line, and holds a digit, an at sign or a key's
+prefix, or follows closely on a cue such as a title. Text far from any such anchor has no candidates, so
+only the passages around anchors are tokenized.
 """
 
 from __future__ import annotations
@@ -22,11 +22,16 @@ MAX_TOKENS = 16
 MAX_GAPS = 7
 CUE_REACH = 4
 PASSAGE_MARGIN = 120
+# A token of this length is known by its first few characters.
+LONG_TOKEN, PREFIX_LENGTH = 16, 4
 FEATURE_BITS = 18
 
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+CUES = (*TITLES, "Name", "name", "Password", "password", "passwd")
+# How the ids of cloud access keys begin. They need not hold any digit.
+KEY_PREFIXES = ("AKIA", "ASIA")
 # Written so that both Python's and Arrow's regular expressions read it alike.
-ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(TITLES)}|[Nn]ame|[Pp]assword|passwd)\b"
+ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(CUES)}|(?:{'|'.join(KEY_PREFIXES)})[A-Z]{{16}})\b"
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
@@ -93,7 +98,7 @@ class Segments:
         self._n_digits = _running(is_digit)
         self._luhn_sums = np.array([_running(np.where(parity == odd, doubled, digits)) for odd in (0, 1)])
 
-        anchors = [(match.start(), match[0].isalpha()) for match in _ANCHOR.finditer(self.text)]
+        anchors = [(match.start(), match[0] in CUES) for match in _ANCHOR.finditer(self.text)]
         positions, is_cue = np.array(anchors, int).reshape(-1, 2).T
         anchored = np.searchsorted(self.ends, positions, "right")
         self._n_marks = _running(np.bincount(anchored[is_cue == 0], minlength=len(self)))
@@ -181,17 +186,20 @@ def _running(values: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1 << 16)
 def _describe(token: str) -> _Token:
-    is_number, is_word = token.isascii() and token.isdigit(), token.isalnum()
+    is_number, is_word, is_long = token.isascii() and token.isdigit(), token.isalnum(), len(token) >= LONG_TOKEN
     if is_number:
         outline, size = "9", min(len(token), 20)
+    elif is_word and is_long and not (token.isalpha() and token[1:].islower()):
+        outline, size = "long A9" if token.isupper() else "long a9", min(len(token).bit_length(), 6)
     elif token.isalpha():
         outline, size = "a" if token.islower() else "Aa" if token.istitle() else "A" if token.isupper() else "aA", 0
     elif is_word:
-        outline, size = "a9" if len(token) < 16 else "long a9", min(len(token).bit_length(), 6)
+        outline, size = "a9", len(token).bit_length()
     else:
         outline, size = token, 0
     shape = f"{outline} {size}"
-    hashes = (crc32(text.encode()) for text in (token.lower() if token.isalpha() else shape, shape, outline))
+    word = token[:PREFIX_LENGTH] if is_long and not is_number else token.lower() if token.isalpha() else shape
+    hashes = (crc32(text.encode()) for text in (word, shape, outline))
     return _Token(
         *hashes,
         is_word=is_word or token == "\0",

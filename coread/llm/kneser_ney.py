@@ -33,7 +33,7 @@ from coread.llm.batches import groups, sliced
 from coread.llm.trigrams import BOUNDARY, ID_BITS, Vocabulary, gram_keys, pack, shards_of, unpack, unpack_all
 from coread.storage.scratch import materialize
 
-WORDS_PER_SHARD = 1_000_000
+WORDS_PER_SHARD = 500_000
 WORDS_PER_TASK = 5_000_000
 WORDS_PER_BUNDLE = 1_000_000
 SHARDS_PER_CORE = 2

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from coread.graph.components import connected_components, lowest_connected
 from coread.llm.batches import rows_as_lists
 from coread.llm.multi_index import MultiIndex, unit_rows
+from coread.llm.results import with_results
 from coread.llm.sampling import bounded_sample
 from coread.operators.lookup import lookup
 from coread.operators.pairing import tiled_groups
@@ -78,7 +79,7 @@ def near_copy_vectors(
         "key", (n_links + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(embeddings, _vector_key(), results).withColumns(
+    return with_results(embeddings, _vector_key(), results).withColumns(
         {"n_links": n_links, "component_id": component_id, "kept": component_id.eqNullSafe(F.col("vec_id"))}
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coread.llm.columns import WORD, row_key
+from coread.llm.results import with_results
 from coread.operators.lookup import lookup
 from coread.operators.ranking import rank_rows
 from coread.operators.reshaping import unused_name
@@ -52,7 +53,7 @@ def mix_sources(
     results = drawn.select(
         "key", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")
     )
-    return lookup(documents, key, results)
+    return with_results(documents, key, results)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coread.llm.columns import row_key, whole_text
 from coread.llm.kneser_ney import KneserNey
+from coread.llm.results import with_results
 from coread.llm.trigrams import FREQUENT_WORDS, RARE_BUCKETS, Vocabulary
 from coread.operators.lookup import LookupTable, lookup
 from coread.operators.reshaping import union_all
@@ -61,7 +62,7 @@ def classify_by_perplexity(
     language = F.struct(F.col("lang").alias("lang"))
     keys = documents.select(row_key("text").alias("key"), language.alias("language"))
     scored = trust.attach(keys, F.col("key.doc_id")).distinct().join(scores, "key")
-    judged = lookup(lookup(documents, row_key("text"), scores), language, _limits(scored, cutoff))
+    judged = lookup(with_results(documents, row_key("text"), scores), language, _limits(scored, cutoff))
     within = F.col("perplexity") <= F.col("max_perplexity")
     return judged.withColumns({"n_words": F.coalesce("n_words", F.lit(0)), "kept": F.coalesce(within, F.lit(False))})
 

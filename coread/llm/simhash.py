@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from coread.graph.components import connected_components, nodes_of
 from coread.llm.columns import row_key, whole_text
+from coread.llm.results import with_results
 from coread.llm.vantage import spanning_pairs
 from coread.operators.lookup import lookup
 from coread.storage.scratch import materialize
@@ -50,7 +51,7 @@ def near_copy_groups(
     id are told apart by their hash. Repeated rows get equal results; :func:`drop_near_copies` leaves only
     one of them. An empty table gives an empty one.
     """
-    return lookup(documents, row_key("text"), _groups(documents, shingle_words, max_distance))
+    return with_results(documents, row_key("text"), _groups(documents, shingle_words, max_distance))
 
 
 def drop_near_copies(
@@ -58,7 +59,9 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the :func:`near_copy_groups`."""
     survivors = materialize(_groups(documents, shingle_words, max_distance).where("kept").select("key"))
-    keyed = documents.select(row_key("text").alias("key"), F.struct("*").alias("row"))
+    # With exactly the type of the stored key, one shuffle of the texts serves both the grouping and the join.
+    key = row_key("text").cast(survivors.schema["key"].dataType)
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     distinct = keyed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return distinct.join(survivors, "key", "left_semi").select("row.*")
 

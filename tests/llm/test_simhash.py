@@ -91,3 +91,8 @@ def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     ) == sorted({row["fingerprint"] % 2**64 for row in rows})
     assert list(survivors[0]) == clashing.columns and survivors[0]["KEPT"] == "mine"
     assert near_copy_groups(no_documents).isEmpty()
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark_at_scale, sample_dir, capsys):
+    drop_near_copies(spark_at_scale.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2, "one for the texts and one for the keys that survive"

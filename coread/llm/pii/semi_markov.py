@@ -52,8 +52,8 @@ class SemiMarkovTagger:
         """Train by AdaGrad on short texts with their true spans. A span that is no candidate counts as outside."""
         tagger = cls(np.zeros((1 << FEATURE_BITS, len(KINDS)), np.float32), np.zeros((OUTSIDE + 1, OUTSIDE + 1)))
         weight_squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
-        steps = range(0, len(examples), EXAMPLES_PER_STEP)
-        for lattice in [Lattice(examples[start : start + EXAMPLES_PER_STEP]) for start in steps] * epochs:
+        for start in [*range(0, len(examples), EXAMPLES_PER_STEP)] * epochs:
+            lattice = Lattice(examples[start : start + EXAMPLES_PER_STEP])
             _, weight_slopes, transition_slopes = lattice.likelihood(tagger)
             weight_squares[lattice.used] += weight_slopes**2
             transition_squares += transition_slopes**2

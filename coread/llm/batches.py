@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The working arrays take some thirty times the bytes of the text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # For each byte value, whether it can be part of a word.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))

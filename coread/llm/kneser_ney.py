@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from coread.llm.batches import groups, sliced
-from coread.llm.trigrams import BOUNDARY, ID_BITS, Vocabulary, gram_keys, pack, shards_of, unpack, unpack_all
+from coread.llm.trigrams import BOUNDARY, Vocabulary, gram_ids, gram_keys, pack, shards_of, unpack, unpack_all
 from coread.storage.scratch import materialize
 
 WORDS_PER_SHARD = 500_000
@@ -168,21 +168,21 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trigrams, _ in _bundles(batches, vocabulary.value):
-            trigrams[3] = 1
-            counted = _sum_equal(trigrams)
-            yield pa.record_batch(_blocks(counted, shards_of(counted[:2], n_shards)), ["shard", "block"])
+            keys, counts = np.unique(gram_keys(trigrams[:3]), return_counts=True)
+            ids = gram_ids(keys, 3)
+            yield pa.record_batch(_blocks(shards_of(ids[:2], n_shards), *ids, counts), ["shard", "block"])
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"shard": pa.array([key[0]]), "block": [pack(_sum_blocks(batches))]})
+        yield pa.record_batch({"shard": pa.array([key[0]]), "block": [pack(np.vstack(_sum_blocks(batches)))]})
 
     def complete(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = _sum_blocks(batches)
-        _, first, context_of = np.unique(gram_keys(counted[:2]), return_index=True, return_inverse=True)
-        profiles = _profiles(context_of, counted[3], len(first))
-        classes = _classes(profiles)
-        shards, blocks = _blocks(np.vstack([counted, classes[:, context_of]]), shards_of(counted[1:3], n_shards))
+        ids, counts = _sum_blocks(batches)
+        starts = _run_starts(gram_keys(ids[:2]))
+        classes = np.add.reduceat([counts == 1, counts == 2, counts > 2], starts, axis=1, dtype=np.int32)
+        of_own_context = np.repeat(classes, np.diff(starts, append=len(counts)), axis=1)
+        shards, blocks = _blocks(shards_of(ids[1:], n_shards), *ids, counts, *of_own_context)
         yield pa.record_batch({"shard": shards, "trigrams": blocks, "contexts": pa.nulls(len(shards), pa.binary())})
-        contexts = pack(np.vstack([counted[:2, first], profiles[1], classes]))
+        contexts = pack(np.vstack([ids[:2, starts], np.add.reduceat(counts, starts), classes]))
         nothing = pa.nulls(1, pa.binary())
         yield pa.record_batch({"shard": pa.array([key[0]]), "trigrams": nothing, "contexts": [contexts]})
 
@@ -213,9 +213,9 @@ def _of_shard(values: np.ndarray) -> Column:
     return F.lit(values)[F.col("shard")]
 
 
-def _blocks(rows: np.ndarray, shards: np.ndarray) -> list[pa.Array]:
-    """The shards that any columns are meant for, and a block of the columns of each."""
-    blocks = {shard: pack(rows.take(columns, axis=1)) for shard, columns in groups(shards)}
+def _blocks(shards: np.ndarray, *rows: np.ndarray) -> list[pa.Array]:
+    """The shards that any columns of the rows are meant for, and a block of the columns of each."""
+    blocks = {shard: pack(np.array([row[columns] for row in rows])) for shard, columns in groups(shards)}
     return [pa.array(blocks.keys(), pa.int32()), pa.array(blocks.values(), pa.binary())]
 
 
@@ -238,7 +238,7 @@ def _bundles(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
 
 def _requests(bundle: int, trigrams: np.ndarray, keys: pa.ChunkedArray, n_shards: int) -> pa.RecordBatch:
     """A block of trigrams for each shard that scores any. One of them also carries the keys of the bundle's texts."""
-    shards, blocks = _blocks(trigrams, shards_of(trigrams[1:3], n_shards))
+    shards, blocks = _blocks(shards_of(trigrams[1:3], n_shards), *trigrams)
     carrier = hash(divmod(bundle, 1 << 32)) % len(shards)
     carried = pa.ListArray.from_arrays((np.arange(len(shards) + 1) > carrier) * len(keys), keys.combine_chunks())
     return pa.record_batch({"shard": shards, "bundle": [bundle] * len(shards), "block": blocks, "keys": carried})
@@ -253,28 +253,30 @@ def _sum_answers(answers: pa.Table) -> pa.Table:
     return pa.table({"key": keys.filter(sums[0] > 0), **scores})
 
 
-def _sum_equal(counted: np.ndarray) -> np.ndarray:
-    """Columns of three ids and a count, with each trigram once and in order."""
-    _, first, trigram_of = np.unique(gram_keys(counted[:3]), return_index=True, return_inverse=True)
-    return np.vstack([counted[:3, first], np.bincount(trigram_of, counted[3], len(first)).astype(np.int64)])
+def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the summed counts of the blocks' distinct trigrams, in order.
 
+    They are summed batch by batch, so that memory follows the distinct trigrams and not their copies.
+    """
+    keys = counts = np.empty(0, np.int64)
+    for batch in batches:
+        arrived = unpack_all(batch["block"], 4)
+        keys, counts = np.append(keys, gram_keys(arrived[:3])), np.append(counts, arrived[3])
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys[order])
+        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+    return gram_ids(keys, 3), counts
 
-def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """Sum blocks of counts as they arrive, so that memory follows the distinct trigrams and not their copies."""
-    parts, n_unsummed = [], 0
-    for block in (block for batch in batches for block in batch["block"]):
-        parts.append(unpack(block.as_py()))
-        n_unsummed += parts[-1].shape[1]
-        if n_unsummed > WORDS_PER_SHARD:
-            parts, n_unsummed = [_sum_equal(np.hstack(parts))], 0
-    return _sum_equal(np.hstack(parts))
+
+def _run_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(sorted_keys, prepend=-1))
 
 
 def _word_figures(blocks: pa.Table) -> pa.Table:
     """What a shard adds to the ``_WORD_FIGURES`` of each word."""
     trigrams = unpack_all(blocks["trigrams"], _TRIGRAM_ROWS)
     bigrams, n_preceding = np.unique(gram_keys(trigrams[1:3]), return_counts=True)
-    (firsts, lasts), size = np.divmod(bigrams, 1 << ID_BITS), trigrams[1:3].max(initial=0) + 1
+    (firsts, lasts), size = gram_ids(bigrams, 2), trigrams[1:3].max(initial=0) + 1
     as_first, as_middle = _profiles(firsts, n_preceding, size), _profiles(trigrams[1], trigrams[3], size)
     figures = np.vstack([np.bincount(lasts, minlength=size), as_first, as_middle])
     words = np.flatnonzero(figures.any(axis=0))

@@ -6,7 +6,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import count
 from pathlib import Path
 
@@ -33,9 +33,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._ranked = _as_ranked_merges(json.loads(definition))
 
     def encode(self, text: str) -> np.ndarray:
@@ -43,6 +41,13 @@ class TextEncoder:
             return self._encode_generally(text)
         return np.concatenate([self._encode_passage(passage) for passage in _passages(text)], dtype=ID_TYPE)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _encode_passage(self, passage: str) -> np.ndarray:
         if len(passage) > 2 * _PASSAGE_CHARS:
             # An endless run of white space would overflow the stack of tiktoken's pattern matcher.

@@ -81,6 +81,12 @@ def gram_keys(ids: np.ndarray) -> np.ndarray:
     return keys
 
 
+def gram_ids(keys: np.ndarray, n_words: int) -> np.ndarray:
+    """The inverse of :func:`gram_keys`."""
+    shifts = range(ID_BITS * (n_words - 1), -1, -ID_BITS)
+    return np.stack([(keys >> shift).astype(np.int32) & ((1 << ID_BITS) - 1) for shift in shifts])
+
+
 def shards_of(bigrams: np.ndarray, n_shards: int) -> np.ndarray:
     return (scramble(gram_keys(bigrams)) % np.uint64(n_shards)).astype(np.int32)
 

@@ -15,6 +15,7 @@ from coread.sources.books import decode_attributes, project_attributes
 from coread.sources.events import POSITIONAL_FIELDS, READ_FIELDS, SERVER_TIME, decode_events, field_maps
 from coread.sources.stage_files import dictionary_entries, list_members
 from coread.sources.tables import Tables
+from coread.sources.text_files import by_day
 from coread.storage.scratch import materialize, scratch_path, store
 
 SHOWN_ATTRIBUTES = ("name", "author", "category", "status", "cover")
@@ -23,7 +24,7 @@ SHOWN_ATTRIBUTES = ("name", "author", "category", "status", "cover")
 def decode_read_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every log line as named fields, written to ``output`` by day."""
     events = decode_events(Tables(spark, data_dir).log(), [*POSITIONAL_FIELDS, SERVER_TIME, *READ_FIELDS])
-    return store(events.drop("line"), output or scratch_path(spark, "events"), partition_by="ds")
+    return store(by_day(events.drop("line")), output or scratch_path(spark, "events"), partition_by="ds")
 
 
 def event_field_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,14 @@ def stream_day_folders(spark: SparkSession, root: str, **options: str) -> DataFr
     return source.text(root).select("ds", F.col("value").alias("line"))
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Cluster rows by ``ds`` into tasks of even size, so that not every task writes a file for every day."""
+    return rows.hint("rebalance", "ds")
+
+
 def write_day_folders(log: DataFrame, root: str, days: Days | None = None) -> None:
     """Add lines to the folders of their days. Each of ``days`` gets a folder even without lines."""
-    log.select("ds", "line").write.mode("append").partitionBy("ds").text(root)
+    by_day(log.select("ds", "line")).write.mode("append").partitionBy("ds").text(root)
     if days:
         folder = Folder(log.sparkSession, root)
         for name in {f"ds={day}" for day in days} - set(folder.names()):

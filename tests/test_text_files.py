@@ -31,6 +31,12 @@ def test_days_without_lines_give_an_empty_log(spark, log_root, days):
     assert log.isEmpty()
 
 
+def test_scattered_lines_make_few_files(spark, tmp_path):
+    log = frame(spark, [(day, str(number)) for day in MAY for number in range(40)], "ds date, line string")
+    write_day_folders(log.repartition(8), str(tmp_path))
+    assert len(list(tmp_path.glob("ds=*/part-*"))) == len(MAY)
+
+
 def test_a_day_without_a_folder_fails_unless_skipped(spark, log_root):
     with pytest.raises(FileNotFoundError, match="2019-05-05"):
         read_day_folders(spark, log_root, Days(MAY[3], MAY[4]))

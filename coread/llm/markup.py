@@ -145,8 +145,10 @@ class Page:
     def best_container(self) -> Element | None:
         """The container with the most prose close at hand, widened to its article or title; None without prose."""
         best = around = max(reversed(self.containers), key=attrgetter("merit"))
-        if best.tag == "article" or best.article or not best.merit:
-            return (best.article or best) if best.merit else None
+        if not best.merit:
+            return None
+        if best.article or best.tag == "article":
+            return best.article or best
         while around and around.body_prose <= best.body_prose + MAX_BYLINE_CHARS:
             if around.owns_title and around.tag in CONTAINERS:
                 return around

@@ -45,7 +45,7 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 def sample_root() -> str:
     """The folder that holds the sample tables at several scales."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

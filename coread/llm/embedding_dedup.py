@@ -23,7 +23,7 @@ from coread.llm.multi_index import MultiIndex, unit_rows
 from coread.llm.results import with_results
 from coread.llm.sampling import bounded_sample
 from coread.operators.lookup import lookup
-from coread.operators.pairing import tiled_groups
+from coread.operators.pairing import TILE_SIDE, tiled_groups
 from coread.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ MIN_COSINE = 0.98
 TARGET_RECALL = 0.995
 MAX_SAMPLE_VALUES = 8_000_000
 SAMPLES_PER_CENTROID = 256
-VECTORS_PER_CELL = 128
-TILE_SIDE = 1024
+# With its visitors, an ordinary cell of this size fits into one tile.
+VECTORS_PER_CELL = 64
 
 _LINKS = pa.schema({"node": pa.int64(), "n_links": pa.int64(), "connected": pa.int64()})
 

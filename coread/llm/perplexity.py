@@ -17,12 +17,14 @@ from coread.llm.kneser_ney import KneserNey
 from coread.llm.results import with_results
 from coread.llm.trigrams import FREQUENT_WORDS, RARE_BUCKETS, Vocabulary
 from coread.operators.lookup import LookupTable, lookup
-from coread.operators.reshaping import union_all
+from coread.operators.reshaping import union_all, unused_name
 from coread.storage.scratch import scratch_path, scratch_scope, store, temporary_path
 
 N_FOLDS = 2
 # Log perplexities are rounded to so many decimals before their quantiles are taken, which bounds a language's state.
 QUANTILE_DECIMALS = 2
+# A text of a few endless words is not short: its length is at least one word for so many bytes.
+MAX_BYTES_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -30,13 +32,16 @@ class Cutoff:
     """Where a language's documents are cut, in terms of the perplexities of its trusted ones.
 
     :param quantile: the quantile of those perplexities that serves as the yardstick.
-    :param slack: the factor by which a document may exceed it. Short, good texts scatter widely.
+    :param slack: the factor by which a document may exceed it.
     :param min_trusted: a language with fewer trusted texts takes the quantile of all its texts instead.
+    :param word_scatter: how far the log probabilities of single words scatter. The mean over a short text is
+        uncertain, so each text is also allowed one standard error for its length.
     """
 
     quantile: float = 0.95
     slack: float = 2.5
     min_trusted: int = 10
+    word_scatter: float = 2.5
 
 
 def classify_by_perplexity(
@@ -48,8 +53,8 @@ def classify_by_perplexity(
 ) -> DataFrame:
     """Score every ``text`` with a Kneser-Ney trigram model of all documents whose ``doc_id`` is trusted.
 
-    Adds ``n_words``, ``perplexity``, the ``max_perplexity`` of its ``lang``, and ``kept`` where that is not
-    exceeded. Copies of a text count once towards the quantiles.
+    Adds ``n_words``, ``perplexity``, the ``max_perplexity`` for its ``lang`` and length, and ``kept`` where that
+    is not exceeded. Copies of a text count once towards the quantiles.
 
     A null or empty text has no perplexity and is rejected. Null is a language like any other. Texts of any
     length are scored whole, and equal texts get equal scores. Without any trusted text all words are equally
@@ -62,9 +67,14 @@ def classify_by_perplexity(
     language = F.struct(F.col("lang").alias("lang"))
     keys = documents.select(row_key("text").alias("key"), language.alias("language"))
     scored = trust.attach(keys, F.col("key.doc_id")).distinct().join(scores, "key")
-    judged = lookup(with_results(documents, row_key("text"), scores), language, _limits(scored, cutoff))
-    within = F.col("perplexity") <= F.col("max_perplexity")
-    return judged.withColumns({"n_words": F.coalesce("n_words", F.lit(0)), "kept": F.coalesce(within, F.lit(False))})
+    n_bytes = unused_name(documents, "n_bytes")
+    sized = documents.withColumn(n_bytes, F.octet_length("text"))
+    judged = lookup(with_results(sized, row_key("text"), scores), language, _limits(scored, cutoff))
+    n_words = F.coalesce("n_words", F.lit(0))
+    length = F.greatest(n_words, F.col(n_bytes) / MAX_BYTES_PER_WORD)
+    limit = F.col("max_perplexity") * F.exp(cutoff.word_scatter / F.sqrt(length + 1))
+    kept = F.coalesce(F.col("perplexity") <= limit, F.lit(False))
+    return judged.withColumns({"n_words": n_words, "max_perplexity": limit, "kept": kept}).drop(n_bytes)
 
 
 def _score_fold(docs: DataFrame, trust: LookupTable, fold: int, frequent_words: int, rare_buckets: int) -> DataFrame:
@@ -82,7 +92,7 @@ def _score_fold(docs: DataFrame, trust: LookupTable, fold: int, frequent_words:
 
 
 def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """The ``max_perplexity`` of each language."""
+    """The ``max_perplexity`` of each language's long texts."""
     texts = scored.groupBy("language", "key.content").agg(
         F.round(F.log(F.min("perplexity")), QUANTILE_DECIMALS).alias("level"), F.max("trusted").alias("trusted")
     )

@@ -29,6 +29,9 @@ RARE_BUCKETS = 32_768
 class Vocabulary:
     """Numbers every possible word: the most frequent ones by rank, and all others by their hash.
 
+    The second, third and each further time that a word stands in a row is a word of its own. Trigrams
+    alone cannot see how long such a run is, and would find a thousand times "the" likelier than any prose.
+
     Its size is a setting of the model and does not grow with the corpus, so it may be broadcast.
     """
 
@@ -44,7 +47,7 @@ class Vocabulary:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hashes = np.concatenate([Words.of(part["text"]).hashes() for part in sliced([batch])])
+                hashes = np.concatenate([_token_hashes(Words.of(part["text"])) for part in sliced([batch])])
                 yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
         counts = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -62,7 +65,7 @@ class Vocabulary:
         The boundary id stands before the first word and after the last. A text without words has no trigrams.
         """
         words = Words.of(texts)
-        hashes = words.hashes()
+        hashes = _token_hashes(words)
         ranks = self.frequent.get_indexer(hashes)
         ids = 1 + np.where(ranks >= 0, ranks, len(self.frequent) + hashes % self.rare_buckets)
         stream = np.full(len(ids) + 2 * len(texts) + 2, BOUNDARY, np.int32)
@@ -115,3 +118,10 @@ def unpack(block: bytes) -> np.ndarray:
 def unpack_all(blocks: Iterable[pa.BinaryScalar], n_rows: int) -> np.ndarray:
     """The columns of all blocks that are not null, side by side."""
     return np.hstack([np.empty((n_rows, 0), np.int32), *(unpack(block.as_py()) for block in blocks if block.is_valid)])
+
+
+def _token_hashes(words: Words) -> np.ndarray:
+    """The hash of each word, plus the number of times that it stands right before itself in its text."""
+    hashes, places = words.hashes(), np.arange(len(words.starts))
+    starts_run = (hashes != np.roll(hashes, 1)) | (np.diff(words.owners(), prepend=-1) > 0)
+    return hashes + (places - np.maximum.accumulate(places * starts_run))

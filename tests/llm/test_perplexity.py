@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coread.llm.kneser_ney import DEFAULT_DISCOUNTS, KneserNey
-from coread.llm.perplexity import classify_by_perplexity
+from coread.llm.perplexity import Cutoff, classify_by_perplexity
 from coread.llm.queries import perplexity_quality
 from coread.llm.trigrams import Vocabulary, pack, unpack
 from tests.comparison import as_rows, assert_rows
@@ -30,7 +31,8 @@ class PlainKneserNey:
 
     @staticmethod
     def trigrams(text):
-        words = [None, None, *split_words(text), None]
+        numbered = (word for _, run in groupby(split_words(text)) for word in enumerate(run))
+        words = [None, None, *numbered, None]
         return list(zip(words, words[1:], words[2:]))
 
     def probability(self, context, word):
@@ -63,13 +65,18 @@ def test_sharded_scores_equal_the_textbook_model(spark, words_per_task):
 
 
 def test_rare_words_share_ids_that_frequent_words_do_not_have(spark):
-    vocabulary = Vocabulary.of(frame(spark, zip(["a a a b b c"]), "text string"), frequent_words=2, rare_buckets=1)
+    vocabulary = Vocabulary.of(frame(spark, zip(["a b a b a c"]), "text string"), frequent_words=2, rare_buckets=1)
     assert vocabulary.trigrams(pa.array(["b a", "", "c z"])).T.tolist() == [
         *([0, 0, 2, 0], [0, 2, 1, 0], [2, 1, 0, 0]),
         *([0, 0, 3, 2], [0, 3, 3, 2], [3, 3, 0, 2]),
     ]
 
 
+def test_each_repeat_in_a_row_is_a_word_of_its_own_within_its_text(spark):
+    vocabulary = Vocabulary.of(frame(spark, zip(["a a a", "a a", "a"]), "text string"))
+    assert vocabulary.trigrams(pa.array(["a a a", "", "a a"]))[2].tolist() == [1, 2, 3, 0, 1, 2, 0]
+
+
 @pytest.mark.parametrize("limit", [2, 2**9, 2**21, 2**32, 2**40])
 def test_blocks_survive_packing(limit):
     rows = np.random.default_rng(1).integers(limit, size=(3, 1000))
@@ -89,6 +96,18 @@ def test_each_language_is_cut_by_its_own_quantile(spark):
     assert judged[181]["perplexity"] == judged[182]["perplexity"]
 
 
+def test_runs_of_a_common_word_go_and_short_texts_get_more_room(spark):
+    (common, _), *_ = Counter(split_words(prose("common", 2000))).most_common()
+    # Made-up spam, and good texts of two words.
+    texts = [*map(prose, range(200)), " ".join([common] * 300), *(prose(-number, 2) for number in range(1, 100))]
+    table = frame(spark, [(*row, "en") for row in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = by_id(classify_by_perplexity(table, table.where(F.col("doc_id") < 200)))
+    assert [number for number in range(201) if not judged[number]["kept"]] == [200]
+    room = math.exp(Cutoff.word_scatter * (1 / math.sqrt(3) - 1 / math.sqrt(81)))
+    assert judged[201]["max_perplexity"] == pytest.approx(judged[0]["max_perplexity"] * room)
+    assert any(row["kept"] and row["perplexity"] > judged[0]["max_perplexity"] for row in judged.values())
+
+
 def test_odd_rows_no_trusted_text_and_an_empty_table(odd_documents, no_documents):
     clashing = with_clashing_columns(odd_documents, "perplexity", "kept", "trusted")
     for trusted in (odd_documents, no_documents):
@@ -106,7 +125,7 @@ def test_the_samples_are_judged_like_their_labels(spark, sample_dir):
     good, bad = (
         np.mean([rows[row["doc_id"]]["kept"] for row in labels if row["quality"] == label]) for label in (1, 0)
     )
-    assert len(rows) == len(sample_table(sample_dir, "documents")) and good >= 0.99 and bad <= 0.2
+    assert len(rows) == len(sample_table(sample_dir, "documents")) and good >= 0.995 and bad <= 0.2
 
 
 def test_texts_keep_their_scores_across_many_slices_and_bundles(spark):

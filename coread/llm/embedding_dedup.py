@@ -3,6 +3,9 @@
 Every distinct vector lives in one cell of the index and visits the cells nearest to it. There it is
 compared exactly with the residents, in tiles of bounded size. A tile reports how many links each of its
 vectors has and one edge that connects it, never the pairs themselves.
+
+A large group of near copies would still take the square of its size. Where it fits into a ball within which
+everything links, its members are counted instead, and compared only with the vectors outside that ball.
 """
 
 from __future__ import annotations
@@ -18,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.graph.components import connected_components, lowest_connected
+from coread.llm.balls import NO_BALL, Balls
 from coread.llm.batches import rows_as_lists
 from coread.llm.multi_index import MultiIndex, unit_rows
 from coread.llm.results import with_results
 from coread.llm.sampling import bounded_sample
 from coread.operators.lookup import lookup
 from coread.operators.pairing import TILE_SIDE, tiled_groups
+from coread.operators.reshaping import with_fields
 from coread.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -61,15 +66,13 @@ def near_copy_vectors(
     """
     vectors = _distinct_vectors(embeddings)
     indexed = materialize(_with_cells(vectors, min_cosine, target_recall, max_sample_values, vectors_per_cell))
-    common = ("space", "node", "copies", "embedding")
-    visitors = indexed.select(*common, F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
-    residents = indexed.select(*common, "cells", F.col("cells")[0].alias("cell"))
 
     def verify(visiting: pa.Table, residing: pa.Table) -> pa.Table:
         return _links_in_tile(visiting, residing, min_cosine)
 
-    tiles = tiled_groups(visitors, residents, ["space", "cell"], tile_side)
-    links = materialize(tiles.applyInArrow(verify, "node long, n_links long, connected long"))
+    tiles = tiled_groups(*_visitors_and_residents(indexed), ["space", "cell", "ball"], tile_side)
+    compared = tiles.applyInArrow(verify, "node long, n_links long, connected long")
+    links = materialize(compared.unionByName(_links_in_balls(indexed)))
     labels = connected_components(vectors, links.select("node", "connected").toDF("node1", "node2"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     found = materialize(vectors.drop("space", "embedding").join(labels, "node").join(counts, "node", "left"))
@@ -128,11 +131,11 @@ def _distinct_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _with_cells(vectors: DataFrame, min_cosine: float, recall: float, max_values: int, per_cell: int) -> DataFrame:
-    """Fit an index whose grid suits the largest label, and add the ``cells`` that each vector visits."""
+    """Fit an index whose grid suits the largest label. Add the ``cells`` that each vector visits, and its ``ball``."""
     largest = vectors.groupBy("space").count().orderBy(F.desc("count"), "space").select("space.width", "count").first()
     width, n_vectors = largest or (0, 0)
     if width < 2:
-        return vectors.withColumn("cells", F.array(F.lit(0).cast("long")))
+        return vectors.withColumns({"cells": F.array(F.lit(0).cast("long")), "ball": F.lit(NO_BALL).cast("long")})
     rng, n_centroids = np.random.default_rng(0), math.ceil(math.sqrt(n_vectors / per_cell))
     n_sampled = max(min(n_centroids * SAMPLES_PER_CENTROID, max_values // width), 1)
     sample = bounded_sample(vectors.where(F.col("space.width") == width), F.col("key"), n_sampled)
@@ -140,14 +143,37 @@ def _with_cells(vectors: DataFrame, min_cosine: float, recall: float, max_values
     index = MultiIndex.fit(sample, n_centroids, rng)
     n_probes = index.probes_for(sample, min_cosine, recall, rng)
     logger.info("each vector visits %d of %d cells", n_probes, index.n_cells)
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    balls = Balls.fit(sample, index.nearest_cells(sample, 1)[:, 0], min_cosine)
+    shared_index, shared_balls = map(vectors.sparkSession.sparkContext.broadcast, (index, balls))
 
-    @F.arrow_udf("array<long>")
-    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("cells array<long>, ball long")
+    def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield rows_as_lists(shared.value.nearest_cells(unit_rows(_matrix(batch, width)), n_probes))
-
-    return vectors.withColumn("cells", cells("embedding"))
+            units, has_width = unit_rows(_matrix(batch, width)), pc.list_value_length(batch).to_numpy() == width
+            cells = rows_as_lists(shared_index.value.nearest_cells(units, n_probes))
+            ball = np.where(has_width, shared_balls.value.holding(units), NO_BALL)
+            yield pa.StructArray.from_arrays([cells, ball], ["cells", "ball"])
+
+    return with_fields(vectors, locate("embedding"))
+
+
+def _visitors_and_residents(indexed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who meets whom in each ``cell``. Its residents are parted by ``ball``, and nobody visits their own ball."""
+    common, home, place = ("space", "node", "copies", "embedding"), F.col("cells")[0], F.struct("space", "cell")
+    residents = indexed.select(*common, "ball", "cells", home.alias("cell"))
+    visits = indexed.select(*common, "ball", home.alias("home"), F.explode("cells").alias("cell"))
+    by_place = residents.where(F.col("ball") != NO_BALL).groupBy(place.alias("key"))
+    visits = lookup(visits, place, by_place.agg(F.collect_set("ball").alias("balls")))
+    others = F.array_remove(F.coalesce("balls", F.array()), F.col("ball"))
+    return visits.select(*common, "home", "cell", F.explode(F.array_append(others, NO_BALL)).alias("ball")), residents
+
+
+def _links_in_balls(indexed: DataFrame) -> DataFrame:
+    """What :func:`_links_in_tile` would find among the members of each ball that share a label."""
+    members = indexed.where(F.col("ball") != NO_BALL).select(F.struct("space", "ball").alias("key"), "node", "copies")
+    totals = members.groupBy("key").agg(F.sum("copies").alias("n_members"), F.min("node").alias("connected"))
+    n_links = F.col("n_members") - F.col("copies")
+    return lookup(members, F.col("key"), totals).select("node", n_links.alias("n_links"), "connected")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

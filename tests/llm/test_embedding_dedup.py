@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coread.llm import embedding_dedup
+from coread.llm.balls import NO_BALL, Balls
 from coread.llm.embedding_dedup import measure_recall, near_copy_vectors
 from coread.llm.multi_index import MultiIndex, unit_rows
 from coread.llm.queries import embedding_groups
+from coread.operators.pairing import tiled_groups
 from tests.comparison import as_rows
 from tests.llm.made_up import records, sample_table, smallest_reachable, with_clashing_columns
 from tests.made_up import frame
@@ -60,6 +63,31 @@ def test_recall_follows_its_target_and_no_link_is_false(spark, target, least, mo
     assert measure_recall(linked, F.col("vec_id") % 5 == 0) == pytest.approx(found[::5, 1].sum() / true[::5, 1].sum())
 
 
+def test_any_two_members_of_a_ball_link():
+    angles = np.linspace(0, 1, 2000)
+    arc = np.column_stack([np.cos(angles), np.sin(angles)])
+    balls = Balls.fit(arc, (angles * 4).astype(int), 0.98).holding(arc)
+    assert len(set(balls)) > 4 and NO_BALL in balls
+    assert (arc @ arc.T)[(balls[:, None] == balls) & (balls != NO_BALL)].min() >= 0.98
+
+
+def test_a_large_group_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+    rng, comparisons = np.random.default_rng(2), []
+    # A tight group under two labels, a fringe that links with parts of it, scattered vectors, and exact copies.
+    noise = np.repeat([0.005, 0.035, 10], [1200, 40, 200])[:, None]
+    vectors = (unit_rows(np.ones((1, 32))) + noise * rng.normal(size=(len(noise), 32))).astype(np.float32).tolist()
+    rows = [(number, vector, int(number % 10 == 0)) for number, vector in enumerate(vectors + vectors[:30])]
+
+    def counting(visitors, residents, keys, tile_side):
+        comparisons.append(visitors.select(*keys).join(residents.select(*keys), keys).count())
+        return tiled_groups(visitors, residents, keys, tile_side)
+
+    monkeypatch.setattr(embedding_dedup, "tiled_groups", counting)
+    found = near_copy_vectors(frame(spark, rows, EMBEDDINGS), target_recall=1)
+    assert sorted(as_rows(found.select(*RESULT))) == brute_force(rows)
+    assert comparisons == [(1296**2 - 1080**2) + (144**2 - 120**2)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -1,3 +1,6 @@
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -108,3 +111,15 @@ def test_upserts_and_deletes_also_across_compaction(spark, tmp_path, monkeypatch
         table.upsert(frame(spark, rows.items(), SCHEMA), delete=frame(spark, zip(deleted), "key string"))
         expected = {key: n for key, n in expected.items() if key not in deleted} | rows
         assert_rows(table.read(), expected.items())
+
+
+def test_a_local_session_without_a_checkpoint_folder_leaves_none_behind(tmp_path):
+    script = """
+from coread.session import session_builder
+from coread.storage.scratch import scratch_path
+
+print(scratch_path(session_builder("bare").master("local[1]").getOrCreate(), "table"))
+"""
+    bare = os.environ | {"TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path)}
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], env=bare)
+    assert f"{tmp_path}/coread-" in printed.decode() and not list(tmp_path.glob("coread-*"))

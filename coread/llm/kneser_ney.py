@@ -8,11 +8,15 @@ discounts and of the counts of all trigrams that start with ``u v``:
 The lower orders have the same form, but count the different words that came before an n-gram. A trigram
 is stored, with what gives its ``M``, in the shard of its last two words. That shard thus also knows the
 bigram's count, and it holds the factor ``M / T`` that those two words contribute to the next position.
-So each word of a document is scored by a single shard, and the shards' sums simply add up. Only figures
-per vocabulary id, which are bounded, are broadcast.
+So each word of a document is scored by a single shard, and the shards' sums simply add up.
+
+Only the figures of the frequent words are broadcast. Pairs that end in the same rare word share a shard, so
+that shard sees all trigrams with the word in the middle while counting, and all that end in it while scoring.
+It thus knows the word's own count, and the factor ``M / T`` that the word alone contributes to the next position.
 
 Texts are scored in bundles. A bundle sends one block of trigrams to each shard and gets one block of sums
-back, so the shuffles take a few bytes per word however many shards there are.
+back, so the shuffles take a few bytes per word however many shards there are. The shards are asked in a few
+passes, so that only a part of those shuffles is on disk at any time.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,13 +35,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from coread.llm.batches import groups, sliced
-from coread.llm.trigrams import BOUNDARY, Vocabulary, gram_ids, gram_keys, pack, shards_of, unpack, unpack_all
+from coread.llm.trigrams import BOUNDARY, Vocabulary, gram_keys, is_rare, pack, shards_of, unpack, unpack_all
+from coread.operators.reshaping import union_all
 from coread.storage.scratch import materialize
 
 WORDS_PER_SHARD = 500_000
 WORDS_PER_TASK = 5_000_000
 WORDS_PER_BUNDLE = 1_000_000
 SHARDS_PER_CORE = 2
+MAX_PASSES = 4
 LOAD_SAMPLE_RATE = 0.02
 # The discounts of the counts 0, 1, 2 and more, for text too small to estimate them from.
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -45,31 +52,40 @@ LOG_UNIT = 2.0**-24
 
 # A profile of counts says how many there are, their sum, and how many are 1, 2, 3 and 4.
 _PROFILE = ("n", "total", "n1", "n2", "n3", "n4")
-_WORD_FIGURES = ("n_preceding", *(f"{order}_{name}" for order in ("bigram", "trigram") for name in _PROFILE))
-# The rows of the two kinds of stored blocks: u, v, w and count, or u, v and total; then the context's n1, n2, n3+.
-_TRIGRAM_ROWS, _CONTEXT_ROWS = 7, 6
+_ORDERS = ("unigram", "bigram", "trigram")
+_WORD_FIGURES = ("n_preceding", *(f"{order}_{name}" for order in _ORDERS for name in _PROFILE))
+# A context's summary is the total of its counts, and how many are 1, 2 and more. The two kinds of stored blocks have
+# the rows u, v, w, count and the summary of u v without its total, or u, v and that whole summary. Both end with
+# the summary of v, or with zeros if v is frequent.
+_TRIGRAM_ROWS, _CONTEXT_ROWS = 11, 10
 
 
 @dataclass(frozen=True)
 class WordWeights:
-    """The part of the model that has a fixed size: the discounts, and a few numbers per vocabulary id."""
+    """The part of the model that has a fixed size: the discounts, and a few numbers per frequent word."""
 
-    unigram: np.ndarray
-    bigram_scale: np.ndarray
-    bigram_backoff: np.ndarray
+    n_preceding: np.ndarray
+    summaries: np.ndarray
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
+    n_bigrams: int
+    unseen: float
     start_backoff: float
 
     @classmethod
-    def of(cls, figures: np.ndarray) -> WordWeights:
-        """From the ``_WORD_FIGURES`` of each id: as a bigram's last word, as its first, and as a trigram's middle."""
-        (n_preceding,), bigrams, trigrams = np.split(figures, [1, 1 + len(_PROFILE)])
-        unigrams = _profiles(np.zeros(np.count_nonzero(n_preceding), int), n_preceding[n_preceding > 0], 1)
+    def of(cls, figures: np.ndarray, n_outcomes: int) -> WordWeights:
+        """From the ``_WORD_FIGURES`` of each frequent word, and a last column with their sums over the rare ones."""
+        n_preceding, (unigrams, bigrams, trigrams) = figures[0, :-1], np.split(figures[1:], len(_ORDERS))
+        seen = n_preceding[n_preceding > 0]
+        unigrams = unigrams[:, -1:] + _profiles(np.zeros_like(seen), seen, 1)
         discounts = [_discounts(profiles.sum(axis=1)) for profiles in (unigrams, bigrams, trigrams)]
-        backoffs = list(map(_backoffs, discounts, (unigrams, bigrams, trigrams)))
-        unigram = _discounted(n_preceding, discounts[0]) / max(n_preceding.sum(), 1) + backoffs[0] / len(n_preceding)
-        return cls(unigram, 1 / np.maximum(bigrams[1], 1), backoffs[1], *discounts[1:], backoffs[2][BOUNDARY])
+        unseen = _backoffs(discounts[0], _summaries(unigrams))[0] / n_outcomes
+        start_backoff = _backoffs(discounts[2], _summaries(trigrams))[BOUNDARY]
+        return cls(n_preceding, _summaries(bigrams[:, :-1]), *discounts, bigrams[0].sum(), unseen, start_backoff)
+
+    def unigrams(self, n_preceding: np.ndarray) -> np.ndarray:
+        return _discounted(n_preceding, self.unigram_discounts) / max(self.n_bigrams, 1) + self.unseen
 
 
 @dataclass(frozen=True)
@@ -86,14 +102,18 @@ class KneserNey:
         """Count every trigram of ``text``; none is pruned. The number of shards grows with the words."""
         context = texts.sparkSession.sparkContext
         needed = math.ceil(vocabulary.n_words_seen / WORDS_PER_SHARD)
-        n_shards = max(needed, SHARDS_PER_CORE * context.defaultParallelism)
+        n_passes = _n_passes(vocabulary.n_words_seen, words_per_task)
+        n_shards = max(needed, SHARDS_PER_CORE * context.defaultParallelism * n_passes)
         shared = context.broadcast(vocabulary)
         counts = materialize(_count(texts.select("text"), shared, n_shards, words_per_task))
         schema = ", ".join(f"{name} long" for name in ("word", *_WORD_FIGURES))
-        sums = counts.groupBy("shard").applyInArrow(_word_figures, schema).groupBy("word").sum(*_WORD_FIGURES).toArrow()
-        figures = np.zeros((len(_WORD_FIGURES), vocabulary.size), np.int64)
+        pool = 1 + len(vocabulary.frequent)
+        trigrams = counts.select("shard", "trigrams").dropna()
+        parts = trigrams.groupBy("shard").applyInArrow(lambda blocks: _word_figures(blocks, pool), schema)
+        sums = parts.groupBy("word").sum(*_WORD_FIGURES).toArrow()
+        figures = np.zeros((len(_WORD_FIGURES), pool + 1), np.int64)
         figures[:, sums["word"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
-        return cls(counts, n_shards, shared, context.broadcast(WordWeights.of(figures)))
+        return cls(counts, n_shards, shared, context.broadcast(WordWeights.of(figures, vocabulary.size)))
 
     def score(self, texts: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
         """The ``n_words`` and ``perplexity`` of each distinct ``key`` whose ``text`` has words.
@@ -101,37 +121,64 @@ class KneserNey:
         The texts' trigrams are joined with the counts by shard. A shard that is asked for more than
         ``words_per_task`` is copied to several tasks. Equal keys must have equal texts.
         """
+        loads = _shard_loads(texts, self.vocabulary, self.n_shards)
+        n_passes = _n_passes(self.vocabulary.value.n_words_seen + loads.sum(), words_per_task)
+        n_salts = _of_shard(_n_tasks(loads, words_per_task))
+        bounds = pairwise(self.n_shards * number // n_passes for number in range(n_passes + 1))
+        parts = union_all(*(materialize(self._log_sums(texts, range(*shards), n_salts)) for shards in bounds))
+        n_trigrams = F.sum("n_trigrams")
+        perplexity = F.exp(-F.sum("log_sum") / n_trigrams * LOG_UNIT)
+        return parts.groupBy("key").agg((n_trigrams - 1).alias("n_words"), perplexity.alias("perplexity"))
+
+    def _log_sums(self, texts: DataFrame, shards: range, n_salts: Column) -> DataFrame:
+        """For each distinct ``key``, its ``n_trigrams`` in the given shards and the ``log_sum`` of their factors."""
         vocabulary, weights, n_shards = self.vocabulary, self.weights, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbered = enumerate(_bundles(batches, vocabulary.value), start=TaskContext.get().partitionId() << 32)
-            return (_requests(number, trigrams, rows["key"], n_shards) for number, (trigrams, rows) in numbered)
+            for number, (trigrams, rows) in numbered:
+                targets = shards_of(trigrams[1:3], n_shards)
+                if (is_due := (targets >= shards.start) & (targets < shards.stop)).any():
+                    yield _requests(number, targets[is_due], trigrams.compress(is_due, axis=1), rows["key"])
 
         key_type = texts.schema["key"].dataType
         message_type = StructType.fromDDL("shard int, bundle long, block binary").add("keys", ArrayType(key_type))
-        score_type = StructType().add("key", key_type).add("n_words", "long").add("perplexity", "double")
-        n_salts = _of_shard(_salts_per_shard(texts, vocabulary, n_shards, words_per_task))
+        sum_type = StructType().add("key", key_type).add("n_trigrams", "long").add("log_sum", "long")
         # Sorted, a partition that has to be computed again makes the same bundles.
         requests = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(ask, message_type)
         requests = requests.withColumn("salt", F.pmod(F.hash("bundle"), n_salts))
-        counts = self.counts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        counts = self.counts.where(F.col("shard").between(shards.start, shards.stop - 1))
+        counts = counts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         joined = counts.groupBy("shard", "salt").cogroup(requests.groupBy("shard", "salt"))
         answers = joined.applyInArrow(lambda held, asked: _Shard(held, weights.value).answer(asked), message_type)
-        return answers.groupBy("bundle").applyInArrow(_sum_answers, score_type).distinct()
+        return answers.groupBy("bundle").applyInArrow(_sum_answers, sum_type).distinct()
 
 
 class _Shard:
     """One shard of the counts, indexed for the task that scores with it."""
 
     def __init__(self, blocks: pa.Table, weights: WordWeights) -> None:
-        self._weights, discounts = weights, weights.trigram_discounts
-        trigrams = unpack_all(blocks["trigrams"], _TRIGRAM_ROWS)
-        ratios = _discounted(trigrams[3], discounts) / (discounts[1:] @ trigrams[4:])
-        self._ratios = _Map(gram_keys(trigrams[:3]), ratios, 0.0)
-        bigrams, n_preceding = np.unique(gram_keys(trigrams[1:3]), return_counts=True)
-        self._bigram_counts = _Map(bigrams, _discounted(n_preceding, weights.bigram_discounts), 0.0)
-        contexts = unpack_all(blocks["contexts"], _CONTEXT_ROWS)
-        self._backoffs = _Map(gram_keys(contexts[:2]), discounts[1:] @ contexts[3:] / contexts[2], 1.0)
+        self._start_backoff, discounts = weights.start_backoff, weights.trigram_discounts
+        ids, (counts,), classes, middles = np.split(unpack_all(blocks["trigrams"], _TRIGRAM_ROWS), [3, 4, 7])
+        is_frequent = ~is_rare(ids[1])
+        middles[:, is_frequent] = weights.summaries[:, ids[1, is_frequent]]
+        # The middle word's backoff is a factor of the position before, so both kinds of ratios are divided by it.
+        backoffs = _backoffs(weights.bigram_discounts, middles)
+        self._ratios = _Map(gram_keys(ids), _discounted(counts, discounts) / (discounts[1:] @ classes) / backoffs, 0.0)
+        bigrams, places, n_preceding = np.unique(gram_keys(ids[1:]), return_index=True, return_counts=True)
+        ratios = _discounted(n_preceding, weights.bigram_discounts) / middles[0, places] / backoffs[places]
+        self._bigram_ratios = _Map(bigrams, ratios, 0.0)
+
+        frequent, (rare, n_before_rare) = np.arange(len(weights.n_preceding)), _rare_counts(ids[2, places])
+        unigrams = weights.unigrams(np.append(weights.n_preceding, n_before_rare))
+        self._unigrams = _Map(np.append(frequent, rare), unigrams, weights.unseen)
+
+        pairs, of_pairs, of_words = np.split(unpack_all(blocks["contexts"], _CONTEXT_ROWS), [2, 6])
+        self._backoffs = _Map(gram_keys(pairs), _backoffs(discounts, of_pairs), 1.0)
+        words, places = np.unique(pairs[1], return_index=True)
+        places = places[is_rare(words)]
+        backoffs = _backoffs(weights.bigram_discounts, np.hstack([weights.summaries, of_words[:, places]]))
+        self._word_backoffs = _Map(np.append(frequent, pairs[1, places]), backoffs, 1.0)
 
     def answer(self, requests: pa.Table) -> pa.Table:
         """The requests with each block of trigrams replaced by a block of sums."""
@@ -146,11 +193,11 @@ class _Shard:
 
     def _factors(self, trigrams: np.ndarray) -> np.ndarray:
         """Numbers whose product over a text is its probability."""
-        weights, (_, previous, word), bigrams = self._weights, trigrams, gram_keys(trigrams[1:])
-        lower = self._bigram_counts[bigrams] * weights.bigram_scale[previous]
-        lower += weights.bigram_backoff[previous] * weights.unigram[word]
-        backoffs = self._backoffs[bigrams] * np.where(previous == BOUNDARY, weights.start_backoff, 1.0)
-        return (self._ratios[gram_keys(trigrams)] + lower) * backoffs
+        (_, previous, word), bigrams = trigrams, gram_keys(trigrams[1:])
+        ratios = self._ratios[gram_keys(trigrams)] + self._bigram_ratios[bigrams] + self._unigrams[word]
+        # The boundary at the end of a text brings the word backoff that belongs to the one at its start.
+        backoffs = self._backoffs[bigrams] * self._word_backoffs[word]
+        return ratios * backoffs * np.where(previous == BOUNDARY, self._start_backoff, 1.0)
 
 
 class _Map:
@@ -168,8 +215,10 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trigrams, _ in _bundles(batches, vocabulary.value):
-            keys, counts = np.unique(gram_keys(trigrams[:3]), return_counts=True)
-            ids = gram_ids(keys, 3)
+            _, places, counts = np.unique(gram_keys(trigrams[:3]), return_index=True, return_counts=True)
+            # In the order of their words, the trigrams compress better.
+            order = np.lexsort(trigrams[1::-1, places])
+            ids, counts = trigrams[:3, places[order]], counts[order]
             yield pa.record_batch(_blocks(shards_of(ids[:2], n_shards), *ids, counts), ["shard", "block"])
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,25 +226,25 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
 
     def complete(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts = _sum_blocks(batches)
-        starts = _run_starts(gram_keys(ids[:2]))
-        classes = np.add.reduceat([counts == 1, counts == 2, counts > 2], starts, axis=1, dtype=np.int32)
-        of_own_context = np.repeat(classes, np.diff(starts, append=len(counts)), axis=1)
-        shards, blocks = _blocks(shards_of(ids[1:], n_shards), *ids, counts, *of_own_context)
+        _, places, pairs = np.unique(gram_keys(ids[:2]), return_index=True, return_inverse=True)
+        of_pairs, of_middles = _summaries(_profiles(pairs, counts, len(places)))[:, pairs], _rare_middles(ids)
+        shards, blocks = _blocks(shards_of(ids[1:], n_shards), *ids, counts, *of_pairs[1:], *of_middles)
         yield pa.record_batch({"shard": shards, "trigrams": blocks, "contexts": pa.nulls(len(shards), pa.binary())})
-        contexts = pack(np.vstack([ids[:2, starts], np.add.reduceat(counts, starts), classes]))
+        places.sort()
+        contexts = pack(np.vstack([rows[:, places] for rows in (ids[:2], of_pairs, of_middles)]))
         nothing = pa.nulls(1, pa.binary())
         yield pa.record_batch({"shard": pa.array([key[0]]), "trigrams": nothing, "contexts": [contexts]})
 
     blocks = texts.mapInArrow(count_locally, "shard int, block binary")
-    n_salts = _salts_per_shard(texts, vocabulary, n_shards, words_per_task)
+    n_salts = _n_tasks(_shard_loads(texts, vocabulary, n_shards), words_per_task)
     if n_salts.max() > 1:
         salted = blocks.withColumn("salt", F.spark_partition_id() % _of_shard(n_salts))
         blocks = salted.groupBy("shard", "salt").applyInArrow(combine, blocks.schema)
     return blocks.groupBy("shard").applyInArrow(complete, "shard int, trigrams binary, contexts binary")
 
 
-def _salts_per_shard(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, per_task: int) -> np.ndarray:
-    """How many tasks should share each shard. The sample that tells this has no effect on any result."""
+def _shard_loads(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int) -> np.ndarray:
+    """About how many of the texts' words each shard gets. The sample that tells this has no effect on any result."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -204,9 +253,15 @@ def _salts_per_shard(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shar
 
     sampled = texts.select("text").sample(LOAD_SAMPLE_RATE, seed=0).mapInArrow(loads, "shard int, n long")
     shards, n_sampled = (column.to_numpy() for column in sampled.groupBy("shard").sum("n").toArrow().columns)
-    n_salts = np.ones(n_shards, np.int32)
-    n_salts[shards] = np.ceil(n_sampled / LOAD_SAMPLE_RATE / per_task)
-    return n_salts
+    return np.bincount(shards, n_sampled / LOAD_SAMPLE_RATE, n_shards)
+
+
+def _n_tasks(loads: np.ndarray, words_per_task: int) -> np.ndarray:
+    return np.maximum(np.ceil(loads / words_per_task), 1).astype(np.int32)
+
+
+def _n_passes(n_words: float, words_per_task: int) -> int:
+    return min(1 + int(n_words // words_per_task), MAX_PASSES)
 
 
 def _of_shard(values: np.ndarray) -> Column:
@@ -236,9 +291,9 @@ def _bundles(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
         yield np.hstack(parts), pa.Table.from_batches(rows)
 
 
-def _requests(bundle: int, trigrams: np.ndarray, keys: pa.ChunkedArray, n_shards: int) -> pa.RecordBatch:
+def _requests(bundle: int, targets: np.ndarray, trigrams: np.ndarray, keys: pa.ChunkedArray) -> pa.RecordBatch:
     """A block of trigrams for each shard that scores any. One of them also carries the keys of the bundle's texts."""
-    shards, blocks = _blocks(shards_of(trigrams[1:3], n_shards), *trigrams)
+    shards, blocks = _blocks(targets, *trigrams)
     carrier = hash(divmod(bundle, 1 << 32)) % len(shards)
     carried = pa.ListArray.from_arrays((np.arange(len(shards) + 1) > carrier) * len(keys), keys.combine_chunks())
     return pa.record_batch({"shard": shards, "bundle": [bundle] * len(shards), "block": blocks, "keys": carried})
@@ -248,9 +303,8 @@ def _sum_answers(answers: pa.Table) -> pa.Table:
     keys = answers["keys"].combine_chunks().flatten()
     texts, counts, sizes, is_negative = unpack_all(answers["block"], 4)
     sums = np.array([np.bincount(texts, part, len(keys)) for part in (counts, np.where(is_negative, -sizes, sizes))])
-    n_trigrams, log_sums = sums[:, sums[0] > 0]
-    scores = {"n_words": n_trigrams.astype(np.int64) - 1, "perplexity": np.exp(-log_sums / n_trigrams * LOG_UNIT)}
-    return pa.table({"key": keys.filter(sums[0] > 0), **scores})
+    n_trigrams, log_sums = sums[:, sums[0] > 0].astype(np.int64)
+    return pa.table({"key": keys.filter(sums[0] > 0), "n_trigrams": n_trigrams, "log_sum": log_sums})
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -258,27 +312,41 @@ def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarr
 
     They are summed batch by batch, so that memory follows the distinct trigrams and not their copies.
     """
-    keys = counts = np.empty(0, np.int64)
+    rows = np.empty((4, 0), np.int64)
     for batch in batches:
-        arrived = unpack_all(batch["block"], 4)
-        keys, counts = np.append(keys, gram_keys(arrived[:3])), np.append(counts, arrived[3])
-        order = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys[order])
-        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
-    return gram_ids(keys, 3), counts
+        rows = np.hstack([rows, unpack_all(batch["block"], 4)])
+        rows = rows.take(np.lexsort(rows[2::-1]), axis=1)
+        starts = np.flatnonzero(np.append(True, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)))
+        rows = np.vstack([rows[:3, starts], np.add.reduceat(rows[3], starts)])
+    return rows[:3], rows[3]
+
+
+def _rare_middles(ids: np.ndarray) -> np.ndarray:
+    """The summary of each distinct trigram's middle word, if it is rare. All trigrams around it must be there."""
+    rare, summaries = is_rare(ids[1]), np.zeros((4, ids.shape[1]), np.int64)
+    words, middles = np.unique(ids[1, rare], return_inverse=True)
+    _, places, n_preceding = np.unique(gram_keys(ids[1:, rare]), return_index=True, return_counts=True)
+    summaries[:, rare] = _summaries(_profiles(middles[places], n_preceding, len(words)))[:, middles]
+    return summaries
 
 
-def _run_starts(sorted_keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(sorted_keys, prepend=-1))
+def _rare_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(ids[is_rare(ids)], return_counts=True)
 
 
-def _word_figures(blocks: pa.Table) -> pa.Table:
-    """What a shard adds to the ``_WORD_FIGURES`` of each word."""
+def _word_figures(blocks: pa.Table, pool: int) -> pa.Table:
+    """What a shard adds to a word's ``_WORD_FIGURES``: as a bigram's last word, as its first, and as a middle.
+
+    The discounts need only the sums over the rare words, which go under the number ``pool``. They alone
+    have a unigram profile here, as one shard knows their whole count.
+    """
     trigrams = unpack_all(blocks["trigrams"], _TRIGRAM_ROWS)
-    bigrams, n_preceding = np.unique(gram_keys(trigrams[1:3]), return_counts=True)
-    (firsts, lasts), size = gram_ids(bigrams, 2), trigrams[1:3].max(initial=0) + 1
-    as_first, as_middle = _profiles(firsts, n_preceding, size), _profiles(trigrams[1], trigrams[3], size)
-    figures = np.vstack([np.bincount(lasts, minlength=size), as_first, as_middle])
+    _, places, n_preceding = np.unique(gram_keys(trigrams[1:3]), return_index=True, return_counts=True)
+    (middles, lasts), size = np.where(is_rare(trigrams[1:3]), pool, trigrams[1:3]), pool + 1
+    _, n_before_rare = _rare_counts(trigrams[2, places])
+    alone = _profiles(np.full(len(n_before_rare), pool), n_before_rare, size)
+    as_first, as_middle = _profiles(middles[places], n_preceding, size), _profiles(middles, trigrams[3], size)
+    figures = np.vstack([np.bincount(lasts[places], minlength=size), alone, as_first, as_middle])
     words = np.flatnonzero(figures.any(axis=0))
     return pa.table([words, *figures.take(words, axis=1)], ["word", *_WORD_FIGURES])
 
@@ -289,10 +357,10 @@ def _profiles(groups_of: np.ndarray, counts: np.ndarray, n_groups: int) -> np.nd
     return np.array([np.bincount(groups_of, summand, n_groups) for summand in summands], np.int64)
 
 
-def _classes(profiles: np.ndarray) -> np.ndarray:
-    """How many counts are 1, are 2, and are more."""
-    n, _, ones, twos = profiles[:4]
-    return np.stack([ones, twos, n - ones - twos])
+def _summaries(profiles: np.ndarray) -> np.ndarray:
+    """The total of the counts, and how many are 1, are 2, and are more."""
+    n, total, ones, twos = profiles[:4]
+    return np.stack([total, ones, twos, n - ones - twos])
 
 
 def _discounts(profile: np.ndarray) -> np.ndarray:
@@ -305,10 +373,10 @@ def _discounts(profile: np.ndarray) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
-def _backoffs(discounts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+def _backoffs(discounts: np.ndarray, summaries: np.ndarray) -> np.ndarray:
     """The share of each context's probability that its discounts leave to the order below; all of an unseen one's."""
-    totals = profiles[1]
-    return np.divide(discounts[1:] @ _classes(profiles), totals, out=np.ones(len(totals)), where=totals > 0)
+    totals = summaries[0]
+    return np.divide(discounts[1:] @ summaries[1:], totals, out=np.ones(len(totals)), where=totals > 0)
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coread.llm.columns import row_key, whole_text
 from coread.llm.kneser_ney import KneserNey
 from coread.llm.results import with_results
-from coread.llm.trigrams import FREQUENT_WORDS, RARE_BUCKETS, Vocabulary
+from coread.llm.trigrams import FREQUENT_WORDS, Vocabulary
 from coread.operators.lookup import LookupTable, lookup
 from coread.operators.reshaping import union_all, unused_name
 from coread.storage.scratch import scratch_path, scratch_scope, store, temporary_path
@@ -49,7 +49,6 @@ def classify_by_perplexity(
     trusted_ids: DataFrame,
     cutoff: Cutoff = Cutoff(),
     frequent_words: int = FREQUENT_WORDS,
-    rare_buckets: int = RARE_BUCKETS,
 ) -> DataFrame:
     """Score every ``text`` with a Kneser-Ney trigram model of all documents whose ``doc_id`` is trusted.
 
@@ -60,10 +59,11 @@ def classify_by_perplexity(
     length are scored whole, and equal texts get equal scores. Without any trusted text all words are equally
     likely, and every text with words is kept. An empty table gives an empty one.
 
-    :param frequent_words: so many words have an id of their own, and all others share ``rare_buckets`` ids.
+    :param frequent_words: the figures of so many words are broadcast, and the others' stay in shards. No score
+        depends on it.
     """
     trust = LookupTable(trusted_ids.select(F.col("doc_id").alias("key"), F.lit(True).alias("trusted")).distinct())
-    scores = union_all(*(_score_fold(documents, trust, fold, frequent_words, rare_buckets) for fold in range(N_FOLDS)))
+    scores = union_all(*(_score_fold(documents, trust, fold, frequent_words) for fold in range(N_FOLDS)))
     language = F.struct(F.col("lang").alias("lang"))
     keys = documents.select(row_key("text").alias("key"), language.alias("language"))
     scored = trust.attach(keys, F.col("key.doc_id")).distinct().join(scores, "key")
@@ -77,7 +77,7 @@ def classify_by_perplexity(
     return judged.withColumns({"n_words": n_words, "max_perplexity": limit, "kept": kept}).drop(n_bytes)
 
 
-def _score_fold(docs: DataFrame, trust: LookupTable, fold: int, frequent_words: int, rare_buckets: int) -> DataFrame:
+def _score_fold(docs: DataFrame, trust: LookupTable, fold: int, frequent_words: int) -> DataFrame:
     """The stored scores of one fold. Its model is removed again before the next is fitted."""
     spark = docs.sparkSession
     in_fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)) == fold
@@ -86,7 +86,7 @@ def _score_fold(docs: DataFrame, trust: LookupTable, fold: int, frequent_words:
         with temporary_path(spark, "training") as training_path:
             trusted = trust.attach(docs.where(~in_fold), F.col("doc_id")).where("trusted")
             training = store(trusted.select(whole_text().alias("text")), training_path)
-            model = KneserNey.fit(training, Vocabulary.of(training, frequent_words, rare_buckets))
+            model = KneserNey.fit(training, Vocabulary.of(training, frequent_words))
         texts = docs.where(in_fold).select(row_key("text").alias("key"), whole_text().alias("text"))
         return store(model.score(texts), path)
 

@@ -1,12 +1,13 @@
-"""Word trigrams as columns of small numbers, and the compressed blocks in which they are shuffled.
+"""Word trigrams as columns of numbers, and the compressed blocks in which they are shuffled.
 
 A shuffled Spark row per trigram would weigh several times as much as the text that it came from. A block
-of all trigrams that some texts have for one shard weighs less than the text.
+of all trigrams that some texts have for one shard weighs about as much as the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,31 +20,30 @@ from pyspark.sql import functions as F
 from coread.llm.batches import Words, scramble, sliced
 from coread.storage.scratch import materialize_measured
 
-ID_BITS = 21
 BOUNDARY = 0
 FREQUENT_WORDS = 32_767
-RARE_BUCKETS = 32_768
+
+# A block starts with its number of rows, the bytes of each small value, and its number of negative values.
+_HEADER = struct.Struct("<BBI")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers every possible word: the most frequent ones by rank, and all others by their hash.
+    """Gives every word an id of its own: a frequent word its rank, and a rare or unseen one a negative 63-bit hash.
 
     The second, third and each further time that a word stands in a row is a word of its own. Trigrams
     alone cannot see how long such a run is, and would find a thousand times "the" likelier than any prose.
 
-    Its size is a setting of the model and does not grow with the corpus, so it may be broadcast.
+    Only the frequent words are listed, so it may be broadcast. How many they are has no effect on any score.
     """
 
     frequent: pd.Index
-    rare_buckets: int
+    n_distinct: int
     n_words_seen: int
 
     @classmethod
-    def of(cls, texts: DataFrame, frequent_words: int = FREQUENT_WORDS, rare_buckets: int = RARE_BUCKETS) -> Vocabulary:
+    def of(cls, texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Vocabulary:
         """Count all words of ``text``."""
-        if frequent_words + rare_buckets >= 1 << ID_BITS:
-            raise ValueError(f"a vocabulary has fewer than {1 << ID_BITS} ids")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -51,13 +51,14 @@ class Vocabulary:
                 yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
         counts = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        counts, measured = materialize_measured(counts, n_words=F.sum("n"))
+        counts, measured = materialize_measured(counts, n_distinct=F.count("*"), n_words=F.sum("n"))
         frequent = counts.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()["word"].to_numpy()
-        return cls(pd.Index(frequent), rare_buckets, measured["n_words"] or 0)
+        return cls(pd.Index(frequent), measured["n_distinct"], measured["n_words"] or 0)
 
     @property
     def size(self) -> int:
-        return 1 + len(self.frequent) + self.rare_buckets
+        """The number of outcomes of a model: every word seen, the boundary, and a word that was not seen."""
+        return self.n_distinct + 2
 
     def trigrams(self, texts: pa.Array) -> np.ndarray:
         """Four rows, with a column for each word and each end of a text: the three ids, and the number of the text.
@@ -67,57 +68,64 @@ class Vocabulary:
         words = Words.of(texts)
         hashes = _token_hashes(words)
         ranks = self.frequent.get_indexer(hashes)
-        ids = 1 + np.where(ranks >= 0, ranks, len(self.frequent) + hashes % self.rare_buckets)
-        stream = np.full(len(ids) + 2 * len(texts) + 2, BOUNDARY, np.int32)
+        ids = np.where(ranks >= 0, 1 + ranks, hashes | np.iinfo(np.int64).min)
+        stream = np.full(len(ids) + 2 * len(texts) + 2, BOUNDARY, np.int64)
         stream[np.arange(len(ids)) + 2 * words.owners() + 2] = ids
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.per_text + 2)
         trigrams = np.stack([stream[:-2], stream[1:-1], stream[2:], owners])
         return trigrams.compress((trigrams[1] != BOUNDARY) | (trigrams[2] != BOUNDARY), axis=1)
 
 
-def gram_keys(ids: np.ndarray) -> np.ndarray:
-    """One number for each column of up to three rows of ids, in the order of the columns' words."""
-    keys = np.zeros(ids.shape[1], np.int64)
-    for row in ids:
-        keys <<= ID_BITS
-        keys |= row
-    return keys
+def is_rare(ids: np.ndarray) -> np.ndarray:
+    return ids < 0
 
 
-def gram_ids(keys: np.ndarray, n_words: int) -> np.ndarray:
-    """The inverse of :func:`gram_keys`."""
-    shifts = range(ID_BITS * (n_words - 1), -1, -ID_BITS)
-    return np.stack([(keys >> shift).astype(np.int32) & ((1 << ID_BITS) - 1) for shift in shifts])
+def gram_keys(ids: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each column of some rows of ids."""
+    keys = np.zeros(len(ids[0]), np.int64)
+    for row in ids:
+        keys = scramble(keys + row).view(np.int64)
+    return keys
 
 
 def shards_of(bigrams: np.ndarray, n_shards: int) -> np.ndarray:
-    return (scramble(gram_keys(bigrams)) % np.uint64(n_shards)).astype(np.int32)
+    """Bigrams that end in the same rare word share a shard. Those that end in a frequent one are spread."""
+    first, last = bigrams
+    return (gram_keys([np.where(is_rare(last), BOUNDARY, first), last]) % n_shards).astype(np.int32)
 
 
 def pack(rows: np.ndarray) -> bytes:
-    """Compress a few long rows of non-negative integers, coding each byte position of each row on its own."""
-    kind = np.min_scalar_type(rows.max(initial=0))
-    planes = np.ascontiguousarray(rows, kind).view(np.uint8).reshape(*rows.shape, kind.itemsize)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    parts = [bytes([len(rows), kind.itemsize])]
+    """Compress a few long rows of integers, coding each byte position of each row on its own.
+
+    Negative values are hashes, which would widen all others. They leave a zero in their place and follow at the end.
+    """
+    small, hashes = np.maximum(rows, -1) + 1, rows[rows < 0].astype(np.int64)
+    kind = np.min_scalar_type(small.max(initial=0))
+    planes = np.ascontiguousarray(small, kind).view(np.uint8).reshape(*rows.shape, kind.itemsize)
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size + hashes.nbytes)
+    parts = [_HEADER.pack(len(rows), kind.itemsize, len(hashes))]
     for row in planes:
         for plane in row.T:
             parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, compressor.flush()])
+    return b"".join([*parts, compressor.compress(hashes.tobytes()), compressor.flush()])
 
 
 def unpack(block: bytes) -> np.ndarray:
-    n_rows, width = block[:2]
-    planes = np.frombuffer(zstandard.decompress(block[2:]), np.uint8).reshape(n_rows, width, -1)
-    rows = planes[:, 0].astype(np.int32 if width < 4 else np.int64)
+    n_rows, width, n_hashes = _HEADER.unpack_from(block)
+    data = np.frombuffer(zstandard.decompress(block[_HEADER.size :]), np.uint8)
+    small, hashes = np.split(data, [len(data) - 8 * n_hashes])
+    planes = small.reshape(n_rows, width, -1)
+    rows = planes[:, 0].astype(np.int64)
     for position in range(1, width):
-        rows |= planes[:, position].astype(rows.dtype) << (8 * position)
+        rows |= planes[:, position].astype(np.int64) << (8 * position)
+    rows -= 1
+    rows[rows < 0] = hashes.view(np.int64)
     return rows
 
 
 def unpack_all(blocks: Iterable[pa.BinaryScalar], n_rows: int) -> np.ndarray:
     """The columns of all blocks that are not null, side by side."""
-    return np.hstack([np.empty((n_rows, 0), np.int32), *(unpack(block.as_py()) for block in blocks if block.is_valid)])
+    return np.hstack([np.empty((n_rows, 0), np.int64), *(unpack(block.as_py()) for block in blocks if block.is_valid)])
 
 
 def _token_hashes(words: Words) -> np.ndarray:

@@ -64,11 +64,30 @@ def test_sharded_scores_equal_the_textbook_model(spark, words_per_task):
     assert_rows(KneserNey.fit(table, vocabulary, words_per_task).score(texts, words_per_task), expected, tolerance=1e-6)
 
 
-def test_rare_words_share_ids_that_frequent_words_do_not_have(spark):
-    vocabulary = Vocabulary.of(frame(spark, zip(["a b a b a c"]), "text string"), frequent_words=2, rare_buckets=1)
+def test_scores_equal_the_textbook_model_on_more_words_than_two_bytes_can_number(spark):
+    # Made-up words: 70,000 that are trained on, some of them in several contexts, and junk that is not.
+    rng, words = np.random.default_rng(0), [f"w{number}" for number in range(70_000)]
+    training = [" ".join(words[start : start + 20]) for start in range(0, len(words), 20)]
+    training += [prose(number, 1 + number % 70) for number in range(500)]
+    training += [" ".join(words[number] for number in rng.integers(len(words), size=20)) for _ in range(2000)]
+    scored = [*training[::800], " ".join(words[::3500]), " ".join(f"junk{number}" for number in range(20))]
+    table = frame(spark, zip(training), "text string").repartition(3)
+    n_distinct = len({gram[2] for text in training for gram in PlainKneserNey.trigrams(text)} - {None})
+    plain = PlainKneserNey(training, n_distinct + 2)
+    expected = [(key, len(split_words(text)), plain.perplexity(text)) for key, text in enumerate(scored)]
+    texts = frame(spark, enumerate(scored), "key long, text string")
+    for vocabulary in (Vocabulary.of(table), Vocabulary.of(table, frequent_words=1)):
+        found = sorted(as_rows(KneserNey.fit(table, vocabulary).score(texts)))
+        assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
+
+
+def test_rare_and_unseen_words_have_ids_of_their_own(spark):
+    vocabulary = Vocabulary.of(frame(spark, zip(["a b a b a c"]), "text string"), frequent_words=2)
+    c, z, y, _ = vocabulary.trigrams(pa.array(["c z y"]))[2]
+    assert len({0, 1, 2, c, z, y}) == 6
     assert vocabulary.trigrams(pa.array(["b a", "", "c z"])).T.tolist() == [
         *([0, 0, 2, 0], [0, 2, 1, 0], [2, 1, 0, 0]),
-        *([0, 0, 3, 2], [0, 3, 3, 2], [3, 3, 0, 2]),
+        *([0, 0, c, 2], [0, c, z, 2], [c, z, 0, 2]),
     ]
 
 

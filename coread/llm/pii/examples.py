@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from random import Random
 
 from coread.llm.pii.patterns import Span, luhn_remainder
-from coread.llm.pii.segments import ANCHOR, KEY_PREFIXES, TITLES
+from coread.llm.pii.segments import ANCHOR, CUES, KEY_PREFIXES, TITLES
 from coread.llm.pii.semi_markov import Example
 
 N_EXAMPLES = 4000
@@ -48,7 +48,8 @@ FORMS = {
         'token = "«{hex40}»"', 'token = "«{hex40}»"', "api_key=«{mixed40}»", 'secret: "«{mixed40}»"',
         "Bearer «{mixed64}»", "password: «{word}##»", "password is «{mixed12}»", "password = '«{Word}#{word}»'",
         "key «sk-{mixed40}»", "«{word}_{mixed40}»", "key = «^^^^#^^#^^^^^##^^^^^»", "password=«{hex24}»",
-        "«{prefix}^^^#^^^^^^^#^^^^»", "«{prefix}^^^^^^^^^^^^^^^^»",
+        "«{prefix}^^^#^^^^^^^#^^^^»", "«{prefix}^^^^^^^^^^^^^^^^»", "{setting}: «{word}{word}»", "{setting}=«{word}»",
+        '{setting} = "«{word}{word}»"', '{setting}: "«{letters32}»"', "{setting}=«{letters32}»", "Bearer «{letters32}»",
     ),
     "name": (
         "{title}. «{Word}»", "{title}. «{Word} {Word}»", "{title} «{Word} {Word}»", "{title} «{Word}»",
@@ -70,12 +71,15 @@ LOOK_ALIKES = (
     "N#th", "^^N#", "{word}N", "N#kg", "commit {hex40}", "@{word}", "N + N# = N#", "+N#", "N###.N##.N###.#",
     "3##.4##.N#.5##", "N.#.#.#.#", "the name {word}", "name of {Word}", "name is {word}", "name. {Word}",
     "password {word}", "password. {Word}", "password is {word} {word}",
-    "N# ^^^^^^^^^^^^^^^^^^", "name ^^^^^^^^^^^^^^^^^^",
+    "N# ^^^^^^^^^^^^^^^^^^", "name ^^^^^^^^^^^^^^^^^^", "{cue} {word}", "the {cue} {word} {word}", "{cue}, {word}",
+    "{setting}. {Word}",
 )
 FILLERS = {
     "byte": tuple(map(str, range(256))),
     "tld": ("com", "de", "edu", "fr", "net", "org"),
     "title": TITLES,
+    "cue": tuple(map(str.lower, CUES)),
+    "setting": ("api_key", "passwd", "password", "secret", "token"),
     "prefix": KEY_PREFIXES,
     "street": ("Ave", "Avenue", "Boulevard", "Drive", "Lane", "Rd", "Road", "St", "Street", "Way"),
 }
@@ -91,6 +95,7 @@ _ALPHABETS = {
     "N": string.digits[1:],
     "^": string.ascii_uppercase,
     "hex": string.hexdigits[:16],
+    "letters": string.ascii_letters,
     "mixed": string.ascii_letters + string.digits,
 }
 

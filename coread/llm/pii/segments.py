@@ -27,11 +27,12 @@ LONG_TOKEN, PREFIX_LENGTH = 16, 4
 FEATURE_BITS = 18
 
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-CUES = (*TITLES, "Name", "name", "Password", "password", "passwd")
+# Cues count in any case, and also at the end of a name such as api_key.
+CUES = (*TITLES, "name", "password", "passwd", "token", "key", "secret", "bearer")
 # How the ids of cloud access keys begin. They need not hold any digit.
 KEY_PREFIXES = ("AKIA", "ASIA")
 # Written so that both Python's and Arrow's regular expressions read it alike.
-ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(CUES)}|(?:{'|'.join(KEY_PREFIXES)})[A-Z]{{16}})\b"
+ANCHOR = rf"[0-9@]|[\[(]at[\])]|(?:\b|_)(?P<cue>(?i:{'|'.join(CUES)}))\b|\b(?:{'|'.join(KEY_PREFIXES)})[A-Z]{{16}}\b"
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
@@ -98,7 +99,8 @@ class Segments:
         self._n_digits = _running(is_digit)
         self._luhn_sums = np.array([_running(np.where(parity == odd, doubled, digits)) for odd in (0, 1)])
 
-        anchors = [(match.start(), match[0] in CUES) for match in _ANCHOR.finditer(self.text)]
+        matches = _ANCHOR.finditer(self.text)
+        anchors = [(max(match.start(), match.start("cue")), bool(match["cue"])) for match in matches]
         positions, is_cue = np.array(anchors, int).reshape(-1, 2).T
         anchored = np.searchsorted(self.ends, positions, "right")
         self._n_marks = _running(np.bincount(anchored[is_cue == 0], minlength=len(self)))

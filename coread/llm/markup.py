@@ -96,6 +96,8 @@ class Element:
     ``has_title`` and the counts of links and characters include its furniture, as they serve to find that.
     The rest does not: ``own_prose`` lies in no inner container, ``inner_prose`` is what those pass outward,
     ``body_prose`` is all outside headings, and ``owns_title`` tells of a title beside the own prose.
+    ``n_prose_boxes`` counts the inner containers with own prose, and ``group`` is the nearest container around
+    the element that is more than its wrapper.
     """
 
     tag: str
@@ -111,9 +113,12 @@ class Element:
     prose_chars: int = 0
     is_furniture: bool = False
     owns_title: bool = False
+    has_paragraph: bool = False
     own_prose: int = 0
     inner_prose: float = 0.0
     body_prose: int = 0
+    n_prose_boxes: int = 0
+    group: Element | None = None
 
     @property
     def merit(self) -> float:
@@ -161,10 +166,16 @@ class Page:
         return self.containers_at(best.path) if best else []
 
     def containers_at(self, path: int) -> list[Element]:
-        """All sections or named containers with the path. Another bare tag says too little, so then only the best."""
+        """All sections or named containers with the path, in page order.
+
+        Another bare tag says too little, so then those that stand beside the best one and continue its prose.
+        """
         found = [container for container in self.containers if container.path == path]
         is_bare = found and found[0].traits.step == found[0].tag != "section"
-        return [max(found, key=attrgetter("merit"))] if is_bare else found
+        if not is_bare:
+            return found
+        best = max(found, key=attrgetter("merit"))
+        return [each for each in found if each is best or _continues(each, best)]
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The text in the containers without their furniture: a line per block, with its white space collapsed."""
@@ -244,6 +255,8 @@ class Page:
                 continue
             parent = element.parent
             parent.body_prose += 0 if element.tag in HEADINGS else element.body_prose
+            parent.has_paragraph |= element.has_paragraph or (element.tag in BLOCKS and element.tag not in CONTAINERS)
+            parent.n_prose_boxes += element.n_prose_boxes + (element.tag in CONTAINERS and element.own_prose > 0)
             if element.tag in CONTAINERS:
                 share = SECTION_OUTWARD_SHARE if element.tag == "section" else OUTWARD_SHARE
                 parent.inner_prose += share * (element.own_prose + element.inner_prose)
@@ -251,6 +264,19 @@ class Page:
                 parent.own_prose += element.own_prose
                 parent.inner_prose += element.inner_prose
                 parent.owns_title |= element.owns_title or element.tag == "h1"
+        for element in self._elements[1:]:
+            parent = element.parent
+            holds_more = parent.tag in CONTAINERS and parent.body_prose > element.body_prose
+            element.group = parent if holds_more else parent.group
+
+
+def _continues(container: Element, best: Element) -> bool:
+    # Beside plain paragraphs, a container with nothing but several boxes of prose is a thread of comments.
+    is_thread = best.own_prose and not container.own_prose and container.n_prose_boxes > 1
+    # Beside a titled article, a few loose words outside any paragraph are a label.
+    is_label = best.has_title and not container.has_paragraph and container.prose_chars <= MAX_BYLINE_CHARS
+    is_beside = container.parent is best.parent or container.group is best.group
+    return is_beside and container.merit > 0 and not (is_thread or is_label)
 
 
 def _is_furniture(element: Element, page_prose: int) -> bool:

@@ -59,6 +59,20 @@ def test_the_text_of_a_single_page(html, text):
     assert own_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("whole", "part"),
+    [
+        ("<div>{}</div>", "<div><p>{}</p></div><div></div><div role=dialog>Sign up</div>"),
+        ("<div>{}</div>", "<div><div><p>{}</p></div></div>"),
+        ("<div><table>{}</table></div>", "<tr><td><p>{}</p></td></tr>"),
+    ],
+)
+def test_an_article_split_over_bare_containers_is_whole(whole, part):
+    texts = ["A short opening.", " ".join([STORY] * 6), " ".join([STORY] * 3)]
+    article = whole.format("".join(map(part.format, texts)))
+    assert own_text(f"{article}<div><div>Imprint</div></div>") == "\n".join(texts)
+
+
 @given(
     st.lists(st.sampled_from([*"<>/=\"' &#;a!-", "<p>", "</p>", "<div>", "</div>", "<a>", "<td>", "<script>", "<nav>"]))
 )

@@ -22,6 +22,8 @@ from coread.storage.scratch import materialize_measured
 
 BOUNDARY = 0
 FREQUENT_WORDS = 32_767
+# Smoothing leaves room for so many unseen words. With room for only one, a small model would find junk likely.
+UNSEEN_WORDS = 32_768
 
 # A block starts with its number of rows, the bytes of each small value, and its number of negative values.
 _HEADER = struct.Struct("<BBI")
@@ -57,8 +59,8 @@ class Vocabulary:
 
     @property
     def size(self) -> int:
-        """The number of outcomes of a model: every word seen, the boundary, and a word that was not seen."""
-        return self.n_distinct + 2
+        """The number of outcomes of a model: every word seen, the boundary, and the room for unseen words."""
+        return 1 + self.n_distinct + UNSEEN_WORDS
 
     def trigrams(self, texts: pa.Array) -> np.ndarray:
         """Four rows, with a column for each word and each end of a text: the three ids, and the number of the text.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coread.llm.kneser_ney import DEFAULT_DISCOUNTS, KneserNey
 from coread.llm.perplexity import Cutoff, classify_by_perplexity
 from coread.llm.queries import perplexity_quality
-from coread.llm.trigrams import Vocabulary, pack, unpack
+from coread.llm.trigrams import UNSEEN_WORDS, Vocabulary, pack, unpack
 from tests.comparison import as_rows, assert_rows
 from tests.llm.made_up import by_id, odd_rows, prose, records, sample_table, split_words, with_clashing_columns
 from tests.made_up import frame
@@ -73,7 +73,7 @@ def test_scores_equal_the_textbook_model_on_more_words_than_two_bytes_can_number
     scored = [*training[::800], " ".join(words[::3500]), " ".join(f"junk{number}" for number in range(20))]
     table = frame(spark, zip(training), "text string").repartition(3)
     n_distinct = len({gram[2] for text in training for gram in PlainKneserNey.trigrams(text)} - {None})
-    plain = PlainKneserNey(training, n_distinct + 2)
+    plain = PlainKneserNey(training, 1 + n_distinct + UNSEEN_WORDS)
     expected = [(key, len(split_words(text)), plain.perplexity(text)) for key, text in enumerate(scored)]
     texts = frame(spark, enumerate(scored), "key long, text string")
     for vocabulary in (Vocabulary.of(table), Vocabulary.of(table, frequent_words=1)):

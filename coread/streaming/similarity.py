@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coread.defaults import MIN_READERS, MONTH
-from coread.incremental.sliding import pair_differences
+from coread.operators.pairing import tiled_join
+from coread.operators.reshaping import suffixed
 from coread.similarity.lookup import with_both_books
-from coread.similarity.pairs import with_jaccard
+from coread.similarity.pairs import PAIR, with_jaccard
 from coread.sources.events import classify_lines
-from coread.storage.scratch import materialize, materialize_counted
+from coread.storage.scratch import materialize, materialize_measured
 from coread.storage.tables import MergedTable
 from coread.streaming.job import TableJob
-from coread.streaming.state import combine_nearby, update_by_key
 
-DAY_MILLIS = 86_400_000
+DAY_SECONDS = 86_400
 
 
 class LiveSimilarity(TableJob):
     """Keeps the similarity of the days up to the newest log line current.
 
-    The state store holds each reader's books in the window, and wakes a reader when the oldest of them
-    expires. A batch appends only what the readers that it touches change: differences in each book's number
-    of readers, and in each pair's. Pairs are counted whether or not their books are supported yet, and the
+    The state store holds each reader's recent reads. A batch appends only what the readers that it touches
+    change: differences in each book's number of readers, and in each pair's. A reader is counted under the day
+    of their last read of a book, and for a pair under the earlier of the two. So a day expires by dropping its
+    counts, without visiting its readers. Pairs are counted whether or not their books are supported yet, and the
     scores are derived on reading, so a bestseller's new reader does not rewrite all its pairs.
     """
 
@@ -34,65 +32,91 @@ class LiveSimilarity(TableJob):
         super().__init__(spark, path)
         self.n_days = n_days
         self.min_readers = min_readers
-        self._sizes = MergedTable(spark, f"{path}/sizes", "book string, n_readers long", _net_sums("n_readers"))
-        self._pairs = MergedTable(
-            spark, f"{path}/pairs", "book1 string, book2 string, n_shared long", _net_sums("n_shared")
-        )
 
     def events(self, log: DataFrame) -> DataFrame:
-        """All books of each reader who gains or loses one, with whether it ``counted`` and ``counts``."""
-        noon = F.unix_date("ds").cast("long") * DAY_MILLIS + DAY_MILLIS // 2
-        # Lines that are no reads stay, without a reader, as their day moves the window too.
-        reader = F.when(F.col("reason").isNull(), F.col("reader"))
-        lines = classify_lines(log).withColumns({"reader": reader, "noon": noon})
-        latest = combine_nearby(lines, ["reader", "book"], noon="max").withColumn("day", F.timestamp_millis("noon"))
-        # Counted back from the newest day's noon, the watermark is the midnight at which the window begins.
-        return update_by_key(
-            latest.withWatermark("day", f"{24 * self.n_days - 12} hours"),
-            ["reader"],
-            _slide,
-            "books array<string>, noons array<long>",
-            "reader string, book string, counted boolean, counts boolean",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        """All ``reads`` of each reader and span that the batch touches. The new ones name this ``batch``.
+
+        Spans are twice as long as the window and overlap by half, so the window always lies within the one that
+        ends next. The state store drops a span as soon as the newest day has passed it.
+        """
+        # Lines that are no reads stay, without reader and book, as their day moves the window too.
+        ids = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in ("reader", "book"))
+        day = F.unix_date("ds")
+        midnight = F.timestamp_seconds(day.cast("long") * DAY_SECONDS)
+        # In a stream this is one value for the whole batch, which the checkpoint keeps for a replay.
+        batch = F.current_timestamp().alias("batch")
+        lines = classify_lines(log).select(*ids, day.alias("day"), midnight.alias("midnight"), batch)
+        span = F.window("midnight", f"{2 * self.n_days} days", f"{self.n_days} days")
+        by_span = lines.withWatermark("midnight", "0 days").groupBy("reader", span)
+        spans = by_span.agg(F.collect_set(F.struct("book", "day", "batch")).alias("reads"))
+        return spans.select("reader", "reads", batch, (F.unix_seconds("window.end") / DAY_SECONDS).alias("span_end"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        members, n_members = materialize_counted(events)
-        if n_members:
-            gained = F.col("counts").cast("long") - F.col("counted").cast("long")
-            self._sizes.append(members.withColumn("n_readers", gained), batch_id)
-            self._pairs.append(pair_differences(members), batch_id, sizes=self._sizes.version().number)
+        spans, measured = materialize_measured(events, last_day=F.max(F.array_max("reads.day")))
+        if measured["last_day"] is None:
+            return
+        last_day = max(measured["last_day"], self._pairs().version().notes.get("last_day", 0))
+        members = materialize(self._members(spans, last_day))
+        sizes, pairs = self._sizes(last_day), self._pairs(last_day)
+        sizes.append(_differences(members, "n_readers"), batch_id)
+        shared = _differences(_common_readers(members), "n_shared")
+        pairs.append(shared, batch_id, sizes=sizes.version().number, last_day=last_day)
 
     def result(self) -> DataFrame:
         # The sizes are saved first, so the pairs name the version that belongs to them.
-        pairs = self._pairs.version()
-        sizes = self._sizes.read(version=self._sizes.version(pairs.notes.get("sizes", 0)))
-        books = materialize(sizes.where(F.col("n_readers") >= self.min_readers))
-        scored = with_jaccard(with_both_books(self._pairs.read(version=pairs), books))
+        version = self._pairs().version()
+        last_day = version.notes.get("last_day", 0)
+        sizes, pairs = self._sizes(last_day), self._pairs(last_day)
+        by_book = sizes.read(version=sizes.version(version.notes.get("sizes", 0))).groupBy("book")
+        books = by_book.agg(F.sum("n_readers").alias("n_readers"))
+        books = materialize(books.where(F.col("n_readers") >= self.min_readers))
+        daily = with_both_books(pairs.read(books.select(F.col("book").alias("book1")), version), books)
+        scored = with_jaccard(daily.groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared")))
         return scored.select("book1", "book2", "n_shared", "sim")
 
+    def _members(self, spans: DataFrame, last_day: int) -> DataFrame:
+        """Each ``reader`` and ``book`` in the window, with its last day ``before`` and ``after`` the batch."""
+        current = spans.where(F.col("span_end") == (last_day // self.n_days + 1) * self.n_days)
+        reads, day = current.select("reader", "batch", F.explode("reads").alias("read")), F.col("read.day")
+        known_day = F.when(F.col("read.batch") != F.col("batch"), day)
+        by_member = reads.where(day > last_day - self.n_days).groupBy("reader", "read.book")
+        return by_member.agg(F.max(known_day).alias("before"), F.max(day).alias("after"))
+
+    def _sizes(self, last_day: int = 0) -> MergedTable:
+        return self._daily_counts("sizes", "book string", "n_readers", last_day)
+
+    def _pairs(self, last_day: int = 0) -> MergedTable:
+        return self._daily_counts("pairs", "book1 string, book2 string", "n_shared", last_day)
+
+    def _daily_counts(self, name: str, keys: str, count: str, last_day: int) -> MergedTable:
+        """A table that adds up differences, and forgets those that cancel or have expired by ``last_day``."""
+
+        def merge(rows: DataFrame) -> DataFrame:
+            by_key = rows.where(F.col("day") > last_day - self.n_days).groupBy(*rows.drop(count).columns)
+            return by_key.agg(F.sum(count).alias(count)).where(F.col(count) != 0)
+
+        return MergedTable(self.spark, f"{self.path}/{name}", f"{keys}, day int, {count} long", merge)
+
 
-def _slide(key: tuple, reads: Iterator[tuple], state: GroupState) -> list[tuple]:
-    """Add a reader's new reads to their books, and drop the books that were last read before the window."""
-    before = dict(zip(*state.get)) if state.exists else {}
-    latest = dict(before)
-    for book, noon, _ in reads if key[0] is not None else ():
-        latest[book] = max(noon, latest.get(book, noon))
-    after = {book: noon for book, noon in latest.items() if noon > state.getCurrentWatermarkMs()}
-    if after:
-        state.update((list(after), list(after.values())))
-        state.setTimeoutTimestamp(min(after.values()))
-    elif state.exists:
-        state.remove()
-    if before.keys() == after.keys():
-        return []
-    return [(*key, book, book in before, book in after) for book in before | after]
+def _common_readers(members: DataFrame) -> DataFrame:
+    """For each reader's pairs with a book that has moved: the day they count under ``before`` and ``after``."""
+    moved, others = suffixed(members.where(_has_moved()), "1", ["reader"]), suffixed(members, "2", ["reader"])
+    # Two books that have both moved would meet twice.
+    matches = tiled_join(moved, others, ["reader"]).where(~_has_moved("2") | (F.col("book1") < F.col("book2")))
+    was_shared = F.col("before1").isNotNull() & F.col("before2").isNotNull()
+    return matches.select(
+        F.least("book1", "book2").alias("book1"),
+        F.greatest("book1", "book2").alias("book2"),
+        F.when(was_shared, F.least("before1", "before2")).alias("before"),
+        F.least("after1", "after2").alias("after"),
+    )
 
 
-def _net_sums(count: str) -> Callable[[DataFrame], DataFrame]:
-    """A merge rule that adds up differences, and forgets the keys for which they cancel."""
+def _differences(rows: DataFrame, count: str) -> DataFrame:
+    """For each row that has moved, a ``count`` of 1 under its new ``day``, and of -1 under its old one, if any."""
+    both = F.stack(F.lit(2), "after", F.lit(1).cast("long"), "before", F.lit(-1).cast("long")).alias("day", count)
+    return rows.where(_has_moved()).select("*", both).where(F.col("day").isNotNull())
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.drop(count).columns).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
-    return merge
+def _has_moved(side: str = "") -> Column:
+    return ~F.col(f"before{side}").eqNullSafe(F.col(f"after{side}"))

@@ -13,14 +13,7 @@ from pyspark.sql.types import StructType
 Update = Callable[[tuple, Iterator[tuple], GroupState], Iterable[tuple]]
 
 
-def update_by_key(
-    stream: DataFrame,
-    keys: Sequence[str],
-    update: Update,
-    state: str,
-    output: str,
-    timeout: str = GroupStateTimeout.NoTimeout,
-) -> DataFrame:
+def update_by_key(stream: DataFrame, keys: Sequence[str], update: Update, state: str, output: str) -> DataFrame:
     """The rows that ``update`` gives for each key of a batch; keys outside the batch are not touched.
 
     It is called with the key, the other columns of the key's new rows, and the key's state.
@@ -29,10 +22,11 @@ def update_by_key(
 
     def update_frames(key: tuple, frames: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
         arrived = (row for frame in frames for row in zip(*(frame[name].tolist() for name in values)))
-        if rows := list(update(key, iter(()) if kept.hasTimedOut else arrived, kept)):
+        if rows := list(update(key, arrived, kept)):
             yield pd.DataFrame(rows, columns=schema.names, dtype=object)
 
-    return stream.groupBy(*keys).applyInPandasWithState(update_frames, schema, state, "update", timeout)
+    by_key = stream.groupBy(*keys)
+    return by_key.applyInPandasWithState(update_frames, schema, state, "update", GroupStateTimeout.NoTimeout)
 
 
 def combine_nearby(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

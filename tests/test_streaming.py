@@ -157,3 +157,18 @@ def test_silent_readers_expire_when_any_line_moves_the_window(spark, tmp_path):
     assert_rows(job.result(), [("i_1", "i_2", 1, 1.0)])
     feed(job, tmp_path, MONDAY, read_line("too late", 1))
     assert_rows(job.result(), [("i_1", "i_2", 1, 1.0)])
+
+
+def test_a_day_expires_without_visiting_its_readers(spark, tmp_path):
+    job = LiveSimilarity(spark, f"{tmp_path}/state", n_days=2, min_readers=1)
+
+    def visits(day, *texts):
+        drop_file(tmp_path / "log", day, "part", *texts)
+        query = job.start(stream_day_folders(spark, f"{tmp_path}/log"))
+        query.awaitTermination()
+        return sum(store.numRowsUpdated for step in query.recentProgress for store in step.stateOperators)
+
+    visits(MONDAY, *(read_line(f"r{reader}", book) for reader in range(50) for book in (1, 2)))
+    visits(TUESDAY, *(read_line(f"r{reader}", book) for reader in range(50) for book in (2, 3)))
+    assert visits(date(2019, 7, 3), "a made-up cut line") <= 2
+    assert_rows(job.result(), [("i_2", "i_3", 50, 1.0)])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coread.storage.scratch import scratch_scope
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS_PER_CORE = 2
+MIN_STATE_PARTITIONS = 16
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie under ``path``. A new job on the same path resumes it."""
@@ -19,9 +25,17 @@ class StreamJob(ABC):
         self.path = path
 
     def start(self, *sources: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Run on streaming sources. Without a ``trigger``, it stops after the files that are there now."""
+        """Run on streaming sources. Without a ``trigger``, it stops after the files that are there now.
+
+        Every task that keeps state sends the driver a metric for each partition of that state, so this traffic
+        grows with the square of their number. The partitions therefore follow the cores, where the session's
+        shuffles have more. The checkpoint keeps the number of the first start.
+        """
         writer = self.writer(*sources).option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        session = sources[0].sparkSession
+        enough = max(STATE_PARTITIONS_PER_CORE * session.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        with _shuffling_into(session, min(int(session.conf.get(SHUFFLE_PARTITIONS)), enough)):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
@@ -36,7 +50,14 @@ class TableJob(StreamJob):
     """A job that merges each batch into stored tables."""
 
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        return self.events(*sources).writeStream.outputMode("update").foreachBatch(self._apply_in_scope)
+        n_partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+
+        def apply_in_scope(events: DataFrame, batch_id: int) -> None:
+            # A batch comes in the stream's own session, which would give its shuffles only the state's partitions.
+            with scratch_scope(self.spark), _shuffling_into(events.sparkSession, n_partitions):
+                self.apply(events, batch_id)
+
+        return self.events(*sources).writeStream.outputMode("update").foreachBatch(apply_in_scope)
 
     @abstractmethod
     def events(self, *sources: DataFrame) -> DataFrame:
@@ -49,6 +70,16 @@ class TableJob(StreamJob):
         The events must be computed even then, and only once, for Spark to rebuild its state.
         """
 
-    def _apply_in_scope(self, events: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self.apply(events, batch_id)
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Give the session another number of shuffle partitions for the length of the block."""
+    own = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, n_partitions)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS, own)

@@ -31,6 +31,7 @@ def read_next(spark, path):
         (LiveChart, ["read_log"]),
         (IdDictionaries, ["read_log"]),
         (BookSupport, ["read_log"]),
+        (read_next, ["read_log"]),
     ],
 )
 def test_state_follows_the_cores_and_other_shuffles_the_session(spark, tmp_path, make_job, inputs):

@@ -5,21 +5,24 @@ MinHash of the books' busiest readers, seeded anew for each reader, so books wit
 in common tend to stand together, and a pair gets a fresh chance with each reader it shares. A common
 reader weighs most with a small audience, so a reader's few least-read books are paired with all the rest.
 The pairs that look best by a lower bound of their common readers are then counted exactly.
+
+Most rows are so short that all their books are paired, which already counts those readers exactly. Only the
+other, *busy* readers need an order, travel with the pairs in signatures, and are looked up in the end.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coread.defaults import N_NEIGHBOURS
-from coread.operators.pairing import spread_for_output
+from coread.operators.pairing import co_occurrences, spread_for_output
 from coread.operators.ranking import rank_rows, top_k
-from coread.operators.reshaping import both_directions, suffixed
+from coread.operators.reshaping import both_directions, suffixed, union_all
 from coread.similarity.audiences import Audiences
-from coread.similarity.lookup import count_shared, with_both_books
+from coread.similarity.lookup import common_readers, with_both_books
 from coread.similarity.neighbours import best_pairs, rank_neighbours
 from coread.similarity.pairs import PAIR
 from coread.storage.scratch import materialize, materialize_measured
@@ -50,12 +53,25 @@ def likely_neighbours(audiences: Audiences, k: int = N_NEIGHBOURS, accuracy: Acc
     signature = F.collect_list(F.struct(F.xxhash64("reader").alias("id"), "n_books")).alias("signature")
     books = materialize(busiest.groupBy("book", "n_readers").agg(signature))
 
-    met = _meetings(_line_up(members, books, accuracy.anchors), accuracy)
-    pairs = with_both_books(met, books.withColumn("signature", F.col("signature.id")))
-    at_least = F.col("n_met") + F.size(F.array_intersect("signature1", "signature2"))
-    bounded = pairs.select(*PAIR, at_least.alias("n_shared"))
-    shortlist = materialize(best_pairs(both_directions(bounded), accuracy.shortlist * k).select(*PAIR))
-    return rank_neighbours(count_shared(audiences, shortlist), k)
+    fully_paired = accuracy.anchors + accuracy.window
+    is_busy = F.col("n_books") > fully_paired
+    busy, ordinary = members.where(is_busy), members.where(~is_busy).select("reader", "book")
+    meetings = union_all(
+        co_occurrences(ordinary, ["reader"], "book").select("book1", "book2", F.lit(True).alias("is_ordinary")),
+        _meetings(_line_up(busy, books, accuracy.anchors), accuracy),
+    )
+    met = meetings.groupBy("book1", "book2").agg(
+        F.count_if("is_ordinary").alias("n_ordinary"), F.count_if(~F.col("signs_both")).alias("n_met")
+    )
+    busy_signers = F.filter("signature", lambda signer: signer["n_books"] > fully_paired)["id"]
+    pairs = with_both_books(met, materialize(books.withColumn("signature", busy_signers)))
+    at_least = F.col("n_ordinary") + F.col("n_met") + F.size(F.array_intersect("signature1", "signature2"))
+    bounded = pairs.select(*PAIR, "n_ordinary", at_least.alias("n_shared"))
+    shortlist = materialize(best_pairs(both_directions(bounded), accuracy.shortlist * k).select(*PAIR, "n_ordinary"))
+
+    found = union_all(shortlist, common_readers(replace(audiences, memberships=busy), shortlist))
+    n_shared = F.col("n_ordinary") + F.count("reader")
+    return rank_neighbours(found.groupBy(*shortlist.columns).agg(n_shared.alias("n_shared")), k)
 
 
 def _line_up(members: DataFrame, books: DataFrame, n_anchors: int) -> DataFrame:
@@ -74,7 +90,7 @@ def _line_up(members: DataFrame, books: DataFrame, n_anchors: int) -> DataFrame:
 
 
 def _meetings(rows: DataFrame, accuracy: Accuracy) -> DataFrame:
-    """The ``book1`` < ``book2`` that some reader pairs; ``n_met`` counts such readers who do not sign both."""
+    """A row for each ``book1`` < ``book2`` and reader who pairs them, with whether that reader ``signs_both``."""
     n_partners = F.least("rank", F.lit(accuracy.window + accuracy.anchors))
     rows, measured = materialize_measured(rows, n_pairs=F.sum(n_partners))
     own, final = (F.floor(F.col(place) / accuracy.window) for place in ("rank", "n_books"))
@@ -88,5 +104,8 @@ def _meetings(rows: DataFrame, accuracy: Accuracy) -> DataFrame:
     paired = earlier.join(later.hint("merge"), keys).where(
         (distance > 0) & ((distance <= accuracy.window) | (F.col("rank1") <= accuracy.anchors))
     )
-    by_pair = paired.groupBy(F.least("book1", "book2").alias("book1"), F.greatest("book1", "book2").alias("book2"))
-    return by_pair.agg(F.count_if(~(F.col("signs1") & F.col("signs2"))).alias("n_met"))
+    return paired.select(
+        F.least("book1", "book2").alias("book1"),
+        F.greatest("book1", "book2").alias("book2"),
+        (F.col("signs1") & F.col("signs2")).alias("signs_both"),
+    )

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from coread.approximate import queries, sketches
+from coread.approximate import neighbours, queries, sketches
 from coread.approximate.neighbours import Accuracy, likely_neighbours
 from coread.approximate.sampling import sample_books
 from coread.days import Days
@@ -115,6 +115,24 @@ def test_top_neighbours_where_each_book_has_some_fifty_hubs(spark):
     assert_nearly_best(as_rows(found.drop("n_shared")), sims, 20)
 
 
+def test_top_neighbours_look_up_only_readers_whose_books_were_not_all_paired(spark, monkeypatch):
+    readers_of, common_readers, looked_up = skewed_audiences(seed=6, n_books=300), neighbours.common_readers, set()
+
+    def recording(audiences, pairs):
+        found = common_readers(audiences, pairs)
+        looked_up.update(reader for (reader,) in found.select("reader").distinct().collect())
+        return found
+
+    monkeypatch.setattr(neighbours, "common_readers", recording)
+    audiences, accuracy = Audiences.of(memberships(spark, readers_of), 3), Accuracy(window=30)
+    found = likely_neighbours(audiences, k=10, accuracy=accuracy)
+    sims = true_similarities(readers_of, 3)
+    sims |= {(other, one): sim for (one, other), sim in sims.items()}
+    assert_nearly_best(as_rows(found.drop("n_shared")), sims, 10)
+    busy = {reader for reader, n_books in as_rows(audiences.readers()) if n_books > accuracy.window + accuracy.anchors}
+    assert busy and looked_up == busy
+
+
 def test_similarity_quantiles(spark, data_dir):
     bands = exact(
         """

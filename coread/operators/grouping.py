@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,15 @@ def hot_keys(sizes: DataFrame, size: Column, limit: int) -> DataFrame | None:
     return F.broadcast(hot) if n_hot else None
 
 
+def n_tasks_for(members: DataFrame, max_members: int = MAX_MEMBERS_IN_TASK) -> int:
+    """A task for every ``max_members`` rows, and at least one for each core.
+
+    Adaptive execution would size tasks by the compressed bytes that go in, which are a small part of what it
+    takes to sort and aggregate the many rows that each member gives rise to.
+    """
+    return max(math.ceil(members.count() / max_members), members.sparkSession.sparkContext.defaultParallelism)
+
+
 def within_groups(
     rows: DataFrame,
     members: DataFrame,
@@ -40,7 +50,8 @@ def within_groups(
     """
     keys = members.columns
     hot = hot_keys(members.groupBy(*keys).count(), F.col("count"), max_members)
+    n_tasks = n_tasks_for(members, max_members)
     if hot is None:
-        return steps(rows.repartition(*keys))
+        return steps(rows.repartition(n_tasks, *keys))
     of_small, of_hot = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
-    return steps(of_small.repartition(*keys)).unionByName(steps(of_hot))
+    return steps(of_small.repartition(n_tasks, *keys)).unionByName(steps(of_hot))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coread.defaults import LIST_LENGTH
 from coread.functions.scores import comparable
-from coread.operators.grouping import within_groups
+from coread.operators.grouping import n_tasks_for, within_groups
 from coread.operators.lookup import LookupTable
 from coread.operators.ranking import rank_rows, top_k
 from coread.operators.reshaping import union_all
@@ -62,7 +62,8 @@ def first_unread(
     depth, start = F.col("n_books") + k, F.col("_start")
     stretches = readers.withColumn("_start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_STRETCH))))
     ranks = F.sequence(start, F.least(start + RANKS_PER_STRETCH - 1, depth))
-    wanted = stretches.repartition("reader", "_start").withColumn("rank", F.explode(ranks)).drop("_start")
+    spread = stretches.repartition(n_tasks_for(read), "reader", "_start")
+    wanted = spread.withColumn("rank", F.explode(ranks)).drop("_start")
     offered = rankings.attach(wanted, F.struct(*ranking_key, "rank")).dropna(subset="book")
     unread = offered.join(read, ["reader", "book"], "left_anti")
     return top_k(unread, ["reader"], ["rank"], k)

@@ -67,6 +67,14 @@ def test_only_small_groups_are_kept_in_one_task(table_of):
     assert [key for key, n in n_tasks.items() if n > 1] == ["hot"]
 
 
+@pytest.mark.parametrize("n_members", [2000, 8000])
+def test_more_groups_get_more_tasks_and_not_larger_ones(spark, n_members):
+    rows = spark.range(n_members).select((F.col("id") / 4).cast("long").alias("key"))
+    placed = grouping.within_groups(rows, rows, lambda part: part.select(F.spark_partition_id()), max_members=200)
+    sizes = Counter(as_rows(placed)).values()
+    assert sum(sizes) == n_members and max(sizes) < 400
+
+
 def test_copies_are_thinned_out_within_each_task(spark):
     rows = spark.range(0, 3000, numPartitions=2).select((F.col("id") % 3).alias("id"))
     assert_rows(without_nearby_copies(rows), zip([0, 1, 2] * 2))

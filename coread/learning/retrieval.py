@@ -4,6 +4,7 @@ A score is at most the product of the two vectors' lengths. So the books are sor
 and visited longest first, in passes that double the blocks seen. A reader sits out the remaining passes
 once their ``k``-th best score is beyond what any remaining book could reach (compare Teflioudi, Gemulla
 and Mykytiuk 2015). Readers and books meet in tiles of bounded size, and no factors leave the cluster.
+A tile takes a whole span of blocks, so a reader's factors are shuffled once for the span and not for each block.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from coread.defaults import LIST_LENGTH
 from coread.functions.vectors import dot
-from coread.operators.pairing import tiled_groups
 from coread.operators.ranking import rank_rows, top_k
 from coread.similarity.audiences import Audiences
 from coread.storage.scratch import LoopState, materialize, materialize_counted
 
 BLOCK_SIZE = 2048
+BLOCKS_PER_SPAN = 32
+READERS_PER_TILE = 32_768
+SCORES_AT_ONCE = 2**21
 # Rounding must never make the bound seem lower than a score.
 BOUND_MARGIN = 1 + 1e-9
 
@@ -40,9 +43,10 @@ def factor_lists(
         for kind in ("reader", "book")
     )
     ranked = rank_rows(books, [], [F.desc("length"), "book"])
-    books, n_books = materialize_counted(ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_size)))
-    read = audiences.memberships.join(books.select("book", "block"), "book")
-    read = materialize(read.groupBy("reader", "block").agg(F.collect_list("book").alias("read")))
+    blocks = ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_size))
+    books, n_books = materialize_counted(blocks.withColumn("span", _span_of(F.col("block"))))
+    read = audiences.memberships.join(books.select("book", "span"), "book")
+    read = materialize(read.groupBy("reader", "span").agg(F.collect_list("book").alias("read")))
 
     def best_of_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
@@ -60,25 +64,51 @@ def factor_lists(
         open_readers, measured = asking_state.advance(open_readers.select("reader", "factors"), n=F.count("*"))
         if not measured["n"]:
             break
-        asking = open_readers.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last)).cast("array<long>")))
-        tiles = tiled_groups(asking.join(read, ["reader", "block"], "left"), offered, ["block"], block_size)
+        spans = list(range(first, last + 1, BLOCKS_PER_SPAN))
+        tiles = _tiles(open_readers, measured["n"], read, offered, spans)
         found = tiles.applyInArrow(best_of_tile, best.drop("pos").schema).unionByName(best.drop("pos"))
         best, _ = best_state.advance(top_k(found, ["reader"], [F.desc("score"), "book"], k))
         first = last + 1
     return best.select("reader", "pos", "book", "score")
 
 
+def _span_of(block: Column) -> Column:
+    """The first block of a block's span. Passes begin at the blocks ``2 ** n - 1``, and no span crosses them."""
+    pass_start = F.pow(2, F.length(F.bin(block + 1)) - 1).cast("long") - 1
+    return (block - (block - pass_start) % BLOCKS_PER_SPAN).cast("int")
+
+
+def _tiles(
+    readers: DataFrame, n_readers: int, read: DataFrame, books: DataFrame, spans: list[int]
+) -> PandasCogroupedOps:
+    """Each group of readers with each span of books, and with what they have ``read`` of that span."""
+    n_groups = max(math.ceil(n_readers / READERS_PER_TILE), readers.sparkSession.sparkContext.defaultParallelism)
+    asking = readers.withColumn("span", F.explode(F.lit(spans)))
+    asking = asking.join(read.where(F.col("span").isin(spans)), ["reader", "span"], "left")
+    asking = asking.withColumn("group", F.pmod(F.hash("reader"), F.lit(n_groups)))
+    each_group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group")
+    offered, tile = books.select("book", "factors", "span", each_group), ["span", "group"]
+    left, right = (side.repartition(n_groups * len(spans), *tile).groupBy(*tile) for side in (asking, offered))
+    return left.cogroup(right)
+
+
 def _best_unread(readers: pa.Table, books: pa.Table, k: int) -> pa.Table:
     tastes, traits = (
         pc.list_flatten(side["factors"]).to_numpy().astype(float).reshape(len(side), -1) for side in (readers, books)
     )
-    scores, each = tastes @ traits.T, np.arange(len(readers))
-    places = pc.index_in(pc.list_flatten(readers["read"]), books["book"]).fill_null(-1).to_numpy()
-    scores[pc.list_parent_indices(readers["read"]).to_numpy()[places >= 0], places[places >= 0]] = -np.inf
-    picks = []
-    for _ in range(k):
-        best = scores.argmax(axis=1)
-        found = pa.table([readers["reader"], books["book"].take(best), scores[each, best]], schema=_SCORES)
-        picks.append(found.filter(pc.is_finite(found["score"])))
-        scores[each, best] = -np.inf
-    return pa.concat_tables(picks)
+    places = pc.index_in(pc.list_flatten(readers["read"]), books["book"]).to_numpy()
+    owners = pc.list_parent_indices(readers["read"]).to_numpy()
+    picks, values = np.empty((len(readers), k), int), np.empty((len(readers), k))
+    step = max(SCORES_AT_ONCE // len(books), 1)
+    for start in range(0, len(readers), step):
+        some, known = slice(start, start + step), slice(*np.searchsorted(owners, [start, start + step]))
+        scores = tastes[some] @ traits.T
+        scores[owners[known] - start, places[known]] = -np.inf
+        each = np.arange(len(scores))
+        for pos in range(k):
+            best = scores.argmax(axis=1)
+            picks[some, pos], values[some, pos] = best, scores[each, best]
+            scores[each, best] = -np.inf
+    found = np.isfinite(values)
+    columns = [readers["reader"].take(found.nonzero()[0]), books["book"].take(picks[found]), values[found]]
+    return pa.table(columns, schema=_SCORES)

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coread.learning import continuation, queries
+from coread.learning import continuation, queries, retrieval
 from coread.learning.classifier import Classifier
 from coread.learning.embeddings import embed_books
 from coread.learning.factors import Factorization
@@ -84,6 +84,23 @@ def test_hot_and_ordinary_readers_get_their_least_squares_factors(spark):
         assert vectors[reader] == pytest.approx(best, abs=1e-5)
 
 
+def test_a_reader_travels_once_for_each_span_of_blocks(spark, monkeypatch):
+    tiles, visited = retrieval._tiles, []
+
+    def recording(readers, n_readers, read, books, spans):
+        visited.extend(spans)
+        return tiles(readers, n_readers, read, books, spans)
+
+    monkeypatch.setattr(retrieval, "_tiles", recording)
+    # The shortest vectors score best, so no block can be skipped.
+    factors = [("reader", "r", [-1.0]), *(("book", f"b{n}", [float(n)]) for n in range(1, 128))]
+    stored = frame(spark, factors, "kind string, id string, factors array<float>")
+    lists = factor_lists(stored, Audiences.of(memberships(spark, {"b2": {"r"}, "b40": {"r"}}), 1), k=50, block_size=1)
+    unread = [n for n in range(1, 53) if n not in (2, 40)]
+    assert_rows(lists, [("r", pos, f"b{n}", -float(n)) for pos, n in enumerate(unread, start=1)])
+    assert visited == [0, 1, 3, 7, 15, 31, 63, 95]
+
+
 @pytest.mark.parametrize("block_size", [64, 2048])
 def test_factor_lists_are_the_brute_force_best(spark, block_size):
     rng, readers_of = np.random.default_rng(1), skewed_audiences(seed=1, n_books=600)

@@ -23,8 +23,8 @@ SHOWN_ATTRIBUTES = ("name", "author", "category", "status", "cover")
 
 def decode_read_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every log line as named fields, written to ``output`` by day."""
-    events = decode_events(Tables(spark, data_dir).log(), [*POSITIONAL_FIELDS, SERVER_TIME, *READ_FIELDS])
-    return store(by_day(events.drop("line")), output or scratch_path(spark, "events"), partition_by="ds")
+    events = decode_events(by_day(Tables(spark, data_dir).log()), [*POSITIONAL_FIELDS, SERVER_TIME, *READ_FIELDS])
+    return store(events.drop("line"), output or scratch_path(spark, "events"), partition_by="ds")
 
 
 def event_field_maps(spark: SparkSession, data_dir: str) -> DataFrame:

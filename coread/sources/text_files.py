@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from coread.days import Days
 from coread.storage.files import Folder
 from coread.storage.scratch import temporary_path
 
+LINES_PER_TASK = 200_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``line`` for each line of the files in a folder."""
@@ -46,8 +49,13 @@ def stream_day_folders(spark: SparkSession, root: str, **options: str) -> DataFr
 
 
 def by_day(rows: DataFrame) -> DataFrame:
-    """Cluster rows by ``ds`` into tasks of even size, so that not every task writes a file for every day."""
-    return rows.hint("rebalance", "ds")
+    """Sort rows by ``ds`` into tasks of even size, so that not every task writes a file for every day.
+
+    A large day spans several tasks. The rows are read more than once and should be a cheap view of a stored table.
+    """
+    needed, cores = math.ceil(rows.count() / LINES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism
+    within_day = [F.xxhash64(*rows.columns)] if needed > 1 else []
+    return rows.repartitionByRange(max(needed, cores), "ds", *within_day).sortWithinPartitions("ds")
 
 
 def write_day_folders(log: DataFrame, root: str, days: Days | None = None) -> None:

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from coread.days import Days
-from coread.sources import stage_files
+from coread.sources import stage_files, text_files
 from coread.sources.text_files import read_day_folders, read_lines, write_day_folders, write_lines
 from tests.comparison import as_rows, assert_rows
 from tests.made_up import ODD_IDS, frame, lines
@@ -37,6 +37,13 @@ def test_scattered_lines_make_few_files(spark, tmp_path):
     assert len(list(tmp_path.glob("ds=*/part-*"))) == len(MAY)
 
 
+def test_a_large_day_from_one_task_is_spread_over_several(spark, tmp_path):
+    log = spark.range(0, 600_000, numPartitions=1).selectExpr("DATE '2019-05-01' AS ds", "string(id) AS line")
+    write_day_folders(log, str(tmp_path))
+    sizes = [len(file.read_text().splitlines()) for file in tmp_path.glob("ds=*/part-*")]
+    assert sum(sizes) == 600_000 and max(sizes) < 1.5 * text_files.LINES_PER_TASK
+
+
 def test_a_day_without_a_folder_fails_unless_skipped(spark, log_root):
     with pytest.raises(FileNotFoundError, match="2019-05-05"):
         read_day_folders(spark, log_root, Days(MAY[3], MAY[4]))

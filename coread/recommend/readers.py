@@ -31,7 +31,8 @@ def neighbour_candidates(owned: DataFrame, neighbours: DataFrame, scope: Sequenc
     ``score`` sums the similarities to the ``n_sources`` owned books that lead to the candidate
     ``book``, and ``because_of`` is the closest of these. Both inputs should be stored tables.
     """
-    return _sum_offers(_offers(owned, neighbours, scope), scope)
+    offers = _offers(owned, neighbours, scope)
+    return within_groups(offers, owned.select(*scope, "reader"), lambda rows: _sum_offers(rows, scope))
 
 
 def personal_lists(

@@ -72,5 +72,11 @@ def test_adaptive_execution_splits_the_joins_on_a_bestseller(spark_at_scale, pla
     assert "skew=true" in plan_of(result)
 
 
+def test_offers_are_spread_by_reader_before_they_are_summed(audiences, plan_of):
+    neighbours = audiences.books.selectExpr("book", "book AS neighbour", "0.5D AS sim")
+    plan = plan_of(neighbour_candidates(audiences.memberships, neighbours))
+    assert "Aggregate" in plan and "Aggregate" not in plan.partition("Exchange")[2]
+
+
 def test_the_few_ranks_that_every_reader_wants_are_no_shuffle_key(audiences, plan_of):
     assert "hashpartitioning(rank" not in plan_of(popular_lists(audiences.memberships, audiences.books))

@@ -7,9 +7,12 @@ Every function takes rows with a ``line`` column and keeps the columns they came
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +104,45 @@ def all_fields(log: DataFrame) -> DataFrame:
 
 
 def field_maps(log: DataFrame) -> DataFrame:
-    """Each well-formed line with all its ``fields`` as one map, in the order of their names."""
-    named = _named_values(log).withColumn("_distinct", F.sort_array(F.array_distinct("_names")))
-    fields = F.map_from_arrays("_distinct", F.transform("_distinct", _value_of))
-    return named.select(*log.columns, fields.alias("fields"))
+    """Each well-formed line with all its ``fields`` as one map, in the order of their names.
+
+    Lines have nearly all their names in common, so these are compared once for each Arrow batch, not for each line.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_separators = pc.count_substring(batch["_text"], FIELD_SEPARATOR)
+            if len(lines := batch.filter(pc.greater_equal(n_separators, SERVER_TIME_POSITION))):
+                yield lines.drop_columns("_text").append_column("fields", _as_maps(lines["_text"]))
+
+    decoded = log.select("*", F.lit(None).cast("map<string, string>").alias("fields"))
+    return log.withColumn("_text", F.make_valid_utf8("line")).mapInArrow(decode, decoded.schema)
+
+
+def _as_maps(lines: pa.Array) -> pa.MapArray:
+    """The fields of well-formed lines."""
+    positions = pc.split_pattern(lines, FIELD_SEPARATOR, max_splits=SERVER_TIME_POSITION + 1)
+    pairs = pc.split_pattern(pc.list_element(positions, PAIRS_POSITION).cast(pa.string()), PAIR_SEPARATOR)
+    # One more separator gives a bare name its empty value.
+    closed = pc.binary_join_element_wise(pairs.values, "", VALUE_SEPARATOR)
+    pieces = pc.split_pattern(closed, VALUE_SEPARATOR, max_splits=2)
+    pair_names = pc.ascii_trim(pc.list_element(pieces, 0), PADDING).dictionary_encode()
+    fixed_names = pa.array([SERVER_TIME, *POSITIONAL_FIELDS])
+    names = pa.concat_arrays([fixed_names, pair_names.dictionary]).unique().sort()
+    values = pa.concat_arrays([pc.list_element(pieces, 1), positions.values.cast(pa.string())])
+
+    # A key orders the fields by line and then by name, and a place is an index into the values.
+    first_keys = np.arange(len(lines) + 1) * len(names)
+    fixed_keys = first_keys[:-1, None] + pc.index_in(fixed_names, names).to_numpy()
+    fixed = len(pieces) + positions.offsets.to_numpy()[:-1, None] + [SERVER_TIME_POSITION, *range(PAIRS_POSITION)]
+    pair_ranks = pc.index_in(pair_names.dictionary, names).take(pair_names.indices).to_numpy()
+    pair_keys = first_keys[pc.list_parent_indices(pairs).to_numpy()] + pair_ranks
+    # Both are lined up by precedence, so the first occurrence of a key is the one that counts.
+    keys = np.concatenate([fixed_keys[:, 0], pair_keys[::-1], fixed_keys[:, 1:].ravel()])
+    places = np.concatenate([fixed[:, 0], np.arange(len(pieces))[::-1], fixed[:, 1:].ravel()])
+    keys, firsts = np.unique(keys, return_index=True)
+    offsets = np.searchsorted(keys, first_keys).astype(np.int32)
+    return pa.MapArray.from_arrays(offsets, names.take(keys % len(names)), values.take(places[firsts]))
 
 
 def _value_of(name: Column) -> Column:

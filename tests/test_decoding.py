@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coread.functions.sets import array_jaccard
 from coread.functions.text import PADDING, as_index, as_score, as_time
 from coread.sources.books import decode_attributes, project_attributes
-from coread.sources.events import POSITIONAL_FIELDS, all_fields, classify_lines, decode_events
+from coread.sources.events import POSITIONAL_FIELDS, all_fields, classify_lines, decode_events, field_maps
 from tests.comparison import as_rows, assert_rows
 from tests.made_up import ODD_TIMES, frame, lines, log_line
 
@@ -41,6 +41,16 @@ def test_named_fields_of_random_lines(spark, random_lines):
     assert_rows(decode_events(lines(spark, *random_lines), names), expected)
 
 
+def test_field_maps_of_random_lines_need_no_search_for_each_name(spark, random_lines, capsys):
+    maps = field_maps(lines(spark, *random_lines, None))
+    expected = [(line, sorted(fields.items())) for line in random_lines if (fields := expected_fields(line))]
+    found = maps.select("line", F.map_entries("fields")).collect()
+    assert sorted((line, list(map(tuple, entries))) for line, entries in found) == sorted(expected)
+    assert field_maps(lines(spark, "a made-up cut line")).isEmpty()
+    maps.explain()
+    assert "array_position" not in capsys.readouterr().out
+
+
 def test_all_fields_of_random_lines(spark, random_lines):
     expected = [item for line in random_lines[:1000] for item in expected_fields(line).items()]
     assert_rows(all_fields(lines(spark, *random_lines[:1000])), expected)

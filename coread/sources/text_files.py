@@ -58,9 +58,9 @@ def by_day(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(max(needed, cores), "ds", *within_day).sortWithinPartitions("ds")
 
 
-def write_day_folders(log: DataFrame, root: str, days: Days | None = None) -> None:
+def write_day_folders(log: DataFrame, root: str, days: Days | None = None, compression: str | None = None) -> None:
     """Add lines to the folders of their days. Each of ``days`` gets a folder even without lines."""
-    by_day(log.select("ds", "line")).write.mode("append").partitionBy("ds").text(root)
+    by_day(log.select("ds", "line")).write.mode("append").partitionBy("ds").text(root, compression=compression)
     if days:
         folder = Folder(log.sparkSession, root)
         for name in {f"ds={day}" for day in days} - set(folder.names()):
@@ -79,5 +79,6 @@ def as_text_folder(lines: DataFrame) -> Iterator[str]:
 def as_day_folders(log: DataFrame, days: Days) -> Iterator[str]:
     """Export a log table for the length of the block, for a job that expects a folder for each of ``days``."""
     with temporary_path(log.sparkSession, "log") as root:
-        write_day_folders(log, root, days)
+        # As plain text the log would be the largest thing that such a job writes.
+        write_day_folders(log, root, days, compression="lz4")
         yield root

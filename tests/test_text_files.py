@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,14 @@ def test_a_large_day_from_one_task_is_spread_over_several(spark, tmp_path):
     assert sum(sizes) == 600_000 and max(sizes) < 1.5 * text_files.LINES_PER_TASK
 
 
+def test_an_exported_log_is_compressed_and_reads_back_whole(spark):
+    rows, days = [(day, f"made-up line {number} " * 20) for day in MAY for number in range(200)], Days(MAY[0], MAY[-1])
+    with text_files.as_day_folders(frame(spark, rows, "ds date, line string"), days) as root:
+        assert_rows(read_day_folders(spark, root, days), rows)
+        n_bytes = sum(file.stat().st_size for file in Path(root.removeprefix("file:")).glob("ds=*/part-*"))
+    assert 0 < n_bytes < sum(len(line) for _, line in rows) / 3
+
+
 def test_a_day_without_a_folder_fails_unless_skipped(spark, log_root):
     with pytest.raises(FileNotFoundError, match="2019-05-05"):
         read_day_folders(spark, log_root, Days(MAY[3], MAY[4]))

@@ -22,12 +22,14 @@ from coread.storage.scratch import materialize_measured
 
 TILE_SIDE = 512
 ROWS_PER_TASK = 10_000_000
+# The matches of a join are not just passed on: the task that finds them holds them to aggregate or sort them.
+MATCHES_PER_TASK = 1_000_000
 MAX_TASKS = 200_000
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """The inner join on ``keys``. The sides must share no other column names."""
-    tiling = _Tiling.of(left, right, keys, tile_side)
+    tiling = _Tiling.of(left, right, keys, tile_side, MATCHES_PER_TASK)
     left, right = tiling.left(left), tiling.right(right)
     return left.join(right.hint("merge"), tiling.tile).drop("_left", "_right")
 
@@ -37,7 +39,7 @@ def tiled_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_si
 
     Any two rows with equal ``keys`` meet in exactly one tile.
     """
-    tiling = _Tiling.of(left, right, keys, tile_side)
+    tiling = _Tiling.of(left, right, keys, tile_side, ROWS_PER_TASK)
     left, right = (side.toDF(*side.columns) for side in (tiling.left(left), tiling.right(right)))
     return left.groupBy(*tiling.tile).cogroup(right.groupBy(*tiling.tile))
 
@@ -49,7 +51,7 @@ def co_occurrences(rows: DataFrame, keys: Sequence[str], item: str, tile_side: i
     a large key, only those on and above the diagonal are built.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_left"), F.count("*").alias("_n_right"))
-    tiling = _Tiling(sizes, keys, tile_side, triangular=True)
+    tiling = _Tiling(sizes, keys, tile_side, MATCHES_PER_TASK, triangular=True)
     left, right = tiling.left(suffixed(rows, "1", keys)), tiling.right(suffixed(rows, "2", keys))
     matches = left.join(right.hint("merge"), tiling.tile)
     ascending, descending = F.col(f"{item}1") < F.col(f"{item}2"), F.col(f"{item}1") > F.col(f"{item}2")
@@ -64,32 +66,37 @@ def co_occurrences(rows: DataFrame, keys: Sequence[str], item: str, tile_side: i
     return matches.where(ascending | (descending & (F.col("_left") < F.col("_right")))).select(*keys, *oriented)
 
 
-def spread_for_output(rows: DataFrame, keys: Sequence[str], n_output_rows: float) -> DataFrame:
+def spread_for_output(
+    rows: DataFrame, keys: Sequence[str], n_output_rows: float, per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Partition rows by ``keys`` into as many tasks as the rows made from them call for."""
-    needed = min(math.ceil(n_output_rows / ROWS_PER_TASK), MAX_TASKS)
+    needed = min(math.ceil(n_output_rows / per_task), MAX_TASKS)
     return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 class _Tiling:
     """How the large keys of a join are cut, given the rows of each key on both sides."""
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], side: int, triangular: bool = False) -> None:
+    def __init__(
+        self, sizes: DataFrame, keys: Sequence[str], side: int, per_task: int, triangular: bool = False
+    ) -> None:
         n_left, n_right = F.col("_n_left"), F.col("_n_right")
         longer = F.greatest(n_left, n_right)
         sizes, measured = materialize_measured(
             sizes, n_hot=F.count_if(longer > side), n_matches=F.sum(n_left.cast("double") * n_right)
         )
         self.keys, self.triangular, self.n_matches = list(keys), triangular, measured["n_matches"] or 0
-        self.tile, self.grids = self.keys, None
+        self.tile, self.grids, self.per_task = self.keys, None, per_task
         if measured["n_hot"]:
             blocks = {"_left_blocks": F.ceil(n_left / side), "_right_blocks": F.ceil(n_right / side)}
             self.grids = hot_keys(sizes, longer, side).withColumns(blocks).select(*keys, *blocks)
             self.tile = [*keys, "_left", "_right"]
 
     @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> _Tiling:
+    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], side: int, per_task: int) -> _Tiling:
         rows = union_all(left.select(*keys, F.lit(1).alias("_n_left")), right.select(*keys, F.lit(1).alias("_n_right")))
-        return cls(rows.groupBy(*keys).agg(*(F.count(n).alias(n) for n in ("_n_left", "_n_right"))), keys, side)
+        sizes = rows.groupBy(*keys).agg(*(F.count(n).alias(n) for n in ("_n_left", "_n_right")))
+        return cls(sizes, keys, side, per_task)
 
     def left(self, rows: DataFrame) -> DataFrame:
         first = F.col("_left") if self.triangular else F.lit(0)
@@ -105,7 +112,7 @@ class _Tiling:
             matchable = rows.join(self.grids, self.keys, "left").where(_n_blocks(other) > 0)
             placed = matchable.withColumn(own, F.pmod(F.xxhash64(*rows.columns), _n_blocks(own)))
             rows = placed.select(*rows.columns, own, F.explode(F.sequence(first, last)).alias(other))
-        return spread_for_output(rows, self.tile, self.n_matches)
+        return spread_for_output(rows, self.tile, self.n_matches, self.per_task)
 
 
 def _n_blocks(side: str) -> Column:

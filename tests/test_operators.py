@@ -151,3 +151,14 @@ def test_new_ids_follow_the_greatest_number_of_their_kind(table_of):
     ids = table_of(product(["book", "reader"], "xy"), "kind string, id string")
     numbered = number_after(ids, table_of([("book", 2), ("book", 7)], "kind string, idx long"))
     assert_rows(numbered, [("book", "x", 8), ("book", "y", 9), ("reader", "x", 0), ("reader", "y", 1)])
+
+
+@pytest.mark.parametrize("pairing", ["within", "between"])
+def test_a_task_finds_about_a_million_matches_however_many_there_are(spark, pairing):
+    rows = spark.range(120_000).selectExpr("id % 1200 AS key", "id AS item")
+    if pairing == "within":
+        matches = co_occurrences(rows, ["key"], "item")
+    else:
+        matches = tiled_join(rows, rows.toDF("key", "other"), ["key"])
+    per_task = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1200 * (4950 if pairing == "within" else 10_000) and max(per_task) < 1_400_000

@@ -87,7 +87,8 @@ def promotion_audiences(audiences: Audiences, chosen: DataFrame, k: int = AUDIEN
 def _offers(owned: DataFrame, neighbours: DataFrame, scope: Sequence[str]) -> DataFrame:
     """A row for each neighbour of each owned ``source``, and one without ``sim`` for each owned book."""
     owned = owned.select(*scope, "reader", "book")
-    offers = owned.join(neighbours, [*scope, "book"])
+    # With broadcast neighbours, a task would otherwise make and hold the offers for a whole split of a stored table.
+    offers = owned.repartition(n_tasks_for(owned), *owned.columns).join(neighbours, [*scope, "book"])
     source, book = F.col("book").alias("source"), F.col("neighbour").alias("book")
     return union_all(offers.select(*scope, "reader", book, source, "sim"), owned)
 

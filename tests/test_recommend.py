@@ -1,5 +1,7 @@
 """Lists for readers, including the paths that only very active readers take."""
 
+from pyspark.sql import functions as F
+
 from coread.recommend import readers
 from tests.comparison import assert_rows
 from tests.made_up import frame, memberships, skewed_audiences
@@ -25,3 +27,11 @@ def test_float_error_does_not_decide_a_tie_and_owned_books_are_not_offered(spark
     )
     assert 0.1 + 0.2 > 0.3
     assert_rows(lists.select("pos", "book", "n_sources", "because_of"), [(1, "y", 1, "a"), (2, "z", 2, "b")])
+
+
+def test_the_offers_for_one_large_split_are_made_by_many_tasks(spark):
+    owned = spark.range(0, 160_000, numPartitions=1).selectExpr("id AS reader", "id % 10 AS book")
+    neighbours = spark.range(50).selectExpr("id % 10 AS book", "id + 10 AS neighbour", "0.5D AS sim")
+    offers = readers._offers(owned, F.broadcast(neighbours), ())
+    per_task = [row[1] for row in offers.groupBy(F.spark_partition_id()).agg(F.count("sim")).collect()]
+    assert sum(per_task) == 800_000 and max(per_task) < 120_000

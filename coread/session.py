@@ -33,6 +33,8 @@ RUNTIME_SETTINGS = {
     # A megabyte of compressed log or ids is a lot of work, so smaller inputs than usual deserve a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Aggregating and sorting ids takes over ten times their shuffled bytes, and joins with lists multiply them again.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # A batch for Python is held several times outside the heap, so long rows must not make it large.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Steps hand their results on as stored tables, so a finished step's shuffle files only take up space.

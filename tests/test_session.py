@@ -7,3 +7,11 @@ def test_tuning_fills_in_only_what_the_session_has_not_set(spark):
     tuned(session)
     assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_merged_shuffle_partitions_stay_small_as_the_input_grows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = tuned(session).range(2_000_000).selectExpr("id", *(f"xxhash64(id, {seed})" for seed in range(8)))
+    # These hashes take 128 MB however they are compressed.
+    assert rows.repartition("id").rdd.getNumPartitions() >= 8

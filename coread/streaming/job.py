@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from coread.storage.scratch import scratch_scope
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 STATE_PARTITIONS_PER_CORE = 2
 MIN_STATE_PARTITIONS = 16
 
@@ -34,7 +35,7 @@ class StreamJob(ABC):
         writer = self.writer(*sources).option("checkpointLocation", f"{self.path}/checkpoint")
         session = sources[0].sparkSession
         enough = max(STATE_PARTITIONS_PER_CORE * session.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        with _shuffling_into(session, min(int(session.conf.get(SHUFFLE_PARTITIONS)), enough)):
+        with _configured(session, {SHUFFLE_PARTITIONS: min(int(session.conf.get(SHUFFLE_PARTITIONS)), enough)}):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod
@@ -50,11 +51,12 @@ class TableJob(StreamJob):
     """A job that merges each batch into stored tables."""
 
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        n_partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        settings = {name: self.spark.conf.get(name) for name in (SHUFFLE_PARTITIONS, ADAPTIVE_EXECUTION)}
 
         def apply_in_scope(events: DataFrame, batch_id: int) -> None:
-            # A batch comes in the stream's own session, which would give its shuffles only the state's partitions.
-            with scratch_scope(self.spark), _shuffling_into(events.sparkSession, n_partitions):
+            # A batch comes in the stream's own session, which has the state's partitions and no adaptive execution.
+            # The stateful part is planned by now. The tasks after it should follow the size of the batch.
+            with scratch_scope(self.spark), _configured(events.sparkSession, settings):
                 self.apply(events, batch_id)
 
         return self.events(*sources).writeStream.outputMode("update").foreachBatch(apply_in_scope)
@@ -72,14 +74,16 @@ class TableJob(StreamJob):
 
 
 @contextmanager
-def _shuffling_into(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Give the session another number of shuffle partitions for the length of the block."""
-    own = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    spark.conf.set(SHUFFLE_PARTITIONS, n_partitions)
+def _configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give the session other settings for the length of the block."""
+    own = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if own is None:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(SHUFFLE_PARTITIONS, own)
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

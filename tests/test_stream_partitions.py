@@ -53,3 +53,22 @@ def test_state_follows_the_cores_and_other_shuffles_the_session(spark, tmp_path,
     job.start(*sources).awaitTermination()
     assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 16
     assert in_batches == {"20"} and session.conf.get(PARTITIONS) == "20"
+
+
+@pytest.mark.parametrize(
+    ("make_job", "tables"),
+    [
+        (IdDictionaries, ["read_log"]),
+    ],
+)
+def test_a_small_batch_takes_few_tasks_however_many_partitions_the_session_has(spark, tmp_path, make_job, tables):
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set(PARTITIONS, "100")
+    for name in tables:
+        frame(session, ROWS[name], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}")
+    sources = (session.readStream.schema(SCHEMAS[name]).parquet(f"{tmp_path}/{name}") for name in tables)
+    query = make_job(session, f"{tmp_path}/job").start(*sources)
+    query.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 100

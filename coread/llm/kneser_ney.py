@@ -16,13 +16,14 @@ It thus knows the word's own count, and the factor ``M / T`` that the word alone
 
 Texts are scored in bundles. A bundle sends one block of trigrams to each shard and gets one block of sums
 back, so the shuffles take a few bytes per word however many shards there are. The shards are asked in a few
-passes, so that only a part of those shuffles is on disk at any time.
+passes, so that only a part of those shuffles is on disk at any time. The texts are cut into words only once:
+all passes read the bundles' stored ids.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,15 +36,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from coread.llm.batches import groups, sliced
-from coread.llm.trigrams import BOUNDARY, Vocabulary, gram_keys, is_rare, pack, shards_of, unpack, unpack_all
+from coread.llm.trigrams import (
+    BOUNDARY,
+    Vocabulary,
+    gram_keys,
+    is_rare,
+    pack,
+    shards_along,
+    shards_of,
+    trigrams_at,
+    unpack,
+    unpack_all,
+)
 from coread.operators.reshaping import union_all
-from coread.storage.scratch import materialize
+from coread.storage.scratch import materialize, store, temporary_path
 
 WORDS_PER_SHARD = 500_000
 WORDS_PER_TASK = 5_000_000
 WORDS_PER_BUNDLE = 1_000_000
 SHARDS_PER_CORE = 2
-MAX_PASSES = 4
+MAX_PASSES = 8
 LOAD_SAMPLE_RATE = 0.02
 # The discounts of the counts 0, 1, 2 and more, for text too small to estimate them from.
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -58,6 +70,7 @@ _WORD_FIGURES = ("n_preceding", *(f"{order}_{name}" for order in _ORDERS for nam
 # the rows u, v, w, count and the summary of u v without its total, or u, v and that whole summary. Both end with
 # the summary of v, or with zeros if v is frequent.
 _TRIGRAM_ROWS, _CONTEXT_ROWS = 11, 10
+_MAX_SORT_KEY = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -121,31 +134,48 @@ class KneserNey:
         The texts' trigrams are joined with the counts by shard. A shard that is asked for more than
         ``words_per_task`` is copied to several tasks. Equal keys must have equal texts.
         """
-        loads = _shard_loads(texts, self.vocabulary, self.n_shards)
-        n_passes = _n_passes(self.vocabulary.value.n_words_seen + loads.sum(), words_per_task)
-        n_salts = _of_shard(_n_tasks(loads, words_per_task))
-        bounds = pairwise(self.n_shards * number // n_passes for number in range(n_passes + 1))
-        parts = union_all(*(materialize(self._log_sums(texts, range(*shards), n_salts)) for shards in bounds))
+        with temporary_path(texts.sparkSession, "bundles") as path:
+            bundles = store(self._encode(texts), path)
+            loads = _summed_loads(bundles.select(F.posexplode("loads").alias("shard", "n")), self.n_shards)
+            n_passes = _n_passes(self.vocabulary.value.n_words_seen + loads.sum(), words_per_task)
+            n_salts = _of_shard(_n_tasks(loads, words_per_task))
+            bounds = pairwise(self.n_shards * number // n_passes for number in range(n_passes + 1))
+            parts = union_all(*(materialize(self._log_sums(bundles, range(*shards), n_salts)) for shards in bounds))
         n_trigrams = F.sum("n_trigrams")
         perplexity = F.exp(-F.sum("log_sum") / n_trigrams * LOG_UNIT)
         return parts.groupBy("key").agg((n_trigrams - 1).alias("n_words"), perplexity.alias("perplexity"))
 
-    def _log_sums(self, texts: DataFrame, shards: range, n_salts: Column) -> DataFrame:
+    def _encode(self, texts: DataFrame) -> DataFrame:
+        """Each ``bundle`` with its texts' ``keys``, its distinct ``ids``, their ``codes`` and the shards' ``loads``."""
+        vocabulary, n_shards = self.vocabulary, self.n_shards
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbered = enumerate(_bundles(batches, vocabulary.value), start=TaskContext.get().partitionId() << 32)
+            for number, (ids, rows) in numbered:
+                codes, distinct = ([pack([row])] for row in pd.factorize(ids))
+                loads = [np.bincount(shards_along(ids, n_shards))]
+                keys = pa.ListArray.from_arrays([0, len(rows)], rows["key"].combine_chunks())
+                yield pa.record_batch(dict(bundle=[number], ids=distinct, codes=codes, loads=loads, keys=keys))
+
+        schema = StructType.fromDDL("bundle long, ids binary, codes binary, loads array<long>")
+        schema.add("keys", ArrayType(texts.schema["key"].dataType))
+        return texts.select("key", "text").mapInArrow(encode, schema)
+
+    def _log_sums(self, bundles: DataFrame, shards: range, n_salts: Column) -> DataFrame:
         """For each distinct ``key``, its ``n_trigrams`` in the given shards and the ``log_sum`` of their factors."""
-        vocabulary, weights, n_shards = self.vocabulary, self.weights, self.n_shards
+        weights, n_shards = self.weights, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbered = enumerate(_bundles(batches, vocabulary.value), start=TaskContext.get().partitionId() << 32)
-            for number, (trigrams, rows) in numbered:
-                targets = shards_of(trigrams[1:3], n_shards)
-                if (is_due := (targets >= shards.start) & (targets < shards.stop)).any():
-                    yield _requests(number, targets[is_due], trigrams.compress(is_due, axis=1), rows["key"])
+            for number, distinct, codes, keys in (row for batch in batches for row in zip(*batch.columns)):
+                ids = unpack(distinct.as_py())[0][unpack(codes.as_py())[0]]
+                targets = shards_along(ids, n_shards)
+                if len(due := np.flatnonzero((targets >= shards.start) & (targets < shards.stop))):
+                    yield _requests(number.as_py(), targets[due], trigrams_at(ids, due), keys.values)
 
-        key_type = texts.schema["key"].dataType
+        key_type = bundles.schema["keys"].dataType.elementType
         message_type = StructType.fromDDL("shard int, bundle long, block binary").add("keys", ArrayType(key_type))
         sum_type = StructType().add("key", key_type).add("n_trigrams", "long").add("log_sum", "long")
-        # Sorted, a partition that has to be computed again makes the same bundles.
-        requests = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(ask, message_type)
+        requests = bundles.select("bundle", "ids", "codes", "keys").mapInArrow(ask, message_type)
         requests = requests.withColumn("salt", F.pmod(F.hash("bundle"), n_salts))
         counts = self.counts.where(F.col("shard").between(shards.start, shards.stop - 1))
         counts = counts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -160,25 +190,27 @@ class _Shard:
     def __init__(self, blocks: pa.Table, weights: WordWeights) -> None:
         self._start_backoff, discounts = weights.start_backoff, weights.trigram_discounts
         ids, (counts,), classes, middles = np.split(unpack_all(blocks["trigrams"], _TRIGRAM_ROWS), [3, 4, 7])
-        is_frequent = ~is_rare(ids[1])
-        middles[:, is_frequent] = weights.summaries[:, ids[1, is_frequent]]
+        middles += weights.summaries.take(np.maximum(ids[1], 0), axis=1) * ~is_rare(ids[1])
         # The middle word's backoff is a factor of the position before, so both kinds of ratios are divided by it.
         backoffs = _backoffs(weights.bigram_discounts, middles)
         self._ratios = _Map(gram_keys(ids), _discounted(counts, discounts) / (discounts[1:] @ classes) / backoffs, 0.0)
-        bigrams, places, n_preceding = np.unique(gram_keys(ids[1:]), return_index=True, return_counts=True)
+        bigrams = gram_keys(ids[1:])
+        _, places, n_preceding = _distinct(bigrams)
         ratios = _discounted(n_preceding, weights.bigram_discounts) / middles[0, places] / backoffs[places]
-        self._bigram_ratios = _Map(bigrams, ratios, 0.0)
+        # The figures of the bigrams end with those of an unseen one.
+        self._bigrams, self._bigram_ratios = pd.Index(bigrams[places]), np.append(ratios, 0.0)
 
-        frequent, (rare, n_before_rare) = np.arange(len(weights.n_preceding)), _rare_counts(ids[2, places])
+        rare, n_before_rare = _rare_counts(ids[2, places])
         unigrams = weights.unigrams(np.append(weights.n_preceding, n_before_rare))
-        self._unigrams = _Map(np.append(frequent, rare), unigrams, weights.unseen)
+        self._unigrams = _WordMap(rare, unigrams, weights.unseen)
 
         pairs, of_pairs, of_words = np.split(unpack_all(blocks["contexts"], _CONTEXT_ROWS), [2, 6])
-        self._backoffs = _Map(gram_keys(pairs), _backoffs(discounts, of_pairs), 1.0)
-        words, places = np.unique(pairs[1], return_index=True)
-        places = places[is_rare(words)]
+        contexts, self._backoffs = self._bigrams.get_indexer(gram_keys(pairs)), np.ones_like(self._bigram_ratios)
+        self._backoffs[contexts] = np.where(contexts >= 0, _backoffs(discounts, of_pairs), 1.0)
+        places = np.flatnonzero(is_rare(pairs[1]))
+        places = places[_distinct(pairs[1, places])[1]]
         backoffs = _backoffs(weights.bigram_discounts, np.hstack([weights.summaries, of_words[:, places]]))
-        self._word_backoffs = _Map(np.append(frequent, pairs[1, places]), backoffs, 1.0)
+        self._word_backoffs = _WordMap(pairs[1, places], backoffs, 1.0)
 
     def answer(self, requests: pa.Table) -> pa.Table:
         """The requests with each block of trigrams replaced by a block of sums."""
@@ -193,8 +225,10 @@ class _Shard:
 
     def _factors(self, trigrams: np.ndarray) -> np.ndarray:
         """Numbers whose product over a text is its probability."""
-        (_, previous, word), bigrams = trigrams, gram_keys(trigrams[1:])
-        ratios = self._ratios[gram_keys(trigrams)] + self._bigram_ratios[bigrams] + self._unigrams[word]
+        (_, previous, word), bigrams = trigrams, self._bigrams.get_indexer(gram_keys(trigrams[1:]))
+        ratios, seen = self._bigram_ratios[bigrams], np.flatnonzero(bigrams >= 0)
+        ratios[seen] += self._ratios[gram_keys(trigrams.take(seen, axis=1))]
+        ratios += self._unigrams[word]
         # The boundary at the end of a text brings the word backoff that belongs to the one at its start.
         backoffs = self._backoffs[bigrams] * self._word_backoffs[word]
         return ratios * backoffs * np.where(previous == BOUNDARY, self._start_backoff, 1.0)
@@ -210,15 +244,25 @@ class _Map:
         return self._values[self._keys.get_indexer(keys)]
 
 
+class _WordMap:
+    """Values by word: first those of all frequent ones, which need no hashing, and then those of the ``rare`` ones."""
+
+    def __init__(self, rare: np.ndarray, values: np.ndarray, default: float) -> None:
+        self._frequent, of_rare = np.split(values, [len(values) - len(rare)])
+        self._rare = _Map(rare, of_rare, default)
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        values, rare = self._frequent[np.maximum(ids, 0)], np.flatnonzero(is_rare(ids))
+        values[rare] = self._rare[ids[rare]]
+        return values
+
+
 def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, words_per_task: int) -> DataFrame:
     """Sum the trigrams in the shard of their first two words, and address them to that of their last two."""
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trigrams, _ in _bundles(batches, vocabulary.value):
-            _, places, counts = np.unique(gram_keys(trigrams[:3]), return_index=True, return_counts=True)
-            # In the order of their words, the trigrams compress better.
-            order = np.lexsort(trigrams[1::-1, places])
-            ids, counts = trigrams[:3, places[order]], counts[order]
+        for words, _ in _bundles(batches, vocabulary.value):
+            ids, counts = _sum_trigrams(trigrams_at(words, np.arange(len(words)))[:3], np.ones_like(words))
             yield pa.record_batch(_blocks(shards_of(ids[:2], n_shards), *ids, counts), ["shard", "block"])
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,12 +270,12 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
 
     def complete(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts = _sum_blocks(batches)
-        _, places, pairs = np.unique(gram_keys(ids[:2]), return_index=True, return_inverse=True)
-        of_pairs, of_middles = _summaries(_profiles(pairs, counts, len(places)))[:, pairs], _rare_middles(ids)
+        starts_pair = _starts_run(ids[:2])
+        pairs, places = np.cumsum(starts_pair) - 1, np.flatnonzero(starts_pair)
+        of_pairs, of_middles = _summaries(_profiles(pairs, counts, len(places))).take(pairs, axis=1), _rare_middles(ids)
         shards, blocks = _blocks(shards_of(ids[1:], n_shards), *ids, counts, *of_pairs[1:], *of_middles)
         yield pa.record_batch({"shard": shards, "trigrams": blocks, "contexts": pa.nulls(len(shards), pa.binary())})
-        places.sort()
-        contexts = pack(np.vstack([rows[:, places] for rows in (ids[:2], of_pairs, of_middles)]))
+        contexts = pack([row[places] for row in (*ids[:2], *of_pairs, *of_middles)])
         nothing = pa.nulls(1, pa.binary())
         yield pa.record_batch({"shard": pa.array([key[0]]), "trigrams": nothing, "contexts": [contexts]})
 
@@ -252,8 +296,12 @@ def _shard_loads(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards:
             yield pa.record_batch(list(np.unique(shards, return_counts=True)), ["shard", "n"])
 
     sampled = texts.select("text").sample(LOAD_SAMPLE_RATE, seed=0).mapInArrow(loads, "shard int, n long")
-    shards, n_sampled = (column.to_numpy() for column in sampled.groupBy("shard").sum("n").toArrow().columns)
-    return np.bincount(shards, n_sampled / LOAD_SAMPLE_RATE, n_shards)
+    return _summed_loads(sampled, n_shards) / LOAD_SAMPLE_RATE
+
+
+def _summed_loads(loads: DataFrame, n_shards: int) -> np.ndarray:
+    shards, n_words = (column.to_numpy() for column in loads.groupBy("shard").sum("n").toArrow().columns)
+    return np.bincount(shards, n_words, n_shards)
 
 
 def _n_tasks(loads: np.ndarray, words_per_task: int) -> np.ndarray:
@@ -270,32 +318,32 @@ def _of_shard(values: np.ndarray) -> Column:
 
 def _blocks(shards: np.ndarray, *rows: np.ndarray) -> list[pa.Array]:
     """The shards that any columns of the rows are meant for, and a block of the columns of each."""
-    blocks = {shard: pack(np.array([row[columns] for row in rows])) for shard, columns in groups(shards)}
+    blocks = {shard: pack([row[columns] for row in rows]) for shard, columns in groups(shards)}
     return [pa.array(blocks.keys(), pa.int32()), pa.array(blocks.values(), pa.binary())]
 
 
 def _bundles(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """The trigrams of consecutive texts, about ``WORDS_PER_BUNDLE`` at a time, with those texts' other columns."""
+    """The ids of consecutive texts with words, about ``WORDS_PER_BUNDLE`` at a time, and those texts' other columns."""
     remaining = sliced(batches)
     while True:
         parts, rows = [], []
         for batch in remaining:
-            if (trigrams := vocabulary.trigrams(batch["text"])).size:
-                trigrams[3] += sum(map(len, rows))
-                parts.append(trigrams)
-                rows.append(batch.drop_columns("text"))
-            if sum(part.shape[1] for part in parts) >= WORDS_PER_BUNDLE:
+            ids, worded = vocabulary.ids(batch["text"])
+            if len(ids):
+                parts.append(ids)
+                rows.append(batch.take(worded).drop_columns("text"))
+            if sum(map(len, parts)) >= WORDS_PER_BUNDLE:
                 break
         if not parts:
             return
-        yield np.hstack(parts), pa.Table.from_batches(rows)
+        yield np.concatenate(parts), pa.Table.from_batches(rows)
 
 
-def _requests(bundle: int, targets: np.ndarray, trigrams: np.ndarray, keys: pa.ChunkedArray) -> pa.RecordBatch:
+def _requests(bundle: int, targets: np.ndarray, trigrams: Sequence[np.ndarray], keys: pa.Array) -> pa.RecordBatch:
     """A block of trigrams for each shard that scores any. One of them also carries the keys of the bundle's texts."""
     shards, blocks = _blocks(targets, *trigrams)
     carrier = hash(divmod(bundle, 1 << 32)) % len(shards)
-    carried = pa.ListArray.from_arrays((np.arange(len(shards) + 1) > carrier) * len(keys), keys.combine_chunks())
+    carried = pa.ListArray.from_arrays((np.arange(len(shards) + 1) > carrier) * len(keys), keys)
     return pa.record_batch({"shard": shards, "bundle": [bundle] * len(shards), "block": blocks, "keys": carried})
 
 
@@ -312,21 +360,55 @@ def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarr
 
     They are summed batch by batch, so that memory follows the distinct trigrams and not their copies.
     """
-    rows = np.empty((4, 0), np.int64)
+    ids, counts = np.empty((3, 0), np.int64), np.empty(0, np.int64)
     for batch in batches:
-        rows = np.hstack([rows, unpack_all(batch["block"], 4)])
-        rows = rows.take(np.lexsort(rows[2::-1]), axis=1)
-        starts = np.flatnonzero(np.append(True, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)))
-        rows = np.vstack([rows[:3, starts], np.add.reduceat(rows[3], starts)])
-    return rows[:3], rows[3]
+        rows = unpack_all(batch["block"], 4)
+        ids, counts = _sum_trigrams(np.hstack([ids, rows[:3]]), np.append(counts, rows[3]))
+    return ids, counts
+
+
+def _sum_trigrams(ids: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the summed counts of the distinct trigrams. Those that start alike are together, and compress well.
+
+    Where the words' numbers fit into one integer, a single sort takes the place of one for each row.
+    """
+    numbers = [_dense(row) for row in ids]
+    sizes = [1 + int(row.max()) for row in numbers]
+    fits = math.prod(sizes) <= _MAX_SORT_KEY
+    order = np.argsort(np.ravel_multi_index(numbers, sizes)) if fits else np.lexsort(numbers[::-1])
+    ordered = [row[order] for row in ids]
+    starts = np.flatnonzero(_starts_run(ordered))
+    totals = np.cumsum(counts[order])[np.roll(starts, -1) - 1]
+    return np.stack([row[starts] for row in ordered]), np.diff(totals, prepend=0)
+
+
+def _dense(ids: np.ndarray) -> np.ndarray:
+    """The ids with each hash replaced by a small number of its own."""
+    numbers, rare = ids.copy(), np.flatnonzero(is_rare(ids))
+    numbers[rare] = 1 + ids.max(initial=0) + pd.factorize(ids[rare])[0]
+    return numbers
+
+
+def _starts_run(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """Whether each column differs from the one before."""
+    return np.append(True, np.any([row[1:] != row[:-1] for row in rows], axis=0))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each key among the distinct ones, and a place and the count of each of those. Nothing is sorted."""
+    numbers, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int64)
+    places[numbers] = np.arange(len(keys))
+    return numbers, places, np.bincount(numbers)
 
 
 def _rare_middles(ids: np.ndarray) -> np.ndarray:
     """The summary of each distinct trigram's middle word, if it is rare. All trigrams around it must be there."""
-    rare, summaries = is_rare(ids[1]), np.zeros((4, ids.shape[1]), np.int64)
-    words, middles = np.unique(ids[1, rare], return_inverse=True)
-    _, places, n_preceding = np.unique(gram_keys(ids[1:, rare]), return_index=True, return_counts=True)
-    summaries[:, rare] = _summaries(_profiles(middles[places], n_preceding, len(words)))[:, middles]
+    rare, summaries = np.flatnonzero(is_rare(ids[1])), np.zeros((4, ids.shape[1]), np.int64)
+    bigrams = ids[1:].take(rare, axis=1)
+    middles, words = pd.factorize(bigrams[0])
+    _, places, n_preceding = _distinct(gram_keys(bigrams))
+    summaries[:, rare] = _summaries(_profiles(middles[places], n_preceding, len(words))).take(middles, axis=1)
     return summaries
 
 
@@ -341,7 +423,7 @@ def _word_figures(blocks: pa.Table, pool: int) -> pa.Table:
     have a unigram profile here, as one shard knows their whole count.
     """
     trigrams = unpack_all(blocks["trigrams"], _TRIGRAM_ROWS)
-    _, places, n_preceding = np.unique(gram_keys(trigrams[1:3]), return_index=True, return_counts=True)
+    _, places, n_preceding = _distinct(gram_keys(trigrams[1:3]))
     (middles, lasts), size = np.where(is_rare(trigrams[1:3]), pool, trigrams[1:3]), pool + 1
     _, n_before_rare = _rare_counts(trigrams[2, places])
     alone = _profiles(np.full(len(n_before_rare), pool), n_before_rare, size)
@@ -353,8 +435,8 @@ def _word_figures(blocks: pa.Table, pool: int) -> pa.Table:
 
 def _profiles(groups_of: np.ndarray, counts: np.ndarray, n_groups: int) -> np.ndarray:
     """The ``_PROFILE`` of each group's counts, as a column."""
-    summands = (None, counts, *(counts == value for value in (1, 2, 3, 4)))
-    return np.array([np.bincount(groups_of, summand, n_groups) for summand in summands], np.int64)
+    having = np.bincount((np.minimum(counts, 5) - 1) * n_groups + groups_of, None, 5 * n_groups).reshape(5, n_groups)
+    return np.vstack([having.sum(axis=0), np.bincount(groups_of, counts, n_groups).astype(np.int64), having[:4]])
 
 
 def _summaries(profiles: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coread.llm.batches import Words, scramble, sliced
+from coread.llm.batches import Words, sliced
 from coread.storage.scratch import materialize_measured
 
 BOUNDARY = 0
@@ -25,8 +25,9 @@ FREQUENT_WORDS = 32_767
 # Smoothing leaves room for so many unseen words. With room for only one, a small model would find junk likely.
 UNSEEN_WORDS = 32_768
 
-# A block starts with its number of rows, the bytes of each small value, and its number of negative values.
-_HEADER = struct.Struct("<BBI")
+# A block starts with its numbers of rows and columns. For each row follow the bytes of a value, and its hashes' number.
+_HEADER = struct.Struct("<BI")
+_SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 
 
 @dataclass(frozen=True)
@@ -62,20 +63,28 @@ class Vocabulary:
         """The number of outcomes of a model: every word seen, the boundary, and the room for unseen words."""
         return 1 + self.n_distinct + UNSEEN_WORDS
 
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, with the boundary after each text that has any, and the numbers of those texts."""
+        words = Words.of(texts)
+        hashes, worded = _token_hashes(words), np.flatnonzero(words.per_text)
+        ranks = self.frequent.get_indexer(hashes)
+        ids = 1 + ranks + (ranks < 0) * (hashes | np.iinfo(np.int64).min)
+        return np.insert(ids, np.cumsum(words.per_text[worded]), BOUNDARY), worded
+
     def trigrams(self, texts: pa.Array) -> np.ndarray:
         """Four rows, with a column for each word and each end of a text: the three ids, and the number of the text.
 
         The boundary id stands before the first word and after the last. A text without words has no trigrams.
         """
-        words = Words.of(texts)
-        hashes = _token_hashes(words)
-        ranks = self.frequent.get_indexer(hashes)
-        ids = np.where(ranks >= 0, 1 + ranks, hashes | np.iinfo(np.int64).min)
-        stream = np.full(len(ids) + 2 * len(texts) + 2, BOUNDARY, np.int64)
-        stream[np.arange(len(ids)) + 2 * words.owners() + 2] = ids
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.per_text + 2)
-        trigrams = np.stack([stream[:-2], stream[1:-1], stream[2:], owners])
-        return trigrams.compress((trigrams[1] != BOUNDARY) | (trigrams[2] != BOUNDARY), axis=1)
+        ids, worded = self.ids(texts)
+        *trigrams, owners = trigrams_at(ids, np.arange(len(ids)))
+        return np.stack([*trigrams, worded[owners]])
+
+
+def trigrams_at(ids: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """The three ids of the trigrams that end at some places of :meth:`Vocabulary.ids`, and the texts before each."""
+    previous, ends = ids[places - 1], np.flatnonzero(ids == BOUNDARY)
+    return [ids[places - 2] * (previous != BOUNDARY), previous, ids[places], np.searchsorted(ends, places)]
 
 
 def is_rare(ids: np.ndarray) -> np.ndarray:
@@ -84,54 +93,90 @@ def is_rare(ids: np.ndarray) -> np.ndarray:
 
 def gram_keys(ids: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each column of some rows of ids."""
-    keys = np.zeros(len(ids[0]), np.int64)
+    keys, shifted = np.zeros(len(ids[0]), np.uint64), np.empty(len(ids[0]), np.uint64)
     for row in ids:
-        keys = scramble(keys + row).view(np.int64)
-    return keys
+        keys += row.view(np.uint64)
+        keys *= _SPREAD
+        keys ^= np.right_shift(keys, 32, out=shifted)
+        keys *= _SPREAD
+    return keys.view(np.int64)
 
 
-def shards_of(bigrams: np.ndarray, n_shards: int) -> np.ndarray:
+def shards_of(bigrams: Sequence[np.ndarray], n_shards: int) -> np.ndarray:
     """Bigrams that end in the same rare word share a shard. Those that end in a frequent one are spread."""
     first, last = bigrams
-    return (gram_keys([np.where(is_rare(last), BOUNDARY, first), last]) % n_shards).astype(np.int32)
+    keys = (first * ~is_rare(last)).view(np.uint64)
+    keys *= _SPREAD
+    keys += last.view(np.uint64)
+    keys *= _SPREAD
+    # The upper half is the well-mixed one. Read as a fraction, it picks the shard without a division.
+    keys >>= 32
+    keys *= n_shards
+    keys >>= 32
+    return keys.astype(np.int32)
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """Compress a few long rows of integers, coding each byte position of each row on its own.
+def shards_along(ids: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of the bigram that ends at each place of :meth:`Vocabulary.ids`."""
+    return shards_of([np.roll(ids, 1), ids], n_shards)
+
+
+def pack(rows: Sequence[np.ndarray]) -> bytes:
+    """Compress a few long rows of integers, coding each byte position that a row needs on its own.
 
     Negative values are hashes, which would widen all others. They leave a zero in their place and follow at the end.
     """
-    small, hashes = np.maximum(rows, -1) + 1, rows[rows < 0].astype(np.int64)
-    kind = np.min_scalar_type(small.max(initial=0))
-    planes = np.ascontiguousarray(small, kind).view(np.uint8).reshape(*rows.shape, kind.itemsize)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size + hashes.nbytes)
-    parts = [_HEADER.pack(len(rows), kind.itemsize, len(hashes))]
-    for row in planes:
-        for plane in row.T:
-            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, compressor.compress(hashes.tobytes()), compressor.flush()])
+    headers, planes, hashes = [_HEADER.pack(len(rows), len(rows[0]))], [], []
+    for row in rows:
+        hashes.append(row[np.flatnonzero(row < 0)].astype(np.int64, copy=False))
+        small = np.maximum(row, -1) + 1 if len(hashes[-1]) else row
+        largest = int(small.max(initial=1))
+        small, shifts = small.astype(np.min_scalar_type(largest), copy=False), range(0, largest.bit_length(), 8)
+        headers.append(_HEADER.pack(len(shifts), len(hashes[-1])))
+        planes += [(small >> shift).astype(np.uint8, copy=False) for shift in shifts]
+    planes.append(np.concatenate(hashes).view(np.uint8))
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)))
+    parts = [compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*headers, *parts, compressor.flush()])
 
 
 def unpack(block: bytes) -> np.ndarray:
-    n_rows, width, n_hashes = _HEADER.unpack_from(block)
-    data = np.frombuffer(zstandard.decompress(block[_HEADER.size :]), np.uint8)
-    small, hashes = np.split(data, [len(data) - 8 * n_hashes])
-    planes = small.reshape(n_rows, width, -1)
-    rows = planes[:, 0].astype(np.int64)
-    for position in range(1, width):
-        rows |= planes[:, position].astype(np.int64) << (8 * position)
-    rows -= 1
-    rows[rows < 0] = hashes.view(np.int64)
-    return rows
+    return _unpack_into(np.empty(_HEADER.unpack_from(block), np.int64), block)
 
 
 def unpack_all(blocks: Iterable[pa.BinaryScalar], n_rows: int) -> np.ndarray:
     """The columns of all blocks that are not null, side by side."""
-    return np.hstack([np.empty((n_rows, 0), np.int64), *(unpack(block.as_py()) for block in blocks if block.is_valid)])
+    blocks = [block.as_py() for block in blocks if block.is_valid]
+    bounds = np.cumsum([0, *(_HEADER.unpack_from(block)[1] for block in blocks)])
+    rows = np.empty((n_rows, bounds[-1]), np.int64)
+    for block, start, stop in zip(blocks, bounds, bounds[1:]):
+        _unpack_into(rows[:, start:stop], block)
+    return rows
+
+
+def _unpack_into(rows: np.ndarray, block: bytes) -> np.ndarray:
+    start = _HEADER.size * (1 + len(rows))
+    headers = list(_HEADER.iter_unpack(block[_HEADER.size : start]))
+    data, n_planes = np.frombuffer(zstandard.decompress(block[start:]), np.uint8), sum(width for width, _ in headers)
+    planes = data[: n_planes * rows.shape[1]].reshape(n_planes, rows.shape[1])
+    hashes = data[planes.size :].view(np.int64)
+    for row, (width, n_hashes) in zip(rows, headers):
+        small = planes[0].astype(np.min_scalar_type(256**width - 1), copy=False)
+        for position in range(1, width):
+            small |= planes[position].astype(small.dtype) << (8 * position)
+        row[:] = small
+        if n_hashes:
+            row -= 1
+            row[np.flatnonzero(small == 0)] = hashes[:n_hashes].copy()
+        planes, hashes = planes[width:], hashes[n_hashes:]
+    return rows
 
 
 def _token_hashes(words: Words) -> np.ndarray:
     """The hash of each word, plus the number of times that it stands right before itself in its text."""
-    hashes, places = words.hashes(), np.arange(len(words.starts))
-    starts_run = (hashes != np.roll(hashes, 1)) | (np.diff(words.owners(), prepend=-1) > 0)
-    return hashes + (places - np.maximum.accumulate(places * starts_run))
+    hashes, lengths = words.hashes(), words.per_text[words.per_text > 0]
+    is_repeat = hashes == np.roll(hashes, 1)
+    is_repeat[np.cumsum(lengths) - lengths] = False
+    repeats = np.flatnonzero(is_repeat)
+    hashes[repeats] += repeats - np.maximum.accumulate((repeats - 1) * ~is_repeat[repeats - 1])
+    return hashes

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from coread.llm import kneser_ney
 from coread.llm.kneser_ney import DEFAULT_DISCOUNTS, KneserNey
 from coread.llm.perplexity import Cutoff, classify_by_perplexity
 from coread.llm.queries import perplexity_quality
@@ -154,3 +155,26 @@ def test_texts_keep_their_scores_across_many_slices_and_bundles(spark):
     model = KneserNey.fit(training, Vocabulary.of(training))
     alone = dict(as_rows(model.score(table.where("key < 3")).drop("n_words")))
     assert_rows(model.score(table), [(key, 40_000, alone[key % 3]) for key in range(60)], tolerance=0)
+
+
+def test_texts_are_read_once_however_many_passes_score_them(spark):
+    training = frame(spark, zip([prose("training", 2000)]), "text string")
+    model, n_reads = KneserNey.fit(training, Vocabulary.of(training), 500), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    texts = frame(spark, enumerate(map(prose, range(30))), "key long, text string")
+    assert model.score(texts.mapInArrow(counted, texts.schema), 500).count() == 30
+    assert n_reads.value == 30
+
+
+@pytest.mark.parametrize("max_sort_key", [0, 2**63 - 1])
+def test_trigrams_are_summed_whether_or_not_their_words_fit_into_one_integer(monkeypatch, max_sort_key):
+    monkeypatch.setattr(kneser_ney, "_MAX_SORT_KEY", max_sort_key)
+    trigrams = np.random.default_rng(2).choice([0, 1, 300, -1, -(2**63), -(2**40)], size=(3, 1000))
+    ids, counts = kneser_ney._sum_trigrams(trigrams, np.ones(1000, np.int64))
+    found = unpack(pack([*ids, counts])).T.tolist()
+    assert sorted(found) == sorted([*gram, n] for gram, n in Counter(map(tuple, trigrams.T.tolist())).items())

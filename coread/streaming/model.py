@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from coread.defaults import MIN_READERS
 from coread.operators.dictionaries import KINDS, ids_of, number_ids
 from coread.operators.ranking import top_k
-from coread.operators.reshaping import union_all
 from coread.sources.events import extract_reads
 from coread.storage.scratch import materialize, materialize_measured
 from coread.storage.tables import KeyedTable, MergedTable, StoredTable, merge_by
 from coread.streaming.job import TableJob
-from coread.streaming.state import combine_nearby
+from coread.streaming.state import batch_mark
 
 
 class IdDictionaries(TableJob):
@@ -24,11 +23,11 @@ class IdDictionaries(TableJob):
         self._ids = StoredTable(spark, f"{path}/ids", "kind string, id string, first_ds date, idx long")
 
     def events(self, log: DataFrame) -> DataFrame:
-        return _sightings(ids_of(extract_reads(log), "ds"), "kind", "id")
+        return _first_days(ids_of(extract_reads(log), "ds"), "kind", "id")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         is_kind = {kind: F.col("kind") == kind for kind in KINDS}
-        new = _first_days(events).where("is_new")
+        new = events.where("is_new")
         new, n_new = materialize_measured(new, **{kind: F.count_if(is_kind[kind]) for kind in KINDS})
         n_known = self._ids.version().notes.get("sizes", dict.fromkeys(KINDS, 0))
         start = F.coalesce(*(F.when(is_kind[kind], n_known[kind]) for kind in KINDS))
@@ -60,10 +59,10 @@ class BookSupport(TableJob):
         )
 
     def events(self, log: DataFrame) -> DataFrame:
-        return _sightings(extract_reads(log), "book", "reader")
+        return _first_days(extract_reads(log), "book", "reader")
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        members = materialize(_first_days(events))
+        members = materialize(events)
         self._sizes.append(members.withColumn("n_readers", F.col("is_new").cast("long")), batch_id)
         self._earliest.append(members, batch_id)
 
@@ -81,13 +80,10 @@ class BookSupport(TableJob):
         return top_k(firsts, ["book"], ["first_ds", "reader"], self.min_readers).drop("pos")
 
 
-def _sightings(stream: DataFrame, *keys: str) -> DataFrame:
-    """Each key of a batch with its ``ds``, and once more without a day if the state store has never seen it."""
-    seen = combine_nearby(stream, keys, ds="min")
-    return union_all(seen, seen.select(*keys).dropDuplicates())
+def _first_days(stream: DataFrame, *keys: str) -> DataFrame:
+    """For each key of a batch: its least day so far as ``first_ds``, and whether it ``is_new`` in that batch.
 
-
-def _first_days(sightings: DataFrame) -> DataFrame:
-    """For each key of a batch: its least day there as ``first_ds``, and whether it ``is_new``."""
-    by_key = sightings.groupBy(*sightings.drop("ds").columns)
-    return by_key.agg(F.min("ds").alias("first_ds"), F.bool_or(F.col("ds").isNull()).alias("is_new"))
+    This is a single aggregate because any other task beside or after the state would report on its partitions too.
+    """
+    by_key = stream.withColumn("batch", batch_mark()).groupBy(*keys)
+    return by_key.agg(F.min("ds").alias("first_ds"), (F.min("batch") == F.max("batch")).alias("is_new"))

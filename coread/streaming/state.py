@@ -6,13 +6,19 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 Update = Callable[[tuple, Iterator[tuple], GroupState], Iterable[tuple]]
 
 
+def batch_mark() -> Column:
+    """One value for all rows of a batch and another for each other batch. The checkpoint keeps it for a replay."""
+    return F.current_timestamp()
+
+
 def update_by_key(stream: DataFrame, keys: Sequence[str], update: Update, state: str, output: str) -> DataFrame:
     """The rows that ``update`` gives for each key of a batch; keys outside the batch are not touched.
 

@@ -77,3 +77,12 @@ def test_a_small_batch_takes_few_tasks_however_many_partitions_the_session_has(s
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
     stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
     assert 0 < max(stage.numTasks for stage in stages if stage) < 100
+
+
+@pytest.mark.parametrize("job_class", [BookSupport, IdDictionaries])
+def test_new_keys_are_told_apart_without_a_second_scan_beside_the_state(spark, tmp_path, job_class):
+    frame(spark, ROWS["read_log"], SCHEMAS["read_log"]).write.parquet(f"{tmp_path}/log")
+    log = spark.readStream.schema(SCHEMAS["read_log"]).parquet(f"{tmp_path}/log")
+    query = job_class(spark, f"{tmp_path}/job").start(log)
+    query.awaitTermination()
+    assert sum(step.numInputRows for step in query.recentProgress) == len(ROWS["read_log"])

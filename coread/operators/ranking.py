@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coread.session import configured
 from coread.storage.scratch import materialize
 
+ROWS_SAMPLED_PER_RANGE = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+SAMPLED_ROWS = 20_000
+MIN_ROWS_SAMPLED_PER_RANGE = 10
+
 Order = Sequence[Column | str]
 
 
@@ -32,11 +37,18 @@ def rank_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     meet in a window. The runs are stored, so a lost executor cannot renumber them.
     """
     sorted_rows = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    runs = materialize(
-        sorted_rows.withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    with configured(rows.sparkSession, {ROWS_SAMPLED_PER_RANGE: _rows_sampled_per_range(rows.sparkSession)}):
+        runs = materialize(
+            sorted_rows.withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        )
     extents = runs.groupBy(*group, "_run").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
     last_rank = F.sum("_size").over(Window.partitionBy(*group).orderBy("_run"))
     shifts = extents.select(*group, "_run", (last_rank - F.col("_last")).alias("_shift"))
     rank = F.col("_serial") + F.col("_shift")
     return runs.join(shifts, [*group, "_run"]).select(*rows.columns, rank.alias("rank"))
+
+
+def _rows_sampled_per_range(spark: SparkSession) -> int:
+    """The driver collects this many rows for each shuffle partition to place the borders, on which no rank depends."""
+    share = SAMPLED_ROWS // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(share, MIN_ROWS_SAMPLED_PER_RANGE), int(spark.conf.get(ROWS_SAMPLED_PER_RANGE)))

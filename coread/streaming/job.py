@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coread.session import configured
 from coread.storage.scratch import scratch_scope
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 STATE_PARTITIONS_PER_CORE = 2
 MIN_STATE_PARTITIONS = 16
 
@@ -35,7 +36,7 @@ class StreamJob(ABC):
         writer = self.writer(*sources).option("checkpointLocation", f"{self.path}/checkpoint")
         session = sources[0].sparkSession
         enough = max(STATE_PARTITIONS_PER_CORE * session.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        with _configured(session, {SHUFFLE_PARTITIONS: min(int(session.conf.get(SHUFFLE_PARTITIONS)), enough)}):
+        with configured(session, {SHUFFLE_PARTITIONS: min(int(session.conf.get(SHUFFLE_PARTITIONS)), enough)}):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod
@@ -52,11 +53,14 @@ class TableJob(StreamJob):
 
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
         settings = {name: self.spark.conf.get(name) for name in (SHUFFLE_PARTITIONS, ADAPTIVE_EXECUTION)}
+        # A broadcast passes through the driver in every batch, and compressed files make large tables look small.
+        limit = self.spark.conf.get(MEASURED_BROADCAST, None) or self.spark.conf.get(ESTIMATED_BROADCAST)
+        settings |= {ESTIMATED_BROADCAST: "-1", MEASURED_BROADCAST: limit}
 
         def apply_in_scope(events: DataFrame, batch_id: int) -> None:
             # A batch comes in the stream's own session, which has the state's partitions and no adaptive execution.
             # The stateful part is planned by now. The tasks after it should follow the size of the batch.
-            with scratch_scope(self.spark), _configured(events.sparkSession, settings):
+            with scratch_scope(self.spark), configured(events.sparkSession, settings):
                 self.apply(events, batch_id)
 
         return self.events(*sources).writeStream.outputMode("update").foreachBatch(apply_in_scope)
@@ -71,19 +75,3 @@ class TableJob(StreamJob):
 
         The events must be computed even then, and only once, for Spark to rebuild its state.
         """
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Give the session other settings for the length of the block."""
-    own = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in own.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

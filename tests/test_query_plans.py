@@ -80,3 +80,10 @@ def test_offers_are_spread_by_reader_before_they_are_summed(audiences, plan_of):
 
 def test_the_few_ranks_that_every_reader_wants_are_no_shuffle_key(audiences, plan_of):
     assert "hashpartitioning(rank" not in plan_of(popular_lists(audiences.memberships, audiences.books))
+
+
+def test_the_cells_of_the_dense_matrix_are_made_by_compiled_code(audiences, plan_of):
+    cells = upper_triangle(audiences)
+    cells.toArrow()
+    last_step = next(line for line in plan_of(cells).splitlines() if "Generate" in line)
+    assert re.search(r"\*\(\d+\) Generate", last_step)

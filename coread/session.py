@@ -10,16 +10,20 @@ from pyspark.sql import SparkSession
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Stream state grows with the readers, and must not have to fit into the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 STARTUP_SETTINGS = {
     # Iterations and micro-batches repeat the same plans; let them share the code generated for those.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Stream state grows with the readers, and must not have to fit into the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -41,6 +45,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Steps hand their results on as stored tables, so a finished step's shuffle files only take up space.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **STATE_SETTINGS,
 }
 
 # On a cluster a shuffle starts with many partitions, which adaptive execution merges where they are small.

@@ -1,4 +1,4 @@
-from coread.session import tuned
+from coread.session import ROCKSDB, tuned
 
 
 def test_tuning_fills_in_only_what_the_session_has_not_set(spark):
@@ -15,3 +15,10 @@ def test_merged_shuffle_partitions_stay_small_as_the_input_grows(spark):
     rows = tuned(session).range(2_000_000).selectExpr("id", *(f"xxhash64(id, {seed})" for seed in range(8)))
     # These hashes take 128 MB however they are compressed.
     assert rows.repartition("id").rdd.getNumPartitions() >= 8
+
+
+def test_a_session_without_a_state_store_of_its_own_keeps_stream_state_off_the_heap(spark):
+    session, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(provider)
+    assert session.conf.get(provider) != ROCKSDB
+    assert tuned(session).conf.get(provider) == ROCKSDB

@@ -55,7 +55,9 @@ class ReadingSessions(TableJob):
 
     def result(self) -> DataFrame:
         slots = F.explode(F.sequence(self._slot(F.col("start")), self._slot(F.col("end"))))
-        opened = self._sessions.read().withColumn("slot", slots).join(self._books.read(), ["reader", "slot"])
+        # Both tables grow with the log, so neither may pass through the driver, however small its files are.
+        books = self._books.read().hint("merge")
+        opened = self._sessions.read().withColumn("slot", slots).join(books, ["reader", "slot"])
         return gather(opened, ["reader", "start", "end", "n_reads"], "book").select(
             "reader",
             F.timestamp_seconds("start").alias("started_at"),

@@ -172,3 +172,13 @@ def test_a_day_expires_without_visiting_its_readers(spark, tmp_path):
     visits(TUESDAY, *(read_line(f"r{reader}", book) for reader in range(50) for book in (2, 3)))
     assert visits(date(2019, 7, 3), "a made-up cut line") <= 2
     assert_rows(job.result(), [("i_2", "i_3", 50, 1.0)])
+
+
+def test_sessions_get_their_books_without_broadcasting_either_table(spark, tmp_path, capsys):
+    job, ten = ReadingSessions(spark, f"{tmp_path}/state"), datetime(2019, 7, 1, 10)
+    feed(job, tmp_path, MONDAY, read_line("r", 1, f"{ten}"))
+    assert_rows(job.result(), [("r", ten, ten, 1, ["i_1"])])
+    sessions = job.result()
+    sessions.collect()
+    sessions.explain()
+    assert "Broadcast" not in capsys.readouterr().out

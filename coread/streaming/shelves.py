@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from coread.operators.reshaping import union_all
 from coread.sources.events import timed_reads
@@ -15,7 +14,7 @@ from coread.sources.shelves import valid_changes
 from coread.storage.scratch import materialize
 from coread.storage.tables import MergedTable, merge_by
 from coread.streaming.job import TableJob
-from coread.streaming.state import update_by_key
+from coread.streaming.state import batch_mark
 
 MATCH_SECONDS = 24 * 3600
 
@@ -23,8 +22,8 @@ MATCH_SECONDS = 24 * 3600
 class ShelfCounts(TableJob):
     """For each book, the readers who last added it and those who last removed it.
 
-    The state store holds the last change of each reader and book. A later one takes back what that had
-    contributed and adds its own part, and only these differences reach the table.
+    The state store holds the changes of each reader and book, with the batch that brought them. The last one takes
+    back what the last of earlier batches had contributed and adds its own part. Only these differences reach the table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,14 +37,19 @@ class ShelfCounts(TableJob):
 
     def events(self, feed: DataFrame) -> DataFrame:
         changes = valid_changes(feed).withColumn("changed_at", F.unix_micros("changed_at"))
-        differences = update_by_key(
-            changes.mapInPandas(_last_nearby, changes.schema),
-            ["reader", "book"],
-            _supersede,
-            "changed_at long, change_id long, is_add boolean",
-            "book string, n_shelved long, n_removed long, last_changed_at long",
+        marked = changes.mapInPandas(_last_nearby, changes.schema).withColumn("batch", batch_mark())
+        change = F.struct("changed_at", "change_id", "is_add", "batch")
+        last = marked.groupBy("reader", "book").agg(F.collect_set(change).alias("changes")).select(
+            "book",
+            F.array_max(F.filter("changes", lambda known: known["batch"] != batch_mark())).alias("before"),
+            F.array_max("changes").alias("after"),
+        )
+        return last.select(
+            "book",
+            _gain(is_add=True).alias("n_shelved"),
+            _gain(is_add=False).alias("n_removed"),
+            F.timestamp_micros("after.changed_at").alias("last_changed_at"),
         )
-        return differences.withColumn("last_changed_at", F.timestamp_micros("last_changed_at"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self._counts.append(materialize(events), batch_id)
@@ -105,10 +109,7 @@ def _last_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield in_order.drop_duplicates(["reader", "book"], keep="last")
 
 
-def _supersede(key: tuple, changes: Iterator[tuple], state: GroupState) -> Iterator[tuple]:
-    """How the counts of a book move when one reader's new changes of it arrive."""
-    last, before = max(changes), state.getOption
-    if before is None or last > before:
-        state.update(last)
-        (changed_at, _, is_add), was_add = last, before and before[2]
-        yield key[1], is_add - (was_add is True), (not is_add) - (was_add is False), changed_at
+def _gain(is_add: bool) -> Column:
+    """How the count of one kind of change moves when ``after`` takes the place of ``before``, which may be null."""
+    before, after = (F.col(last)["is_add"].eqNullSafe(is_add).cast("long") for last in ("before", "after"))
+    return after - before

@@ -11,6 +11,7 @@ from coread.streaming.read_next import ReadNext
 from coread.streaming.sessions import ReadingSessions
 from coread.streaming.shelves import ShelfCounts, ShelfToRead
 from coread.streaming.similarity import LiveSimilarity
+from tests.comparison import assert_rows
 from tests.made_up import frame, read_line
 
 DAY, NOON = date(2019, 7, 1), datetime(2019, 7, 1, 12, tzinfo=timezone.utc)
@@ -81,3 +82,18 @@ def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_pat
     deliver(range(70, 700), usual)
     assert deliver([7, 8], with_a_wrong_clock) == early
     assert all(0 < n_rows < 70 for n_rows in early.values())
+
+
+def test_shelf_counts_follow_late_and_repeated_changes_without_a_python_call_for_each_key(spark, tmp_path, capsys):
+    job, schema = ShelfCounts(spark, f"{tmp_path}/state"), SCHEMAS["shelf_changes"]
+    # Made-up edits of one shelf, numbered in the order of their time, and the counts after each delivery.
+    deliveries = [({2: "add"}, (1, 0)), ({1: "remove", 2: "add"}, (1, 0)), ({3: "add", 4: "remove"}, (0, 1))]
+    for edits, counts in deliveries:
+        rows = [(number, "r", "", "1", op, NOON + timedelta(hours=number), NOON) for number, op in edits.items()]
+        frame(spark, rows, schema).write.mode("append").parquet(f"{tmp_path}/feed")
+        query = job.start(spark.readStream.schema(schema).parquet(f"{tmp_path}/feed"))
+        query.awaitTermination()
+        assert_rows(job.result().select("n_shelved", "n_removed"), [counts])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "PandasWithState" not in plan

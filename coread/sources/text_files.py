@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coread.days import Days
+from coread.session import configured
 from coread.storage.files import Folder
 from coread.storage.scratch import temporary_path
 
 LINES_PER_TASK = 200_000
+# A task keeps a file open for this many days before it falls back on sorting the rest of its lines.
+MAX_OPEN_DAYS = 64
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +63,11 @@ def by_day(rows: DataFrame) -> DataFrame:
 
 def write_day_folders(log: DataFrame, root: str, days: Days | None = None, compression: str | None = None) -> None:
     """Add lines to the folders of their days. Each of ``days`` gets a folder even without lines."""
-    by_day(log.select("ds", "line")).write.mode("append").partitionBy("ds").text(root, compression=compression)
+    lines = log.select("ds", "line")
+    # A compressed file is read by one task, so it must not take all that a large task has of a day.
+    writer = lines.write.option("maxRecordsPerFile", LINES_PER_TASK) if _lies_by_day(lines) else by_day(lines).write
+    with configured(log.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_DAYS}):
+        writer.mode("append").partitionBy("ds").text(root, compression=compression)
     if days:
         folder = Folder(log.sparkSession, root)
         for name in {f"ds={day}" for day in days} - set(folder.names()):
@@ -82,3 +89,20 @@ def as_day_folders(log: DataFrame, days: Days) -> Iterator[str]:
         # As plain text the log would be the largest thing that such a job writes.
         write_day_folders(log, root, days, compression="lz4")
         yield root
+
+
+def _lies_by_day(rows: DataFrame) -> bool:
+    """Whether the tasks that hold the rows now are about as even, and write about as few files, as after a sort."""
+    files = rows.groupBy(F.spark_partition_id().alias("task"), "ds").count()
+    tasks = files.groupBy("task").agg(F.sum("count").alias("n_rows"), F.collect_list("ds").alias("days"))
+    n_rows, largest, n_files, span = tasks.agg(
+        F.sum("n_rows"),
+        F.max("n_rows"),
+        F.sum(F.size("days")),
+        F.datediff(F.max(F.array_max("days")), F.min(F.array_min("days"))),
+    ).first()
+    if span is None:
+        return False
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_sorted_files = span + max(n_rows / LINES_PER_TASK, cores)
+    return largest <= max(2 * n_rows / cores, LINES_PER_TASK) and n_files <= 2 * n_sorted_files

@@ -85,3 +85,11 @@ def test_only_trailing_empty_fields_are_dropped(spark):
     # Made-up damaged lines.
     damaged = lines(spark, "a\tb\tc\t\t", "\t\tc", "a\tb\t", "a\tb\t\tc", "")
     assert_rows(stage_files.similarity_triples(damaged), [("a", "b", "c"), ("", "", "c")])
+
+
+def test_a_log_that_already_lies_by_day_is_written_whole_without_a_shuffle(spark, tmp_path):
+    log = spark.range(0, 4000, numPartitions=2).selectExpr("DATE '2019-05-01' + int(id / 800) AS ds", "string(id) line")
+    write_day_folders(log, str(tmp_path))
+    files = tmp_path.glob("ds=*/part-*")
+    written = [(int(line), file.parent.name, file.name[:10]) for file in files for line in file.read_text().split()]
+    assert sorted(written) == [(line, f"ds={MAY[line // 800]}", f"part-{line // 2000:05d}") for line in range(4000)]

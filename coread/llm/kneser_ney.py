@@ -23,7 +23,7 @@ all passes read the bundles' stored ids.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -43,10 +43,12 @@ from coread.llm.trigrams import (
     is_rare,
     pack,
     shards_along,
+    shards_before,
     shards_of,
     trigrams_at,
     unpack,
     unpack_all,
+    unpack_parts,
 )
 from coread.operators.reshaping import union_all
 from coread.storage.scratch import materialize, store, temporary_path
@@ -54,6 +56,8 @@ from coread.storage.scratch import materialize, store, temporary_path
 WORDS_PER_SHARD = 500_000
 WORDS_PER_TASK = 5_000_000
 WORDS_PER_BUNDLE = 1_000_000
+# Working arrays take some 200 bytes a trigram, outside the executor's heap, so they are made for about so many at once.
+TRIGRAMS_AT_ONCE = 65_536
 SHARDS_PER_CORE = 2
 MAX_PASSES = 8
 LOAD_SAMPLE_RATE = 0.02
@@ -152,7 +156,7 @@ class KneserNey:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbered = enumerate(_bundles(batches, vocabulary.value), start=TaskContext.get().partitionId() << 32)
             for number, (ids, rows) in numbered:
-                codes, distinct = ([pack([row])] for row in pd.factorize(ids))
+                codes, distinct = ([pack([row])] for row in pd.factorize(ids, size_hint=TRIGRAMS_AT_ONCE))
                 loads = [np.bincount(shards_along(ids, n_shards))]
                 keys = pa.ListArray.from_arrays([0, len(rows)], rows["key"].combine_chunks())
                 yield pa.record_batch(dict(bundle=[number], ids=distinct, codes=codes, loads=loads, keys=keys))
@@ -188,29 +192,43 @@ class _Shard:
     """One shard of the counts, indexed for the task that scores with it."""
 
     def __init__(self, blocks: pa.Table, weights: WordWeights) -> None:
-        self._start_backoff, discounts = weights.start_backoff, weights.trigram_discounts
-        ids, (counts,), classes, middles = np.split(unpack_all(blocks["trigrams"], _TRIGRAM_ROWS), [3, 4, 7])
-        middles += weights.summaries.take(np.maximum(ids[1], 0), axis=1) * ~is_rare(ids[1])
-        # The middle word's backoff is a factor of the position before, so both kinds of ratios are divided by it.
-        backoffs = _backoffs(weights.bigram_discounts, middles)
-        self._ratios = _Map(gram_keys(ids), _discounted(counts, discounts) / (discounts[1:] @ classes) / backoffs, 0.0)
-        bigrams = gram_keys(ids[1:])
-        _, places, n_preceding = _distinct(bigrams)
-        ratios = _discounted(n_preceding, weights.bigram_discounts) / middles[0, places] / backoffs[places]
+        self._start_backoff = weights.start_backoff
+        self._index_trigrams(blocks["trigrams"], weights)
+        self._index_contexts(blocks["contexts"], weights)
+
+    def _index_trigrams(self, blocks: pa.ChunkedArray, weights: WordWeights) -> None:
+        def figures(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+            (ids, (counts,), classes, middles), discounts = np.split(rows, [3, 4, 7]), weights.trigram_discounts
+            middles += weights.summaries.take(np.maximum(ids[1], 0), axis=1) * ~is_rare(ids[1])
+            # The middle word's backoff is a factor of the position before, so both kinds of ratios are divided by it.
+            backoffs = _backoffs(weights.bigram_discounts, middles)
+            ratios = _discounted(counts, discounts) / (discounts[1:] @ classes) / backoffs
+            return gram_keys(ids), ratios, gram_keys(ids[1:]), ids[2], middles[0], backoffs
+
+        keys, ratios, bigrams, lasts, totals, backoffs = _derived(blocks, _TRIGRAM_ROWS, figures)
+        self._ratios = _Map(keys, ratios, 0.0)
+        places, n_preceding = _distinct(bigrams)
+        ratios = _discounted(n_preceding, weights.bigram_discounts) / totals[places] / backoffs[places]
         # The figures of the bigrams end with those of an unseen one.
         self._bigrams, self._bigram_ratios = pd.Index(bigrams[places]), np.append(ratios, 0.0)
 
-        rare, n_before_rare = _rare_counts(ids[2, places])
+        rare, n_before_rare = _rare_counts(lasts[places])
         unigrams = weights.unigrams(np.append(weights.n_preceding, n_before_rare))
         self._unigrams = _WordMap(rare, unigrams, weights.unseen)
 
-        pairs, of_pairs, of_words = np.split(unpack_all(blocks["contexts"], _CONTEXT_ROWS), [2, 6])
-        contexts, self._backoffs = self._bigrams.get_indexer(gram_keys(pairs)), np.ones_like(self._bigram_ratios)
-        self._backoffs[contexts] = np.where(contexts >= 0, _backoffs(discounts, of_pairs), 1.0)
-        places = np.flatnonzero(is_rare(pairs[1]))
-        places = places[_distinct(pairs[1, places])[1]]
-        backoffs = _backoffs(weights.bigram_discounts, np.hstack([weights.summaries, of_words[:, places]]))
-        self._word_backoffs = _WordMap(pairs[1, places], backoffs, 1.0)
+    def _index_contexts(self, blocks: pa.ChunkedArray, weights: WordWeights) -> None:
+        def figures(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+            pairs, of_pairs, of_words = np.split(rows, [2, 6])
+            backoffs = _backoffs(weights.trigram_discounts, of_pairs), _backoffs(weights.bigram_discounts, of_words)
+            return self._bigrams.get_indexer(gram_keys(pairs)), pairs[1], *backoffs
+
+        contexts, lasts, pair_backoffs, word_backoffs = _derived(blocks, _CONTEXT_ROWS, figures)
+        self._backoffs = np.ones_like(self._bigram_ratios)
+        self._backoffs[contexts] = np.where(contexts >= 0, pair_backoffs, 1.0)
+        places = np.flatnonzero(is_rare(lasts))
+        places = places[_distinct(lasts[places])[0]]
+        backoffs = np.append(_backoffs(weights.bigram_discounts, weights.summaries), word_backoffs[places])
+        self._word_backoffs = _WordMap(lasts[places], backoffs, 1.0)
 
     def answer(self, requests: pa.Table) -> pa.Table:
         """The requests with each block of trigrams replaced by a block of sums."""
@@ -262,8 +280,9 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in _bundles(batches, vocabulary.value):
-            ids, counts = _sum_trigrams(trigrams_at(words, np.arange(len(words)))[:3], np.ones_like(words))
-            yield pa.record_batch(_blocks(shards_of(ids[:2], n_shards), *ids, counts), ["shard", "block"])
+            for places in _by_few_shards(shards_before(words, n_shards), n_shards):
+                ids, counts = _sum_trigrams(trigrams_at(words, places)[:3], np.ones_like(places))
+                yield pa.record_batch(_blocks(shards_of(ids[:2], n_shards), *ids, counts), ["shard", "block"])
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": pa.array([key[0]]), "block": [pack(np.vstack(_sum_blocks(batches)))]})
@@ -272,10 +291,12 @@ def _count(texts: DataFrame, vocabulary: Broadcast[Vocabulary], n_shards: int, w
         ids, counts = _sum_blocks(batches)
         starts_pair = _starts_run(ids[:2])
         pairs, places = np.cumsum(starts_pair) - 1, np.flatnonzero(starts_pair)
-        of_pairs, of_middles = _summaries(_profiles(pairs, counts, len(places))).take(pairs, axis=1), _rare_middles(ids)
-        shards, blocks = _blocks(shards_of(ids[1:], n_shards), *ids, counts, *of_pairs[1:], *of_middles)
-        yield pa.record_batch({"shard": shards, "trigrams": blocks, "contexts": pa.nulls(len(shards), pa.binary())})
-        contexts = pack([row[places] for row in (*ids[:2], *of_pairs, *of_middles)])
+        summaries = [*_summaries(_profiles(pairs, counts, len(places))), *_rare_middles(ids).take(places, axis=1)]
+        for columns in _by_few_shards(shards_of(ids[1:], n_shards), n_shards):
+            rows = [*ids.take(columns, axis=1), counts[columns], *(row[pairs[columns]] for row in summaries[1:])]
+            shards, blocks = _blocks(shards_of(rows[1:3], n_shards), *rows)
+            yield pa.record_batch({"shard": shards, "trigrams": blocks, "contexts": pa.nulls(len(shards), pa.binary())})
+        contexts = pack([*ids[:2].take(places, axis=1), *summaries])
         nothing = pa.nulls(1, pa.binary())
         yield pa.record_batch({"shard": pa.array([key[0]]), "trigrams": nothing, "contexts": [contexts]})
 
@@ -316,12 +337,28 @@ def _of_shard(values: np.ndarray) -> Column:
     return F.lit(values)[F.col("shard")]
 
 
+def _by_few_shards(shards: np.ndarray, n_shards: int) -> list[np.ndarray]:
+    """All places, about ``TRIGRAMS_AT_ONCE`` at a time. Those of a shard stay together, so they make a single block."""
+    shards_at_once = math.ceil(n_shards / math.ceil(len(shards) / TRIGRAMS_AT_ONCE))
+    return [places for _, places in groups(shards // shards_at_once)]
+
+
 def _blocks(shards: np.ndarray, *rows: np.ndarray) -> list[pa.Array]:
     """The shards that any columns of the rows are meant for, and a block of the columns of each."""
     blocks = {shard: pack([row[columns] for row in rows]) for shard, columns in groups(shards)}
     return [pa.array(blocks.keys(), pa.int32()), pa.array(blocks.values(), pa.binary())]
 
 
+def _derived(
+    blocks: pa.ChunkedArray, n_rows: int, derive: Callable[[np.ndarray], Sequence[np.ndarray]]
+) -> list[np.ndarray]:
+    """The rows that ``derive`` makes of the blocks' rows, column by column. Few blocks are unpacked at once."""
+    # A row that is a view would keep all rows of its part alive.
+    parts = ([row.copy() for row in derive(rows)] for rows in unpack_parts(blocks, n_rows, TRIGRAMS_AT_ONCE))
+    pieces = list(zip(*parts))
+    return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
+
+
 def _bundles(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, pa.Table]]:
     """The ids of consecutive texts with words, about ``WORDS_PER_BUNDLE`` at a time, and those texts' other columns."""
     remaining = sliced(batches)
@@ -336,7 +373,9 @@ def _bundles(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
                 break
         if not parts:
             return
-        yield np.concatenate(parts), pa.Table.from_batches(rows)
+        ids = np.concatenate(parts)
+        parts.clear()
+        yield ids, pa.Table.from_batches(rows)
 
 
 def _requests(bundle: int, targets: np.ndarray, trigrams: Sequence[np.ndarray], keys: pa.Array) -> pa.RecordBatch:
@@ -348,6 +387,8 @@ def _requests(bundle: int, targets: np.ndarray, trigrams: Sequence[np.ndarray],
 
 
 def _sum_answers(answers: pa.Table) -> pa.Table:
+    # This ends a pass. Workers outlive it, and would keep the room of its freed arrays through all later jobs.
+    pa.system_memory_pool().release_unused()
     keys = answers["keys"].combine_chunks().flatten()
     texts, counts, sizes, is_negative = unpack_all(answers["block"], 4)
     sums = np.array([np.bincount(texts, part, len(keys)) for part in (counts, np.where(is_negative, -sizes, sizes))])
@@ -368,18 +409,19 @@ def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarr
 
 
 def _sum_trigrams(ids: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the summed counts of the distinct trigrams. Those that start alike are together, and compress well.
+    """The ids and summed counts of the distinct trigrams. Those that start alike are together, and compress well."""
+    order = _trigram_order(ids)
+    starts = np.flatnonzero(_starts_run(row[order] for row in ids))
+    sums, firsts = np.diff(np.cumsum(counts[order])[np.roll(starts, -1) - 1], prepend=0), order[starts]
+    return np.stack([row[firsts] for row in ids]), sums
 
-    Where the words' numbers fit into one integer, a single sort takes the place of one for each row.
-    """
+
+def _trigram_order(ids: Sequence[np.ndarray]) -> np.ndarray:
+    """Where the words' numbers fit into one integer, a single sort takes the place of one for each row."""
     numbers = [_dense(row) for row in ids]
     sizes = [1 + int(row.max()) for row in numbers]
     fits = math.prod(sizes) <= _MAX_SORT_KEY
-    order = np.argsort(np.ravel_multi_index(numbers, sizes)) if fits else np.lexsort(numbers[::-1])
-    ordered = [row[order] for row in ids]
-    starts = np.flatnonzero(_starts_run(ordered))
-    totals = np.cumsum(counts[order])[np.roll(starts, -1) - 1]
-    return np.stack([row[starts] for row in ordered]), np.diff(totals, prepend=0)
+    return np.argsort(np.ravel_multi_index(numbers, sizes)) if fits else np.lexsort(numbers[::-1])
 
 
 def _dense(ids: np.ndarray) -> np.ndarray:
@@ -389,17 +431,17 @@ def _dense(ids: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _starts_run(rows: Sequence[np.ndarray]) -> np.ndarray:
+def _starts_run(rows: Iterable[np.ndarray]) -> np.ndarray:
     """Whether each column differs from the one before."""
     return np.append(True, np.any([row[1:] != row[:-1] for row in rows], axis=0))
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each key among the distinct ones, and a place and the count of each of those. Nothing is sorted."""
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place and the count of each distinct key. Nothing is sorted."""
     numbers, distinct = pd.factorize(keys)
     places = np.empty(len(distinct), np.int64)
     places[numbers] = np.arange(len(keys))
-    return numbers, places, np.bincount(numbers)
+    return places, np.bincount(numbers)
 
 
 def _rare_middles(ids: np.ndarray) -> np.ndarray:
@@ -407,7 +449,7 @@ def _rare_middles(ids: np.ndarray) -> np.ndarray:
     rare, summaries = np.flatnonzero(is_rare(ids[1])), np.zeros((4, ids.shape[1]), np.int64)
     bigrams = ids[1:].take(rare, axis=1)
     middles, words = pd.factorize(bigrams[0])
-    _, places, n_preceding = _distinct(gram_keys(bigrams))
+    places, n_preceding = _distinct(gram_keys(bigrams))
     summaries[:, rare] = _summaries(_profiles(middles[places], n_preceding, len(words))).take(middles, axis=1)
     return summaries
 
@@ -422,12 +464,12 @@ def _word_figures(blocks: pa.Table, pool: int) -> pa.Table:
     The discounts need only the sums over the rare words, which go under the number ``pool``. They alone
     have a unigram profile here, as one shard knows their whole count.
     """
-    trigrams = unpack_all(blocks["trigrams"], _TRIGRAM_ROWS)
-    _, places, n_preceding = _distinct(gram_keys(trigrams[1:3]))
-    (middles, lasts), size = np.where(is_rare(trigrams[1:3]), pool, trigrams[1:3]), pool + 1
-    _, n_before_rare = _rare_counts(trigrams[2, places])
+    *bigrams, counts = _derived(blocks["trigrams"], _TRIGRAM_ROWS, lambda rows: rows[1:4])
+    places, n_preceding = _distinct(gram_keys(bigrams))
+    (middles, lasts), size = (np.where(is_rare(row), pool, row) for row in bigrams), pool + 1
+    _, n_before_rare = _rare_counts(bigrams[1][places])
     alone = _profiles(np.full(len(n_before_rare), pool), n_before_rare, size)
-    as_first, as_middle = _profiles(middles[places], n_preceding, size), _profiles(middles, trigrams[3], size)
+    as_first, as_middle = _profiles(middles[places], n_preceding, size), _profiles(middles, counts, size)
     figures = np.vstack([np.bincount(lasts[places], minlength=size), alone, as_first, as_middle])
     words = np.flatnonzero(figures.any(axis=0))
     return pa.table([words, *figures.take(words, axis=1)], ["word", *_WORD_FIGURES])

@@ -121,6 +121,13 @@ def shards_along(ids: np.ndarray, n_shards: int) -> np.ndarray:
     return shards_of([np.roll(ids, 1), ids], n_shards)
 
 
+def shards_before(ids: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of the first two words of the trigram that ends at each place of :meth:`Vocabulary.ids`."""
+    first, previous = np.roll(ids, 2), np.roll(ids, 1)
+    first *= previous != BOUNDARY
+    return shards_of([first, previous], n_shards)
+
+
 def pack(rows: Sequence[np.ndarray]) -> bytes:
     """Compress a few long rows of integers, coding each byte position that a row needs on its own.
 
@@ -154,6 +161,18 @@ def unpack_all(blocks: Iterable[pa.BinaryScalar], n_rows: int) -> np.ndarray:
     return rows
 
 
+def unpack_parts(blocks: Iterable[pa.BinaryScalar], n_rows: int, n_columns: int) -> Iterator[np.ndarray]:
+    """:func:`unpack_all` in parts of whole blocks, with about ``n_columns`` each. The last may have none."""
+    part, size = [], 0
+    for block in (block for block in blocks if block.is_valid):
+        part.append(block)
+        size += _HEADER.unpack_from(block.as_buffer())[1]
+        if size >= n_columns:
+            yield unpack_all(part, n_rows)
+            part, size = [], 0
+    yield unpack_all(part, n_rows)
+
+
 def _unpack_into(rows: np.ndarray, block: bytes) -> np.ndarray:
     start = _HEADER.size * (1 + len(rows))
     headers = list(_HEADER.iter_unpack(block[_HEADER.size : start]))

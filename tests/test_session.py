@@ -22,3 +22,14 @@ def test_a_session_without_a_state_store_of_its_own_keeps_stream_state_off_the_h
     session.conf.unset(provider)
     assert session.conf.get(provider) != ROCKSDB
     assert tuned(session).conf.get(provider) == ROCKSDB
+
+
+def test_a_table_of_long_rows_leaves_no_large_buffers_outside_the_heap(spark, tmp_path):
+    session, path = tuned(spark.newSession()), f"{tmp_path}/long"
+    buffers = getattr(getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$"), "MODULE$")
+    before = buffers.getMetricValue(None)
+    # These hashes take 51 MB, and hardly compress.
+    text = "array_join(transform(sequence(1, 4000), n -> sha2(concat(id, ' ', n), 512)), '') AS text"
+    session.range(100, numPartitions=1).selectExpr(text).write.parquet(path)
+    assert session.read.parquet(path).selectExpr("sum(length(text))").first()[0] == 100 * 4000 * 128
+    assert buffers.getMetricValue(None) - before < 20_000_000
